@@ -5,7 +5,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.catalog.report_files import ReportFile, lay_out, listed_files, load_reports, report_folders
+from tallygrid.catalog.report_files import ReportFile, deploy_reports, listed_files, load_reports, report_folders
 from tallygrid.catalog.requests import invalid_requests, validate_requests
 from tallygrid.catalog.runner import run_facts, run_outcomes, run_reports
 from tallygrid.functions.periods import REPORT_DATE
@@ -18,13 +18,6 @@ from tallygrid.sources.workspace import fresh_folder
 STARTER_FOLDER = "kpi_sql"
 
 
-def deploy_reports(spark: SparkSession, data_dir: str) -> str:
-    """Lay the table of report files out as folders in a new place, and return that place."""
-    root = fresh_folder(spark, "report_folders")
-    lay_out(spark, listed_files(read_table(spark, data_dir, REPORT_FILES)), root)
-    return root
-
-
 def report_catalog_check(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Try every file of the report folders against the full tables and tell which are usable reports."""
     listed = listed_files(read_table(spark, data_dir, REPORT_FILES))
@@ -39,7 +32,8 @@ def report_catalog_run(
     output: str | None = None,
 ) -> DataFrame:
     """Run every report of every folder; store their results as ``facts`` and their verdicts as ``outcomes``."""
-    root, folder = reports_root or deploy_reports(spark, data_dir), output or fresh_folder(spark, "report_catalog")
+    root = reports_root or deploy_reports(read_table(spark, data_dir, REPORT_FILES))
+    folder = output or fresh_folder(spark, "report_catalog")
     reports = load_reports(spark, root, report_folders(spark, root))
     runs = run_reports(spark, Tables.from_parquet(spark, data_dir), reports, report_date)
     facts, _ = store_all(folder, facts=run_facts(spark, runs), outcomes=run_outcomes(spark, runs))

@@ -7,6 +7,8 @@ A shape must match the whole text, untrimmed, in ASCII digits:
 * ``2025年3月9日``: year, month, day.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,22 +16,23 @@ YEAR_FIRST = r"\A(\d{4})[-/](\d{1,2})[-/](\d{1,2})\z"
 YEAR_LAST = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z"
 CHINESE = r"\A(\d{4})年(\d{1,2})月(\d{1,2})日\z"
 
-# How each shape's three numbers are put into year-month-day order.
-_AS_WRITTEN = "$1-$2-$3"
-_MONTH_FIRST = "$3-$1-$2"
-_DAY_FIRST = "$3-$2-$1"
-
 
 def header_date(text: Column) -> Column:
     """The date that a text stands for; null if it has no known shape or no such date exists."""
 
-    def read(shape: str, order: str) -> Column:
-        return F.regexp_replace(text, shape, order).try_cast("date")
+    def replaced(marks: dict[str, str]) -> Column:
+        return reduce(lambda result, mark: F.replace(result, F.lit(mark), F.lit(marks[mark])), marks, text)
 
+    first, second, year = (F.split_part(text, F.lit("/"), F.lit(place)) for place in (1, 2, 3))
+    # Reading day first can only rescue a date whose first number is too great for a month.
+    year_last = F.when(first.try_cast("int") <= 12, F.concat_ws("-", year, first, second)).otherwise(
+        F.concat_ws("-", year, second, first)
+    )
     return (
-        F.when(text.rlike(YEAR_FIRST), read(YEAR_FIRST, _AS_WRITTEN))
-        .when(text.rlike(YEAR_LAST), F.coalesce(read(YEAR_LAST, _MONTH_FIRST), read(YEAR_LAST, _DAY_FIRST)))
-        .when(text.rlike(CHINESE), read(CHINESE, _AS_WRITTEN))
+        F.when(text.rlike(YEAR_FIRST), replaced({"/": "-"}))
+        .when(text.rlike(YEAR_LAST), year_last)
+        .when(text.rlike(CHINESE), replaced({"年": "-", "月": "-", "日": ""}))
+        .try_cast("date")
     )
 
 
@@ -42,7 +45,7 @@ def normalized_header(text: Column, parsed: Column) -> Column:
     def padded(shape: str, order: str) -> Column:
         return F.when(text.rlike(shape), F.regexp_replace(F.regexp_replace(text, shape, order), r"\b\d\b", "0$0"))
 
-    return F.coalesce(parsed.cast("string"), padded(YEAR_FIRST, _AS_WRITTEN), padded(YEAR_LAST, _MONTH_FIRST), text)
+    return F.coalesce(parsed.cast("string"), padded(YEAR_FIRST, "$1-$2-$3"), padded(YEAR_LAST, "$3-$1-$2"), text)
 
 
 def is_ambiguous(text: Column, parsed: Column) -> Column:

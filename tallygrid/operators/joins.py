@@ -17,7 +17,7 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how:
     in one task. Joining on the key's hash as well gives the aggregate a shuffle of its own. It also lets the
     sort compare numbers instead of long texts with a common beginning.
     """
-    hashed_rows, hashed_lookup = (side.withColumn("_key_hash", F.xxhash64(*key)) for side in (rows, lookup))
+    hashed_rows, hashed_lookup = (side.withColumn("_key_hash", F.hash(*key)) for side in (rows, lookup))
     return hashed_rows.join(hashed_lookup, ["_key_hash", *key], how).drop("_key_hash")
 
 

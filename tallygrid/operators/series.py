@@ -7,8 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.periods import time_slot
-from tallygrid.operators.joins import union_all
+from tallygrid.operators.joins import broadcast_if_small, union_all
+from tallygrid.operators.reuse import checkpointed_with
 
+HOT_KEY_ROWS = 10_000
+
+_HOT_KEY_SLOT = timedelta(hours=1)
 _BUCKETS_PER_DOUBLING = 64
 
 
@@ -48,32 +52,34 @@ def with_totals_below(rows: DataFrame, group: Sequence[str], value: str, amounts
     return bucketed.join(offsets, [*group, "_bucket"]).withColumns(below).drop("_bucket")
 
 
-def as_of_join(
-    rows: DataFrame, states: DataFrame, key: str, time: str, slot: timedelta = timedelta(hours=1)
-) -> DataFrame:
+def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str, hot_from: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``state`` to each row: the key's latest row of ``states`` at or before it, as a struct, or null.
 
     Both inputs have non-null ``key`` and ``time`` columns. Of several states at one instant the greatest wins.
-    A key's rows are sorted one time slot at a time, and each slot starts from the last state of the slots
-    before it. The only thing sorted per key is one summary per slot, which the calendar bounds.
+
+    Rows and states are sorted together and the last state is carried forward. A key with ``hot_from`` rows or more
+    is sorted an hour at a time, and each of its hours is handed the last state of the hours before.
     """
     values = [name for name in states.columns if name not in (key, time)]
-    changes = states.select(key, time, F.struct(time, *values).alias("state"))
-    events = union_all([rows, changes]).withColumn("_slot", time_slot(F.col(time), slot))
+    events = union_all([rows, states.select(key, time, F.struct(time, *values).alias("state"))])
+    hot_keys = events.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= hot_from)
+    hot_keys = broadcast_if_small(*checkpointed_with(hot_keys, F.count("*")))
+    slot = F.when(F.col("_rows").isNotNull(), time_slot(F.col(time), _HOT_KEY_SLOT)).alias("_slot")
+    asking = F.col("state").isNull()
 
     earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        events.groupBy(key, "_slot")
-        .agg(F.max("state").alias("closing"), F.bool_or(F.col("state").isNull()).alias("asked"))
+    handed_on = (
+        events.join(hot_keys, key)
+        .groupBy(key, slot)
+        .agg(F.max("state").alias("closing"))
         .withColumn("state", F.last("closing", ignorenulls=True).over(earlier_slots))
-        .where(F.col("asked") & F.col("state").isNotNull())
+        .where(~asking)
         .select(key, "_slot", F.col("state")[time].alias(time), "state")
     )
-    so_far = Window.partitionBy(key, "_slot").orderBy(time, "_asking").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(key, "_slot").orderBy(time, F.asc_nulls_last("state")).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        union_all([events, carried])
-        .withColumn("_asking", F.col("state").isNull())
-        .withColumn("state", F.max("state").over(so_far))
-        .where("_asking")
-        .select(*rows.columns, "state")
+        union_all([events.join(hot_keys, key, "left").select(*events.columns, slot), handed_on])
+        .withColumn("_latest", F.last("state", ignorenulls=True).over(so_far))
+        .where(asking)
+        .select(*rows.columns, F.col("_latest").alias("state"))
     )

@@ -14,37 +14,73 @@ from pyspark.sql import functions as F
 from tallygrid.functions.a1 import column_letters
 from tallygrid.functions.periods import month_of
 from tallygrid.operators.joins import skew_safe_join
-from tallygrid.sheets.grid import SERIES, SHEET, SHEET_ROW, header_cells, layout_rows, spread
+from tallygrid.sheets.grid import SERIES, SHEET, SHEET_ROW, is_header, layout_rows, spread, with_dates
 from tallygrid.sheets.results import report_starts, result_facts
 
+ROWS_PER_BAND = 256
+MAX_BANDS = 1024
 
-def _sheet_headers(cells: DataFrame) -> DataFrame:
-    """Per sheet with headers: the last header's column, and the dated headers both flat and by month."""
-    header = F.struct("col_no", "header_date", month_of("header_date").alias("month"))
-    sheets = (
-        header_cells(cells)
+_BAND = [*SHEET, "band"]
+
+
+def _with_band(rows: DataFrame) -> DataFrame:
+    """Cut sheets into bands of rows. Each band gets a copy of the headers, so a long sheet is many tasks' work."""
+    return rows.withColumn("band", F.pmod(F.floor(F.col("row_no") / ROWS_PER_BAND), F.lit(MAX_BANDS)))
+
+
+def _header_lists(cells: DataFrame, value: str) -> DataFrame:
+    """Per sheet: its sorted ``(col_no, value)`` headers, the last header's column, and its bands with a layout row."""
+    col_no, names_report = F.col("col_no"), F.col("col_no") == F.col("layout_col")
+    headers = with_dates(cells.where(is_header() | names_report).withColumn("cell_text", F.when(is_header(), F.col("cell_text"))))
+    entry = F.when(F.col(value).isNotNull(), F.struct(col_no, F.col(value).alias("value")))
+    return (
+        _with_band(headers)
         .groupBy(*SHEET, F.col("start_col").alias("search_col"), "write_anchor")
-        .agg(F.max("col_no").alias("last_col"), F.collect_list(F.when(F.col("header_date").isNotNull(), header)).alias("dated"))
+        .agg(
+            F.sort_array(F.collect_list(entry)).alias("headers"),
+            F.max(F.when(is_header(), col_no)).alias("last_col"),
+            F.collect_set(F.when(names_report, F.col("band"))).alias("bands"),
+        )
     )
 
+
+def _join_by_band(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    return _with_band(rows).join(sheets.withColumn("band", F.explode("bands")).drop("bands"), _BAND)
+
+
+def _sheet_dates(cells: DataFrame) -> DataFrame:
+    """Per sheet: the columns and days in which to search for a report's start, and all dated headers by month."""
+    searched = F.filter("headers", lambda header: header["col_no"] >= F.col("search_col"))
+
     def headers_of(month: Column) -> Column:
-        return F.struct(month.alias("month"), F.filter("dated", lambda entry: entry["month"] == month).alias("headers"))
+        return F.filter("headers", lambda _, index: F.col("header_months")[index] == month)
 
-    return sheets.withColumn("months", F.transform(F.array_distinct("dated.month"), headers_of))
+    def compactly(headers: Column, month: Column) -> Column:
+        return F.struct(month.alias("month"), headers["col_no"].alias("cols"), headers["value"].alias("days"))
+
+    months = F.array_distinct("header_months")
+    return (
+        _header_lists(cells, "header_date")
+        .withColumns({"searched": searched, "header_months": F.transform("headers.value", lambda day: month_of(day))})
+        .select(
+            *SHEET,
+            "bands",
+            "write_anchor",
+            "last_col",
+            F.col("searched.col_no").alias("searched_cols"),
+            F.col("searched.value").alias("searched_days"),
+            F.zip_with(F.transform(months, headers_of), months, compactly).alias("months"),
+        )
+    )
 
 
 def _with_axes(rows: DataFrame, cells: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add to rows that name a sheet and a ``sql_key`` that report's axis. ``accepted`` is null if it is unknown."""
-    known = skew_safe_join(skew_safe_join(rows, reports, ["sql_key"], "left"), _sheet_headers(cells), SHEET, "left")
+    """Add to layout rows the axis of their report. ``accepted`` is null if the report is unknown."""
     # A header stands for midnight, so a report that begins at any other time matches none.
     first_day = F.when(F.col("min_dt") == F.to_date("min_dt"), F.to_date("min_dt"))
-
-    def shows_first_day(header: Column) -> Column:
-        return (header["header_date"] == F.col("first_day")) & (header["col_no"] >= F.col("search_col"))
-
     return (
-        known.withColumn("first_day", first_day)
-        .withColumn("found_col", F.array_min(F.filter("dated", shows_first_day)["col_no"]))
+        _join_by_band(skew_safe_join(rows, reports, ["sql_key"], "left"), _sheet_dates(cells))
+        .withColumn("found_col", F.get("searched_cols", F.array_position("searched_days", first_day).cast("int") - 1))
         .withColumn("start_col", F.coalesce("found_col", "write_anchor"))
         .withColumn("header_count", F.greatest(F.col("last_col") - F.col("start_col") + 1, F.lit(0)))
     )
@@ -52,7 +88,7 @@ def _with_axes(rows: DataFrame, cells: DataFrame, reports: DataFrame) -> DataFra
 
 def start_columns(cells: DataFrame, reports: DataFrame) -> DataFrame:
     """The axis of every accepted report in every sheet that asks for it. ``reports`` are ``report_starts``."""
-    asked = layout_rows(cells).select(*SHEET, "sql_key").distinct()
+    asked = layout_rows(cells).groupBy(*SHEET, "sql_key").agg(F.min("row_no").alias("row_no"))
     return (
         _with_axes(asked, cells, reports)
         .where("accepted")
@@ -69,17 +105,13 @@ def start_columns(cells: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _with_figures(row_months: DataFrame, facts: DataFrame, value: Column, how: str) -> DataFrame:
-    """Add ``figures`` to rows that name a series and a month of ``headers``: ``(col_no, value)`` per fact shown."""
+    """Add ``figures`` to rows that name a series and a month of headers: ``(col_no, value)``, null without a fact."""
     series_months = facts.groupBy(*SERIES, month_of("dt").alias("month")).agg(
         F.map_from_entries(F.collect_list(F.struct("dt", value))).alias("by_day")
     )
-
-    def look_up(header: Column) -> Column:
-        return F.struct(header["col_no"].alias("col_no"), F.try_element_at("by_day", header["header_date"]).alias("value"))
-
-    figures = F.filter(F.transform("headers", look_up), lambda figure: figure["value"].isNotNull())
-    joined = skew_safe_join(row_months, series_months, [*SERIES, "month"], how)
-    return joined.withColumn("figures", F.when(F.col("by_day").isNotNull(), figures)).drop("headers", "by_day")
+    values = F.transform("days", lambda day: F.try_element_at("by_day", day))
+    figures = F.when(F.col("by_day").isNotNull(), F.arrays_zip(F.col("cols").alias("col_no"), values.alias("value")))
+    return skew_safe_join(row_months, series_months, [*SERIES, "month"], how).withColumn("figures", figures)
 
 
 def aligned_rows(layout: DataFrame, cells: DataFrame, facts: DataFrame, reports: DataFrame) -> DataFrame:
@@ -89,41 +121,36 @@ def aligned_rows(layout: DataFrame, cells: DataFrame, facts: DataFrame, reports:
     """
     row = [*SHEET_ROW, *SERIES, "accepted", "start_col", "header_count"]
     row_months = _with_axes(layout, cells, reports).select(*row, F.inline_outer("months"))
-    on_axis = F.filter("figures", lambda figure: figure["col_no"] >= F.col("start_col"))
+    shown = F.filter("figures", lambda figure: figure["value"].isNotNull() & (figure["col_no"] >= F.col("start_col")))
     return (
         _with_figures(row_months, facts, F.col("metric_value"), "left")
         .groupBy(*row)
-        .agg(F.sort_array(F.flatten(F.collect_list(on_axis))).alias("figures"))
+        .agg(F.sort_array(F.flatten(F.collect_list(shown))).alias("figures"))
     )
 
 
-def addressed_cells(cells: DataFrame, facts: DataFrame, value: Column) -> DataFrame:
-    """One row per cell whose row and header name a fact, with that fact's ``value``, regardless of any axis."""
-    headed = skew_safe_join(layout_rows(cells), _sheet_headers(cells), SHEET)
-    row_months = headed.select(*SHEET_ROW, *SERIES, F.inline("months"))
-    return _with_figures(row_months, facts, value, "inner").select(*SHEET_ROW, "month", F.inline("figures"))
-
-
 def align_results(cells: DataFrame, results: DataFrame) -> DataFrame:
     """``aligned_rows`` for delivered report rows."""
     return aligned_rows(layout_rows(cells), cells, result_facts(results), report_starts(results))
 
 
+def addressed_cells(cells: DataFrame, facts: DataFrame, value: Column) -> DataFrame:
+    """One row per cell whose row and header name a fact, with that fact's ``value``, regardless of any axis."""
+    row_months = _join_by_band(layout_rows(cells), _sheet_dates(cells)).select(*SHEET_ROW, *SERIES, F.inline("months"))
+    figures = _with_figures(row_months, facts, value, "inner").select(*SHEET_ROW, "month", F.inline("figures"))
+    return figures.where(F.col("value").isNotNull())
+
+
 def axis_cells(aligned: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per aligned row of an accepted report and column of its axis; null where there is no figure."""
-    texts = (
-        header_cells(cells)
-        .groupBy(*SHEET)
-        .agg(F.sort_array(F.collect_list(F.struct("col_no", F.col("normalized").alias("value")))).alias("entries"))
-        .select(*SHEET, spread(F.col("entries"), F.lit(1), F.lit("")).alias("texts"))
-    )
+    texts = spread(F.col("headers"), F.lit(1), F.lit("")).alias("texts")
     start = F.col("start_col")
     axis = F.arrays_zip(
         F.slice("texts", start, F.col("header_count")).alias("header"),
         spread(F.col("figures"), start, F.lit(None).cast("double")).alias("metric_value"),
     )
     return (
-        skew_safe_join(aligned.where("accepted"), texts, SHEET)
+        _join_by_band(aligned.where("accepted"), _header_lists(cells, "normalized").select(*SHEET, "bands", texts))
         .select(*SHEET_ROW, "sql_key", start, F.posexplode(axis).alias("idx", "cell"))
         .select(*SHEET_ROW, (start + F.col("idx")).alias("col_no"), "sql_key", "idx", "cell.*")
     )
