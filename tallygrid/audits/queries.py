@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.audits.checkouts import approval_rates, dollar_unit_sample, double_charges
 from tallygrid.audits.profiles import arrival_delays, profile_columns
-from tallygrid.audits.reconciliation import compare_reports, exclusion_reasons, match_receipts, overcounted_cash
+from tallygrid.audits.reconciliation import (
+    compare_reports,
+    exclusion_reasons,
+    match_receipts,
+    overcounted_cash,
+    truncation_losses,
+)
 from tallygrid.functions.money import with_doubles
 from tallygrid.functions.periods import REPORT_DATE, report_window
 from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, LEDGERS, WAREHOUSE_TABLES
@@ -43,6 +49,11 @@ def report_gross_reconciliation(spark: SparkSession, data_dir: str, report_date:
     return with_doubles(compare_reports(Tables.from_parquet(spark, data_dir), report_window(report_date)))
 
 
+def diamond_truncation_audit(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """How much gross a warehouse loses that divides diamonds as integers."""
+    return with_doubles(truncation_losses(Tables.from_parquet(spark, data_dir), report_window(report_date)))
+
+
 def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers charged again for the same product and amount within a minute."""
     return double_charges(read_table(spark, data_dir, CHECKOUTS))

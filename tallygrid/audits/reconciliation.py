@@ -91,6 +91,20 @@ def exclusion_reasons(checkouts: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def truncation_losses(tables: Tables, window: DayRange) -> DataFrame:
+    """Per day and region: the gross, and what is left of it if each diamond movement is cut to whole dollars.
+
+    A warehouse that stores diamonds as integers cuts them so when it divides. This shows how far its figures
+    would lie from the exact ones.
+    """
+
+    def gross(source: Tables, name: str) -> DataFrame:
+        return revenue_kpis(source, window.holds("day")).select(*REPORT_KEY, F.col("total_gross").alias(name))
+
+    exact, cut = gross(tables, "total_gross"), gross(tables.with_whole_dollar_diamonds(), "truncated_gross")
+    return null_safe_join(exact, cut, REPORT_KEY).withColumn("lost_dollars", F.expr("total_gross - truncated_gross"))
+
+
 def compare_reports(tables: Tables, window: DayRange) -> DataFrame:
     """Per day and region: the two reports' gross and payers, and what lies between them.
 

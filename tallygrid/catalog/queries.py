@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.catalog.report_files import ReportFile, deploy_reports, listed_files, load_reports, report_folders
 from tallygrid.catalog.requests import invalid_requests, validate_requests
-from tallygrid.catalog.runner import run_facts, run_outcomes, run_reports
+from tallygrid.catalog.runner import report_engine, report_verdicts, run_facts, run_reports, spark_sql
 from tallygrid.functions.periods import REPORT_DATE
 from tallygrid.operators.reuse import checkpointed
 from tallygrid.sources.schemas import REPORT_FILES, REQUESTS
@@ -21,7 +21,8 @@ STARTER_FOLDER = "kpi_sql"
 def report_catalog_check(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Try every file of the report folders against the full tables and tell which are usable reports."""
     listed = listed_files(read_table(spark, data_dir, REPORT_FILES))
-    return run_outcomes(spark, run_reports(spark, Tables.from_parquet(spark, data_dir), listed, report_date)).drop("error")
+    runs = run_reports(spark, listed, spark_sql(spark, Tables.from_parquet(spark, data_dir), report_date))
+    return report_verdicts(spark, runs).drop("error")
 
 
 def report_catalog_run(
@@ -29,14 +30,16 @@ def report_catalog_run(
     data_dir: str,
     report_date: date = REPORT_DATE,
     reports_root: str | None = None,
+    in_warehouse: bool = False,
     output: str | None = None,
 ) -> DataFrame:
-    """Run every report of every folder; store their results as ``facts`` and their verdicts as ``outcomes``."""
+    """Run every report of every folder; store their results as ``facts`` and what came of each as ``verdicts``."""
     root = reports_root or deploy_reports(read_table(spark, data_dir, REPORT_FILES))
     folder = output or fresh_folder(spark, "report_catalog")
     reports = load_reports(spark, root, report_folders(spark, root))
-    runs = run_reports(spark, Tables.from_parquet(spark, data_dir), reports, report_date)
-    facts, _ = store_all(folder, facts=run_facts(spark, runs), outcomes=run_outcomes(spark, runs))
+    engine = report_engine(spark, Tables.from_parquet(spark, data_dir), report_date, in_warehouse)
+    runs = run_reports(spark, reports, engine)
+    facts, _ = store_all(folder, facts=run_facts(spark, runs), verdicts=report_verdicts(spark, runs))
     return facts
 
 
@@ -44,7 +47,8 @@ def kpi_sql_reports(spark: SparkSession, data_dir: str, report_date: date = REPO
     """Run the revenue and payers reports from the SQL files that ship as a starter folder for analysts."""
     shipped = files(__package__).joinpath(STARTER_FOLDER).iterdir()
     reports = [ReportFile.at(f"{STARTER_FOLDER}/{file.name}", file.read_text("utf-8")) for file in shipped]
-    return run_facts(spark, run_reports(spark, Tables.from_parquet(spark, data_dir), reports, report_date)).drop("sql_dir")
+    runs = run_reports(spark, reports, spark_sql(spark, Tables.from_parquet(spark, data_dir), report_date))
+    return run_facts(spark, runs).drop("sql_dir")
 
 
 def request_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -14,6 +14,9 @@ LAST_COLUMN = COLUMN_NUMBERS["ZZ"]
 START_CELL = r"([A-Z]{1,2})([0-9]{1,7})"
 COLUMN_RANGE = r"([A-Z]{1,2}):([A-Z]{1,2})"
 
+# A sheet name, which may itself hold '!', then one corner or two.
+_RANGE = r"(?s)\A(.*)!([A-Z]{1,3})([0-9]+)(?::([A-Z]{1,3})[0-9]+)?\z"
+
 _LETTERS = len(ascii_uppercase)
 _LONGEST_NAME = 3
 
@@ -42,3 +45,15 @@ def row_range(first_col: Column, last_col: Column | None = None) -> Column:
     """``report!K5`` or ``report!K5:Z5``, for the ``sheet_name`` and ``row_no`` of the current row."""
     corners = [cell_name(col_no, F.col("row_no")) for col_no in (first_col, last_col) if col_no is not None]
     return F.concat("sheet_name", F.lit("!"), F.concat_ws(":", *corners))
+
+
+def range_parts(text: Column) -> dict[str, Column]:
+    """The sheet, first row and columns of a range such as ``report!K5:Z9``. Any other text fails the job."""
+    checked = F.when(text.rlike(_RANGE), text).otherwise(F.raise_error(F.concat_ws(" ", F.lit("not a range:"), text)))
+    sheet, first, row, last = (F.regexp_extract(checked, _RANGE, group) for group in (1, 2, 3, 4))
+    return {
+        "sheet_name": sheet,
+        "row_no": row.cast("int"),
+        "first_col": column_number(first),
+        "last_col": F.greatest(column_number(first), column_number(last)),
+    }

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.catalog.report_files import deploy_reports
+from tallygrid.catalog.runner import report_engine
 from tallygrid.functions.labels import first_label
 from tallygrid.functions.money import with_doubles
 from tallygrid.functions.periods import REPORT_DATE, date_literal, report_window
@@ -25,7 +26,7 @@ from tallygrid.sheets.alignment import align_results
 from tallygrid.sheets.audits import compare_grids, run_outcomes
 from tallygrid.sheets.grid import filled_cells
 from tallygrid.sheets.settings import SheetSettings
-from tallygrid.sources.schemas import CHECKOUTS, GIFTS, REPORT_FILES, REPORT_ROWS, SHEET_CELLS
+from tallygrid.sources.schemas import CHECKOUTS, GIFTS, REPORT_FILES, REPORT_ROWS, REQUESTS, SHEET_CELLS
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Tables, read_table
 from tallygrid.sources.workspace import fresh_folder
@@ -61,12 +62,18 @@ def request_sheet_refresh(
     data_dir: str,
     report_date: date = REPORT_DATE,
     reports_root: str | None = None,
+    in_warehouse: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Answer JSON requests: run the SQL reports of the folder each names and refresh its sheet with its settings."""
-    root = reports_root or deploy_reports(read_table(spark, data_dir, REPORT_FILES))
-    folder = output or fresh_folder(spark, "request_refresh")
-    return serve_requests(Tables.from_parquet(spark, data_dir), root, report_date, folder)
+    tables = Tables.from_parquet(spark, data_dir)
+    return serve_requests(
+        tables[REQUESTS],
+        tables[SHEET_CELLS],
+        reports_root or deploy_reports(tables[REPORT_FILES]),
+        report_engine(spark, tables, report_date, in_warehouse),
+        output or fresh_folder(spark, "request_refresh"),
+    )
 
 
 def sheet_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallygrid.functions.labels import PAYER_CLASSES, payer_class
 from tallygrid.functions.money import times, total
 from tallygrid.functions.periods import DayRange, date_literal
-from tallygrid.operators.joins import union_all
 from tallygrid.reports.payments import active_accounts, paid_payments
 from tallygrid.sources.schemas import ACCOUNTS
 from tallygrid.sources.tables import Tables
@@ -59,11 +58,11 @@ def summarize_payers(days: DataFrame, history: DataFrame, window: DayRange) -> D
     ``history`` is any table with a ``(userid, day)`` row for every earlier pay day. Only each payer's last such
     day matters, so years of history shrink to one row per payer before anything is shuffled.
     """
-    last_before = history.where(F.col("day") < date_literal(window.start)).groupBy("userid").agg(F.max("day").alias("day"))
+    earlier = history.where(F.col("day") < date_literal(window.start))
     entries = (
-        union_all([days.where(window.holds("day")), last_before])
-        .withColumn("previous_day", F.lag("day").over(_in_pay_order()))
-        .where(window.holds("day"))
+        days.where(window.holds("day"))
+        .join(earlier.groupBy("userid").agg(F.max("day").alias("last_before")), "userid", "left")
+        .withColumn("previous_day", F.coalesce(F.lag("day").over(_in_pay_order()), "last_before"))
         .withColumn("payer_class", payer_class(F.col("day"), F.col("previous_day")))
     )
     in_class = {name: F.col("payer_class") == name for name in PAYER_CLASSES}

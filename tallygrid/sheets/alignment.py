@@ -28,17 +28,18 @@ def _with_band(rows: DataFrame) -> DataFrame:
     return rows.withColumn("band", F.pmod(F.floor(F.col("row_no") / ROWS_PER_BAND), F.lit(MAX_BANDS)))
 
 
-def _header_lists(cells: DataFrame, value: str) -> DataFrame:
+def _header_lists(cells: DataFrame, value: str, *more: Column) -> DataFrame:
     """Per sheet: its sorted ``(col_no, value)`` headers, the last header's column, and its bands with a layout row."""
     col_no, names_report = F.col("col_no"), F.col("col_no") == F.col("layout_col")
-    headers = with_dates(cells.where(is_header() | names_report).withColumn("cell_text", F.when(is_header(), F.col("cell_text"))))
-    entry = F.when(F.col(value).isNotNull(), F.struct(col_no, F.col(value).alias("value")))
+    header_text = F.when(is_header(), F.col("cell_text"))
+    headers = with_dates(cells.where(is_header() | names_report).withColumn("cell_text", header_text))
+    entry = F.when(F.col(value).isNotNull(), F.struct(col_no, F.col(value).alias("value"), *more))
     return (
         _with_band(headers)
         .groupBy(*SHEET, F.col("start_col").alias("search_col"), "write_anchor")
         .agg(
             F.sort_array(F.collect_list(entry)).alias("headers"),
-            F.max(F.when(is_header(), col_no)).alias("last_col"),
+            F.max(F.when(F.col("cell_text").isNotNull(), col_no)).alias("last_col"),
             F.collect_set(F.when(names_report, F.col("band"))).alias("bands"),
         )
     )
@@ -50,27 +51,23 @@ def _join_by_band(rows: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def _sheet_dates(cells: DataFrame) -> DataFrame:
     """Per sheet: the columns and days in which to search for a report's start, and all dated headers by month."""
-    searched = F.filter("headers", lambda header: header["col_no"] >= F.col("search_col"))
 
     def headers_of(month: Column) -> Column:
-        return F.filter("headers", lambda _, index: F.col("header_months")[index] == month)
+        return F.filter("headers", lambda header: header["month"] == month)
 
     def compactly(headers: Column, month: Column) -> Column:
         return F.struct(month.alias("month"), headers["col_no"].alias("cols"), headers["value"].alias("days"))
 
-    months = F.array_distinct("header_months")
-    return (
-        _header_lists(cells, "header_date")
-        .withColumns({"searched": searched, "header_months": F.transform("headers.value", lambda day: month_of(day))})
-        .select(
-            *SHEET,
-            "bands",
-            "write_anchor",
-            "last_col",
-            F.col("searched.col_no").alias("searched_cols"),
-            F.col("searched.value").alias("searched_days"),
-            F.zip_with(F.transform(months, headers_of), months, compactly).alias("months"),
-        )
+    searched = F.filter("headers", lambda header: header["col_no"] >= F.col("search_col"))
+    months = F.array_distinct("headers.month")
+    return _header_lists(cells, "header_date", month_of("header_date").alias("month")).select(
+        *SHEET,
+        "bands",
+        "write_anchor",
+        "last_col",
+        searched["col_no"].alias("searched_cols"),
+        searched["value"].alias("searched_days"),
+        F.zip_with(F.transform(months, headers_of), months, compactly).alias("months"),
     )
 
 
@@ -134,10 +131,14 @@ def align_results(cells: DataFrame, results: DataFrame) -> DataFrame:
     return aligned_rows(layout_rows(cells), cells, result_facts(results), report_starts(results))
 
 
-def addressed_cells(cells: DataFrame, facts: DataFrame, value: Column) -> DataFrame:
-    """One row per cell whose row and header name a fact, with that fact's ``value``, regardless of any axis."""
-    row_months = _join_by_band(layout_rows(cells), _sheet_dates(cells)).select(*SHEET_ROW, *SERIES, F.inline("months"))
-    figures = _with_figures(row_months, facts, value, "inner").select(*SHEET_ROW, "month", F.inline("figures"))
+def shown_months(cells: DataFrame) -> DataFrame:
+    """Every layout row with the dated headers of its sheet, one month per row and regardless of any axis."""
+    return _join_by_band(layout_rows(cells), _sheet_dates(cells)).select(*SHEET_ROW, *SERIES, F.inline_outer("months"))
+
+
+def addressed_cells(row_months: DataFrame, facts: DataFrame, value: Column) -> DataFrame:
+    """One row per cell of ``shown_months`` whose row and header name a fact, with that fact's ``value``."""
+    figures = _with_figures(row_months, facts, value, "inner").select(*SHEET_ROW, "month", F.inline_outer("figures"))
     return figures.where(F.col("value").isNotNull())
 
 

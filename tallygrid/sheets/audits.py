@@ -7,7 +7,7 @@ from tallygrid.functions.date_text import is_ambiguous
 from tallygrid.functions.labels import first_label
 from tallygrid.functions.periods import DayRange
 from tallygrid.operators.joins import skew_safe_join, union_all
-from tallygrid.sheets.grid import SERIES, SHEET, SHEET_ROW, header_cells, is_header, layout_rows
+from tallygrid.sheets.grid import CELL, SERIES, SHEET, SHEET_ROW, header_cells, is_header, layout_rows
 
 
 def sheets_without_headers(sheets: DataFrame, cells: DataFrame) -> DataFrame:
@@ -83,17 +83,22 @@ def run_outcomes(aligned: DataFrame) -> DataFrame:
 
 
 def compare_grids(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per sheet of the raw cells ``before`` a refresh: the cells written, kept and lost in the grid ``after`` it."""
-    had_text = before.select(*SHEET_ROW, "col_no", (F.col("cell_text") != "").alias("had_text"))
-    now = after.select(*SHEET_ROW, "col_no", F.col("cell_text").isNotNull().alias("kept"), "cell_number")
-    per_cell = (
-        union_all([had_text, now])
-        .groupBy(*SHEET_ROW, "col_no")
-        .agg(*[F.max(name).alias(name) for name in ("had_text", "kept", "cell_number")])
-    )
-    return per_cell.groupBy(*SHEET).agg(
-        F.count("cell_number").alias("written_cells"),
-        F.coalesce(F.sum("cell_number"), F.lit(0.0)).alias("written_total"),
-        F.count_if("kept").alias("kept_cells"),
-        F.count_if(F.col("had_text") & F.col("kept").isNull()).alias("lost_cells"),
+    """Per sheet of the raw cells ``before`` a refresh: the cells written, kept and lost in the grid ``after`` it.
+
+    The filled cells of each 64 columns of a row are folded into one bit mask before the grids are brought together.
+    """
+    bit = F.expr("shiftleft(1L, pmod(col_no, 64))")
+    old = before.select(*CELL, F.when(F.col("cell_text") != "", bit).alias("was"))
+    new = after.select(*CELL, bit.alias("now"), F.col("cell_text").isNotNull().alias("kept"), "cell_number")
+    stretches = (
+        union_all([old, new])
+        .groupBy(*SHEET_ROW, F.floor(F.col("col_no") / 64))
+        .agg(
+            F.count("cell_number").alias("written_cells"),
+            F.sum("cell_number").alias("written_total"),
+            F.count_if("kept").alias("kept_cells"),
+            F.expr("bit_count(bit_or(was) & ~ifnull(bit_or(now), 0))").alias("lost_cells"),
+        )
     )
+    totals = [F.sum(name).alias(name) for name in ("written_cells", "written_total", "kept_cells", "lost_cells")]
+    return stretches.groupBy(*SHEET).agg(*totals).fillna(0)

@@ -9,7 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.a1 import LAST_COLUMN, row_range
+from tallygrid.functions.a1 import LAST_COLUMN
 from tallygrid.functions.date_text import header_date, normalized_header
 from tallygrid.functions.numbers import parse_number
 from tallygrid.operators.joins import skew_safe_join
@@ -57,10 +57,13 @@ def dated_columns(cells: DataFrame) -> DataFrame:
 
 def layout_rows(cells: DataFrame, *kept_settings: str) -> DataFrame:
     """The series that each sheet row asks for. A blank region is the region '', not all regions."""
-    place = F.col("col_no") - F.col("layout_col")
-    names = [F.first(F.when(place == at, F.col("cell_text")), ignorenulls=True).alias(name) for at, name in enumerate(SERIES)]
+    col_no, first_col = F.col("col_no"), F.col("layout_col")
+    names = [F.max(F.when(col_no == first_col + at, F.col("cell_text"))).alias(name) for at, name in enumerate(SERIES)]
+    # Layout rows are small but each grows into hundreds of cells. A fixed number keeps Spark from merging their tasks.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        cells.where(F.col("col_no").between(F.col("layout_col"), F.col("layout_col") + LAYOUT_WIDTH - 1))
+        cells.where(col_no.between(first_col, first_col + LAYOUT_WIDTH - 1))
+        .repartition(tasks, *SHEET_ROW)
         .groupBy(*SHEET_ROW, *kept_settings)
         .agg(*names)
         .dropna(subset=["sql_key", "column_name"])
@@ -78,25 +81,6 @@ def spread(entries: Column, first_col: Column, blank: Column) -> Column:
     return F.flatten(F.transform(entries, with_gap_before))
 
 
-def row_ranges(cells: DataFrame) -> DataFrame:
-    """Each sheet row as an addressed list of texts, the shape in which spreadsheet services exchange ranges."""
-    rows = (
-        cells.where(F.col("col_no").between(1, LAST_COLUMN))
-        .groupBy(*SHEET_ROW)
-        .agg(
-            F.max("col_no").alias("last_col"),
-            F.sort_array(F.collect_list(F.struct("col_no", F.col("cell_text").alias("value")))).alias("entries"),
-        )
-    )
-    return rows.select(
-        *SHEET_ROW,
-        "last_col",
-        spread(F.col("entries"), F.lit(1), F.lit("")).alias("cells"),
-        F.size("entries").alias("filled_cells"),
-        row_range(F.lit(1), F.col("last_col")).alias("range_text"),
-    )
-
-
 def standing_figures(cells: DataFrame) -> DataFrame:
     """The cells under a date and beside a layout row, as facts. ``metric_value`` is null for a remark."""
     body = cells.where((F.col("row_no") != F.col("start_row")) & F.col("col_no").between(F.col("start_col"), LAST_COLUMN))

@@ -8,8 +8,9 @@ from tallygrid.functions.periods import REPORT_DATE, report_window
 from tallygrid.operators.reuse import checkpointed
 from tallygrid.sheets.alignment import align_results, axis_cells, start_columns
 from tallygrid.sheets.audits import audit_headers, audit_layout
-from tallygrid.sheets.batches import export_batches, read_batches, summarize_batches
-from tallygrid.sheets.grid import CELL, filled_cells, layout_rows, row_ranges, standing_figures, with_dates
+from tallygrid.sheets.batches import apply_batches, export_batches, read_batches, summarize_batches
+from tallygrid.sheets.grid import CELL, filled_cells, layout_rows, standing_figures, with_dates
+from tallygrid.sheets.ranges import row_ranges
 from tallygrid.sheets.results import check_results, report_starts, result_facts
 from tallygrid.sheets.write_plan import addressed_plan, plan_writes, preview_changes
 from tallygrid.sources.schemas import REPORT_ROWS, SHEET_CELLS
@@ -84,6 +85,13 @@ def sheet_batch_export(spark: SparkSession, data_dir: str, output: str | None =
     return summarize_batches(*read_batches(spark, folder))
 
 
+def sheet_batch_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export the JSON batches and carry them out on the cells, giving the grid that the service will then hold."""
+    folder = output or fresh_folder(spark, "sheet_batches")
+    export_batches(_addressed_plan(spark, data_dir), folder)
+    return apply_batches(_cells(spark, data_dir), *read_batches(spark, folder))
+
+
 def sheet_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that a refresh would fill, overwrite or erase."""
     cells = _cells(spark, data_dir)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.periods import month_of
-from tallygrid.sheets.alignment import addressed_cells
+from tallygrid.operators.reuse import checkpointed
+from tallygrid.sheets.alignment import addressed_cells, shown_months
 from tallygrid.sheets.grid import CELL
 from tallygrid.sheets.results import latest_entries, result_entries
 from tallygrid.sources.stored_table import StoredTable
@@ -20,7 +21,7 @@ class SheetUpdates(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, cells: DataFrame):
         super().__init__(spark, folder)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
-        self._cells = cells
+        self._row_months = checkpointed(shown_months(cells))
 
     def prepare(self, results: DataFrame) -> DataFrame:
         return results
@@ -29,9 +30,8 @@ class SheetUpdates(StreamJob):
         if not has_batch(self.quarantine, batch_id):
             self.quarantine.append(batch.where(F.col("dt").isNull()).withColumn("reason", F.lit("null_dt")), batch=batch_id)
         facts = latest_entries(result_entries(batch))
-        arrived = addressed_cells(self._cells, facts, F.struct("result_id", F.col("metric_value").alias("cell_number"))).select(
-            *CELL, "value.*", "month"
-        )
+        value = F.struct("result_id", F.col("metric_value").alias("cell_number"))
+        arrived = addressed_cells(self._row_months, facts, value).select(*CELL, "value.*", "month")
         months = self.result.partitions_of(batch.select(month_of("dt").alias("month")))
         merged = (
             self.result.read(months, like=arrived)
