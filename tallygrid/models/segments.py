@@ -26,7 +26,7 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     logs = {f"scaled_{name}": F.log1p(name) for name in MEASURES}
     moments = [F.struct(F.round(F.avg(log), _SCALE_DIGITS), F.round(F.stddev_pop(log), _SCALE_DIGITS)) for log in logs.values()]
     buyers, *scales = profiles.agg(F.count("*"), *moments).first()
-    if not buyers:
+    if not any(deviation for _, deviation in scales):
         return profiles.withColumn("segment", F.lit(0))
 
     scaled = {

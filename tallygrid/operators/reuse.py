@@ -8,7 +8,7 @@ from typing import Any, TypeVar
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallygrid.sources.workspace import shared_folder
+from tallygrid.sources.workspace import fresh_folder
 
 T = TypeVar("T")
 
@@ -29,11 +29,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and continue from there, without their lineage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Write rows to the shared folder and continue from there, without their lineage.
+
+    They are written as Parquet so that later joins are planned on their real size. ``DataFrame.checkpoint`` would
+    hand on an estimate, which in a loop of self-joins grows until planning stalls.
+    """
+    path = fresh_folder(rows.sparkSession, "checkpoint")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def checkpointed_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -12,13 +12,25 @@ SETTINGS = {
     # Hash instead of sort when every partition of a join's smaller side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh compiles more stages than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings. They affect speed only: results are the same without."""
-    builder = SparkSession.builder.appName("tallygrid").config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.appName("tallygrid").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "8g", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, sized for small tables."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:+UseTransparentHugePages",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session({**local, **(overrides or {})})
