@@ -30,7 +30,11 @@ def tier_periods(levels: DataFrame) -> DataFrame:
         .withColumns({"changed_on": changes, "next_day": F.lead("day").over(by_day)})
         .withColumn("valid_from", F.max("changed_on").over(by_day))
         .groupBy("fromuserid", "valid_from", "tier")
-        .agg(F.max_by("next_day", "day").alias("valid_to"), F.count("*").alias("gift_days"), F.max("crown_levels").alias("top_level"))
+        .agg(
+            F.max_by("next_day", "day").alias("valid_to"),
+            F.count("*").alias("gift_days"),
+            F.max("crown_levels").alias("top_level"),
+        )
         .select("fromuserid", "valid_from", "valid_to", "tier", "gift_days", "top_level")
     )
 

@@ -16,8 +16,8 @@ def bar_balances(checkouts: DataFrame, gifts: DataFrame) -> DataFrame:
     """Per account and day with a movement: bars bought and spent, the running balance and its lowest point so far."""
 
     def movements(rows: DataFrame, account: Column, direction: str) -> DataFrame:
-        entries = rows.select("transactionid", account.alias("userid"), "datecreated", F.col("amountbars").alias(direction))
-        return entries.dropna().distinct()
+        bars = F.col("amountbars").alias(direction)
+        return rows.select("transactionid", account.alias("userid"), "datecreated", bars).dropna().distinct()
 
     credits = movements(checkouts.where(is_paid()), F.coalesce("touserid", "userid"), "bars_in")
     debits = movements(gifts, F.col("fromuserid"), "bars_out")
@@ -44,7 +44,8 @@ def receipt_clusters(checkouts: DataFrame) -> DataFrame:
         .agg(F.min("userid").alias("dst"), F.max("userid").alias("highest"))
         .where(F.col("dst") < F.col("highest"))
     )
-    holders = checkpointed(skew_safe_join(handed_in, shared, ["exttransactionid"]).distinct().select(F.col("userid").alias("src"), "dst"))
+    holdings = skew_safe_join(handed_in, shared, ["exttransactionid"]).distinct()
+    holders = checkpointed(holdings.select(F.col("userid").alias("src"), "dst"))
 
     members = connected_components(holders).toDF("userid", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
@@ -65,7 +66,9 @@ def gift_edges(gifts: DataFrame) -> DataFrame:
 def gift_influence(gifts: DataFrame) -> DataFrame:
     """Accounts scored by the flow of gifted bars, so that gifts from well-gifted senders weigh more."""
     edges = checkpointed(gift_edges(gifts))
-    received = edges.groupBy(F.col("dst").alias("userid")).agg(F.sum("weight").alias("bars_received"), F.count("*").alias("supporters"))
+    received = edges.groupBy(F.col("dst").alias("userid")).agg(
+        F.sum("weight").alias("bars_received"), F.count("*").alias("supporters")
+    )
     scores = page_rank(edges, INFLUENCE_ITERATIONS, INFLUENCE_DAMPING).toDF("userid", "score")
     return scores.join(received, "userid", "left").fillna(0)
 

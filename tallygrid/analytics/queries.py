@@ -47,7 +47,8 @@ def payer_cohort_value(spark: SparkSession, data_dir: str, report_date: date = R
 
 def signup_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new accounts buy, and how soon, by month of sign-up."""
-    return retention.conversion_by_signup_month(read_table(spark, data_dir, ACCOUNTS), read_table(spark, data_dir, CHECKOUTS))
+    accounts, checkouts = read_table(spark, data_dir, ACCOUNTS), read_table(spark, data_dir, CHECKOUTS)
+    return retention.conversion_by_signup_month(accounts, checkouts)
 
 
 def payer_rfm_scores(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.labels import CONTINUING_GAP_DAYS, payer_class
+from tallygrid.functions.labels import CONTINUING_GAP_DAYS, PAYER_CLASSES, payer_class
 from tallygrid.functions.money import ratio, total
 from tallygrid.functions.periods import DayRange, date_literal, month_of, month_start, months_from
 from tallygrid.operators.series import fill_periods
@@ -46,12 +46,13 @@ def cash_lifecycle(days: DataFrame, window: DayRange) -> DataFrame:
         days.where(day < date_literal(window.end))
         .groupBy("userid", day)
         .agg(F.bool_or(F.col("external_rev") > 0).alias("paid_cash"))
-        .withColumns({"previous_day": F.max(F.when(paid_cash, day)).over(earlier), "earlier_days": F.count("*").over(earlier)})
+        .withColumn("previous_day", F.max(F.when(paid_cash, day)).over(earlier))
+        .withColumn("earlier_days", F.count("*").over(earlier))
         .where(paid_cash & window.holds("day"))
         .withColumn("payer_class", payer_class(day, F.col("previous_day")))
     )
     return cash_days.groupBy(day.alias("dt")).agg(
-        *[F.count_if(F.col("payer_class") == name).alias(f"{name}_payers") for name in ("new", "continuing", "reactivated")],
+        *[F.count_if(F.col("payer_class") == name).alias(f"{name}_payers") for name in reversed(PAYER_CLASSES)],
         F.count("*").alias("cash_payers"),
         F.count_if((F.col("payer_class") == "new") & (F.col("earlier_days") > 0)).alias("converted_payers"),
     )
@@ -71,11 +72,12 @@ def rolling_payers(days: DataFrame, window: DayRange) -> DataFrame:
         .groupBy("locale", "day", "reach")
         .agg(F.count("*").alias("payers"))
     )
-    age = F.col("age")
+    age, payers = F.col("age"), F.col("payers")
+    within_spans = [F.sum(F.when(age < span, payers).otherwise(0)).alias(f"payers_{span}d") for span in ROLLING_SPANS]
     return (
         reaches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
         .groupBy(F.date_add("day", age).alias("dt"), F.col("locale").alias("region"))
-        .agg(*[F.sum(F.when(age < span, F.col("payers")).otherwise(0)).alias(f"payers_{span}d") for span in ROLLING_SPANS])
+        .agg(*within_spans)
         .where(window.holds("dt"))
         .withColumn("stickiness", F.col("payers_1d") / F.col(f"payers_{longest}d"))
     )
@@ -111,7 +113,8 @@ def cohort_values(checkouts: DataFrame, report_date: date) -> DataFrame:
     last_month = date_literal(month_start(report_date - timedelta(days=1)))
     so_far = Window.partitionBy(cohort).orderBy("months_since")
     size = F.first("active_payers").over(so_far)
-    return fill_periods(active, ["cohort"], "months_since", F.sequence(F.lit(0), months_from(cohort, last_month))).select(
+    ages = F.sequence(F.lit(0), months_from(cohort, last_month))
+    return fill_periods(active, ["cohort"], "months_since", ages).select(
         cohort,
         "months_since",
         size.alias("cohort_size"),
@@ -124,7 +127,7 @@ def cohort_values(checkouts: DataFrame, report_date: date) -> DataFrame:
 
 def conversion_by_signup_month(accounts: DataFrame, checkouts: DataFrame) -> DataFrame:
     """Per month of sign-up: how many accounts went on to buy, and after how many days."""
-    signups = accounts.where(F.col("datecreated").isNotNull()).groupBy("userid").agg(F.min("datecreated").alias("signed_up"))
+    signups = accounts.where("datecreated IS NOT NULL").groupBy("userid").agg(F.min("datecreated").alias("signed_up"))
     # A day converts if its last purchase is no earlier than the sign-up, so one row per buyer and day is enough.
     buying_days = purchases(checkouts).groupBy("userid", "day").agg(F.max("datecreated").alias("last_purchase"))
     days_waited = F.when(F.col("last_purchase") >= F.col("signed_up"), F.datediff("day", F.to_date("signed_up")))

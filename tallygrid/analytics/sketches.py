@@ -60,25 +60,29 @@ def shared_buyers(monthly_sketches: DataFrame) -> DataFrame:
         .withColumn("month_b", F.explode(F.sequence("month_a", "last_month", F.expr("INTERVAL 1 MONTH"))))
         .where(F.col("month_a") < F.col("month_b"))
         .join(side("b"), "month_b")
-        .select("month_a", "month_b", "payers_a", "payers_b", F.least(in_both, "payers_a", "payers_b").alias("shared_payers"))
+        .withColumn("shared_payers", F.least(in_both, "payers_a", "payers_b"))
+        .select("month_a", "month_b", "payers_a", "payers_b", "shared_payers")
     )
 
 
 def spend_quantiles(checkouts: DataFrame) -> DataFrame:
     """Per month and store: the typical and the extreme of what one buyer spends there in a day."""
-    spends = purchases(checkouts).groupBy("userid", "day", "storename").agg(F.sum("amountdollars").cast("double").alias("spend"))
+    spend = F.sum("amountdollars").cast("double").alias("spend")
+    spends = purchases(checkouts).groupBy("userid", "day", "storename").agg(spend)
     summary = spends.groupBy(month_of("day").alias("month"), "storename").agg(
         F.count("*").alias("spends"),
         F.max("spend").alias("top_spend"),
         F.percentile_approx("spend", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return summary.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}).drop("quantiles")
+    named = {name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)}
+    return summary.withColumns(named).drop("quantiles")
 
 
 def heavy_accounts(gifts: DataFrame) -> DataFrame:
     """The senders and recipients that dominate each month's gifts, in one pass with a frequent-items sketch."""
     sides = (
-        gifts.select(month_of("datecreated").alias("month"), F.col("fromuserid").alias("sender"), F.col("touserid").alias("recipient"))
+        gifts.withColumnsRenamed({"fromuserid": "sender", "touserid": "recipient"})
+        .withColumn("month", month_of("datecreated"))
         .unpivot("month", ["sender", "recipient"], "side", "userid")
         .dropna()
     )

@@ -28,7 +28,11 @@ def buyer_profiles(checkouts: DataFrame, report_date: date) -> DataFrame:
         purchase_days(checkouts)
         .where(F.col("day") < today)
         .groupBy("userid")
-        .agg(F.datediff(today, F.max("day")).alias("recency_days"), F.count("*").alias("pay_days"), F.sum("dollars").alias("dollars"))
+        .agg(
+            F.datediff(today, F.max("day")).alias("recency_days"),
+            F.count("*").alias("pay_days"),
+            F.sum("dollars").alias("dollars"),
+        )
     )
 
 
@@ -80,7 +84,8 @@ def spend_concentration(purchase_months: DataFrame) -> DataFrame:
     """Per month: the share of the top 1% and 10% of buyers, how few make half of the dollars, and the Gini index."""
     spend, buyers, dollars = F.col("spend"), F.col("buyers"), F.col("dollars")
     histogram = purchase_months.groupBy("month", dollars.alias("spend")).agg(F.count("*").alias("buyers"))
-    ranked = with_totals_below(histogram.withColumn("dollars", spend * buyers), ["month"], "spend", ["buyers", "dollars"])
+    weighted = histogram.withColumn("dollars", spend * buyers)
+    ranked = with_totals_below(weighted, ["month"], "spend", ["buyers", "dollars"])
     buyers_above = F.col("buyers_total") - F.col("buyers_below") - buyers
     dollars_above = F.col("dollars_total") - F.col("dollars_below") - dollars
 

@@ -19,19 +19,20 @@ WEEK = 7
 BASELINE_WEEKS = 8
 ANOMALY_SPREADS = 5
 
+# The dimensions of the cube, with what each adds to ``rolled_up`` when it is summed over.
+CUBE_BITS = {"month": 4, "storename": 2, "txn_type": 1}
+
 
 def revenue_cube(payments: DataFrame) -> DataFrame:
     """Payments, exact distinct payers and gross by month, store and payment type, with every subtotal."""
-    dimensions = ["month", "storename", "txn_type"]
+    dimensions = list(CUBE_BITS)
     sums = [F.sum("payments").alias("payments"), total("gross").alias("gross")]
     per_payer = payments.withColumn("month", month_of("day")).groupBy("userid", *dimensions).agg(*sums)
-    # With a payer's few rows in one partition, their eight subtotals need no shuffle of the eightfold rows.
+    # ``cube`` would shuffle eight copies of these rows. With a payer's few rows in one task, the copies stay there.
     subtotals = (
         per_payer.repartition("userid")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))))
-        .withColumns(
-            {name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(reversed(dimensions))}
-        )
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_BITS.values())))))
+        .withColumns({name: F.when(F.expr(f"rolled_up & {bit} = 0"), F.col(name)) for name, bit in CUBE_BITS.items()})
         .groupBy("userid", "rolled_up", *dimensions)
         .agg(*sums)
     )

@@ -66,7 +66,8 @@ def approval_rates(checkouts: DataFrame) -> DataFrame:
         .agg(outcome.alias("outcome"))
         .groupBy("month", "storename")
         .agg(F.count("*").alias("checkouts"), *counts)
-        .withColumns({"approval_rate": ratio(approved, approved + F.col("failed")), "refund_rate": ratio(F.col("refunded"), approved)})
+        .withColumn("approval_rate", ratio(approved, approved + F.col("failed")))
+        .withColumn("refund_rate", ratio(F.col("refunded"), approved))
     )
 
 
@@ -94,11 +95,11 @@ def dollar_unit_sample(checkouts: DataFrame, draws: int = DRAWS_PER_MONTH) -> Da
     slots = (
         bought.groupBy(*slot)
         .agg(F.sum("amountdollars").alias("dollars"))
-        .withColumns(
-            {"before": F.sum("dollars").over(month.orderBy("slot")) - F.col("dollars"), "month_dollars": F.sum("dollars").over(month)}
-        )
+        .withColumn("before", F.sum("dollars").over(month.orderBy("slot")) - F.col("dollars"))
+        .withColumn("month_dollars", F.sum("dollars").over(month))
     )
-    drawn_slots = broadcast_if_small(*checkpointed_with(with_draws(slots).select(*slot, "before", "month_dollars"), F.count("*")))
+    drawn, slot_count = checkpointed_with(with_draws(slots).select(*slot, "before", "month_dollars"), F.count("*"))
+    drawn_slots = broadcast_if_small(drawn, slot_count)
 
     purchase = ["datecreated", "transactionid", "amountdollars"]
     earlier_in_slot = F.sum("dollars").over(Window.partitionBy(*slot).orderBy(*purchase)) - F.col("dollars")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import union_all
@@ -16,11 +16,15 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _profile(rows: DataFrame) -> DataFrame:
     # Values keep their type, in one slot per type, so that all columns are counted in one scan and one shuffle.
     types = list(dict.fromkeys(data_type for _, data_type in rows.dtypes))
+
+    def typed_slot(name: str, data_type: str, slot: str) -> Column:
+        return (F.col(name) if slot == data_type else F.lit(None).cast(slot)).alias(f"slot{types.index(slot)}")
+
     entries = [
         F.struct(
             F.lit(position).alias("position"),
             F.col(name).isNull().alias("is_null"),
-            *[(F.col(name) if slot == data_type else F.lit(None).cast(slot)).alias(f"slot{i}") for i, slot in enumerate(types)],
+            *[typed_slot(name, data_type, slot) for slot in types],
         )
         for position, (name, data_type) in enumerate(rows.dtypes)
     ]
@@ -36,7 +40,8 @@ def _profile(rows: DataFrame) -> DataFrame:
             F.max(F.when(~is_null, count)).alias("top_count"),
         )
     )
-    whole_rows = rows.groupBy(*rows.columns).count().agg(F.sum(count).alias("row_count"), F.sum(count - 1).alias("repeated_rows"))
+    copies = rows.groupBy(*rows.columns).count()
+    whole_rows = copies.agg(F.sum(count).alias("row_count"), F.sum(count - 1).alias("repeated_rows"))
     columns = whole_rows.select(F.posexplode(F.lit(rows.columns)).alias("position", "column_name"), "*")
     return columns.join(per_column, "position", "left").drop("position").fillna(0)
 
@@ -52,4 +57,5 @@ def arrival_delays(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     )
     ledger = Window.partitionBy("table_name")
     arrived = F.sum("transactions").over(ledger.orderBy("days_late")) / F.sum("transactions").over(ledger)
-    return delays.groupBy("table_name", "days_late").agg(F.count("*").alias("transactions")).withColumn("share_arrived", arrived)
+    counted = delays.groupBy("table_name", "days_late").agg(F.count("*").alias("transactions"))
+    return counted.withColumn("share_arrived", arrived)

@@ -41,7 +41,8 @@ def join_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excluded_payment_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every checkout row accounted for: counted by the reports, or left out and why."""
-    return with_doubles(exclusion_reasons(read_table(spark, data_dir, CHECKOUTS), read_table(spark, data_dir, ACCOUNTS)))
+    checkouts, accounts = read_table(spark, data_dir, CHECKOUTS), read_table(spark, data_dir, ACCOUNTS)
+    return with_doubles(exclusion_reasons(checkouts, accounts))
 
 
 def report_gross_reconciliation(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -77,7 +77,7 @@ def exclusion_reasons(checkouts: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     known = accounts.groupBy("userid").agg(F.bool_or(F.col("terminated").eqNullSafe(0)).alias("is_open"))
     other_reason = first_label(
-        {"unknown_user": F.col("is_open").isNull(), "closed_user": ~F.col("is_open"), "undated": F.col("month").isNull()},
+        {"unknown_user": F.isnull("is_open"), "closed_user": ~F.col("is_open"), "undated": F.isnull("month")},
         "counted",
     )
     return (

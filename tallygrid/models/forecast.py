@@ -47,7 +47,8 @@ def forecast_revenue(checkouts: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("opened", F.min(F.when(dollars > 0, F.col("dt"))).over(store))
         .where((F.col("opened") < date_literal(cutoff)) & (F.col("dt") >= F.col("opened")))
         .withColumn("weeks", F.collect_list(in_last(PROFILE_WEEKS, dollars)).over(weekday))
-        .withColumn("usual", F.coalesce(_trimmed_mean(F.col("weeks")), F.median(in_last(PROFILE_WEEKS, dollars)).over(store)))
+        .withColumn("any_weekday", F.median(in_last(PROFILE_WEEKS, dollars)).over(store))
+        .withColumn("usual", F.coalesce(_trimmed_mean(F.col("weeks")), "any_weekday"))
         .select(
             "storename",
             "dt",

@@ -20,7 +20,16 @@ RECENT_DAYS = 90
 TRAINING_SNAPSHOTS = 4
 RIDGE_PENALTY = 0.001
 
-MEASURES = ("recency_days", "tenure_days", "previous_days", "recent_days", "pay_days", "previous_dollars", "recent_dollars", "dollars")
+MEASURES = (
+    "recency_days",
+    "tenure_days",
+    "previous_days",
+    "recent_days",
+    "pay_days",
+    "previous_dollars",
+    "recent_dollars",
+    "dollars",
+)
 
 # Rounding keeps the order in which tasks finish from showing in the last bits of a prediction.
 _COEFFICIENT_DIGITS = 8
@@ -67,10 +76,13 @@ def predict_spend(snapshots: DataFrame, cutoff: date) -> DataFrame:
     """Each recent buyer's expected spend, by linear regression on the log scale, beside what happened."""
     log_dollars = _fit(snapshots, cutoff, F.log1p("actual_dollars"), "gaussian", lambda score: score)
     current = snapshots.where(F.col("as_of") == date_literal(cutoff))
-    return current.select("userid", "previous_dollars", "actual_dollars", F.expm1(log_dollars).alias("predicted_dollars"))
+    predicted = F.expm1(log_dollars).alias("predicted_dollars")
+    return current.select("userid", "previous_dollars", "actual_dollars", predicted)
 
 
-def _fit(snapshots: DataFrame, cutoff: date, label: Column, family: str, inverse_link: Callable[[Column], Column]) -> Column:
+def _fit(
+    snapshots: DataFrame, cutoff: date, label: Column, family: str, inverse_link: Callable[[Column], Column]
+) -> Column:
     """Fit a linear model on the logs of the measures and return it as an expression, kept within the labels seen."""
     features = {f"log_{name}": F.log1p(name) for name in MEASURES}
     examples = snapshots.where(F.col("as_of") < date_literal(cutoff)).withColumns({**features, "label": label})
@@ -80,6 +92,6 @@ def _fit(snapshots: DataFrame, cutoff: date, label: Column, family: str, inverse
 
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY).fit(assembled)
-    terms = [feature * round(float(weight), _COEFFICIENT_DIGITS) for feature, weight in zip(features.values(), model.coefficients)]
-    prediction = inverse_link(sum(terms, F.lit(round(model.intercept, _COEFFICIENT_DIGITS))))
+    intercept, *weights = (round(float(value), _COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients))
+    prediction = inverse_link(intercept + sum(feature * weight for feature, weight in zip(features.values(), weights)))
     return F.least(F.greatest(prediction, F.lit(lowest)), F.lit(highest))

@@ -38,7 +38,8 @@ def payer_value_model(spark: SparkSession, data_dir: str, report_date: date = RE
 
 def payer_segments(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Five learned segments of buyers, as an alternative to the fixed crown tiers."""
-    return with_segments(checkpointed(with_doubles(buyer_profiles(read_table(spark, data_dir, CHECKOUTS), report_date))))
+    profiles = buyer_profiles(read_table(spark, data_dir, CHECKOUTS), report_date)
+    return with_segments(checkpointed(with_doubles(profiles)))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

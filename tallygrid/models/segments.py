@@ -24,13 +24,16 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     rows, so they are laid out by account first, in the same way on any cluster.
     """
     logs = {f"scaled_{name}": F.log1p(name) for name in MEASURES}
-    moments = [F.struct(F.round(F.avg(log), _SCALE_DIGITS), F.round(F.stddev_pop(log), _SCALE_DIGITS)) for log in logs.values()]
+    moments = [
+        F.struct(F.round(F.avg(log), _SCALE_DIGITS), F.round(F.stddev_pop(log), _SCALE_DIGITS)) for log in logs.values()
+    ]
     buyers, *scales = profiles.agg(F.count("*"), *moments).first()
     if not any(deviation for _, deviation in scales):
         return profiles.withColumn("segment", F.lit(0))
 
     scaled = {
-        name: (log - mean) / deviation if deviation else F.lit(0.0) for (name, log), (mean, deviation) in zip(logs.items(), scales)
+        name: (log - mean) / deviation if deviation else F.lit(0.0)
+        for (name, log), (mean, deviation) in zip(logs.items(), scales)
     }
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(profiles.withColumns(scaled))
     laid_out = points.repartition(buyers // _BUYERS_PER_TASK + 1, "userid").sortWithinPartitions("userid")

@@ -84,11 +84,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    shares = edges.join(nodes, F.col("src") == F.col("node")).select(
-        "node", F.pmod(F.xxhash64("dst"), "shards").alias("shard"), "dst", (F.col("weight") / F.col("sent")).alias("share")
+    shares = edges.join(nodes, F.col("src") == F.col("node")).selectExpr(
+        "node", "pmod(xxhash64(dst), shards) AS shard", "dst", "weight / sent AS share"
     )
     # An empty edge from each node to itself keeps the node, and its number of shards, in every step's result.
-    loops = nodes.select("node", F.lit(0).alias("shard"), F.col("node").alias("dst"), F.lit(0.0).alias("share"), "shards")
+    loops = nodes.selectExpr("node", "0 AS shard", "node AS dst", "0 AS share", "shards")
     scores = nodes.select("node", "shards", F.lit(1 / node_count).alias("score"))
     with cached(union_all([shares, loops]).repartition("node", "shard").sortWithinPartitions("node", "shard")) as links:
         for _ in range(iterations):

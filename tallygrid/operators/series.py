@@ -24,7 +24,8 @@ def fill_periods(rows: DataFrame, group: Sequence[str], period: str, periods: Co
     """
     amounts = [name for name in rows.columns if name not in (*group, period)]
     entry = F.when(F.col(period).isNotNull(), F.struct(period, F.struct(*amounts)))
-    series = rows.groupBy(*group).agg(F.map_from_entries(F.collect_list(entry)).alias("known"), periods.alias("periods"))
+    known = F.map_from_entries(F.collect_list(entry))
+    series = rows.groupBy(*group).agg(known.alias("known"), periods.alias("periods"))
     dense = series.select(*group, "known", F.explode("periods").alias(period))
     found = F.try_element_at("known", F.col(period))
     return dense.select(*group, period, *[F.coalesce(found[name], F.lit(0)).alias(name) for name in amounts])
@@ -76,7 +77,8 @@ def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str, hot_from
         .where(~asking)
         .select(key, "_slot", F.col("state")[time].alias(time), "state")
     )
-    so_far = Window.partitionBy(key, "_slot").orderBy(time, F.asc_nulls_last("state")).rowsBetween(Window.unboundedPreceding, 0)
+    states_first = Window.partitionBy(key, "_slot").orderBy(time, F.asc_nulls_last("state"))
+    so_far = states_first.rowsBetween(Window.unboundedPreceding, 0)
     return (
         union_all([events.join(hot_keys, key, "left").select(*events.columns, slot), handed_on])
         .withColumn("_latest", F.last("state", ignorenulls=True).over(so_far))

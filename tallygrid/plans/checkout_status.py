@@ -34,7 +34,8 @@ def current_checkouts(versions: DataFrame) -> DataFrame:
         F.min("first_loaded").alias("first_loaded"),
         F.sum("deliveries").alias("deliveries"),
     )
-    return merged.select("transactionid", "winner.*", "first_loaded", "deliveries", month_of("first_loaded").alias("month"))
+    month = month_of("first_loaded").alias("month")
+    return merged.select("transactionid", "winner.*", "first_loaded", "deliveries", month)
 
 
 def merge_checkouts(table: StoredTable, load: DataFrame, load_id: str) -> None:
@@ -43,7 +44,8 @@ def merge_checkouts(table: StoredTable, load: DataFrame, load_id: str) -> None:
     if load_id in merged_loads:
         return
     loaded = F.col("dateloaded")
-    arrived = current_checkouts(load.withColumns({"first_loaded": loaded, "last_loaded": loaded, "deliveries": F.lit(1)}))
+    versions = load.withColumns({"first_loaded": loaded, "last_loaded": loaded, "deliveries": F.lit(1)})
+    arrived = current_checkouts(versions)
     if not table.exists():
         table.replace(arrived, loads=[load_id])
         return

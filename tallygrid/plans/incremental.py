@@ -48,7 +48,8 @@ def arrivals(tables: Tables, read_through: Mapping[str, str]) -> Tables:
 def touched_payer_days(tables: Tables, late: Tables) -> DataFrame:
     """``(userid, day)`` of late payments, and of the checkouts, however old, that late bookings belong to."""
     receipts = paid_bookings(late[BOOKINGS]).select("exttransactionid").distinct()
-    rebooked = skew_safe_join(tables[CHECKOUTS].where(is_paid() & has_value()), receipts, ["exttransactionid"], "left_semi")
+    paid = tables[CHECKOUTS].where(is_paid() & has_value())
+    rebooked = skew_safe_join(paid, receipts, ["exttransactionid"], "left_semi")
     return paid_payments(late).select("userid", "day").union(rebooked.select("userid", F.to_date("datecreated")))
 
 
@@ -61,8 +62,9 @@ def update_revenue_report(tables: Tables, report: StoredTable, window: DayRange)
         touched = touched_payer_days(tables, late).select("day").union(late[GIFTS].select(F.to_date("datecreated")))
         stale -= set(DayRange(*map(date.fromisoformat, progress["window"])).days())
         stale |= {row.day for row in touched.where(window.holds("day")).distinct().collect()}
+    scanned = DayRange(min(stale, default=window.end), window.end)
     report.upsert(
-        revenue_kpis(tables, DayRange(min(stale, default=window.end), window.end).holds("day") & F.col("day").isin(stale)),
+        revenue_kpis(tables, scanned.holds("day") & F.col("day").isin(stale)),
         REPORT_KEY,
         read_through=latest_loads(tables, LEDGERS),
         window=[window.start.isoformat(), window.end.isoformat()],

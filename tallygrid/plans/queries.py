@@ -17,7 +17,13 @@ from tallygrid.functions.periods import REPORT_DATE, date_literal, report_window
 from tallygrid.operators.joins import null_safe_join
 from tallygrid.plans.backfill import backfill, kpi_history, pending_months, rebuild_months
 from tallygrid.plans.checkout_status import checkout_table, merge_checkouts
-from tallygrid.plans.incremental import PAYER_DAY, merge_payer_days, payer_history, update_payers_report, update_revenue_report
+from tallygrid.plans.incremental import (
+    PAYER_DAY,
+    merge_payer_days,
+    payer_history,
+    update_payers_report,
+    update_revenue_report,
+)
 from tallygrid.plans.refresh import StagedRefresh, log_run, refresh_kpi_sheets, refresh_result_sheets
 from tallygrid.plans.request_refresh import serve_requests
 from tallygrid.plans.tier_history import TierHistory
@@ -88,7 +94,8 @@ def refresh_run_log(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
     """Log, once per report date, what the refresh did for every sheet and report, or why it wrote nothing."""
-    aligned = align_results(filled_cells(read_table(spark, data_dir, SHEET_CELLS)), read_table(spark, data_dir, REPORT_ROWS))
+    cells, results = read_table(spark, data_dir, SHEET_CELLS), read_table(spark, data_dir, REPORT_ROWS)
+    aligned = align_results(filled_cells(cells), results)
     log = StoredTable(spark, output or fresh_folder(spark, "refresh_log"), ["run_id"])
     return log_run(log, f"refresh-{report_date}", run_outcomes(aligned))
 

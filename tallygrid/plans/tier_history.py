@@ -24,7 +24,8 @@ class TierHistory:
         with cached(known_daily_levels(gifts)) as arrived:
             senders = arrived.select("fromuserid").distinct()
             stored = self.levels.read(like=arrived).join(senders, "fromuserid", "left_semi")
-            highest = stored.unionByName(arrived).groupBy("fromuserid", "day").agg(F.max("crown_levels").alias("crown_levels"))
+            both = stored.unionByName(arrived)
+            highest = both.groupBy("fromuserid", "day").agg(F.max("crown_levels").alias("crown_levels"))
             self.levels.append(arrived.join(stored, arrived.columns, "left_anti"))
             self.periods.upsert(tier_periods(highest).withColumn("bucket", hash_bucket("fromuserid")), ["fromuserid"])
 

@@ -20,7 +20,8 @@ def payer_payments(tables: Tables) -> DataFrame:
 
 def payer_days(tables: Tables) -> DataFrame:
     """Gross, cash and diamond revenue per open account, day and locale."""
-    daily = payer_payments(tables).groupBy("userid", "day").agg(total("gross").alias("gross"), total("cash").alias("cash"))
+    sums = total("gross").alias("gross"), total("cash").alias("cash")
+    daily = payer_payments(tables).groupBy("userid", "day").agg(*sums)
     return (
         daily.join(active_accounts(tables[ACCOUNTS], "locale"), "userid")
         .select(

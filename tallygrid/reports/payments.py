@@ -21,7 +21,7 @@ from tallygrid.sources.tables import Tables
 # What a gift subscription shows in the columns that only checkouts have.
 SUBSCRIPTION_COLUMNS = {"touserid": 0, "storename": "WEB", "amountdollars": 0, "productid": -1, "amountbars": 0}
 
-_LEDGER_COLUMNS = ("userid", "touserid", "storename", "amountdollars", "datecreated", "status", "productid", "amountbars")
+_LISTED = ("userid", "touserid", "storename", "amountdollars", "datecreated", "status", "productid", "amountbars")
 
 
 def gift_subscriptions(movements: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def payment_ledger(tables: Tables) -> DataFrame:
     worth = diamond_dollars(F.col("totaldiamonds"))
 
     def entries(rows: DataFrame, dollars: Column, flag: str) -> DataFrame:
-        return rows.select(dollars.alias("total_amountdollars"), *_LEDGER_COLUMNS, F.lit(flag).alias("diamond_sub_flag"))
+        return rows.select(dollars.alias("total_amountdollars"), *_LISTED, F.lit(flag).alias("diamond_sub_flag"))
 
     bookings = paid_bookings(tables[BOOKINGS]).select("exttransactionid", "totaldiamonds")
     checkouts = tables[CHECKOUTS].where(has_value()).join(bookings, "exttransactionid", "left")
@@ -94,7 +94,7 @@ def paid_payments(tables: Tables, subscription_statuses: Sequence[str] = PAID_ST
 
 def active_accounts(accounts: DataFrame, *attributes: Column | str) -> DataFrame:
     """One row per open account and value of ``attributes``, with the number of ``account_rows`` behind it."""
-    return accounts.where(F.col("terminated") == 0).groupBy("userid", *attributes).agg(F.count("*").alias("account_rows"))
+    return accounts.where("terminated = 0").groupBy("userid", *attributes).agg(F.count("*").alias("account_rows"))
 
 
 def purchases(checkouts: DataFrame) -> DataFrame:
@@ -110,4 +110,5 @@ def purchase_days(checkouts: DataFrame) -> DataFrame:
 
 def purchase_months(checkouts: DataFrame) -> DataFrame:
     """``dollars`` per buyer and month."""
-    return purchases(checkouts).groupBy("userid", month_of("day").alias("month")).agg(F.sum("amountdollars").alias("dollars"))
+    month = month_of("day").alias("month")
+    return purchases(checkouts).groupBy("userid", month).agg(F.sum("amountdollars").alias("dollars"))

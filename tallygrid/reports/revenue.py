@@ -23,7 +23,8 @@ SPLITS = (
 
 def daily_crown_levels(gifts: DataFrame) -> DataFrame:
     """Each sender's highest crown level per day."""
-    return gifts.groupBy("fromuserid", F.to_date("datecreated").alias("day")).agg(F.max(gift_level()).alias("crown_levels"))
+    day = F.to_date("datecreated").alias("day")
+    return gifts.groupBy("fromuserid", day).agg(F.max(gift_level()).alias("crown_levels"))
 
 
 def daily_spend(payments: DataFrame) -> DataFrame:
@@ -33,11 +34,12 @@ def daily_spend(payments: DataFrame) -> DataFrame:
 
 def label_spend(spend: DataFrame, levels: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give ``daily_spend`` the payer's locale, language segment and crown level of that day."""
-    profiles = active_accounts(accounts, "locale", standing_level().alias("standing"), language_segment().alias("segment"))
+    attributes = "locale", standing_level().alias("standing"), language_segment().alias("segment")
+    level = F.coalesce("crown_levels", "standing").alias("crown_levels")
     return (
         spend.join(levels.withColumnRenamed("fromuserid", "userid"), ["userid", "day"], "left")
-        .join(profiles, "userid")
-        .groupBy("day", "userid", "locale", F.coalesce("crown_levels", "standing").alias("crown_levels"), "txn_type", "segment")
+        .join(active_accounts(accounts, *attributes), "userid")
+        .groupBy("day", "userid", "locale", level, "txn_type", "segment")
         .agg(total(times("gross", "account_rows")).alias("dollars"), F.lit(1).cast("long").alias("payers_ct"))
     )
 

@@ -27,7 +27,7 @@ def audit_headers(sheets: DataFrame, cells: DataFrame, window: DayRange) -> Data
         .select(*SHEET, "col_no", day, is_ambiguous(F.col("cell_text"), day).alias("ambiguous"))
         .withColumn("backward", day < previous_day)
         .groupBy(*SHEET, day)
-        .agg(F.count("*").alias("headers"), F.count_if("ambiguous").alias("ambiguous"), F.count_if("backward").alias("backward"))
+        .agg(F.count("*").alias("headers"), *[F.count_if(name).alias(name) for name in ("ambiguous", "backward")])
     )
     findings = per_day.groupBy(*SHEET).agg(
         F.sum("headers").alias("headers"),
@@ -46,7 +46,7 @@ def audit_layout(aligned: DataFrame, cells: DataFrame, facts: DataFrame) -> Data
     series = facts.select(*SERIES).distinct()
     regions = series.select("sql_key", "region").distinct()
     first_rows = layout_rows(cells).groupBy(*SHEET, *SERIES).agg(F.min("row_no").alias("first_row_no"))
-    old_cells = cells.where(F.col("col_no") >= F.col("start_col")).groupBy(*SHEET_ROW).agg(F.count("*").alias("old_cells"))
+    old_cells = cells.where("col_no >= start_col").groupBy(*SHEET_ROW).agg(F.count("*").alias("old_cells"))
 
     rows = aligned.select(*SHEET_ROW, *SERIES, "accepted", (F.size("figures") > 0).alias("written"))
     rows = skew_safe_join(rows, regions.withColumn("has_region", F.lit(True)), ["sql_key", "region"], "left")
@@ -62,8 +62,8 @@ def audit_layout(aligned: DataFrame, cells: DataFrame, facts: DataFrame) -> Data
         },
         "ok",
     )
-    stale_cells = F.coalesce(F.when(~F.col("written"), F.col("old_cells")), F.lit(0))
-    return rows.select(*SHEET_ROW, "sql_key", verdict.alias("verdict"), stale_cells.alias("stale_cells"), "first_row_no")
+    stale_cells = F.zeroifnull(F.when(~F.col("written"), F.col("old_cells"))).alias("stale_cells")
+    return rows.select(*SHEET_ROW, "sql_key", verdict.alias("verdict"), stale_cells, "first_row_no")
 
 
 def run_outcomes(aligned: DataFrame) -> DataFrame:
@@ -72,10 +72,18 @@ def run_outcomes(aligned: DataFrame) -> DataFrame:
     counts = (
         aligned.where(F.col("accepted").isNotNull())
         .groupBy(*SHEET, "sql_key", "accepted", "header_count")
-        .agg(F.count("*").alias("rows_matched"), F.count_if(figures > 0).alias("rows_written"), F.sum(figures).alias("cells_written"))
+        .agg(
+            F.count("*").alias("rows_matched"),
+            F.count_if(figures > 0).alias("rows_written"),
+            F.sum(figures).alias("cells_written"),
+        )
     )
     outcome = first_label(
-        {"rejected": ~F.col("accepted"), "no_headers": F.col("header_count") == 0, "no_data": F.col("rows_written") == 0},
+        {
+            "rejected": ~F.col("accepted"),
+            "no_headers": F.col("header_count") == 0,
+            "no_data": F.col("rows_written") == 0,
+        },
         "written",
     )
     cleared = F.col("rows_written") * F.col("header_count")

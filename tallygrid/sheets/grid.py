@@ -42,7 +42,7 @@ def with_dates(cells: DataFrame) -> DataFrame:
 
 def is_header() -> Column:
     """Whether a cell lies where an axis can: in the header row, from the start cell or the anchor to ZZ."""
-    return (F.col("row_no") == F.col("start_row")) & F.col("col_no").between(F.least("start_col", "write_anchor"), LAST_COLUMN)
+    return F.expr(f"row_no = start_row AND col_no >= least(start_col, write_anchor) AND col_no <= {LAST_COLUMN}")
 
 
 def header_cells(cells: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def spread(entries: Column, first_col: Column, blank: Column) -> Column:
 
 def standing_figures(cells: DataFrame) -> DataFrame:
     """The cells under a date and beside a layout row, as facts. ``metric_value`` is null for a remark."""
-    body = cells.where((F.col("row_no") != F.col("start_row")) & F.col("col_no").between(F.col("start_col"), LAST_COLUMN))
+    body = cells.where(f"row_no != start_row AND col_no >= start_col AND col_no <= {LAST_COLUMN}")
     return (
         body.select(*CELL, parse_number(F.col("cell_text")).alias("metric_value"))
         .join(dated_columns(cells), [*SHEET, "col_no"])

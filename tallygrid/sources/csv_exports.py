@@ -20,7 +20,7 @@ DIALECT = {
 
 # Spark reads an empty field as null in any case, but also every text equal to its null marker, which by default
 # is the empty text. This marker consists of code points that Unicode rules out for text.
-_NO_NULL_MARKER = "￿￾"
+_NO_NULL_MARKER = "\uffff\ufffe"
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
@@ -30,7 +30,6 @@ def write_export(rows: DataFrame, folder: str) -> None:
 
 def stream_exports(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Stream the CSV files that arrive anywhere below ``folder``, with the declared columns and ``RAW_LINE``."""
-    reader = spark.readStream.schema(f"{ddl(table)}, {RAW_LINE} string").options(
-        **DIALECT, multiLine=True, nullValue=_NO_NULL_MARKER, columnNameOfCorruptRecord=RAW_LINE, recursiveFileLookup=True
-    )
+    reader = spark.readStream.schema(f"{ddl(table)}, {RAW_LINE} string").options(**DIALECT, recursiveFileLookup=True)
+    return reader.csv(folder, multiLine=True, nullValue=_NO_NULL_MARKER, columnNameOfCorruptRecord=RAW_LINE)
     return reader.csv(folder)

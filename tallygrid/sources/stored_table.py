@@ -118,7 +118,7 @@ class StoredTable:
             return {"number": 0, "folders": [], "progress": {}}
         return json.loads(self._files.read_text(f"versions/{names[-1]}"))
 
-    def _commit(self, base: dict[str, Any], kept: list[str], rows: DataFrame, progress: dict[str, Any]) -> "StoredTable":
+    def _commit(self, base: dict, kept: list[str], rows: DataFrame, progress: dict) -> "StoredTable":
         write = f"write_id=w{uuid.uuid4().hex}"
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows

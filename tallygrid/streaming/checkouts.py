@@ -47,7 +47,11 @@ class PayerLifecycle(StreamJob):
             union_all([known, arrived.withColumn("is_new", F.lit(True))])
             .repartition("userid")
             .groupBy("userid", "day")
-            .agg(total("dollars").alias("dollars"), F.max("is_new").alias("grew"), F.max(previous_day).alias("stored_day"))
+            .agg(
+                total("dollars").alias("dollars"),
+                F.max("is_new").alias("grew"),
+                F.max(previous_day).alias("stored_day"),
+            )
             .withColumn("previous_day", F.lag("day").over(Window.partitionBy("userid").orderBy("day")))
             .where(F.col("grew") | ~previous_day.eqNullSafe(F.col("stored_day")))
             .drop("grew", "stored_day")
@@ -85,7 +89,11 @@ class FailedPaymentAlerts(StreamJob):
                 .join(arrived.select(*period).distinct(), period, "left_semi")
                 .distinct()
                 .groupBy(*period)
-                .agg(F.count("*").alias("failures"), F.min("datecreated").alias("first_failed"), F.max("datecreated").alias("last_failed"))
+                .agg(
+                    F.count("*").alias("failures"),
+                    F.min("datecreated").alias("first_failed"),
+                    F.max("datecreated").alias("last_failed"),
+                )
                 .where(F.col("failures") >= ALERT_FAILURES)
             )
             self.result.upsert(alerts, period, batch=batch_id)

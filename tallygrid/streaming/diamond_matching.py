@@ -32,7 +32,7 @@ class DiamondMatching(StreamJob):
     def prepare(self, checkouts: DataFrame, bookings: DataFrame) -> DataFrame:
         time, filed_at = F.col("datecreated"), F.col("filed_at")
         counts = is_paid() & has_diamond_receipt() & time.isNotNull()
-        asked = checkouts.where(counts).select("exttransactionid", "transactionid", "userid", time, time.alias("filed_at"))
+        asked = checkouts.where(counts).select("exttransactionid", "transactionid", "userid", time)
         booked = bookings.where(counts).select(
             "exttransactionid",
             F.col("transactionid").alias("booking_id"),
@@ -40,8 +40,9 @@ class DiamondMatching(StreamJob):
             time,
             F.explode(F.array(time - MATCH_WITHIN, time + MATCH_WITHIN)).alias("filed_at"),
         )
-        filed = union_all([asked, booked]).withColumns({"slot": time_slot(filed_at, 2 * MATCH_WITHIN), "month": month_of(filed_at)})
-        return filed.drop("filed_at")
+        filed = union_all([asked.withColumn("filed_at", time), booked])
+        place = {"slot": time_slot(filed_at, 2 * MATCH_WITHIN), "month": month_of(filed_at)}
+        return filed.withColumns(place).drop("filed_at")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self.events, batch_id):
@@ -59,7 +60,8 @@ def _match(events: DataFrame) -> DataFrame:
     checkouts, bookings = events.where(~is_booking).alias("checkout"), events.where(is_booking).alias("booking")
     asked_at, booked_at = F.col("checkout.datecreated"), F.col("booking.datecreated")
     meet = [F.col(f"checkout.{name}") == F.col(f"booking.{name}") for name in _MEETING]
-    return checkouts.join(bookings, [*meet, booked_at.between(asked_at - MATCH_WITHIN, asked_at + MATCH_WITHIN)], "left").select(
+    in_time = booked_at.between(asked_at - MATCH_WITHIN, asked_at + MATCH_WITHIN)
+    return checkouts.join(bookings, [*meet, in_time], "left").select(
         "checkout.transactionid",
         "checkout.userid",
         *[f"checkout.{name}" for name in _MEETING],

@@ -24,7 +24,7 @@ class ExportIngest(StreamJob):
 
     def prepare(self, exports: DataFrame) -> DataFrame:
         reason = first_label(
-            {"unparsable": F.col(RAW_LINE).isNotNull(), "no_user": F.col("userid").isNull(), "no_time": F.col("datecreated").isNull()}
+            {"unparsable": F.isnotnull(RAW_LINE), "no_user": F.isnull("userid"), "no_time": F.isnull("datecreated")}
         )
         return exports.withColumns({"reason": reason, "month": month_of("datecreated")})
 

@@ -61,8 +61,10 @@ class GiftSessions(StreamJob):
             (F.min("started_at") - SESSION_GAP).alias("earliest"), (F.max("ended_at") + SESSION_GAP).alias("latest")
         )
         in_reach = (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
-        with cached(self.result.read(like=spans).join(reach, "fromuserid").where(in_reach).select(*spans.columns)) as reopened:
-            self.result.upsert(_unite(spans.unionByName(reopened)), ["fromuserid", "started_at"], retired=reopened, batch=batch_id)
+        reopened = self.result.read(like=spans).join(reach, "fromuserid").where(in_reach).select(*spans.columns)
+        with cached(reopened):
+            sessions = _unite(spans.unionByName(reopened))
+            self.result.upsert(sessions, ["fromuserid", "started_at"], retired=reopened, batch=batch_id)
 
 
 def _combine(spans: DataFrame) -> DataFrame:

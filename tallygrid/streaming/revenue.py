@@ -45,8 +45,9 @@ class LiveRevenueReport(StreamJob):
             levels = daily_crown_levels(self._tables[GIFTS]).where(self._window.holds("day"))
             detail = label_spend(spend, levels, self._tables[ACCOUNTS]).join(newcomers, _PAYER, "left")
             added = summarize_revenue(detail.withColumn("payers_ct", F.col("first_batch").isNotNull().cast("long")))
-            sums = [F.sum(name).cast(data_type).alias(name) for name, data_type in added.dtypes if name not in REPORT_KEY]
-            self.result.replace(self.result.read(like=added).unionByName(added).groupBy(*REPORT_KEY).agg(*sums), batch=batch_id)
+            sums = [F.sum(name).cast(kind).alias(name) for name, kind in added.dtypes if name not in REPORT_KEY]
+            report = self.result.read(like=added).unionByName(added).groupBy(*REPORT_KEY).agg(*sums)
+            self.result.replace(report, batch=batch_id)
 
     def read(self) -> DataFrame:
         return with_doubles(super().read())

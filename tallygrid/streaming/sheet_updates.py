@@ -28,7 +28,7 @@ class SheetUpdates(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self.quarantine, batch_id):
-            self.quarantine.append(batch.where(F.col("dt").isNull()).withColumn("reason", F.lit("null_dt")), batch=batch_id)
+            self.quarantine.append(batch.where("dt IS NULL").withColumn("reason", F.lit("null_dt")), batch=batch_id)
         facts = latest_entries(result_entries(batch))
         value = F.struct("result_id", F.col("metric_value").alias("cell_number"))
         arrived = addressed_cells(self._row_months, facts, value).select(*CELL, "value.*", "month")

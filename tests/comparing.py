@@ -29,7 +29,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
-    scalars = sorted((field for field in table.schema if not pa.types.is_nested(field.type)), key=lambda field: pa.types.is_floating(field.type))
+    scalars = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    scalars.sort(key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in scalars])
     return list(zip(*[column.to_pylist() for column in ordered.columns]))
 

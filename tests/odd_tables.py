@@ -41,7 +41,7 @@ DIAMONDS = [None, *map(Decimal, ("0", "-0.0001", "-9999", "-10000", "-49900.5",
 REPORTS = ["a", "A", "a ", "b", "timed", "undated", "ü"]
 REGIONS = ["en", "en", "de", "EN", "", None]
 METRICS = ["x", "y", "X", "", None]
-NUMBERS = ["1", "0", "-2.5", "+6", ".75", "8.", "2.5e3", "1e999", "1e-999", " 7 ", "7\n", "3d", "NaN", "１", ".", "", None]
+NUMBERS = [*"1 0 -2.5 +6 .75 8. 2.5e3 1e999 1e-999 3d NaN １ .".split(), " 7 ", "7\n", "", None]
 SHEET_DAYS = [date(2025, 2, 26) + timedelta(days=offset) for offset in range(18)]
 HEADER_FORMATS = ["{0}", "{0.year}/{0.month}/{0.day}", "{0:%m/%d/%Y}", "{0:%d/%m/%Y}", "{0.year}年{0.month}月{0.day}日"]
 NOT_DATES = ["Total", " ", "", None, "2025-2-30", "31/04/2025", "2025年2月30日", "2025-03-01\n", "２０２５-03-01", "0/0/2025"]
@@ -156,9 +156,11 @@ def _requests(draw: random.Random, sheets: list[tuple[str, str]]) -> list[dict]:
 def _report_files() -> list[dict]:
     per_region = "FROM store_transaction t JOIN users_data USING (userid) WHERE t.datecreated >= DATE '2025-03-01'"
     texts = {
-        "one/a.sql": f"SELECT t.datecreated AS dt, locale AS region, count(*) AS x, min(status) AS y {per_region} GROUP BY ALL",
+        "one/a.sql": f"""SELECT t.datecreated AS dt, locale AS region, count(*) AS x, min(status) AS y
+                         {per_region} GROUP BY ALL""",
         "one/deep/b.sql": "SELECT DATE '2025-03-01' AS dt, 'en' AS region, 1 AS x",
-        "two/a.sql": f"SELECT CAST(t.datecreated AS DATE) AS dt, '' AS region, sum(amountdollars) AS x {per_region} GROUP BY ALL;",
+        "two/a.sql": f"""SELECT CAST(t.datecreated AS DATE) AS dt, '' AS region, sum(amountdollars) AS x
+                         {per_region} GROUP BY ALL;""",
         "two/b.sql": "SELECT datecreated AS dt, locale AS region, 1 AS x FROM missing_table",
         "two/undated.sql": "SELECT datecreated AS dt, 'en' AS region, amountbars AS x FROM goodie_transaction",
         "two/locked.sql": None,

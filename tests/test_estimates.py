@@ -46,7 +46,8 @@ def test_influence_is_page_rank_over_gifted_bars(spark, sample_dir):
         received[recipient].append(bars)
     ranked = analytics.gift_influence_rank(spark, sample_dir).collect()
     assert {row.userid: row.score for row in ranked} == pytest.approx(brute_force_page_rank(edges, 20, 0.85), rel=1e-10)
-    assert all((row.bars_received, row.supporters) == (sum(received[row.userid]), len(received[row.userid])) for row in ranked)
+    for row in ranked:
+        assert (row.bars_received, row.supporters) == (sum(received[row.userid]), len(received[row.userid]))
 
 
 def test_buyer_sketches_are_exact_for_small_groups(spark, data_dir):
@@ -99,7 +100,8 @@ def test_heavy_accounts_are_found_and_light_ones_are_not(spark, data_dir):
         """SELECT date_trunc('month', datecreated)::DATE::TEXT AS month, side, userid, count(*),
                   sum(count(*)) OVER (PARTITION BY month, side)
            FROM (SELECT datecreated, fromuserid AS sender, touserid AS recipient FROM goodie_transaction)
-           UNPIVOT (userid FOR side IN (sender, recipient)) WHERE datecreated IS NOT NULL GROUP BY month, side, userid""",
+           UNPIVOT (userid FOR side IN (sender, recipient))
+           WHERE datecreated IS NOT NULL GROUP BY month, side, userid""",
     )
     reported = {row[:3]: row[3:] for row in values(analytics.approx_heavy_accounts(spark, data_dir))}
     for *key, gifts, total in counted:
@@ -117,7 +119,8 @@ def test_heavy_accounts_stand_out_among_more_accounts_than_are_tracked(spark):
         "id AS touserid",
         "TIMESTAMP_NTZ '2025-01-05' AS datecreated",
     )
-    assert values(sketches.heavy_accounts(gifts)) == [("2025-01-01", "sender", -1, 500_000, pytest.approx(2500, abs=450))]
+    estimate = pytest.approx(2500, abs=450)
+    assert values(sketches.heavy_accounts(gifts)) == [("2025-01-01", "sender", -1, 500_000, estimate)]
 
 
 def area_under_curve(scores, outcomes):
@@ -156,8 +159,8 @@ def test_the_value_model_beats_last_month_and_the_best_constant(spark, realistic
     assert values(scored, "userid", "previous_dollars", "actual_dollars") == expected
     logs = np.log1p(scored.toPandas())
     assert (logs.predicted_dollars >= 0).all()
-    error, naive_error = (((logs[name] - logs.actual_dollars) ** 2).mean() for name in ("predicted_dollars", "previous_dollars"))
-    assert error < min(naive_error, logs.actual_dollars.var(ddof=0))
+    errors = (logs.sub(logs.actual_dollars, axis=0) ** 2).mean()
+    assert errors.predicted_dollars < min(errors.previous_dollars, logs.actual_dollars.var(ddof=0))
 
 
 def test_rows_from_the_cutoff_on_change_no_prediction(spark, sample_dir):
@@ -171,7 +174,8 @@ def test_rows_from_the_cutoff_on_change_no_prediction(spark, sample_dir):
             values(forecast_revenue(rows_for(FORECAST_FROM), FORECAST_FROM), "storename", "dt", "forecast_dollars"),
         )
 
-    assert predictions(lambda cutoff: checkouts) == predictions(lambda cutoff: checkouts.where(f"datecreated < '{cutoff}'"))
+    without_later_rows = predictions(lambda cutoff: checkouts.where(f"datecreated < '{cutoff}'"))
+    assert predictions(lambda cutoff: checkouts) == without_later_rows
 
 
 def test_models_cope_with_a_single_buyer(spark):
@@ -201,19 +205,23 @@ def test_segments_are_compact_and_repeatable(spark, realistic_dir):
 
 def test_the_forecast_beats_repeating_last_week(spark, large_dir):
     rows = models.revenue_forecast(spark, large_dir).collect()
-    sales = {(store, day): dollars for store, day, dollars in exact(large_dir, "SELECT storename, day, sum(amountdollars)::DOUBLE FROM purchases GROUP BY ALL")}
+    daily = exact(large_dir, "SELECT storename, day, sum(amountdollars)::DOUBLE FROM purchases GROUP BY ALL")
+    sales = {(store, day): dollars for store, day, dollars in daily}
     assert len(rows) == 14 * len({store for store, day in sales if day < FORECAST_FROM})
     for row in rows:
         last_week = FORECAST_FROM + timedelta(days=(row.dt - FORECAST_FROM).days % 7 - 7)
-        assert (row.actual_dollars, row.naive_dollars) == tuple(sales.get((row.storename, day), 0) for day in (row.dt, last_week))
-    error, naive_error = (sum(abs(row[name] - row.actual_dollars) for row in rows) for name in ("forecast_dollars", "naive_dollars"))
+        assert row.actual_dollars == sales.get((row.storename, row.dt), 0)
+        assert row.naive_dollars == sales.get((row.storename, last_week), 0)
+    error = sum(abs(row.forecast_dollars - row.actual_dollars) for row in rows)
+    naive_error = sum(abs(row.naive_dollars - row.actual_dollars) for row in rows)
     assert error < naive_error
 
 
 def test_the_forecast_keeps_the_weekly_pattern_and_forgets_a_promotion(spark):
     days = [FORECAST_FROM - timedelta(days=back) for back in range(1, 71)]
     checkouts = [checkout(1, day, 10 + day.weekday()) for day in days] + [checkout(1, "2025-05-28", 9000)]
-    checkouts += [checkout(1, day, 3, storename=store) for store, day in {None: "2023-01-01", "new": "2025-05-31", "later": "2025-06-02"}.items()]
+    only_sales = {None: "2023-01-01", "new": "2025-05-31", "later": "2025-06-02"}
+    checkouts += [checkout(1, day, 3, storename=store) for store, day in only_sales.items()]
     rows = forecast_revenue(frame(spark, CHECKOUTS, checkouts), FORECAST_FROM).collect()
     assert len(rows) == 3 * 14
     assert all(row.forecast_dollars == {"WEB": 10 + row.dt.weekday(), None: 0, "new": 3}[row.storename] for row in rows)

@@ -35,7 +35,12 @@ REAL_DATES = {
     "0001/1/1": "0001-01-01",
     "1582-10-10": "1582-10-10",
 }
-IMPOSSIBLE_DATES = {"31/02/2024": "2024-31-02", "2/29/1900": "1900-02-29", "2024/2/30": "2024-02-30", "0/0/2024": "2024-00-00"}
+IMPOSSIBLE_DATES = {
+    "31/02/2024": "2024-31-02",
+    "2/29/1900": "1900-02-29",
+    "2024/2/30": "2024-02-30",
+    "0/0/2024": "2024-00-00",
+}
 OTHER_TEXTS = ["2024年2月30日", " 2024-01-02", "2024-01-02\n", "2024/1/002", "２０２４-01-02", "1-2-2024", "2024", "Total", ""]
 
 
@@ -59,14 +64,17 @@ def test_slashed_dates_are_month_first_then_day_first(spark):
             return None
 
     expected = {
-        f"{a}/{b}/{year}": real(year, a, b) or real(year, b, a) for year in (2024, 2025) for a in range(33) for b in range(33)
+        f"{a}/{b}/{year}": real(year, a, b) or real(year, b, a)
+        for year in (2024, 2025)
+        for a in range(33)
+        for b in range(33)
     }
     assert evaluate(spark, expected, header_date) == expected
 
 
 def test_only_whole_finite_decimals_are_numbers(spark):
     expected = {"7": 7.0, "+6": 6.0, "-.75": -0.75, "8.": 8.0, "2.5E3": 2500.0, "1e-999": 0.0}
-    expected |= dict.fromkeys([" 1.5 ", "1\n", "1d", "1,280", "NaN", "inf", "0x1p3", "1e999", "9" * 25000, ".", "１", "", None])
+    expected |= dict.fromkeys([*"1d 1,280 NaN inf 0x1p3 1e999 . １".split(), " 1.5 ", "1\n", "9" * 25000, "", None])
     assert evaluate(spark, expected, parse_number) == expected
 
 

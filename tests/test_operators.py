@@ -47,7 +47,8 @@ def test_missing_periods_are_filled_with_zeros(spark):
 
 def test_totals_below_equal_a_sorted_running_sum(spark):
     draw = random.Random(1)
-    rows = [(group, value, draw.randrange(9)) for group in "ab" for value in [0, *draw.sample(range(-999, 9999, 2), 300)]]
+    numbers = {group: [0, *draw.sample(range(-999, 9999, 2), 300)] for group in "ab"}
+    rows = [(group, value, draw.randrange(9)) for group in numbers for value in numbers[group]]
     expected = [
         (group, value, sum(n for g, v, n in rows if g == group and v < value), sum(n for g, _, n in rows if g == group))
         for group, value, _ in rows
@@ -71,7 +72,8 @@ def test_as_of_join_is_the_same_whichever_keys_are_split(spark, hot_from):
         expected.append((key, str(time), since, level))
 
     asked = table(spark, "key long, time timestamp_ntz", rows)
-    joined = as_of_join(asked, table(spark, "key long, time timestamp_ntz, level long", states), "key", "time", hot_from)
+    known = table(spark, "key long, time timestamp_ntz, level long", states)
+    joined = as_of_join(asked, known, "key", "time", hot_from)
     assert values(joined, "key", "time", "state.time", "state.level") == in_order(expected)
 
 

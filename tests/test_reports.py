@@ -27,7 +27,7 @@ def test_a_checkout_counts_once_per_paid_booking_and_account_row(spark):
     tables = ledgers(
         spark,
         checkouts=[checkout(1, DAY, 2, exttransactionid="r"), checkout(1, DAY, 1, exttransactionid=None)],
-        bookings=[booking("r", -5000), booking("r", None), booking("r", -90000, status="FAILED"), booking(None, -90000)],
+        bookings=[booking("r", -5000), booking("r", None), booking("r", -9000, status="FAILED"), booking(None, -9000)],
         accounts=[account(1), account(1), account(1, terminated=1)],
     )
     assert values(payment_ledger(tables), "total_amountdollars") == [(1.0,), (2.0,), (2.5,)]
@@ -61,7 +61,11 @@ def test_a_split_is_null_only_if_all_payments_are_in_it_and_have_no_worth(spark)
 
 
 def test_payers_are_classed_on_history_from_before_the_window(spark):
-    days = {1: ["2025-02-22", "2025-03-01"], 2: ["2025-02-21 23:59:59", "2025-03-01"], 3: [None, "2025-06-14 23:59:59.999999"]}
+    days = {
+        1: ["2025-02-22", "2025-03-01"],
+        2: ["2025-02-21 23:59:59", "2025-03-01"],
+        3: [None, "2025-06-14 23:59:59.999999"],
+    }
     checkouts = [checkout(user, day, user) for user in days for day in days[user]] + [checkout(3, "2025-06-15")]
     report = payer_kpis(ledgers(spark, checkouts, accounts=[account(user) for user in days]), WINDOW)
     assert values(report) == [

@@ -4,7 +4,6 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallygrid.plans.queries import daily_kpi_sheet_refresh
 from tallygrid.plans.refresh import StagedRefresh, log_run, refresh_result_sheets
@@ -81,7 +80,7 @@ def test_batches_clear_first_and_carry_numbers_and_empty_strings(spark, refreshe
     export_batches(addressed_plan(refreshed["plan"].where("sql_key = 'sales'")), str(tmp_path))
     [folder] = StoredTable(spark, str(tmp_path)).folders()
     clear, update = [json.loads(line) for file in Path(folder).glob("part-*") for line in file.read_text().splitlines()]
-    address = {"spreadsheet_id": "wb", "sheet_name": "report", "sql_key": "sales"}
+    address = {"spreadsheet_id": "wb", "sheet_name": "report", "sql_key": "sales", "part": 1}
     assert clear == address | {"batch": "clear", "ranges": ["report!M3:Q3", "report!L4:P4"]}
     assert update == address | {
         "batch": "update",
@@ -124,7 +123,7 @@ def test_the_daily_run_follows_its_settings(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "settings",
-    [("k2", 11, "H:J"), ("2K", 11, "H:J"), ("K0", 11, "H:J"), ("K2\n", 11, "H:J"), ("K2", 703, "H:J"), ("K2", 11, "H:K")],
+    [*((cell, 11, "H:J") for cell in ("k2", "2K", "K0", "K2\n")), ("K2", 703, "H:J"), ("K2", 11, "H:K")],
 )
 def test_malformed_settings_are_refused(settings):
     with pytest.raises(ValueError):
@@ -140,5 +139,5 @@ def test_a_run_is_logged_once(spark, tmp_path):
 
 def test_cells_survive_a_trip_through_ranges(spark, data_dir):
     cells = filled_cells(read_table(spark, data_dir, SHEET_CELLS))
-    ranges = row_ranges(cells).select("spreadsheet_id", F.col("range_text").alias("range"), F.array("cells").alias("values"))
+    ranges = row_ranges(cells).selectExpr("spreadsheet_id", "range_text AS range", "array(cells) AS values")
     assert values(cells_of_ranges(ranges)) == values(cells.where("col_no <= 702"), *CELL, "cell_text")

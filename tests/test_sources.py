@@ -15,8 +15,8 @@ from tests.builders import account, arrow_rows, frame, gift, values
 
 
 def test_missing_and_mistyped_columns_are_both_named(spark, tmp_path):
-    rows = arrow_rows(ACCOUNTS, [account(1)]).drop_columns(["locale", "terminated"]).append_column("terminated", [["0"]])
-    pq.write_table(rows, tmp_path / "users_data.parquet")
+    rows = arrow_rows(ACCOUNTS, [account(1)]).drop_columns(["locale", "terminated"])
+    pq.write_table(rows.append_column("terminated", [["0"]]), tmp_path / "users_data.parquet")
     with pytest.raises(SchemaError, match="locale is missing, expected string; terminated is string, expected int"):
         read_table(spark, str(tmp_path), ACCOUNTS)
 

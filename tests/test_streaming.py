@@ -143,5 +143,6 @@ def test_every_value_survives_an_export_and_files_are_loaded_once(spark, odd_dir
     usable = "userid IS NOT NULL AND datecreated IS NOT NULL"
     assert values(job.read()) == values(checkouts.where(usable))
     set_aside = job.quarantine.read()
-    assert values(set_aside.where("reason != 'unparsable'"), *checkouts.columns) == values(checkouts.where(f"NOT ({usable})"))
+    unusable = checkouts.where(f"NOT ({usable})")
+    assert values(set_aside.where("reason != 'unparsable'"), *checkouts.columns) == values(unusable)
     assert [line.strip() for (line,) in values(set_aside.where("reason = 'unparsable'"), "raw_line")] == damaged
