@@ -50,7 +50,7 @@ def with_rfm_scores(profiles: DataFrame) -> DataFrame:
     )
     level = F.call_function("div", F.col("buyers_below") * SCORE_LEVELS, F.col("buyers_total")) + 1
     thresholds = (
-        with_totals_below(histogram, ["score"], "merit", ["buyers"])
+        with_totals_below(histogram, ["score"], ["merit"], ["buyers"])
         .groupBy("score", level.alias("level"))
         .agg(F.min("merit").alias("lowest"))
         .collect()
@@ -85,7 +85,7 @@ def spend_concentration(purchase_months: DataFrame) -> DataFrame:
     spend, buyers, dollars = F.col("spend"), F.col("buyers"), F.col("dollars")
     histogram = purchase_months.groupBy("month", dollars.alias("spend")).agg(F.count("*").alias("buyers"))
     weighted = histogram.withColumn("dollars", spend * buyers)
-    ranked = with_totals_below(weighted, ["month"], "spend", ["buyers", "dollars"])
+    ranked = with_totals_below(weighted, ["month"], ["spend"], ["buyers", "dollars"])
     buyers_above = F.col("buyers_total") - F.col("buyers_below") - buyers
     dollars_above = F.col("dollars_total") - F.col("dollars_below") - dollars
 

@@ -10,6 +10,7 @@ from tallygrid.functions.money import ratio
 from tallygrid.functions.periods import micros_between, month_of, time_slot
 from tallygrid.operators.joins import broadcast_if_small
 from tallygrid.operators.reuse import checkpointed_with
+from tallygrid.operators.series import with_totals_below
 from tallygrid.reports.payments import purchases
 
 DOUBLE_CHARGE_WITHIN = timedelta(seconds=60)
@@ -102,14 +103,9 @@ def dollar_unit_sample(checkouts: DataFrame, draws: int = DRAWS_PER_MONTH) -> Da
     drawn_slots = broadcast_if_small(drawn, slot_count)
 
     purchase = ["datecreated", "transactionid", "amountdollars"]
-    earlier_in_slot = F.sum("dollars").over(Window.partitionBy(*slot).orderBy(*purchase)) - F.col("dollars")
-    candidates = (
-        bought.join(drawn_slots, slot)
-        .groupBy(*drawn_slots.columns, *purchase)
-        .agg(F.sum("amountdollars").alias("dollars"))
-        .withColumn("before", F.col("before") + earlier_in_slot)
-    )
-    return with_draws(candidates).select(
+    candidates = bought.join(drawn_slots, slot).groupBy(*drawn_slots.columns, *purchase)
+    ordered = with_totals_below(candidates.agg(F.sum("amountdollars").alias("dollars")), slot, purchase, ["dollars"])
+    return with_draws(ordered.withColumn("before", F.col("before") + F.col("dollars_below"))).select(
         "month",
         F.explode("draws").alias("draw_no"),
         "transactionid",

@@ -28,10 +28,9 @@ def total(dollars: Column | str) -> Column:
     return F.sum(dollars).cast(DOLLARS)
 
 
-def times(dollars: str, count: Column | str) -> Column:
-    """An amount taken ``count`` times, exactly."""
-    factor = F.col(count) if isinstance(count, str) else count
-    return (F.col(dollars).cast(DOLLARS) * factor.cast(_COUNT)).cast(DOLLARS)
+def times(dollars: str, count: str) -> Column:
+    """An amount taken ``count`` times, exactly. Both are column names or SQL expressions."""
+    return F.expr(f"CAST(CAST({dollars} AS {DOLLARS}) * CAST({count} AS {_COUNT}) AS {DOLLARS})")
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.periods import time_slot
 from tallygrid.operators.joins import broadcast_if_small, union_all
-from tallygrid.operators.reuse import checkpointed_with
+from tallygrid.operators.reuse import checkpointed, checkpointed_with
 
 HOT_KEY_ROWS = 10_000
 
 _HOT_KEY_SLOT = timedelta(hours=1)
-_BUCKETS_PER_DOUBLING = 64
 
 
 def fill_periods(rows: DataFrame, group: Sequence[str], period: str, periods: Column) -> DataFrame:
@@ -31,26 +30,25 @@ def fill_periods(rows: DataFrame, group: Sequence[str], period: str, periods: Co
     return dense.select(*group, period, *[F.coalesce(found[name], F.lit(0)).alias(name) for name in amounts])
 
 
-def with_totals_below(rows: DataFrame, group: Sequence[str], value: str, amounts: Sequence[str]) -> DataFrame:
-    """Add ``<amount>_below``, the sum over the group's rows with a smaller value, and ``<amount>_total``.
+def with_totals_below(rows: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Add ``<amount>_below``, the sum over the rows of the group that come earlier in order, and ``<amount>_total``.
 
-    ``rows`` has one row per non-null group and value. Values are cut into buckets about 1% wide. Rows are
-    sorted only within a bucket, and only the few thousand bucket totals are sorted within a group.
+    No two rows of a group may tie, and no group may be null. The rows are cut into ranges of about equal size,
+    however they are distributed. Each range is summed up on its own and then shifted by the totals of those before.
     """
-    number = F.col(value).cast("double")
-    bucketed = rows.withColumn("_bucket", F.floor(F.signum(number) * F.log2(1 + F.abs(number)) * _BUCKETS_PER_DOUBLING))
-    buckets = bucketed.groupBy(*group, "_bucket").agg(*[F.sum(name).alias(name) for name in amounts])
+    ranged = checkpointed(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = ranged.groupBy(*group, "_range").agg(*[F.sum(name).alias(name) for name in amounts])
 
     whole_group = Window.partitionBy(*group)
-    offsets = buckets.select(
+    offsets = ranges.select(
         *group,
-        "_bucket",
-        *[(F.sum(name).over(whole_group.orderBy("_bucket")) - F.col(name)).alias(f"{name}_below") for name in amounts],
+        "_range",
+        *[(F.sum(name).over(whole_group.orderBy("_range")) - F.col(name)).alias(f"{name}_below") for name in amounts],
         *[F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts],
     )
-    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(value)
-    below = {f"{name}_below": F.col(f"{name}_below") + F.sum(name).over(in_bucket) - F.col(name) for name in amounts}
-    return bucketed.join(offsets, [*group, "_bucket"]).withColumns(below).drop("_bucket")
+    in_range = Window.partitionBy(*group, "_range").orderBy(*order)
+    below = {f"{name}_below": F.col(f"{name}_below") + F.sum(name).over(in_range) - F.col(name) for name in amounts}
+    return ranged.join(offsets, [*group, "_range"]).withColumns(below).drop("_range")
 
 
 def as_of_join(rows: DataFrame, states: DataFrame, key: str, time: str, hot_from: int = HOT_KEY_ROWS) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import has_value, is_paid
 from tallygrid.functions.periods import DayRange, month_of
-from tallygrid.operators.joins import null_safe_join, skew_safe_join, union_all
-from tallygrid.operators.reuse import cached
+from tallygrid.operators.joins import null_safe_join, union_all
+from tallygrid.operators.reuse import cached, checkpointed
 from tallygrid.reports.facts import REPORT_KEY
 from tallygrid.reports.payers import payer_days, summarize_payers
 from tallygrid.reports.payments import paid_bookings, paid_payments
@@ -47,9 +47,10 @@ def arrivals(tables: Tables, read_through: Mapping[str, str]) -> Tables:
 
 def touched_payer_days(tables: Tables, late: Tables) -> DataFrame:
     """``(userid, day)`` of late payments, and of the checkouts, however old, that late bookings belong to."""
-    receipts = paid_bookings(late[BOOKINGS]).select("exttransactionid").distinct()
+    # Once the receipts are written Spark knows how few they are, and need not shuffle the ledger to find them.
+    receipts = checkpointed(paid_bookings(late[BOOKINGS]).select("exttransactionid").distinct())
     paid = tables[CHECKOUTS].where(is_paid() & has_value())
-    rebooked = skew_safe_join(paid, receipts, ["exttransactionid"], "left_semi")
+    rebooked = paid.join(receipts, "exttransactionid", "left_semi")
     return paid_payments(late).select("userid", "day").union(rebooked.select("userid", F.to_date("datecreated")))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.analytics.crowns import known_daily_levels, tier_periods
-from tallygrid.operators.reuse import cached
+from tallygrid.operators.reuse import checkpointed
 from tallygrid.sources.stored_table import StoredTable, hash_bucket
 
 
@@ -21,13 +21,12 @@ class TierHistory:
 
     def merge(self, gifts: DataFrame) -> None:
         """Take in a load of gifts. Only a day's highest level counts, so merging a load again changes nothing."""
-        with cached(known_daily_levels(gifts)) as arrived:
-            senders = arrived.select("fromuserid").distinct()
-            stored = self.levels.read(like=arrived).join(senders, "fromuserid", "left_semi")
-            both = stored.unionByName(arrived)
-            highest = both.groupBy("fromuserid", "day").agg(F.max("crown_levels").alias("crown_levels"))
-            self.levels.append(arrived.join(stored, arrived.columns, "left_anti"))
-            self.periods.upsert(tier_periods(highest).withColumn("bucket", hash_bucket("fromuserid")), ["fromuserid"])
+        arrived = checkpointed(known_daily_levels(gifts))
+        stored = self.levels.read(like=arrived).join(arrived.select("fromuserid").distinct(), "fromuserid", "left_semi")
+        both = stored.unionByName(arrived)
+        periods = tier_periods(both.groupBy("fromuserid", "day").agg(F.max("crown_levels").alias("crown_levels")))
+        self.levels.append(arrived.join(stored, arrived.columns, "left_anti"))
+        self.periods.upsert(periods.withColumn("bucket", hash_bucket("fromuserid")), ["fromuserid"])
 
     def read(self) -> DataFrame:
         return self.periods.read().drop("bucket")

@@ -66,12 +66,15 @@ def summarize_payers(days: DataFrame, history: DataFrame, window: DayRange) -> D
         .withColumn("previous_day", F.coalesce(F.lag("day").over(_in_pay_order()), "last_before"))
         .withColumn("payer_class", payer_class(F.col("day"), F.col("previous_day")))
     )
-    in_class = {name: F.col("payer_class") == name for name in PAYER_CLASSES}
-    return entries.groupBy(F.col("day").alias("dt"), F.col("locale").alias("region")).agg(
-        *[F.count_if(inside).alias(f"{name}_payers") for name, inside in in_class.items()],
-        F.count("*").alias("payers"),
-        *[total(F.when(inside, F.col("gross_rev"))).alias(f"{name}_payers_gross") for name, inside in in_class.items()],
-        total("gross_rev").alias("payers_gross"),
+    classed = entries.groupBy(F.col("day").alias("dt"), F.col("locale").alias("region"), "payer_class").agg(
+        F.count("*").alias("payers"), total("gross_rev").alias("gross")
+    )
+    counts, sums = [], []
+    for name in PAYER_CLASSES:
+        counts.append(F.sum(F.expr(f"if(payer_class = '{name}', payers, 0)")).alias(f"{name}_payers"))
+        sums.append(total(F.expr(f"if(payer_class = '{name}', gross, NULL)")).alias(f"{name}_payers_gross"))
+    return classed.groupBy("dt", "region").agg(
+        *counts, F.sum("payers").alias("payers"), *sums, total("gross").alias("payers_gross")
     )
 
 

@@ -57,37 +57,35 @@ def payment_ledger(tables: Tables) -> DataFrame:
     )
 
 
-def paid_payments(tables: Tables, subscription_statuses: Sequence[str] = PAID_STATUSES) -> DataFrame:
-    """One row per paid checkout or gift subscription.
+def paid_payments(
+    tables: Tables, subscription_statuses: Sequence[str] = PAID_STATUSES, booked: DataFrame | None = None
+) -> DataFrame:
+    """One row per paid checkout or gift subscription. ``booked`` may hand in ``booking_totals`` computed earlier.
 
     ``payments`` tells how many rows of ``payment_ledger`` it stands for; ``gross`` and ``cash`` are their sums.
     The bookings side is unique per receipt, so Spark drops the join where none of these three is used.
     """
-    kept = ("userid", F.to_date("datecreated").alias("day"), "storename", "status")
     txn_type = payment_type(F.col("amountdollars")).alias("txn_type")
+    shared = ("userid", F.to_date("datecreated").alias("day"), "storename", "status", txn_type)
 
     checkouts = tables[CHECKOUTS].where(is_paid() & has_value())
-    copies = F.coalesce("bookings", F.lit(1))
+    booked = booking_totals(tables[BOOKINGS]) if booked is None else booked
+    copies = "coalesce(bookings, 1)"
     cash = times("amountdollars", copies)
-    from_checkouts = skew_safe_join(checkouts, booking_totals(tables[BOOKINGS]), ["exttransactionid"], "left").select(
-        *kept,
-        txn_type,
+    from_checkouts = skew_safe_join(checkouts, booked, ["exttransactionid"], "left").select(
+        *shared,
         F.lit(False).alias("is_subscription"),
-        copies.alias("payments"),
-        (cash + F.coalesce("diamond_dollars", F.lit(0))).cast(DOLLARS).alias("gross"),
+        F.expr(copies).alias("payments"),
+        (cash + F.zeroifnull("diamond_dollars")).cast(DOLLARS).alias("gross"),
         cash.alias("cash"),
     )
-    from_subscriptions = (
-        gift_subscriptions(tables[MOVEMENTS])
-        .where(F.col("status").isin(*subscription_statuses))
-        .select(
-            *kept,
-            txn_type,
-            F.lit(True).alias("is_subscription"),
-            F.lit(1).alias("payments"),
-            diamond_dollars(F.col("totaldiamonds")).alias("gross"),
-            F.col("amountdollars").cast(DOLLARS).alias("cash"),
-        )
+    subscriptions = gift_subscriptions(tables[MOVEMENTS]).where(F.col("status").isin(*subscription_statuses))
+    from_subscriptions = subscriptions.select(
+        *shared,
+        F.lit(True).alias("is_subscription"),
+        F.lit(1).alias("payments"),
+        diamond_dollars(F.col("totaldiamonds")).alias("gross"),
+        F.col("amountdollars").cast(DOLLARS).alias("cash"),
     )
     return from_checkouts.unionByName(from_subscriptions)
 

@@ -32,13 +32,17 @@ def daily_spend(payments: DataFrame) -> DataFrame:
     return payments.groupBy("userid", "day", "txn_type").agg(total("gross").alias("gross"))
 
 
-def label_spend(spend: DataFrame, levels: DataFrame, accounts: DataFrame) -> DataFrame:
+def account_profiles(accounts: DataFrame) -> DataFrame:
+    """The open accounts with their locale, standing crown level and language segment."""
+    return active_accounts(accounts, "locale", standing_level().alias("standing"), language_segment().alias("segment"))
+
+
+def label_spend(spend: DataFrame, levels: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give ``daily_spend`` the payer's locale, language segment and crown level of that day."""
-    attributes = "locale", standing_level().alias("standing"), language_segment().alias("segment")
     level = F.coalesce("crown_levels", "standing").alias("crown_levels")
     return (
         spend.join(levels.withColumnRenamed("fromuserid", "userid"), ["userid", "day"], "left")
-        .join(active_accounts(accounts, *attributes), "userid")
+        .join(profiles, "userid")
         .groupBy("day", "userid", "locale", level, "txn_type", "segment")
         .agg(total(times("gross", "account_rows")).alias("dollars"), F.lit(1).cast("long").alias("payers_ct"))
     )
@@ -47,7 +51,7 @@ def label_spend(spend: DataFrame, levels: DataFrame, accounts: DataFrame) -> Dat
 def revenue_detail(tables: Tables, days: Column) -> DataFrame:
     """The labelled spend behind the report. ``days`` is a condition on ``day`` that also bounds the gift scan."""
     spend = daily_spend(paid_payments(tables).where(days))
-    return label_spend(spend, daily_crown_levels(tables[GIFTS]).where(days), tables[ACCOUNTS])
+    return label_spend(spend, daily_crown_levels(tables[GIFTS]).where(days), account_profiles(tables[ACCOUNTS]))
 
 
 def summarize_revenue(detail: DataFrame) -> DataFrame:
@@ -56,16 +60,16 @@ def summarize_revenue(detail: DataFrame) -> DataFrame:
     The payer metrics count rows of the detail, so someone who paid in cash and in diamonds on one day counts
     twice in their tier. A payer without a tier is in the total only.
     """
+    # The many detail rows feed two sums; only the few that result are spread over the thirteen metrics.
+    tier = crown_tier(F.col("crown_levels")).alias("tier")
+    labelled = detail.groupBy(F.col("day").alias("dt"), F.col("locale").alias("region"), "txn_type", tier).agg(
+        total("dollars").alias("dollars"), F.sum("payers_ct").alias("payers")
+    )
     revenues, payers = [], []
     for column, label, revenue_metric, payer_metric in SPLITS:
-        inside = F.col(column) == label
-        revenues.append(total(F.when(inside, F.col("dollars")).otherwise(0)).alias(revenue_metric))
-        payers.append(F.sum(F.when(inside, F.col("payers_ct")).otherwise(0)).alias(payer_metric))
-    return (
-        detail.withColumn("tier", crown_tier(F.col("crown_levels")))
-        .groupBy(F.col("day").alias("dt"), F.col("locale").alias("region"))
-        .agg(total("dollars").alias("total_gross"), *revenues, *payers)
-    )
+        revenues.append(total(F.expr(f"if({column} = '{label}', dollars, 0)")).alias(revenue_metric))
+        payers.append(F.sum(F.expr(f"if({column} = '{label}', payers, 0)")).alias(payer_metric))
+    return labelled.groupBy("dt", "region").agg(total("dollars").alias("total_gross"), *revenues, *payers)
 
 
 def revenue_kpis(tables: Tables, days: Column) -> DataFrame:

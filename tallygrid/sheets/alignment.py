@@ -4,8 +4,8 @@ A report's axis in a sheet runs from the leftmost header that shows its earliest
 anchor, to the last header.
 
 Layout rows meet their facts a month at a time: a month of a sheet's headers is joined with a month of a series.
-That shuffles about a thirtieth of the rows that a join cell by cell would, never carries the part of a long
-history that a sheet does not show, and keeps every array within 31 days or 702 columns.
+That shuffles about a thirtieth of the rows that a join cell by cell would, never carries months that only
+the sheet or only the report has, and keeps every array within 31 days or 702 columns.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from tallygrid.functions.a1 import column_letters
 from tallygrid.functions.periods import month_of
 from tallygrid.operators.joins import skew_safe_join
 from tallygrid.sheets.grid import SERIES, SHEET, SHEET_ROW, is_header, layout_rows, spread, with_dates
-from tallygrid.sheets.results import report_starts, result_facts
+from tallygrid.sheets.results import report_spans, result_entries
 
 ROWS_PER_BAND = 256
 MAX_BANDS = 1024
@@ -56,11 +56,12 @@ def _sheet_dates(cells: DataFrame) -> DataFrame:
         return F.filter("headers", lambda header: header["month"] == month)
 
     def compactly(headers: Column, month: Column) -> Column:
-        return F.struct(month.alias("month"), headers["col_no"].alias("cols"), headers["value"].alias("days"))
+        return F.struct(month.alias("month"), headers["col_no"].alias("cols"), headers["day_no"].alias("day_nos"))
 
     searched = F.filter("headers", lambda header: header["col_no"] >= F.col("search_col"))
     months = F.array_distinct("headers.month")
-    return _header_lists(cells, "header_date", month_of("header_date").alias("month")).select(
+    in_month = month_of("header_date").alias("month"), F.dayofmonth("header_date").alias("day_no")
+    return _header_lists(cells, "header_date", *in_month).select(
         *SHEET,
         "bands",
         "write_anchor",
@@ -84,7 +85,7 @@ def _with_axes(rows: DataFrame, cells: DataFrame, reports: DataFrame) -> DataFra
 
 
 def start_columns(cells: DataFrame, reports: DataFrame) -> DataFrame:
-    """The axis of every accepted report in every sheet that asks for it. ``reports`` are ``report_starts``."""
+    """The axis of every accepted report in every sheet that asks for it. ``reports`` are ``report_spans``."""
     asked = layout_rows(cells).groupBy(*SHEET, "sql_key").agg(F.min("row_no").alias("row_no"))
     return (
         _with_axes(asked, cells, reports)
@@ -101,34 +102,60 @@ def start_columns(cells: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _with_figures(row_months: DataFrame, facts: DataFrame, value: Column, how: str) -> DataFrame:
-    """Add ``figures`` to rows that name a series and a month of headers: ``(col_no, value)``, null without a fact."""
-    series_months = facts.groupBy(*SERIES, month_of("dt").alias("month")).agg(
-        F.map_from_entries(F.collect_list(F.struct("dt", value))).alias("by_day")
+def monthly_series(facts: DataFrame, **aggregates: str) -> DataFrame:
+    """Per series and ``month``: for each named SQL aggregate, an array of its value over each day's facts.
+
+    With a slot per day, settling repeated facts and gathering the month are one hash aggregate.
+    """
+
+    def by_day(aggregate: str) -> Column:
+        slots = ", ".join(f"{aggregate} FILTER (WHERE day_no = {day_no})" for day_no in range(1, 32))
+        return F.expr(f"array({slots})")
+
+    return (
+        facts.withColumn("day_no", F.dayofmonth("dt"))
+        .groupBy(*SERIES, month_of("dt").alias("month"))
+        .agg(*[by_day(aggregate).alias(name) for name, aggregate in aggregates.items()])
     )
-    values = F.transform("days", lambda day: F.try_element_at("by_day", day))
-    figures = F.when(F.col("by_day").isNotNull(), F.arrays_zip(F.col("cols").alias("col_no"), values.alias("value")))
-    return skew_safe_join(row_months, series_months, [*SERIES, "month"], how).withColumn("figures", figures)
 
 
-def aligned_rows(layout: DataFrame, cells: DataFrame, facts: DataFrame, reports: DataFrame) -> DataFrame:
-    """Every layout row with its axis and its ``figures``: the ``(col_no, value)`` of each header that has a fact.
+def _with_figures(row_months: DataFrame, series: DataFrame, how: str) -> DataFrame:
+    """Add ``figures`` to rows that name a series and a month of headers: each ``col_no`` with its day's values."""
+    key = [*SERIES, "month"]
+    under_headers = [
+        F.expr(f"transform(day_nos, day_no -> element_at({name}, day_no))").alias(name)
+        for name in series.columns
+        if name not in key
+    ]
+    figures = F.when(F.col("has_facts"), F.arrays_zip(F.col("cols").alias("col_no"), *under_headers))
+    joined = skew_safe_join(row_months, series.withColumn("has_facts", F.lit(True)), key, how)
+    return joined.withColumn("figures", figures)
 
-    ``facts`` has one ``metric_value`` per series and ``dt``, for accepted reports only.
-    """
+
+def _aligned_rows(layout: DataFrame, cells: DataFrame, series: DataFrame, reports: DataFrame) -> DataFrame:
     row = [*SHEET_ROW, *SERIES, "accepted", "start_col", "header_count"]
-    row_months = _with_axes(layout, cells, reports).select(*row, F.inline_outer("months"))
-    shown = F.filter("figures", lambda figure: figure["value"].isNotNull() & (figure["col_no"] >= F.col("start_col")))
+    months = F.expr("filter(months, headers -> accepted AND headers.month BETWEEN first_month AND max_dt)")
+    placed = _with_axes(layout, cells, reports.withColumn("first_month", month_of("min_dt")))
+    shown = F.expr("filter(figures, figure -> figure.value IS NOT NULL AND figure.col_no >= start_col)")
     return (
-        _with_figures(row_months, facts, F.col("metric_value"), "left")
+        _with_figures(placed.select(*row, F.inline_outer(months)), series, "left")
         .groupBy(*row)
         .agg(F.sort_array(F.flatten(F.collect_list(shown))).alias("figures"))
     )
 
 
+def align_facts(layout: DataFrame, cells: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every layout row with its axis and its ``figures``: the ``(col_no, value)`` of each header that has a fact.
+
+    Computed facts have no order, so where they repeat a day the greatest value wins.
+    """
+    return _aligned_rows(layout, cells, monthly_series(facts, value="max(metric_value)"), report_spans(facts))
+
+
 def align_results(cells: DataFrame, results: DataFrame) -> DataFrame:
-    """``aligned_rows`` for delivered report rows."""
-    return aligned_rows(layout_rows(cells), cells, result_facts(results), report_starts(results))
+    """Like ``align_facts`` for delivered report rows: the last row wins, and a rejected report has no figures."""
+    series = monthly_series(result_entries(results), value="max_by(metric_value, result_id)")
+    return _aligned_rows(layout_rows(cells), cells, series, report_spans(results))
 
 
 def shown_months(cells: DataFrame) -> DataFrame:
@@ -136,10 +163,10 @@ def shown_months(cells: DataFrame) -> DataFrame:
     return _join_by_band(layout_rows(cells), _sheet_dates(cells)).select(*SHEET_ROW, *SERIES, F.inline_outer("months"))
 
 
-def addressed_cells(row_months: DataFrame, facts: DataFrame, value: Column) -> DataFrame:
-    """One row per cell of ``shown_months`` whose row and header name a fact, with that fact's ``value``."""
-    figures = _with_figures(row_months, facts, value, "inner").select(*SHEET_ROW, "month", F.inline_outer("figures"))
-    return figures.where(F.col("value").isNotNull())
+def addressed_cells(row_months: DataFrame, series: DataFrame) -> DataFrame:
+    """One row per cell of ``shown_months`` for whose series and day ``monthly_series`` has a ``value``."""
+    figures = _with_figures(row_months, series, "inner").select(*SHEET_ROW, "month", F.inline_outer("figures"))
+    return figures.where("value IS NOT NULL")
 
 
 def axis_cells(aligned: DataFrame, cells: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tallygrid.sheets.audits import audit_headers, audit_layout
 from tallygrid.sheets.batches import apply_batches, export_batches, read_batches, summarize_batches
 from tallygrid.sheets.grid import CELL, filled_cells, layout_rows, standing_figures, with_dates
 from tallygrid.sheets.ranges import row_ranges
-from tallygrid.sheets.results import check_results, report_starts, result_facts
+from tallygrid.sheets.results import check_results, report_spans, result_entries, result_facts
 from tallygrid.sheets.write_plan import addressed_plan, plan_writes, preview_changes
 from tallygrid.sources.schemas import REPORT_ROWS, SHEET_CELLS
 from tallygrid.sources.stored_table import StoredTable
@@ -63,7 +63,7 @@ def sheet_history_readback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_start_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each report's dates begin in each sheet."""
-    return start_columns(_cells(spark, data_dir), report_starts(_results(spark, data_dir)))
+    return start_columns(_cells(spark, data_dir), report_spans(_results(spark, data_dir)))
 
 
 def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def sheet_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why layout rows get no figures, and how many stale cells they keep showing."""
     cells, results = _cells(spark, data_dir), _results(spark, data_dir)
-    return audit_layout(align_results(cells, results), cells, result_facts(results))
+    return audit_layout(align_results(cells, results), cells, result_entries(results))
 
 
 def sheet_header_audit(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

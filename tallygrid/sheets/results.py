@@ -1,24 +1,20 @@
 """Finished reports as other teams hand them in: rows of ``(dt, region)`` with their metrics as text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallygrid.functions.numbers import metric_value
-from tallygrid.operators.joins import skew_safe_join
+from tallygrid.operators.reuse import checkpointed
 from tallygrid.sheets.grid import SERIES
 
-FACT = [*SERIES, "dt"]
-
-_ENTRIES_PER_ROW = 2**31
-
 
-def report_starts(rows: DataFrame) -> DataFrame:
-    """Per ``sql_key``: the earliest ``dt`` of any region, and whether all rows have one and it is ``accepted``."""
+def report_spans(rows: DataFrame) -> DataFrame:
+    """Per ``sql_key``: its earliest and latest ``dt``, and whether all rows have one so that it is ``accepted``."""
     return rows.groupBy("sql_key").agg(
-        F.min("dt").cast("timestamp_ntz").alias("min_dt"), F.bool_and(F.col("dt").isNotNull()).alias("accepted")
+        F.min("dt").cast("timestamp_ntz").alias("min_dt"),
+        F.max("dt").alias("max_dt"),
+        F.bool_and(F.isnotnull("dt")).alias("accepted"),
     )
 
 
@@ -29,34 +25,31 @@ def rejected_reports(results: DataFrame) -> DataFrame:
 
 
 def result_entries(results: DataFrame) -> DataFrame:
-    """One row per named metric of every result row with a day and a region. What is no number becomes 0."""
-    exploded = results.dropna(subset=["dt", "region"]).select("*", F.posexplode("metrics").alias("entry_no", "entry"))
-    return exploded.where(F.col("entry.metric").isNotNull()).select(
-        "sql_key",
-        "region",
-        F.col("entry.metric").alias("column_name"),
-        F.to_date("dt").alias("dt"),
-        "result_id",
-        "entry_no",
-        metric_value(F.col("entry.raw_text"), StringType()).alias("metric_value"),
-    )
-
-
-def latest_entries(entries: DataFrame, key: Sequence[str] = FACT) -> DataFrame:
-    """Per key, the last entry of the last result row.
+    """One row per metric of every result row with a day and a region. What is no number becomes 0.
 
-    The order is packed into one number: with a struct Spark would have to sort the rows instead of hashing them.
+    Where a row names a metric twice, its last entry counts.
     """
-    position = F.col("result_id").cast("decimal(19,0)") * _ENTRIES_PER_ROW + F.col("entry_no")
-    return entries.groupBy(*key).agg(
-        F.max("result_id").alias("result_id"), F.max_by("metric_value", position).alias("metric_value")
+    return (
+        results.where("dt IS NOT NULL AND region IS NOT NULL")
+        .selectExpr("*", "reverse(metrics.metric) AS names_from_last")
+        .selectExpr("*", "posexplode(metrics) AS (entry_no, entry)")
+        .where("array_position(names_from_last, entry.metric) = size(names_from_last) - entry_no")
+        .select(
+            "sql_key",
+            "region",
+            F.col("entry.metric").alias("column_name"),
+            F.to_date("dt").alias("dt"),
+            "result_id",
+            metric_value(F.col("entry.raw_text"), StringType()).alias("metric_value"),
+        )
     )
 
 
 def result_facts(results: DataFrame) -> DataFrame:
-    """One number per report, region, metric and day. A report with an undated row is left out whole."""
-    accepted = skew_safe_join(results, rejected_reports(results), ["sql_key"], "left_anti")
-    return latest_entries(result_entries(accepted)).drop("result_id")
+    """One number per report, region, metric and day, from the last row. A report with an undated row is left out."""
+    accepted = results.join(checkpointed(rejected_reports(results)), "sql_key", "left_anti")
+    latest = F.max_by("metric_value", "result_id").alias("metric_value")
+    return result_entries(accepted).groupBy(*SERIES, "dt").agg(latest)
 
 
 def check_results(results: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self._files = Folder(spark, path)
+        self._version = {"number": 0, "folders": [], "progress": {}}
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -113,10 +114,13 @@ class StoredTable:
             return self.replace_partitions(rows.unionByName(kept), touched, **progress)
 
     def _current(self) -> dict[str, Any]:
-        names = [name for name in self._files.names("versions") if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "folders": [], "progress": {}}
-        return json.loads(self._files.read_text(f"versions/{names[-1]}"))
+        """The latest version. The versions are listed only if there is a newer one than was last seen."""
+        number = self._version["number"]
+        if not number or self._files.exists(_version_file(number + 1)):
+            names = [name for name in self._files.names("versions") if name.endswith(".json")]
+            if names:
+                self._version = json.loads(self._files.read_text(f"versions/{names[-1]}"))
+        return self._version
 
     def _commit(self, base: dict, kept: list[str], rows: DataFrame, progress: dict) -> "StoredTable":
         write = f"write_id=w{uuid.uuid4().hex}"
@@ -139,7 +143,8 @@ class StoredTable:
             "progress": {**base["progress"], **progress},
         }
         self._files.write_text(f"versions/{write}.pending", json.dumps(version))
-        self._files.rename(f"versions/{write}.pending", f"versions/{version['number']:012d}.json")
+        self._files.rename(f"versions/{write}.pending", _version_file(version["number"]))
+        self._version = version
         return self
 
 
@@ -158,6 +163,10 @@ def store_all(folder: str, **tables: DataFrame) -> list[DataFrame]:
     return run_together(spark, [partial(store, name, rows) for name, rows in tables.items()])
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
+
+
 def _partition_of(folder: str) -> Partition:
     values = (part.partition("=")[2] for part in folder.split("/")[1:])
     return tuple(None if value == _NULL_IN_PATH else unquote(value) for value in values)

@@ -44,10 +44,6 @@ class Tables:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open(table)
 
-    def replacing(self, frames: Mapping[str, DataFrame]) -> "Tables":
-        """The same tables with some of them taken from elsewhere, such as a stream."""
-        return Tables(lambda table: frames[table] if table in frames else self[table])
-
     def changed(self, changes: Mapping[str, Change]) -> "Tables":
         """The same tables with some of them filtered or otherwise transformed."""
         return Tables(lambda table: changes[table](self[table]) if table in changes else self[table])

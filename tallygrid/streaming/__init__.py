@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep a table current.
 
 Ledger rows can be months late and none may be dropped, so no watermark could ever release them from Spark's state
-store. These jobs therefore keep what they must remember in stored tables, divided by month, and each batch reads
-and rewrites only the months that it touches.
+store. These jobs therefore keep what they must remember in stored tables. A batch appends to them, or rewrites
+only the partitions that it changes.
 """

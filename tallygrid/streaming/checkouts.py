@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.labels import payer_class
 from tallygrid.functions.money import total, with_doubles
 from tallygrid.functions.periods import month_of
-from tallygrid.operators.joins import union_all
+from tallygrid.operators.joins import skew_safe_join, union_all
 from tallygrid.operators.reuse import cached
 from tallygrid.reports.payments import purchases
 from tallygrid.sources.stored_table import StoredTable
@@ -26,7 +26,7 @@ class CheckoutDedup(StreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         landed = self.result.read(self.result.partitions_of(batch), like=batch)
         # Narrowing to the batch's ids first means that a small batch shuffles none of the history.
-        related = landed.join(batch.select("transactionid").distinct(), "transactionid", "left_semi")
+        related = skew_safe_join(landed, batch.select("transactionid").distinct(), ["transactionid"], "left_semi")
         messages = union_all([batch, related.withColumn("landed", F.lit(True))]).groupBy(*batch.columns)
         new = messages.agg(F.count("landed").alias("landed")).where(F.col("landed") == 0).drop("landed")
         self.result.append(new, batch=batch_id)

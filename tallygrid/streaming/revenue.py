@@ -1,15 +1,17 @@
 """The revenue report, kept current while checkouts and gift subscriptions stream in."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.money import with_doubles
 from tallygrid.functions.periods import DayRange
-from tallygrid.operators.reuse import cached
+from tallygrid.operators.reuse import cached, checkpointed, run_together
 from tallygrid.reports.facts import REPORT_KEY
-from tallygrid.reports.payments import paid_payments
-from tallygrid.reports.revenue import daily_crown_levels, daily_spend, label_spend, summarize_revenue
-from tallygrid.sources.schemas import ACCOUNTS, CHECKOUTS, GIFTS, MOVEMENTS
+from tallygrid.reports.payments import booking_totals, paid_payments
+from tallygrid.reports.revenue import account_profiles, daily_crown_levels, daily_spend, label_spend, summarize_revenue
+from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, GIFTS, MOVEMENTS
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Tables
 from tallygrid.streaming.job import StreamJob, has_batch
@@ -18,7 +20,7 @@ _PAYER = ["userid", "day", "txn_type"]
 
 
 class LiveRevenueReport(StreamJob):
-    """Adds each batch's own report to the stored one. Bookings, gifts and accounts are read from ``tables``.
+    """Adds each batch's own report to the stored one. Bookings, gifts and accounts are summed up once, at the start.
 
     Dollars simply add up. Payers do not, so ``payers`` remembers who has been counted on which day and in which
     payment type, and a batch counts only the others.
@@ -29,11 +31,18 @@ class LiveRevenueReport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, window: DayRange):
         super().__init__(spark, folder)
         self.payers = StoredTable(spark, f"{folder}/payers")
-        self._tables, self._window = tables, window
+        self._days = window.holds("day")
+        lookups = (
+            booking_totals(tables[BOOKINGS]),
+            daily_crown_levels(tables[GIFTS]).where(self._days),
+            account_profiles(tables[ACCOUNTS]),
+        )
+        saved = run_together(spark, [partial(checkpointed, rows) for rows in lookups])
+        self._booked, self._levels, self._profiles = saved
 
     def prepare(self, checkouts: DataFrame, movements: DataFrame) -> DataFrame:
-        live = self._tables.replacing({CHECKOUTS: checkouts, MOVEMENTS: movements})
-        return paid_payments(live).where(self._window.holds("day")).select(*_PAYER, "gross")
+        live = Tables.from_frames({CHECKOUTS: checkouts, MOVEMENTS: movements})
+        return paid_payments(live, booked=self._booked).where(self._days).select(*_PAYER, "gross")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(daily_spend(batch)) as spend:
@@ -42,8 +51,7 @@ class LiveRevenueReport(StreamJob):
                 self.payers.append(arrived.join(self.payers.read(like=arrived), _PAYER, "left_anti"), batch=batch_id)
             newcomers = self.payers.read().where(F.col("first_batch") == batch_id)
 
-            levels = daily_crown_levels(self._tables[GIFTS]).where(self._window.holds("day"))
-            detail = label_spend(spend, levels, self._tables[ACCOUNTS]).join(newcomers, _PAYER, "left")
+            detail = label_spend(spend, self._levels, self._profiles).join(newcomers, _PAYER, "left")
             added = summarize_revenue(detail.withColumn("payers_ct", F.col("first_batch").isNotNull().cast("long")))
             sums = [F.sum(name).cast(kind).alias(name) for name, kind in added.dtypes if name not in REPORT_KEY]
             report = self.result.read(like=added).unionByName(added).groupBy(*REPORT_KEY).agg(*sums)

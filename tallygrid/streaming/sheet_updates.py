@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.periods import month_of
 from tallygrid.operators.reuse import checkpointed
-from tallygrid.sheets.alignment import addressed_cells, shown_months
+from tallygrid.sheets.alignment import addressed_cells, monthly_series, shown_months
 from tallygrid.sheets.grid import CELL
-from tallygrid.sheets.results import latest_entries, result_entries
+from tallygrid.sheets.results import result_entries
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.streaming.job import StreamJob, has_batch
 
@@ -29,9 +29,9 @@ class SheetUpdates(StreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self.quarantine, batch_id):
             self.quarantine.append(batch.where("dt IS NULL").withColumn("reason", F.lit("null_dt")), batch=batch_id)
-        facts = latest_entries(result_entries(batch))
-        value = F.struct("result_id", F.col("metric_value").alias("cell_number"))
-        arrived = addressed_cells(self._row_months, facts, value).select(*CELL, "value.*", "month")
+        latest = {"result_id": "max(result_id)", "value": "max_by(metric_value, result_id)"}
+        series = monthly_series(result_entries(batch), **latest)
+        arrived = addressed_cells(self._row_months, series).withColumnRenamed("value", "cell_number")
         months = self.result.partitions_of(batch.select(month_of("dt").alias("month")))
         merged = (
             self.result.read(months, like=arrived)

@@ -124,7 +124,7 @@ def test_the_first_language_segment_that_applies_counts(spark):
 
 def test_a_fraction_of_a_diamond_survives_multiplication(spark):
     worth = spark.range(1).select(diamond_dollars(F.lit(Decimal("-99999999999999.9999"))).alias("dollars"))
-    assert worth.select(times("dollars", F.lit(3))).first()[0] == Decimal("29999999999.99999997")
+    assert worth.select(times("dollars", "3")).first()[0] == Decimal("29999999999.99999997")
 
 
 @pytest.mark.parametrize(

@@ -46,6 +46,9 @@ def test_missing_periods_are_filled_with_zeros(spark):
 
 
 def test_totals_below_equal_a_sorted_running_sum(spark):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
     draw = random.Random(1)
     numbers = {group: [0, *draw.sample(range(-999, 9999, 2), 300)] for group in "ab"}
     rows = [(group, value, draw.randrange(9)) for group in numbers for value in numbers[group]]
@@ -53,7 +56,7 @@ def test_totals_below_equal_a_sorted_running_sum(spark):
         (group, value, sum(n for g, v, n in rows if g == group and v < value), sum(n for g, _, n in rows if g == group))
         for group, value, _ in rows
     ]
-    totals = with_totals_below(table(spark, "kind string, value long, n long", rows), ["kind"], "value", ["n"])
+    totals = with_totals_below(table(spark, "kind string, value long, n long", rows), ["kind"], ["value"], ["n"])
     assert values(totals, "kind", "value", "n_below", "n_total") == in_order(expected)
 
 

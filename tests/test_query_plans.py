@@ -74,6 +74,7 @@ def test_the_layout_columns_reach_the_cell_scan(session, sample_dir):
         audits.double_charge_suspects,
         analytics.top_spenders,
         analytics.revenue_concentration,
+        analytics.revenue_rollup,
         analytics.revenue_anomaly_days,
         analytics.revenue_period_comparison,
         analytics.rolling_active_payers,
@@ -101,7 +102,7 @@ def test_a_hot_receipt_is_split_over_several_tasks(session, sample_dir):
         "'WEB' AS storename",
         "CAST(5 AS decimal(18,4)) AS amountdollars",
     )
-    days = payer_days(Tables.from_parquet(session, sample_dir).replacing({CHECKOUTS: checkouts}))
+    days = payer_days(Tables.from_parquet(session, sample_dir).changed({CHECKOUTS: lambda _: checkouts}))
     days.collect()
     assert "skew=true" in plan(days)
 
