@@ -4,6 +4,7 @@ Ledger times carry no zone, and nothing here converts them to one, so results do
 session's time zone.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -55,6 +56,11 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the month of a date or time."""
     return F.trunc(F.to_date(time), "month")

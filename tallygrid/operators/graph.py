@@ -75,11 +75,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     has them cut into shards, and its score is sent to each shard.
     """
     ends = union_all([edges.select(F.col("src").alias("node"), "weight"), edges.select(F.col("dst").alias("node"))])
-    nodes, node_count = checkpointed_with(
+    nodes, node_count, shard_count = checkpointed_with(
         ends.groupBy("node").agg(
             F.sum("weight").alias("sent"), (F.floor(F.count("weight") / EDGES_PER_SHARD) + 1).alias("shards")
         ),
         F.count("*"),
+        F.sum("shards"),
     )
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
@@ -94,7 +95,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         for _ in range(iterations):
             sent = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
             inflows, passed_on = checkpointed_with(
-                links.join(broadcast_if_small(sent, node_count), ["node", "shard"])
+                links.join(broadcast_if_small(sent, shard_count), ["node", "shard"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"), F.max("shards").alias("shards")),
                 F.sum("inflow"),

@@ -39,11 +39,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def checkpointed_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint rows and take one aggregate over them in the same pass."""
+def checkpointed_with(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """The checkpointed rows, followed by some aggregates over them that are taken in the same pass."""
     observation = Observation()
-    saved = checkpointed(rows.observe(observation, measure.alias("measure")))
-    return saved, observation.get["measure"]
+    named = {f"measure{number}": measure for number, measure in enumerate(measures)}
+    saved = checkpointed(rows.observe(observation, *[measure.alias(name) for name, measure in named.items()]))
+    taken = observation.get
+    return saved, *[taken[name] for name in named]
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

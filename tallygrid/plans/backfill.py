@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.periods import DayRange, date_literal, month_of, month_start
+from tallygrid.functions.periods import DayRange, date_literal, is_one_of, month_of, month_start
 from tallygrid.reports.facts import kpi_reports, long_facts
 from tallygrid.reports.payments import paid_payments
 from tallygrid.sources.stored_table import StoredTable
@@ -40,7 +40,7 @@ def rebuild_months(tables: Tables, history: StoredTable, months: Sequence[date],
     )
     finished = {str(month): str(_reported_until(month, report_date)) for month in months}
     history.replace_partitions(
-        facts.where(F.col("month").isin(*months)),
+        facts.where(is_one_of("month", months)),
         {(sql_key, month) for sql_key in reports for month in finished},
         finished=history.progress.get("finished", {}) | finished,
     )

@@ -10,20 +10,19 @@ Account rows carry no load time. A changed account shows only in the days that a
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import has_value, is_paid
-from tallygrid.functions.periods import DayRange, month_of
+from tallygrid.functions.periods import DayRange, is_one_of, month_of
 from tallygrid.operators.joins import null_safe_join, union_all
 from tallygrid.operators.reuse import cached, checkpointed
-from tallygrid.reports.facts import REPORT_KEY
 from tallygrid.reports.payers import payer_days, summarize_payers
 from tallygrid.reports.payments import paid_bookings, paid_payments
 from tallygrid.reports.revenue import revenue_kpis
 from tallygrid.sources.schemas import BOOKINGS, CHECKOUTS, GIFTS, LEDGERS, MOVEMENTS
 from tallygrid.sources.stored_table import StoredTable
-from tallygrid.sources.tables import Tables
+from tallygrid.sources.tables import Change, Tables
 
 PAYMENT_LEDGERS = (CHECKOUTS, BOOKINGS, MOVEMENTS)
 PAYER_DAY = ["userid", "day", "locale"]
@@ -39,7 +38,7 @@ def latest_loads(tables: Tables, ledgers: Sequence[str]) -> dict[str, str]:
 def arrivals(tables: Tables, read_through: Mapping[str, str]) -> Tables:
     """The ledger rows loaded at or after the remembered times."""
 
-    def since(time: str):
+    def since(time: str) -> Change:
         return lambda rows: rows.where(F.col("dateloaded") >= F.lit(time).cast("timestamp_ntz"))
 
     return tables.changed({name: since(time) for name, time in read_through.items()})
@@ -54,9 +53,14 @@ def touched_payer_days(tables: Tables, late: Tables) -> DataFrame:
     return paid_payments(late).select("userid", "day").union(rebooked.select("userid", F.to_date("datecreated")))
 
 
+def _restate(report: StoredTable, rows: DataFrame, restated: Column, **progress: object) -> None:
+    """Put ``rows`` in place of the stored days for which ``restated`` holds, region by region."""
+    report.replace(report.read(like=rows).where(~restated).unionByName(rows), **progress)
+
+
 def update_revenue_report(tables: Tables, report: StoredTable, window: DayRange) -> None:
     """Upsert the days of ``window`` that are new or that late rows touch. Days outside it stay as stored."""
-    progress = report.progress
+    progress, read_through = report.progress, latest_loads(tables, LEDGERS)
     stale = set(window.days())
     if progress:
         late = arrivals(tables, progress["read_through"])
@@ -64,12 +68,9 @@ def update_revenue_report(tables: Tables, report: StoredTable, window: DayRange)
         stale -= set(DayRange(*map(date.fromisoformat, progress["window"])).days())
         stale |= {row.day for row in touched.where(window.holds("day")).distinct().collect()}
     scanned = DayRange(min(stale, default=window.end), window.end)
-    report.upsert(
-        revenue_kpis(tables, scanned.holds("day") & F.col("day").isin(stale)),
-        REPORT_KEY,
-        read_through=latest_loads(tables, LEDGERS),
-        window=[window.start.isoformat(), window.end.isoformat()],
-    )
+    rows = revenue_kpis(tables, scanned.holds("day") & is_one_of("day", stale))
+    bounds = [window.start.isoformat(), window.end.isoformat()]
+    _restate(report, rows, is_one_of("dt", stale), read_through=read_through, window=bounds)
 
 
 def payer_history(spark: SparkSession, path: str) -> StoredTable:
@@ -77,24 +78,33 @@ def payer_history(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, ["month"])
 
 
+def _by_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("month", month_of("day"))
+
+
 def merge_payer_days(tables: Tables, history: StoredTable) -> None:
     """Recompute the payer days that late rows touch, and rewrite only the months in which one really changed."""
     read_through = latest_loads(tables, PAYMENT_LEDGERS)
     if not history.exists():
-        history.replace(payer_days(tables).withColumn("month", month_of("day")), read_through=read_through)
+        history.replace(_by_month(payer_days(tables)), read_through=read_through)
         return
 
     late = arrivals(tables, history.progress["read_through"])
     with cached(touched_payer_days(tables, late).distinct()) as touched:
-        stored = history.read(history.partitions_of(touched.withColumn("month", month_of("day"))))
+        stored = history.read(history.partitions_of(_by_month(touched)))
 
         def of_touched_days(rows: DataFrame) -> DataFrame:
-            dated = rows.withColumn("day", F.to_date("datecreated"))
-            return null_safe_join(dated, touched, ["userid", "day"], "left_semi").drop("day")
+            return null_safe_join(rows, touched, ["userid", "day"], "left_semi")
+
+        def narrowed(ledger: DataFrame) -> DataFrame:
+            return of_touched_days(ledger.withColumn("day", F.to_date("datecreated"))).drop("day")
 
-        fresh = payer_days(tables.changed(dict.fromkeys((CHECKOUTS, MOVEMENTS), of_touched_days)))
-        changed = null_safe_join(fresh, stored, fresh.columns, "left_anti")
-        history.upsert(changed.withColumn("month", month_of("day")), PAYER_DAY, read_through=read_through)
+        fresh = _by_month(payer_days(tables.changed({CHECKOUTS: narrowed, MOVEMENTS: narrowed})))
+        # A row that is both stored and fresh cancels out.
+        signed = union_all([fresh.withColumn("sign", F.lit(1)), of_touched_days(stored).withColumn("sign", F.lit(-1))])
+        changes = checkpointed(signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+    added, retired = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
+    history.upsert(added, PAYER_DAY, retired, read_through=read_through)
 
 
 def update_payers_report(tables: Tables, history: StoredTable, report: StoredTable, window: DayRange) -> None:
@@ -104,4 +114,5 @@ def update_payers_report(tables: Tables, history: StoredTable, report: StoredTab
     """
     merge_payer_days(tables, history)
     days = history.read()
-    report.upsert(summarize_payers(days, days, window), REPORT_KEY, read_through=history.progress["read_through"])
+    rows = summarize_payers(days, days, window)
+    _restate(report, rows, window.holds("dt"), read_through=history.progress["read_through"])

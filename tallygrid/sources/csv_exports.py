@@ -29,7 +29,16 @@ def write_export(rows: DataFrame, folder: str) -> None:
 
 
 def stream_exports(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Stream the CSV files that arrive anywhere below ``folder``, with the declared columns and ``RAW_LINE``."""
-    reader = spark.readStream.schema(f"{ddl(table)}, {RAW_LINE} string").options(**DIALECT, recursiveFileLookup=True)
-    return reader.csv(folder, multiLine=True, nullValue=_NO_NULL_MARKER, columnNameOfCorruptRecord=RAW_LINE)
-    return reader.csv(folder)
+    """Stream the CSV files that arrive anywhere below ``folder``, with the declared columns and ``RAW_LINE``.
+
+    A file whose header names other columns fails the job, since its values would land in the wrong ones.
+    """
+    reader = spark.readStream.schema(f"{ddl(table)}, {RAW_LINE} string").options(**DIALECT)
+    return reader.csv(
+        folder,
+        recursiveFileLookup=True,
+        enforceSchema=False,
+        multiLine=True,
+        nullValue=_NO_NULL_MARKER,
+        columnNameOfCorruptRecord=RAW_LINE,
+    )

@@ -34,6 +34,7 @@ RECEIPTS = [
     *(f"diamond{number}" for number in range(40)),
     *(f"card-{number}" for number in range(60)),
     *(None, None, "", "", "diamond", "Diamond1", " diamond1", 'a "b", c', "two\nlines\r\n", "\\N", "😀 ", "x" * 5000),
+    *(" ", '"', '""', "\r", "a\rb", "\n", "\t", "#", "a\0b", "\\", '\\"', "null"),
 ]
 AMOUNTS = [None, *map(Decimal, ("0", "0", "0", "-4.5", "0.0001", "0.99", "4.99", "4.99", "4.99", "20", "1234.5678"))]
 DIAMONDS = [None, *map(Decimal, ("0", "-0.0001", "-9999", "-10000", "-49900.5", "25000"))]

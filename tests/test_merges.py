@@ -73,6 +73,15 @@ def test_the_payer_history_rewrites_only_months_that_change(spark, tmp_path):
     assert history.folders() == merged
 
 
+def test_a_recomputed_day_drops_the_locale_that_its_account_has_left(spark, tmp_path):
+    checkouts = [checkout(1, "2025-04-01"), checkout(1, "2025-04-01", **LATE)]
+    history, report = payer_history(spark, str(tmp_path / "history")), StoredTable(spark, str(tmp_path / "report"))
+    before_move = ledgers(spark, checkouts, accounts=[account(1, locale="en")]).loaded_before(EARLIER)
+    for tables in (before_move, ledgers(spark, checkouts, accounts=[account(1, locale="de")])):
+        update_payers_report(tables, history, report, report_window(REPORT_DATE))
+    assert values(report.read(), "region", "payers_gross") == [("de", 10.0)]
+
+
 def test_checkout_loads_merge_once_and_in_any_order(spark, tmp_path):
     loads = {
         "june": [checkout(1, None, status="COMPLETED", **LATE), checkout(None, None, None, status="REFUNDED", **LATE)],

@@ -7,7 +7,7 @@ import pytest
 
 from tallygrid.plans.queries import daily_kpi_sheet_refresh
 from tallygrid.plans.refresh import StagedRefresh, log_run, refresh_result_sheets
-from tallygrid.sheets.batches import export_batches
+from tallygrid.sheets.batches import export_batches, send_batches
 from tallygrid.sheets.grid import CELL, filled_cells
 from tallygrid.sheets.ranges import cells_of_ranges, row_ranges
 from tallygrid.sheets.settings import SheetSettings
@@ -89,6 +89,17 @@ def test_batches_clear_first_and_carry_numbers_and_empty_strings(spark, refreshe
     }
 
 
+def test_each_clear_is_sent_before_its_update(spark, refreshed, tmp_path):
+    def send(batch):
+        with open(tmp_path / f"{batch['sql_key']}-{batch['part']}.sent", "a") as sent:
+            print(batch["batch"], file=sent)
+
+    export_batches(addressed_plan(refreshed["plan"]), str(tmp_path))
+    send_batches(spark, str(tmp_path), send)
+    received = {file.stem: file.read_text().split() for file in tmp_path.glob("*.sent")}
+    assert received == {"sales-1": ["clear", "update"], "timed-2": ["clear", "update"]}
+
+
 def test_a_stopped_refresh_finishes_from_its_plan_and_then_rests(inputs, tmp_path):
     cells, results, settings = inputs
     stopped = StagedRefresh(cells, results, settings, str(tmp_path))

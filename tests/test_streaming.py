@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallygrid.functions.periods import REPORT_DATE, report_window
 from tallygrid.sheets.grid import filled_cells
@@ -130,6 +131,13 @@ def test_the_highest_result_wins_a_cell_whenever_it_arrives(spark, run):
     assert values(job.quarantine.read(), "result_id", "reason") == [(9, "null_dt")]
 
 
+def test_an_export_with_other_columns_is_refused(spark, tmp_path):
+    swapped = builders.frame(spark, CHECKOUTS, [checkout(1, "2025-04-01")]).withColumnRenamed("userid", "sellerid")
+    write_export(swapped, str(tmp_path / "exports"))
+    with pytest.raises(StreamingQueryException, match="header does not conform"):
+        ingest_exports(spark, str(tmp_path / "exports"), str(tmp_path / "job"))
+
+
 def test_every_value_survives_an_export_and_files_are_loaded_once(spark, odd_dir, tmp_path):
     checkouts, exports, output = read_table(spark, odd_dir, CHECKOUTS), tmp_path / "exports", str(tmp_path / "job")
     write_export(checkouts, str(exports))
