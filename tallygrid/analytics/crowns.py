@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import crown_tier, gift_level
 from tallygrid.functions.periods import date_literal, month_of, month_start
-from tallygrid.operators.series import as_of_join
+from tallygrid.operators.as_of import as_of_join
 from tallygrid.reports.payments import purchases
 from tallygrid.reports.revenue import daily_crown_levels
 

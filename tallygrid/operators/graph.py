@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.joins import broadcast_if_small, skew_safe_join, union_all
+from tallygrid.operators.joins import broadcast_if_small, is_small, skew_safe_join, union_all
 from tallygrid.operators.reuse import cached, checkpointed, checkpointed_with
 
 EDGES_PER_SHARD = 100_000
@@ -91,7 +91,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     # An empty edge from each node to itself keeps the node, and its number of shards, in every step's result.
     loops = nodes.selectExpr("node", "0 AS shard", "node AS dst", "0 AS share", "shards")
     scores = nodes.select("node", "shards", F.lit(1 / node_count).alias("score"))
-    with cached(union_all([shares, loops]).repartition("node", "shard").sortWithinPartitions("node", "shard")) as links:
+    links = union_all([shares, loops])
+    if not is_small(shard_count):
+        links = links.repartition("node", "shard").sortWithinPartitions("node", "shard")
+    with cached(links):
         for _ in range(iterations):
             sent = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
             inflows, passed_on = checkpointed_with(

@@ -28,9 +28,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def is_small(row_count: int) -> bool:
+    return row_count <= BROADCAST_ROW_LIMIT
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Broadcast narrow, fixed-width rows if they were counted to be few; otherwise leave them to a shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
+    return F.broadcast(rows) if is_small(row_count) else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

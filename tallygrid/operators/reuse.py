@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallygrid.sources.workspace import fresh_folder
@@ -18,9 +18,6 @@ CONCURRENT_JOBS = 8
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lost blocks are recomputed from their lineage."""
-    if rows.storageLevel != StorageLevel.NONE:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows

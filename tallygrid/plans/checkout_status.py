@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.periods import month_of, since_year_one
-from tallygrid.operators.reuse import cached, checkpointed
+from tallygrid.operators.reuse import checkpointed
 from tallygrid.sources.stored_table import StoredTable
 
 # Which status wins among rows loaded at the same instant; any other text comes after these.
@@ -50,6 +50,6 @@ def merge_checkouts(table: StoredTable, load: DataFrame, load_id: str) -> None:
         table.replace(arrived, loads=[load_id])
         return
     ids = checkpointed(load.select("transactionid").distinct())
-    with cached(table.read().join(ids, "transactionid", "left_semi")) as known:
-        merged = current_checkouts(known.unionByName(arrived))
-        table.upsert(merged, ["transactionid"], retired=known, loads=[*merged_loads, load_id])
+    known = checkpointed(table.read().join(ids, "transactionid", "left_semi"))
+    merged = current_checkouts(known.unionByName(arrived))
+    table.upsert(merged, ["transactionid"], retired=known, loads=[*merged_loads, load_id])

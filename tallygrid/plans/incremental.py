@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.labels import has_value, is_paid
 from tallygrid.functions.periods import DayRange, is_one_of, month_of
 from tallygrid.operators.joins import null_safe_join, union_all
-from tallygrid.operators.reuse import cached, checkpointed
+from tallygrid.operators.reuse import checkpointed
 from tallygrid.reports.payers import payer_days, summarize_payers
 from tallygrid.reports.payments import paid_bookings, paid_payments
 from tallygrid.reports.revenue import revenue_kpis
@@ -66,6 +66,7 @@ def update_revenue_report(tables: Tables, report: StoredTable, window: DayRange)
         late = arrivals(tables, progress["read_through"])
         touched = touched_payer_days(tables, late).select("day").union(late[GIFTS].select(F.to_date("datecreated")))
         stale -= set(DayRange(*map(date.fromisoformat, progress["window"])).days())
+        # At most one row per day of the window is collected.
         stale |= {row.day for row in touched.where(window.holds("day")).distinct().collect()}
     scanned = DayRange(min(stale, default=window.end), window.end)
     rows = revenue_kpis(tables, scanned.holds("day") & is_one_of("day", stale))
@@ -90,19 +91,19 @@ def merge_payer_days(tables: Tables, history: StoredTable) -> None:
         return
 
     late = arrivals(tables, history.progress["read_through"])
-    with cached(touched_payer_days(tables, late).distinct()) as touched:
-        stored = history.read(history.partitions_of(_by_month(touched)))
+    touched = checkpointed(touched_payer_days(tables, late).distinct())
+    stored = history.read(history.partitions_of(_by_month(touched)))
 
-        def of_touched_days(rows: DataFrame) -> DataFrame:
-            return null_safe_join(rows, touched, ["userid", "day"], "left_semi")
+    def of_touched_days(rows: DataFrame) -> DataFrame:
+        return null_safe_join(rows, touched, ["userid", "day"], "left_semi")
 
-        def narrowed(ledger: DataFrame) -> DataFrame:
-            return of_touched_days(ledger.withColumn("day", F.to_date("datecreated"))).drop("day")
+    def narrowed(ledger: DataFrame) -> DataFrame:
+        return of_touched_days(ledger.withColumn("day", F.to_date("datecreated"))).drop("day")
 
-        fresh = _by_month(payer_days(tables.changed({CHECKOUTS: narrowed, MOVEMENTS: narrowed})))
-        # A row that is both stored and fresh cancels out.
-        signed = union_all([fresh.withColumn("sign", F.lit(1)), of_touched_days(stored).withColumn("sign", F.lit(-1))])
-        changes = checkpointed(signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+    fresh = _by_month(payer_days(tables.changed({CHECKOUTS: narrowed, MOVEMENTS: narrowed})))
+    # A row that is both stored and fresh cancels out.
+    signed = union_all([fresh.withColumn("sign", F.lit(1)), of_touched_days(stored).withColumn("sign", F.lit(-1))])
+    changes = checkpointed(signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
     added, retired = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
     history.upsert(added, PAYER_DAY, retired, read_through=read_through)
 

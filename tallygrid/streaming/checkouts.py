@@ -7,7 +7,7 @@ from tallygrid.functions.labels import payer_class
 from tallygrid.functions.money import total, with_doubles
 from tallygrid.functions.periods import month_of
 from tallygrid.operators.joins import skew_safe_join, union_all
-from tallygrid.operators.reuse import cached
+from tallygrid.operators.reuse import checkpointed
 from tallygrid.reports.payments import purchases
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.streaming.job import StreamJob, has_batch
@@ -80,20 +80,20 @@ class FailedPaymentAlerts(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         period = ["userid", "period_start", "month"]
-        with cached(batch.distinct()) as arrived:
-            months = self.failures.partitions_of(arrived)
-            if not has_batch(self.failures, batch_id):
-                self.failures.append(arrived, batch=batch_id)
-            alerts = (
-                self.failures.read(months)
-                .join(arrived.select(*period).distinct(), period, "left_semi")
-                .distinct()
-                .groupBy(*period)
-                .agg(
-                    F.count("*").alias("failures"),
-                    F.min("datecreated").alias("first_failed"),
-                    F.max("datecreated").alias("last_failed"),
-                )
-                .where(F.col("failures") >= ALERT_FAILURES)
+        arrived = checkpointed(batch.distinct())
+        months = self.failures.partitions_of(arrived)
+        if not has_batch(self.failures, batch_id):
+            self.failures.append(arrived, batch=batch_id)
+        alerts = (
+            self.failures.read(months)
+            .join(arrived.select(*period).distinct(), period, "left_semi")
+            .distinct()
+            .groupBy(*period)
+            .agg(
+                F.count("*").alias("failures"),
+                F.min("datecreated").alias("first_failed"),
+                F.max("datecreated").alias("last_failed"),
             )
-            self.result.upsert(alerts, period, batch=batch_id)
+            .where(F.col("failures") >= ALERT_FAILURES)
+        )
+        self.result.upsert(alerts, period, batch=batch_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrid.analytics.crowns import ranked_gifts
 from tallygrid.functions.labels import gift_level
 from tallygrid.functions.periods import month_of, since_year_one, time_slot
-from tallygrid.operators.reuse import cached
+from tallygrid.operators.reuse import checkpointed
 from tallygrid.sources.stored_table import hash_bucket
 from tallygrid.streaming.job import StreamJob
 
@@ -62,9 +62,9 @@ class GiftSessions(StreamJob):
         )
         in_reach = (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
         reopened = self.result.read(like=spans).join(reach, "fromuserid").where(in_reach).select(*spans.columns)
-        with cached(reopened):
-            sessions = _unite(spans.unionByName(reopened))
-            self.result.upsert(sessions, ["fromuserid", "started_at"], retired=reopened, batch=batch_id)
+        reopened = checkpointed(reopened)
+        sessions = _unite(spans.unionByName(reopened))
+        self.result.upsert(sessions, ["fromuserid", "started_at"], retired=reopened, batch=batch_id)
 
 
 def _combine(spans: DataFrame) -> DataFrame:

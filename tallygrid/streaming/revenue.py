@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.money import with_doubles
-from tallygrid.functions.periods import DayRange
-from tallygrid.operators.reuse import cached, checkpointed, run_together
+from tallygrid.functions.periods import DayRange, date_literal
+from tallygrid.operators.reuse import checkpointed, run_together
 from tallygrid.reports.facts import REPORT_KEY
 from tallygrid.reports.payments import booking_totals, paid_payments
 from tallygrid.reports.revenue import account_profiles, daily_crown_levels, daily_spend, label_spend, summarize_revenue
@@ -20,10 +20,13 @@ _PAYER = ["userid", "day", "txn_type"]
 
 
 class LiveRevenueReport(StreamJob):
-    """Adds each batch's own report to the stored one. Bookings, gifts and accounts are summed up once, at the start.
+    """Adds each batch's own report to the stored one.
 
     Dollars simply add up. Payers do not, so ``payers`` remembers who has been counted on which day and in which
     payment type, and a batch counts only the others.
+
+    Bookings, gifts and accounts are summed up once, when the job starts, and a payment keeps the worth and tier it
+    got on arrival. Days after ``window`` are counted too, so that they are whole when a later window shows them.
     """
 
     partition_by = ()
@@ -31,7 +34,8 @@ class LiveRevenueReport(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, window: DayRange):
         super().__init__(spark, folder)
         self.payers = StoredTable(spark, f"{folder}/payers")
-        self._days = window.holds("day")
+        self._window = window
+        self._days = F.col("day") >= date_literal(window.start)
         lookups = (
             booking_totals(tables[BOOKINGS]),
             daily_crown_levels(tables[GIFTS]).where(self._days),
@@ -45,17 +49,17 @@ class LiveRevenueReport(StreamJob):
         return paid_payments(live, booked=self._booked).where(self._days).select(*_PAYER, "gross")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(daily_spend(batch)) as spend:
-            arrived = spend.select(*_PAYER, F.lit(batch_id).cast("long").alias("first_batch"))
-            if not has_batch(self.payers, batch_id):
-                self.payers.append(arrived.join(self.payers.read(like=arrived), _PAYER, "left_anti"), batch=batch_id)
-            newcomers = self.payers.read().where(F.col("first_batch") == batch_id)
-
-            detail = label_spend(spend, self._levels, self._profiles).join(newcomers, _PAYER, "left")
-            added = summarize_revenue(detail.withColumn("payers_ct", F.col("first_batch").isNotNull().cast("long")))
-            sums = [F.sum(name).cast(kind).alias(name) for name, kind in added.dtypes if name not in REPORT_KEY]
-            report = self.result.read(like=added).unionByName(added).groupBy(*REPORT_KEY).agg(*sums)
-            self.result.replace(report, batch=batch_id)
+        spend = checkpointed(daily_spend(batch))
+        arrived = spend.select(*_PAYER, F.lit(batch_id).cast("long").alias("first_batch"))
+        if not has_batch(self.payers, batch_id):
+            self.payers.append(arrived.join(self.payers.read(like=arrived), _PAYER, "left_anti"), batch=batch_id)
+        newcomers = self.payers.read().where(F.col("first_batch") == batch_id)
+
+        detail = label_spend(spend, self._levels, self._profiles).join(newcomers, _PAYER, "left")
+        added = summarize_revenue(detail.withColumn("payers_ct", F.col("first_batch").isNotNull().cast("long")))
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in added.dtypes if name not in REPORT_KEY]
+        report = self.result.read(like=added).unionByName(added).groupBy(*REPORT_KEY).agg(*sums)
+        self.result.replace(report, batch=batch_id)
 
     def read(self) -> DataFrame:
-        return with_doubles(super().read())
+        return with_doubles(super().read().where(self._window.holds("dt")))

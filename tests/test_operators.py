@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.operators import graph, joins
-from tallygrid.operators.series import as_of_join, fill_periods, with_totals_below
+from tallygrid.operators.as_of import as_of_join
+from tallygrid.operators.series import fill_periods, with_totals_below
 from tests.builders import in_order, values
 
 

@@ -1,5 +1,6 @@
 """Each streaming job gets a first batch, is stopped in the middle of a late one, and resumes."""
 
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -110,15 +111,17 @@ def test_checkouts_and_bookings_match_whichever_comes_first(run):
     ]
 
 
-def test_a_payer_in_two_batches_is_counted_once(spark, run):
+def test_a_payer_in_two_batches_is_counted_once_and_today_is_kept_for_tomorrow(spark, run):
     tables = builders.ledgers(spark, gifts=[gift(1, "2025-04-01", 12)], accounts=[account(1), account(2)])
-    first = {CHECKOUTS: [checkout(1, "2025-04-01")], MOVEMENTS: []}
+    first = {CHECKOUTS: [checkout(1, "2025-04-01"), checkout(1, REPORT_DATE)], MOVEMENTS: []}
     late = {
         CHECKOUTS: [checkout(1, "2025-04-01"), checkout(2, "2025-04-01")],
         MOVEMENTS: [subscription(1, "2025-04-01", -10000)],
     }
     job = run(partial(LiveRevenueReport, tables=tables, window=report_window(REPORT_DATE)), first, late)
     assert values(job.read(), "total_gross", "golden_crown_rev", "external_payers", "golden_payers") == [(16, 11, 2, 2)]
+    a_day_later = LiveRevenueReport(spark, job.folder, tables, report_window(REPORT_DATE + timedelta(days=1)))
+    assert values(a_day_later.read(), "dt") == [("2025-04-01",), ("2025-06-15",)]
 
 
 def test_the_highest_result_wins_a_cell_whenever_it_arrives(spark, run):
