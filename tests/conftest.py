@@ -8,10 +8,12 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with daylight saving shows up any accidental conversion of the ledgers' zone-free times.
+    # A zone with daylight saving shows up any accidental conversion of the ledgers' zone-free times, and an
+    # ASCII default charset, as on hosts without a locale, any text that is decoded without naming its encoding.
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.defaultJavaOptions": "-Dfile.encoding=US-ASCII",
     }
     session = local_session(4, overrides=settings)
     session.sparkContext.setLogLevel("OFF")
