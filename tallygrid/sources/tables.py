@@ -15,8 +15,16 @@ Change = Callable[[DataFrame], DataFrame]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<data_dir>/<table>.parquet``, a file or a folder; fail on a missing or mistyped column."""
-    return conform(spark.read.parquet(f"{data_dir}/{table}.parquet"), table)
+    """Read ``<data_dir>/<table>.parquet``, a file or a folder; fail on a missing or mistyped column.
+
+    Times that were stored as instants, as Spark does by default, are taken in UTC.
+    """
+    path = f"{data_dir}/{table}.parquet"
+    stored = spark.read.parquet(path)
+    if instants := [name for name, data_type in stored.dtypes if data_type == "timestamp"]:
+        without_zone = stored.withColumns({name: F.col(name).cast("timestamp_ntz") for name in instants})
+        stored = spark.read.schema(without_zone.schema).parquet(path)
+    return conform(stored, table)
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -5,11 +5,13 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
+from tallygrid.analytics.queries import monthly_revenue_bridge
+from tallygrid.audits.queries import join_overcount_audit, report_gross_reconciliation
 from tallygrid.functions.periods import REPORT_DATE, report_window
 from tallygrid.reports.facts import long_facts
 from tallygrid.reports.payers import payer_days, payer_kpis, with_neighbour_days
 from tallygrid.reports.payments import payment_ledger
-from tallygrid.reports.queries import payers_report
+from tallygrid.reports.queries import payers_report, revenue_report
 from tallygrid.reports.revenue import revenue_kpis
 from tallygrid.sources.schemas import SchemaError
 from tallygrid.sources.stored_table import StoredTable
@@ -104,6 +106,25 @@ def test_a_report_needs_a_region_and_a_date_on_every_row(spark):
         long_facts({"r": spark.sql("SELECT CAST(NULL AS DATE) AS dt, '' AS region, 1 AS n")}).collect()
 
 
+@pytest.mark.parametrize(
+    "query, whole, parts",
+    [
+        (revenue_report, "total_gross", "external_rev + internal_rev"),
+        (payers_report, "payers", "new_payers + continuing_payers + reactivated_payers"),
+        (report_gross_reconciliation, "total_gross", "payers_gross + authorized_gift_dollars"),
+        (join_overcount_audit, "reported_cash", "cash + diamond_excess + account_excess"),
+        (
+            monthly_revenue_bridge,
+            "dollars - lag(dollars, 1, 0) OVER (ORDER BY month)",
+            "new_dollars + returned_dollars + expansion - contraction - lost_dollars",
+        ),
+    ],
+)
+def test_the_parts_add_up_to_the_whole(spark, odd_dir, query, whole, parts):
+    wholes, sums = zip(*query(spark, odd_dir).fillna(0).selectExpr(whole, parts).collect())
+    assert sums == pytest.approx(wholes, abs=1e-8)
+
+
 def test_a_rerun_replaces_the_stored_report_in_date_order(spark, odd_dir, tmp_path):
     payers_report(spark, odd_dir, output=str(tmp_path))
     payers_report(spark, odd_dir, date(2025, 3, 1), output=str(tmp_path))

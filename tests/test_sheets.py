@@ -11,7 +11,7 @@ from tallygrid.sheets.batches import export_batches, send_batches
 from tallygrid.sheets.grid import CELL, filled_cells
 from tallygrid.sheets.ranges import cells_of_ranges, row_ranges
 from tallygrid.sheets.settings import SheetSettings
-from tallygrid.sheets.write_plan import addressed_plan
+from tallygrid.sheets.write_plan import addressed_plan, apply_plan
 from tallygrid.sources.schemas import ACCOUNTS, CHECKOUTS, REPORT_ROWS, SHEET_CELLS, WAREHOUSE_TABLES
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import read_table
@@ -70,6 +70,11 @@ def test_a_refresh_keeps_blanks_zeros_and_untouched_cells_apart(refreshed):
     assert shown(refreshed["grid"]) == REFRESHED
 
 
+def test_applying_a_plan_twice_equals_applying_it_once(refreshed):
+    as_shown = refreshed["grid"].selectExpr(*CELL, "coalesce(cell_text, string(cell_number)) AS cell_text")
+    assert values(apply_plan(as_shown, refreshed["plan"])) == values(refreshed["grid"])
+
+
 def test_a_refresh_records_what_took_no_part(refreshed):
     assert values(refreshed["rejected_reports"]) == [("broken", 1, "null_dt")]
     assert values(refreshed["failed_sheets"]) == [("wb", "no headers", "no_headers")]

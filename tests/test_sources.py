@@ -1,3 +1,4 @@
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallygrid.catalog.queries import report_catalog_run
 from tallygrid.sources.schemas import ACCOUNTS, GIFTS, SchemaError
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import read_table
@@ -21,6 +23,14 @@ def test_missing_and_mistyped_columns_are_both_named(spark, tmp_path):
         read_table(spark, str(tmp_path), ACCOUNTS)
 
 
+@pytest.mark.parametrize("as_int96", [False, True])
+def test_times_stored_as_instants_are_read_in_utc(spark, tmp_path, as_int96):
+    instant = pa.array([datetime(2025, 3, 9, 2, 30, tzinfo=UTC)])
+    rows = arrow_rows(ACCOUNTS, [account(1)]).drop_columns("datecreated").append_column("datecreated", instant)
+    pq.write_table(rows, tmp_path / "users_data.parquet", use_deprecated_int96_timestamps=as_int96)
+    assert values(read_table(spark, str(tmp_path), ACCOUNTS), "datecreated") == [("2025-03-09 02:30:00",)]
+
+
 def test_jobs_write_below_the_folder_that_the_session_names(spark):
     assert fresh_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert fresh_folder(spark, "job") != fresh_folder(spark, "job")
@@ -102,8 +112,17 @@ def test_a_warehouse_table_is_read_whole_over_several_connections(spark, warehou
     assert warehouse_url not in repr(warehouse)
 
 
-def test_the_warehouse_runs_a_query_in_its_own_dialect(spark, warehouse_url):
-    assert values(Warehouse(spark, warehouse_url).query(f'SELECT SUM("amountbars") AS bars FROM {GIFTS}')) == [(400,)]
+def test_the_warehouse_runs_report_files_in_its_own_dialect(spark, warehouse_url, tmp_path, monkeypatch):
+    monkeypatch.setenv(URL_VARIABLE, warehouse_url)
+    (tmp_path / "daily").mkdir()
+    (tmp_path / "daily/broken.sql").write_text("SELECT * FROM missing_table")
+    (tmp_path / "daily/gifts.sql").write_text(
+        f"""SELECT DATE("datecreated") AS dt, 'en' AS region, SUM("amountbars") AS "bars"
+            FROM {GIFTS} GROUP BY DATE("datecreated"); -- One row per day.
+        """
+    )
+    facts = report_catalog_run(spark, "no tables needed", reports_root=str(tmp_path), in_warehouse=True)
+    assert values(facts) == [("daily", "gifts", "2025-03-09", "en", "bars", 400.0)]
 
 
 def test_a_warehouse_must_be_named_and_complete(spark, warehouse_url, monkeypatch):
