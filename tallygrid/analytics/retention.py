@@ -23,10 +23,10 @@ def daily_lapses(days: DataFrame, window: DayRange) -> DataFrame:
     """
     wait = F.datediff("next_gross_pay_day", "day")
     retained = wait <= CONTINUING_GAP_DAYS
-    judged = DayRange(window.start, window.end - timedelta(days=CONTINUING_GAP_DAYS))
+    settled = DayRange(window.start, window.end - timedelta(days=CONTINUING_GAP_DAYS))
     return (
         with_neighbour_days(days.where(window.holds("day")))
-        .where(judged.holds("day"))
+        .where(settled.holds("day"))
         .groupBy(F.col("day").alias("dt"), F.col("locale").alias("region"))
         .agg(
             F.count("*").alias("payers"),

@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from tallygrid.functions.labels import first_label, has_diamond_receipt, has_value, is_paid
 from tallygrid.functions.money import diamond_dollars, times, total
 from tallygrid.functions.periods import DayRange, month_of
-from tallygrid.operators.joins import null_safe_join, skew_safe_join, union_all
+from tallygrid.operators.joins import null_safe_join, union_all
 from tallygrid.reports.facts import REPORT_KEY
 from tallygrid.reports.payers import SUBSCRIPTION_STATUSES
-from tallygrid.reports.payments import active_accounts, booking_totals, paid_bookings, paid_payments, purchases
+from tallygrid.reports.payments import (
+    active_accounts,
+    booking_totals,
+    paid_bookings,
+    paid_payments,
+    purchases,
+    with_booking_totals,
+)
 from tallygrid.reports.revenue import revenue_kpis
 from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS
 from tallygrid.sources.tables import Tables
@@ -45,7 +52,7 @@ def overcounted_cash(tables: Tables) -> DataFrame:
     """Per day: the cash of purchases, and how much further bookings and repeated account rows add to it."""
     copies = F.coalesce("bookings", F.lit(1))
     per_buyer = (
-        skew_safe_join(purchases(tables[CHECKOUTS]), booking_totals(tables[BOOKINGS]), ["exttransactionid"], "left")
+        with_booking_totals(purchases(tables[CHECKOUTS]), booking_totals(tables[BOOKINGS]))
         .groupBy("userid", "day")
         .agg(
             F.count("*").alias("purchases"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +10,23 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def skew_safe_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_safe_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", spread_nulls_by: str | None = None
+) -> DataFrame:
     """Join rows, of which one key may hold a large share, to a table that was aggregated on that key.
 
     Adaptive execution splits an oversized partition only if both inputs of the join come straight from a
     shuffle. An aggregate on the join key would lend the join its own partitioning, and the hot key would stay
     in one task. Joining on the key's hash as well gives the aggregate a shuffle of its own. It also lets the
     sort compare numbers instead of long texts with a common beginning.
+
+    Rows with a null key match nothing, so in a left join they can go to any task: ``spread_nulls_by`` picks it.
     """
-    hashed_rows, hashed_lookup = (side.withColumn("_key_hash", F.hash(*key)) for side in (rows, lookup))
+    key_hash = row_hash = F.hash(*key)
+    if spread_nulls_by:
+        lacks_key = reduce(or_, map(F.isnull, key))
+        row_hash = F.when(lacks_key, F.hash(spread_nulls_by)).otherwise(key_hash)
+    hashed_rows, hashed_lookup = rows.withColumn("_key_hash", row_hash), lookup.withColumn("_key_hash", key_hash)
     return hashed_rows.join(hashed_lookup, ["_key_hash", *key], how).drop("_key_hash")
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import has_value, is_paid
 from tallygrid.functions.periods import DayRange, is_one_of, month_of
-from tallygrid.operators.joins import null_safe_join, union_all
+from tallygrid.operators.joins import null_safe_join, skew_safe_join, union_all
 from tallygrid.operators.reuse import checkpointed
 from tallygrid.reports.payers import payer_days, summarize_payers
 from tallygrid.reports.payments import paid_bookings, paid_payments
 from tallygrid.reports.revenue import revenue_kpis
-from tallygrid.sources.schemas import BOOKINGS, CHECKOUTS, GIFTS, LEDGERS, MOVEMENTS
+from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, GIFTS, LEDGERS, MOVEMENTS
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Change, Tables
 
@@ -83,6 +83,28 @@ def _by_month(days: DataFrame) -> DataFrame:
     return days.withColumn("month", month_of("day"))
 
 
+def _of_days(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    return null_safe_join(rows, touched, ["userid", "day"], "left_semi")
+
+
+def _narrowed(tables: Tables, touched: DataFrame) -> Tables:
+    """Only the rows that bear on the ``touched`` payer days. After a small load, the rest is never shuffled."""
+
+    def on_touched_days(ledger: DataFrame) -> DataFrame:
+        return _of_days(ledger.withColumn("day", F.to_date("datecreated")), touched).drop("day")
+
+    checkouts = checkpointed(on_touched_days(tables[CHECKOUTS].where(is_paid())))
+    receipts = checkouts.select("exttransactionid").distinct()
+    return tables.changed(
+        {
+            CHECKOUTS: lambda _: checkouts,
+            MOVEMENTS: on_touched_days,
+            BOOKINGS: lambda bookings: skew_safe_join(bookings, receipts, ["exttransactionid"], "left_semi"),
+            ACCOUNTS: lambda accounts: accounts.join(touched, "userid", "left_semi"),
+        }
+    )
+
+
 def merge_payer_days(tables: Tables, history: StoredTable) -> None:
     """Recompute the payer days that late rows touch, and rewrite only the months in which one really changed."""
     read_through = latest_loads(tables, PAYMENT_LEDGERS)
@@ -92,17 +114,10 @@ def merge_payer_days(tables: Tables, history: StoredTable) -> None:
 
     late = arrivals(tables, history.progress["read_through"])
     touched = checkpointed(touched_payer_days(tables, late).distinct())
-    stored = history.read(history.partitions_of(_by_month(touched)))
-
-    def of_touched_days(rows: DataFrame) -> DataFrame:
-        return null_safe_join(rows, touched, ["userid", "day"], "left_semi")
-
-    def narrowed(ledger: DataFrame) -> DataFrame:
-        return of_touched_days(ledger.withColumn("day", F.to_date("datecreated"))).drop("day")
-
-    fresh = _by_month(payer_days(tables.changed({CHECKOUTS: narrowed, MOVEMENTS: narrowed})))
+    stored = _of_days(history.read(history.partitions_of(_by_month(touched))), touched)
+    fresh = _by_month(payer_days(_narrowed(tables, touched)))
     # A row that is both stored and fresh cancels out.
-    signed = union_all([fresh.withColumn("sign", F.lit(1)), of_touched_days(stored).withColumn("sign", F.lit(-1))])
+    signed = union_all([fresh.withColumn("sign", F.lit(1)), stored.withColumn("sign", F.lit(-1))])
     changes = checkpointed(signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
     added, retired = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
     history.upsert(added, PAYER_DAY, retired, read_through=read_through)

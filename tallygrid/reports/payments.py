@@ -43,6 +43,11 @@ def booking_totals(bookings: DataFrame) -> DataFrame:
     )
 
 
+def with_booking_totals(checkouts: DataFrame, booked: DataFrame) -> DataFrame:
+    """Each checkout once, with the ``booking_totals`` of its receipt if there are any."""
+    return skew_safe_join(checkouts, booked, ["exttransactionid"], "left", spread_nulls_by="datecreated")
+
+
 def payment_ledger(tables: Tables) -> DataFrame:
     """Every payment of any status with its worth; a checkout appears once per paid booking of its receipt."""
     worth = diamond_dollars(F.col("totaldiamonds"))
@@ -72,7 +77,7 @@ def paid_payments(
     booked = booking_totals(tables[BOOKINGS]) if booked is None else booked
     copies = "coalesce(bookings, 1)"
     cash = times("amountdollars", copies)
-    from_checkouts = skew_safe_join(checkouts, booked, ["exttransactionid"], "left").select(
+    from_checkouts = with_booking_totals(checkouts, booked).select(
         *shared,
         F.lit(False).alias("is_subscription"),
         F.expr(copies).alias("payments"),

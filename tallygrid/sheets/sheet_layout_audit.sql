@@ -1,4 +1,4 @@
-WITH facts AS {{report_facts}}, planned AS {{sheet_write_plan}}, judged AS (
+WITH facts AS {{report_facts}}, planned AS {{sheet_write_plan}}, audited AS (
   SELECT *,
          CASE WHEN sql_key NOT IN (SELECT sql_key FROM report_rows) THEN 'absent_report'
               WHEN sql_key IN (SELECT sql_key FROM report_rows WHERE dt IS NULL) THEN 'rejected_report'
@@ -11,5 +11,5 @@ WITH facts AS {{report_facts}}, planned AS {{sheet_write_plan}}, judged AS (
 )
 SELECT spreadsheet_id, sheet_name, row_no, sql_key, verdict,
        count(*) FILTER (verdict <> 'ok' AND col_no >= 11 AND cell_text <> '') AS stale_cells, first_row_no
-FROM judged JOIN sheet_cells USING (spreadsheet_id, sheet_name, row_no)
+FROM audited JOIN sheet_cells USING (spreadsheet_id, sheet_name, row_no)
 GROUP BY ALL

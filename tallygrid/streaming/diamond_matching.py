@@ -9,6 +9,7 @@ from tallygrid.functions.labels import has_diamond_receipt, is_paid
 from tallygrid.functions.money import diamond_dollars, with_doubles
 from tallygrid.functions.periods import micros_between, month_of, time_slot
 from tallygrid.operators.joins import skew_safe_join, union_all
+from tallygrid.operators.reuse import checkpointed
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.streaming.job import StreamJob, has_batch
 
@@ -47,9 +48,10 @@ class DiamondMatching(StreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         if not has_batch(self.events, batch_id):
             self.events.append(batch, batch=batch_id)
-        months = self.events.partitions_of(batch)
-        events = skew_safe_join(self.events.read(months), batch.select(*_MEETING).distinct(), _MEETING, "left_semi")
-        self.result.upsert(_match(events), _MEETING, batch=batch_id)
+        touched = checkpointed(batch.select(*_MEETING).distinct())
+        events = self.events.read(self.events.partitions_of(touched))
+        matches = _match(skew_safe_join(events, touched, _MEETING, "left_semi"))
+        self.result.upsert(matches, _MEETING, retired=touched, batch=batch_id)
 
     def read(self) -> DataFrame:
         return with_doubles(super().read().drop("slot"))

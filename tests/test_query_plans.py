@@ -1,6 +1,7 @@
 """What must hold in the physical plans for the jobs to scale, with broadcasts off as on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from tallygrid.functions.periods import REPORT_DATE, report_window
 from tallygrid.models import queries as models
 from tallygrid.reports import queries as reports
 from tallygrid.reports.payers import payer_days, payer_kpis
+from tallygrid.reports.payments import booking_totals, with_booking_totals
 from tallygrid.sheets import queries as sheets
 from tallygrid.sheets.alignment import shown_months
 from tallygrid.sheets.grid import filled_cells
-from tallygrid.sources.schemas import CHECKOUTS, SHEET_CELLS
+from tallygrid.sources.schemas import BOOKINGS, CHECKOUTS, SHEET_CELLS
 from tallygrid.sources.tables import Tables
-from tests.builders import frame, sheet_row
+from tests.builders import booking, checkout, frame, sheet_row
 
 
 @pytest.fixture
@@ -107,10 +109,22 @@ def test_a_hot_receipt_is_split_over_several_tasks(session, sample_dir):
     assert "skew=true" in plan(days)
 
 
+def rows_per_task(rows):
+    rows.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values()
+
+
+def test_checkouts_without_a_receipt_are_spread_over_the_tasks(session):
+    checkouts = [checkout(1, f"2025-04-01 00:00:00.{micro:06}", exttransactionid=None) for micro in range(1000)]
+    booked = booking_totals(frame(session, BOOKINGS, [booking("r", -1)]))
+    counts = rows_per_task(with_booking_totals(frame(session, CHECKOUTS, checkouts), booked))
+    assert sum(counts) == 1000
+    assert max(counts) < 1000 / 2
+
+
 def test_a_long_sheet_is_aligned_in_many_tasks(session):
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     layout = [cell for row_no in range(3, 5000) for cell in sheet_row(row_no, 8, "r", "en", "n")]
     cells = filled_cells(frame(session, SHEET_CELLS, layout + sheet_row(2, 11, "2025-03-01")))
-    rows_per_task = [row["count"] for row in shown_months(cells).groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(rows_per_task) == 4997
-    assert max(rows_per_task) < 4997 / 2
+    counts = rows_per_task(shown_months(cells))
+    assert sum(counts) == 4997
+    assert max(counts) < 4997 / 2
