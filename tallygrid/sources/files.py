@@ -1,4 +1,4 @@
-"""Small text files on whatever file system the cluster uses."""
+"""Small files on whatever file system the cluster uses."""
 
 from pyspark.sql import SparkSession
 
@@ -32,9 +32,12 @@ class Folder:
             stream.close()
 
     def write_text(self, relative: str, text: str) -> None:
+        self.write_bytes(relative, text.encode("utf-8"))
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
         stream = self._fs.create(self._at(relative), False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
