@@ -1,18 +1,29 @@
 """Each operator applied, with its production parameters, to the whole table that it is meant for."""
 
 import logging
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.llm.bpe import ByteBpe, decode_ids, encode_texts
+from tallygrid.llm.embedding_dedup import embedding_duplicates
 from tallygrid.llm.exact_dedup import exact_duplicates
+from tallygrid.llm.language_id import identify_languages, train_language_model
 from tallygrid.llm.line_dedup import drop_repeated_lines
+from tallygrid.llm.lm_scoring import score_texts, train_maxent
+from tallygrid.llm.minhash import MinHash, near_duplicates
+from tallygrid.llm.packing import cut_pieces, pack_pieces
 from tallygrid.llm.pii import pseudonymise
+from tallygrid.llm.tokens import ID_TYPE, WordEncoder
 from tallygrid.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 KEY_SETTING = "spark.tallygrid.pseudonym.secret"
 TRIAL_KEY = "a public key for trial runs"
 
+WINDOW = 2048
+END_ID = 1
+
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
@@ -26,6 +37,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in the given folder, or else in the one that the environment variable ``TOKENIZER_DIR`` names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document lies in one fold of a split by id that never changes. One without an id lies in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def packed_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where in which sequence each piece of the documents lies, with a checksum in place of its ids."""
+    pieces = cut_pieces(docs, WordEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir)), WINDOW, END_ID)
+    summaries = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pack_pieces(summaries, WINDOW)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
     """The key in the session's settings. Without one, pseudonyms are made with a key that anyone can read here."""
     key = spark.conf.get(KEY_SETTING, None)
@@ -44,12 +75,54 @@ def streaming_exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(spark, f"{data_dir}/documents.parquet").drop("file", "row")
 
 
+def least_squares_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return packed_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def hierarchical_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model from which a fifth of the documents is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    predictions = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def url_template_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page allowed or blocked by the rules, or else by the templates learned from the pages that they cover."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def maxent_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a model from which a seventh of the documents is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = train_maxent(docs.where(~held_out))
+    trained_on = F.lit(model.tokens).cast("long").alias("train_tokens")
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", trained_on, "base_score", "score")
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector, its links to others of its label at a cosine of 0.98, and the one that stays of them."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), min_cosine=0.98)
+
+
+def bpe_encode_decode(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE ids, and of the bytes that they decode to."""
+    bpe = ByteBpe(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), bpe), bpe).select(
+        "doc_id",
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its lines are boilerplate, and a digest of the rest."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"), min_chars=40, min_documents=5)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the one that stays of those linked to it by sharing 80% of their four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=4, min_percent=80))

@@ -4,7 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +16,10 @@ from tallygrid.sources.files import Folder
 from tallygrid.sources.workspace import fresh_folder
 
 Batches = Iterator[pa.RecordBatch]
+BatchWork = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 SLICE_BYTES = 1 << 20
+GROUPS_PER_BATCH = 128
 
 
 @cache
@@ -42,11 +44,25 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBat
     return rows.mapInArrow(work, schema)
 
 
-def map_text_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_text_slices(rows: DataFrame, work: BatchWork, schema: str) -> DataFrame:
     """Apply ``work`` to the rows in slices of about a megabyte of ``text``."""
     return map_batches(rows, lambda batches: map(work, slices(batches)), schema)
 
 
+def map_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str], work: BatchWork, schema: str) -> DataFrame:
+    """Apply ``work`` to each group of an integer key, with its rows in order. The caller bounds the size of a group.
+
+    Unlike with ``applyInArrow``, small groups travel to Python and back many at a time.
+    """
+
+    def run(batches: Batches) -> Batches:
+        results = map(work, _sorted_groups(batches, key))
+        while some := list(islice(results, GROUPS_PER_BATCH)):
+            yield pa.concat_batches(some)
+
+    return map_batches(rows.repartition(*key).sortWithinPartitions(*key, *order), run, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows, so that all but the last row of a slice hold under ``size`` bytes of the column."""
     for batch in batches:
@@ -55,8 +71,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start, stop - start)
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Batches:
-    """One batch per group, from batches sorted by integer key columns. The caller bounds the size of a group."""
+def _sorted_groups(batches: Batches, key: Sequence[str]) -> Batches:
     parts, current = [], None
     for batch in batches:
         columns = [batch[name].to_numpy() for name in key]
@@ -105,3 +120,25 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``values`` between the offsets, each as a list."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of these stretches, one stretch after the other."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def factorised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and the place of every value among them."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct = encoded.dictionary.to_numpy()
+    order = np.argsort(distinct)
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return distinct[order], places.take(encoded.indices.to_numpy())
+
+
+def looked_up(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value belongs among the sorted keys, and whether it is there."""
+    places = np.searchsorted(keys, values)
+    return places, keys.take(places, mode="clip") == values if len(keys) else np.zeros(len(values), bool)

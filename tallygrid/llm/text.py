@@ -1,10 +1,10 @@
 """What the operators agree on about text: white space is ASCII white space, and only A-Z have a lower case."""
 
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,9 +44,19 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every lower-cased word of the texts, end to end, and the offsets of each text's words."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
+class Words(NamedTuple):
+    """The words of several texts end to end: where each lies in ``data``, and its 64-bit hash."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    text_offsets: np.ndarray
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Split texts at white space, without making a Python object of any ordinary word."""
+    data, offsets = flat_bytes(texts)
     starts, ends = _word_bounds(data, offsets)
     lengths = ends - starts
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -59,7 +69,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes[words] = scrambled(hashes[words] ^ part)
     for word in np.flatnonzero(lengths > _LONG_WORD_BYTES):
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
-    return hashes, np.searchsorted(starts, offsets)
+    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
