@@ -21,7 +21,7 @@ from tallygrid.llm.text import split_words
 # Stands in for the hash of the token that ends every text.
 END = np.uint64(0)
 
-_TOKENS_AT_ONCE = 4096
+_TOKENS_AT_ONCE = 2048
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,6 +42,10 @@ class MaxEntSettings:
     curvature: float = 0.2
     merges: int = 3
 
+    def __post_init__(self):
+        if self.branching % 2 or min(self.branching, self.levels, self.merges) < 1:
+            raise ValueError(f"unusable settings, or an odd number of classes: {self}")
+
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words, with A-Z in lower case, and of its end; and the offsets of each text's tokens."""
@@ -125,15 +129,17 @@ class MaxEnt:
         return MaxEnt(self.settings, self.vocabulary, self.weights + update[:, :-1] / self._precision(uses), uses)
 
     def _learn(self, tokens: Tokens) -> None:
-        flat, columns = self.weights.reshape(-1), np.arange(self.settings.branching)
+        # Scattered additions cost by the element, so two weights at a time are added as one complex number.
+        pairs, width = self.weights.reshape(-1).view(np.complex64), self.settings.branching // 2
+        columns = np.tile(np.arange(width), _TOKENS_AT_ONCE)
         for _, rows, shares, choices in self._decisions(tokens):
             gradient = self._factors(rows) * shares
             gradient /= -np.einsum("ij->i", gradient)[:, None]
             gradient[choices] += 1
             np.add.at(self.uses, rows.reshape(-1), 1)
             for own in rows:
-                step = gradient / self._precision(self.uses.take(own))
-                np.add.at(flat, (own[:, None] * len(columns) + columns).reshape(-1), step.reshape(-1))
+                step = (gradient / self._precision(self.uses.take(own))).reshape(-1).view(np.complex64)
+                np.add.at(pairs, np.repeat(own * width, width) + columns[: len(step)], step)
 
     def _precision(self, uses: np.ndarray) -> np.ndarray:
         return (self.settings.prior_precision + self.settings.curvature * uses).astype(np.float32)[:, None]
@@ -143,11 +149,11 @@ class MaxEnt:
 
     def _decisions(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, tuple]]:
         """Per mini-batch and level: the table rows by feature, the classes' plain shares, and the classes chosen."""
-        branching, features = self.settings.branching, self._features(tokens)
+        branching, levels, features = self.settings.branching, self.settings.levels, self._features(tokens)
         for start in range(0, len(tokens.leaves), _TOKENS_AT_ONCE):
             batch = slice(start, start + _TOKENS_AT_ONCE)
             for level, shares in enumerate(self.vocabulary.class_shares):
-                parents, chosen = np.divmod(tokens.leaves[batch] // branching ** (self.settings.levels - 1 - level), branching)
+                parents, chosen = np.divmod(tokens.leaves[batch] // branching ** (levels - 1 - level), branching)
                 keys = (features[:, batch] + parents + branching**level).view(np.uint64)
                 rows = (keys * _GOLDEN_RATIO >> (64 - self.settings.hash_bits)).view(np.int64)
                 yield batch, rows, shares.take(parents, axis=0), (np.arange(len(chosen)), chosen)
