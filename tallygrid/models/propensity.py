@@ -1,12 +1,12 @@
 """What recent buyers will do in the next 30 days: lapse, or spend how much.
 
 A snapshot describes the recent buyers as of one day, from earlier purchases only, and records what they spent in
-the 30 days from then. The models learn from snapshots whose 30 days end by the cutoff and are applied to the
+the 30 days from then. The models learn from all snapshots whose 30 days end by the cutoff and are applied to the
 snapshot of the cutoff itself, so nothing created since the cutoff can reach a prediction.
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -17,7 +17,6 @@ from tallygrid.functions.periods import date_literal
 
 HORIZON_DAYS = 30
 RECENT_DAYS = 90
-TRAINING_SNAPSHOTS = 4
 RIDGE_PENALTY = 0.001
 
 MEASURES = (
@@ -36,8 +35,9 @@ _COEFFICIENT_DIGITS = 8
 
 
 def buyer_snapshots(purchase_days: DataFrame, cutoff: date) -> DataFrame:
-    """The ``MEASURES`` and ``actual_dollars`` of recent buyers, ``as_of`` the cutoff and whole horizons before it."""
-    dates = [date_literal(cutoff - timedelta(days=HORIZON_DAYS * back)) for back in range(TRAINING_SNAPSHOTS + 1)]
+    """The ``MEASURES`` and ``actual_dollars`` of recent buyers, ``as_of`` the cutoff and each horizon before it."""
+    # A purchase counts in the snapshot in whose horizon it lies, and in all later ones.
+    horizons_back = F.ceil(F.datediff(date_literal(cutoff), "day") / HORIZON_DAYS).cast("int")
     age = F.datediff("as_of", "day")
     past, previous, recent = age >= 1, age.between(1, HORIZON_DAYS), age.between(1, RECENT_DAYS)
 
@@ -45,9 +45,10 @@ def buyer_snapshots(purchase_days: DataFrame, cutoff: date) -> DataFrame:
         return F.coalesce(F.sum(F.when(when, F.col("dollars"))).cast("double"), F.lit(0.0))
 
     return (
-        purchase_days.repartition("userid")
-        .withColumn("as_of", F.explode(F.array(*dates)))
-        .where(age > -HORIZON_DAYS)
+        purchase_days.where(horizons_back >= 0)
+        .repartition("userid")
+        .withColumn("back", F.explode(F.sequence(F.lit(0), horizons_back)))
+        .withColumn("as_of", F.date_sub(date_literal(cutoff), F.col("back") * HORIZON_DAYS))
         .groupBy("userid", "as_of")
         .agg(
             F.min(F.when(past, age)).alias("recency_days"),
