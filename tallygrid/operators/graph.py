@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.joins import broadcast_if_small, is_small, skew_safe_join, union_all
-from tallygrid.operators.reuse import cached, checkpointed, checkpointed_with
+from tallygrid.operators.reuse import cached, checkpointed, checkpointed_with, written_with
+from tallygrid.sources.workspace import fresh_folder
 
 EDGES_PER_SHARD = 100_000
 
@@ -47,24 +48,23 @@ def _small_star(links: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, hops, source)`` for the ``sources`` nodes and all that can be reached from them.
 
-    ``source`` is the lowest of the nearest sources. Breadth first: one step per hop, until nothing new is found.
+    ``source`` is the lowest of the nearest sources. Breadth first: one step per hop, until nothing new is found. Each
+    step adds its new nodes to one table, so a node is written once.
     """
     steps = checkpointed(edges.select("src", "dst").distinct())
-    start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    reached, found = checkpointed_with(start, F.count("*"))
-    for hops in count(1):
+    path = fresh_folder(edges.sparkSession, "reached")
+    new = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    for hops in count():
+        reached, found = written_with(new, path, "append", F.count("*"))
         if not found:
             return reached
-        frontier = broadcast_if_small(reached.where(F.col("hops") == hops - 1), found)
-        offers = steps.join(frontier, F.col("src") == F.col("node")).select(
-            F.col("dst").alias("node"), F.lit(hops).alias("hops"), F.col("source").alias("offered")
+        frontier = broadcast_if_small(reached.where(F.col("hops") == hops), found)
+        new = (
+            steps.join(frontier, F.col("src") == F.col("node"))
+            .groupBy(F.col("dst").alias("node"), F.lit(hops + 1).cast("int").alias("hops"))
+            .agg(F.min("source").alias("source"))
+            .join(reached.select("node"), "node", "left_anti")
         )
-        merged = (
-            union_all([reached, offers])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.coalesce(F.min("source"), F.min("offered")).alias("source"))
-        )
-        reached, found = checkpointed_with(merged, F.count_if(F.col("hops") == hops))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -94,13 +94,17 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = union_all([shares, loops])
     if not is_small(shard_count):
         links = links.repartition("node", "shard").sortWithinPartitions("node", "shard")
+    folder = fresh_folder(edges.sparkSession, "scores")
     with cached(links):
-        for _ in range(iterations):
+        for step in range(iterations):
             sent = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
-            inflows, passed_on = checkpointed_with(
+            # A step needs only the one before it, so two paths take turns.
+            inflows, passed_on = written_with(
                 links.join(broadcast_if_small(sent, shard_count), ["node", "shard"])
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"), F.max("shards").alias("shards")),
+                f"{folder}/{step % 2}",
+                "overwrite",
                 F.sum("inflow"),
             )
             even_share = (1 - damping * passed_on) / node_count

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
+LISTED_KEY_LIMIT = 500
 
 
 def skew_safe_join(
@@ -46,6 +47,25 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if is_small(row_count) else rows
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is among the ``wanted``, and few others, without a shuffle of either.
+
+    The wanted keys set one bit each in a Bloom filter of at most ``BROADCAST_ROW_LIMIT`` 64-bit words. Beyond some
+    tens of millions of keys it fills up and lets more and more rows through, which costs time but loses none.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {BROADCAST_ROW_LIMIT})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among the ``wanted``. Few keys become a filter, by which a sorted file skips its pages."""
+    keys = wanted.select(key).distinct()
+    listed = [row[key] for row in keys.take(LISTED_KEY_LIMIT + 1)]
+    return rows.where(F.col(key).isin(listed)) if len(listed) <= LISTED_KEY_LIMIT else rows.join(keys, key, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

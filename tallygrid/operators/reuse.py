@@ -38,11 +38,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def checkpointed_with(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
     """The checkpointed rows, followed by some aggregates over them that are taken in the same pass."""
+    return written_with(rows, fresh_folder(rows.sparkSession, "checkpoint"), "error", *measures)
+
+
+def written_with(rows: DataFrame, path: str, mode: str, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Like ``checkpointed_with``, with all rows of a fresh folder that a loop adds to or reuses."""
     observation = Observation()
     named = {f"measure{number}": measure for number, measure in enumerate(measures)}
-    saved = checkpointed(rows.observe(observation, *[measure.alias(name) for name, measure in named.items()]))
+    rows.observe(observation, *[measure.alias(name) for name, measure in named.items()]).write.mode(mode).parquet(path)
     taken = observation.get
-    return saved, *[taken[name] for name in named]
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), *[taken[name] for name in named]
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

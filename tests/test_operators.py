@@ -104,3 +104,28 @@ def test_page_rank_with_sharded_nodes_and_no_broadcast(spark, monkeypatch):
     edges = [*((0, dst, dst) for dst in range(1, 30)), (1, 0, 5), (1, 2, 1), (2, 1, 9), (40, 0, 3)]
     scores = graph.page_rank(table(spark, "src long, dst long, weight long", edges), iterations=4, damping=0.85)
     assert dict(values(scores)) == pytest.approx(brute_force_page_rank(edges, 4, 0.85), rel=1e-12)
+
+
+def test_a_long_chain_writes_each_node_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "fresh_folder", lambda *_: str(tmp_path))
+    chain = spark.range(0, 50, 1, 1).selectExpr("id AS src", "id + 1 AS dst")
+    reached = graph.nearest_sources(chain.union(chain.select("dst", "src")), table(spark, "node long", [(0,)]))
+    assert values(reached) == values(spark.read.parquet(str(tmp_path))) == [(node, node, 0) for node in range(51)]
+
+
+def test_page_rank_keeps_two_copies_of_its_scores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "fresh_folder", lambda *_: str(tmp_path))
+    graph.page_rank(table(spark, "src long, dst long, weight long", [(1, 2, 1)]), iterations=5, damping=0.85)
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+@pytest.mark.parametrize("words, most_rows", [(1, 10_000), (10_000, 1_100)])
+def test_a_prefilter_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", words)
+    passed = values(joins.prefiltered(spark.range(10_000), spark.range(0, 10_000, 10), "id"))
+    assert set(passed) >= {(number,) for number in range(0, 10_000, 10)} and len(passed) <= most_rows
+
+
+@pytest.mark.parametrize("keys", [0, joins.LISTED_KEY_LIMIT, joins.LISTED_KEY_LIMIT + 2])
+def test_rows_are_found_by_few_keys_and_by_many(spark, keys):
+    assert values(joins.rows_with_keys(spark.range(1000), spark.range(keys), "id")) == values(spark.range(keys))
