@@ -19,16 +19,18 @@ _RANGE = r"(?s)\A(.*)!([A-Z]{1,3})([0-9]+)(?::([A-Z]{1,3})[0-9]+)?\z"
 
 _LETTERS = len(ascii_uppercase)
 _LONGEST_NAME = 3
+_WIDEST_SHEET = sum(_LETTERS**length for length in range(1, _LONGEST_NAME + 1))
 
 
 def column_letters(number: Column) -> Column:
-    """The name of a column up to ZZZ, the widest a sheet can be; empty for numbers below 1."""
+    """The name of a column; empty for numbers below 1. One beyond ZZZ, the widest a sheet can be, fails the job."""
     letters, first_with_place = [], 0
     for place in range(_LONGEST_NAME):
         first_with_place += _LETTERS**place
         digit = F.floor((number - first_with_place) / _LETTERS**place) % _LETTERS
         letters.append(F.when(number >= first_with_place, F.char(digit + ord("A"))))
-    return F.concat_ws("", *reversed(letters))
+    too_wide = F.raise_error(F.format_string("column %d lies beyond ZZZ", number))
+    return F.when(number > _WIDEST_SHEET, too_wide).otherwise(F.concat_ws("", *reversed(letters)))
 
 
 def column_number(letters: Column) -> Column:

@@ -143,3 +143,9 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
     before, skipped = at(datetime(2025, 3, 9, 1)), at(datetime(2025, 3, 9, 2, 30, 0, 1))
     slots_apart = time_slot(skipped, timedelta(hours=1)) - time_slot(before, timedelta(hours=1))
     assert spark.range(1).select(micros_between(before, skipped), slots_apart).first() == (5_400_000_001, 1)
+
+
+def test_a_column_beyond_the_widest_sheet_is_refused(spark):
+    assert evaluate(spark, [18_278], column_letters) == {18_278: "ZZZ"}
+    with pytest.raises(PySparkException, match="18279 lies beyond ZZZ"):
+        evaluate(spark, [18_279], column_letters)
