@@ -1,14 +1,16 @@
 -- Daily new, continuing and reactivated payers and their gross per region (Spark SQL).
 -- Payers are classed on the full history; only the finished rows are limited to the reporting window.
 WITH booked AS (
-  SELECT exttransactionid, count(*) AS bookings, sum(totaldiamonds) AS diamonds
+  SELECT exttransactionid AS receipt, count(*) AS bookings, sum(totaldiamonds) AS diamonds
   FROM diamond_transactions
   WHERE status IN ('COMPLETED', 'AUTHORIZED')
   GROUP BY ALL
 ),
 paid AS (
   SELECT userid, datecreated, amountdollars * ifnull(bookings, 1) * 10000 - ifnull(diamonds, 0) AS diamond_worth
-  FROM store_transaction LEFT JOIN booked USING (exttransactionid)
+  -- Joining on the hash as well lets Spark split a receipt that many checkouts share, and spreads those without one.
+  FROM store_transaction LEFT JOIN booked
+    ON if(exttransactionid IS NULL, hash(datecreated), hash(exttransactionid)) = hash(receipt) AND exttransactionid = receipt
   WHERE status IN ('COMPLETED', 'AUTHORIZED') AND (amountdollars > 0 OR startswith(exttransactionid, 'diamond'))
   UNION ALL
   SELECT userid, datecreated, -totaldiamonds

@@ -1,7 +1,7 @@
 -- Daily gross and payer counts per region, by payment type and crown tier (Spark SQL).
 -- Bookings and account rows are counted before they are joined, so no join multiplies rows.
 WITH booked AS (
-  SELECT exttransactionid, count(*) AS bookings, sum(totaldiamonds) AS diamonds
+  SELECT exttransactionid AS receipt, count(*) AS bookings, sum(totaldiamonds) AS diamonds
   FROM diamond_transactions
   WHERE status IN ('COMPLETED', 'AUTHORIZED')
   GROUP BY ALL
@@ -9,7 +9,9 @@ WITH booked AS (
 paid AS (
   SELECT userid, datecreated, amountdollars <=> 0 AS in_diamonds,
          amountdollars * ifnull(bookings, 1) * 10000 - ifnull(diamonds, 0) AS diamond_worth
-  FROM store_transaction LEFT JOIN booked USING (exttransactionid)
+  -- Joining on the hash as well lets Spark split a receipt that many checkouts share, and spreads those without one.
+  FROM store_transaction LEFT JOIN booked
+    ON if(exttransactionid IS NULL, hash(datecreated), hash(exttransactionid)) = hash(receipt) AND exttransactionid = receipt
   WHERE status IN ('COMPLETED', 'AUTHORIZED') AND (amountdollars > 0 OR startswith(exttransactionid, 'diamond'))
   UNION ALL
   SELECT userid, datecreated, true, -totaldiamonds
