@@ -10,8 +10,8 @@ from tallygrid.functions.periods import REPORT_DATE, report_window
 from tallygrid.operators.reuse import checkpointed
 from tallygrid.reports.payers import payer_days
 from tallygrid.reports.payments import paid_payments, purchase_days, purchase_months
+from tallygrid.sources.published import publish
 from tallygrid.sources.schemas import ACCOUNTS, CHECKOUTS, GIFTS
-from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Tables, read_table
 from tallygrid.sources.workspace import fresh_folder
 
@@ -120,15 +120,13 @@ def terminated_account_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_payers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per store and day, and estimate distinct buyers per day, week and month."""
     daily = sketches.buyer_sketches(read_table(spark, data_dir, CHECKOUTS), "storename", "day")
-    stored = StoredTable(spark, output or fresh_folder(spark, "daily_buyer_sketches")).replace(daily)
-    return sketches.buyers_per_period(stored.read())
+    return sketches.buyers_per_period(publish(daily, output or fresh_folder(spark, "daily_buyer_sketches")))
 
 
 def approx_payer_overlap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per month, and estimate how many any two months share."""
     monthly = sketches.buyer_sketches(read_table(spark, data_dir, CHECKOUTS), "month")
-    stored = StoredTable(spark, output or fresh_folder(spark, "monthly_buyer_sketches")).replace(monthly)
-    return sketches.shared_buyers(stored.read())
+    return sketches.shared_buyers(publish(monthly, output or fresh_folder(spark, "monthly_buyer_sketches")))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.labels import GIFT_SUBSCRIPTION, PAID_STATUSES, has_value, is_paid, payment_type
 from tallygrid.functions.money import DOLLARS, diamond_dollars, times
 from tallygrid.functions.periods import month_of
-from tallygrid.operators.joins import skew_safe_join
+from tallygrid.operators.joins import prefiltered, skew_safe_join
 from tallygrid.sources.schemas import BOOKINGS, CHECKOUTS, MOVEMENTS
 from tallygrid.sources.tables import Tables
 
@@ -43,6 +43,15 @@ def booking_totals(bookings: DataFrame) -> DataFrame:
     )
 
 
+def with_bookings_for(tables: Tables, days: Column) -> Tables:
+    """The tables without most of the bookings that no paid checkout needs on the days for which ``days`` holds.
+
+    A booking may be of any date, so all are read, but these are dropped before they are summed up and shuffled.
+    """
+    paid = tables[CHECKOUTS].where(is_paid() & has_value()).withColumn("day", F.to_date("datecreated"))
+    return tables.changed({BOOKINGS: lambda bookings: prefiltered(bookings, paid.where(days), "exttransactionid")})
+
+
 def with_booking_totals(checkouts: DataFrame, booked: DataFrame) -> DataFrame:
     """Each checkout once, with the ``booking_totals`` of its receipt if there are any."""
     return skew_safe_join(checkouts, booked, ["exttransactionid"], "left", spread_nulls_by="datecreated")

@@ -11,8 +11,8 @@ from tallygrid.reports.facts import REPORT_KEY, kpi_reports, long_facts
 from tallygrid.reports.payers import payer_days, payer_kpis, with_neighbour_days
 from tallygrid.reports.payments import payment_ledger
 from tallygrid.reports.revenue import daily_crown_levels, revenue_detail, revenue_kpis, segment_revenue
+from tallygrid.sources.published import publish
 from tallygrid.sources.schemas import GIFTS
-from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Tables, read_table
 from tallygrid.sources.workspace import fresh_folder
 
@@ -34,7 +34,7 @@ def payers_report(
 
 
 def _store(report: DataFrame, path: str) -> DataFrame:
-    return StoredTable(report.sparkSession, path).replace(with_doubles(report).orderBy(*REPORT_KEY)).read()
+    return publish(with_doubles(report).orderBy(*REPORT_KEY), path)
 
 
 def kpi_long_facts(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

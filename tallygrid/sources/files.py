@@ -17,6 +17,9 @@ class Folder:
     def exists(self, relative: str = "") -> bool:
         return self._fs.exists(self._at(relative))
 
+    def is_folder(self, relative: str = "") -> bool:
+        return self._fs.isDirectory(self._at(relative))
+
     def names(self, relative: str = "", folders_only: bool = False) -> list[str]:
         """The sorted names directly inside a folder; none if it does not exist."""
         if not self.exists(relative):
@@ -47,3 +50,10 @@ class Folder:
     def rename(self, source: str, target: str) -> None:
         if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
             raise FileExistsError(f"could not rename {source} to {target} in {self._root}")
+
+    def move_parts(self, target: str) -> None:
+        """Move the part files that Spark wrote here, whose names are unique, into another folder."""
+        self._fs.mkdirs(self._new_path(target))
+        for name in self.names():
+            if name.startswith("part-") and not self._fs.rename(self._at(name), self._new_path(f"{target}/{name}")):
+                raise OSError(f"could not move {name} from {self._root} to {target}")

@@ -11,6 +11,8 @@ REPORT_ROWS = "report_rows"
 SHEET_CELLS = "sheet_cells"
 REQUESTS = "report_requests"
 REPORT_FILES = "report_files"
+ACCOUNT_CHANGES = "account_changes"
+SHEET_RANGES = "sheet_ranges"
 
 LEDGERS = (CHECKOUTS, BOOKINGS, MOVEMENTS, GIFTS)
 WAREHOUSE_TABLES = (*LEDGERS, ACCOUNTS)
@@ -80,6 +82,23 @@ COLUMNS = {
     },
     REQUESTS: {"request_id": "bigint", "received_at": "timestamp_ntz", "body": "string"},
     REPORT_FILES: {"file_path": "string", "file_text": "string"},
+    ACCOUNT_CHANGES: {
+        "change_id": "bigint",
+        "userid": "bigint",
+        "locale": "string",
+        "language": "string",
+        "country": "string",
+        "terminated": "int",
+        "globalspenderrank": "int",
+        "changed_at": "timestamp_ntz",
+        "dateloaded": "timestamp_ntz",
+    },
+    SHEET_RANGES: {
+        "fetch_id": "bigint",
+        "spreadsheet_id": "string",
+        "range_text": "string",
+        "cell_values": "array<array<string>>",
+    },
 }
 
 

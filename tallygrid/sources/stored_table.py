@@ -1,4 +1,4 @@
-"""Result tables that change all at once or not at all.
+"""Tables that merges and streams keep, which change all at once or not at all.
 
 Every write goes to a new folder under ``data/``. It takes effect when a small JSON file under ``versions/``
 names the folders that now make up the table, together with the job's progress. A run that stops earlier
@@ -10,37 +10,34 @@ A table has one writer at a time. No file is ever removed: see ``StoredTable.unu
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrid.operators.joins import null_safe_join
-from tallygrid.operators.reuse import checkpointed, run_together
+from tallygrid.operators.reuse import checkpointed
 from tallygrid.sources.files import Folder
 
 # The values of the partition columns, as text.
 Partition = tuple[str | None, ...]
 
-BUCKETS = 8
-
 _NULL_IN_PATH = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
-    """A table at ``path``, divided by columns with few values, such as a month or a hash bucket.
+    """A table at ``path``, divided by columns with few values, such as a month, with each file sorted by ``order``.
 
     Keyword arguments of the writing methods are added to ``progress`` in the same step as the rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
-        self.file_format = file_format
+        self.order = list(order)
         self._files = Folder(spark, path)
         self._version = {"number": 0, "folders": [], "progress": {}}
 
@@ -72,8 +69,8 @@ class StoredTable:
                 raise FileNotFoundError(f"no table at {self.path}")
             return like.limit(0)
         schema = StructType.fromJson(version["schema"])
-        reader = self.spark.read.format(version["format"]).schema(schema).option("basePath", f"{self.path}/data")
-        return reader.load(self.folders(partitions)).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*self.folders(partitions)).select(*schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong to."""
@@ -126,7 +123,9 @@ class StoredTable:
         write = f"write_id=w{uuid.uuid4().hex}"
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        arranged.write.format(self.file_format).partitionBy(*self.partition_by).save(f"{self.path}/data/{write}")
+        if self.order:
+            arranged = arranged.sortWithinPartitions(*self.partition_by, *self.order)
+        arranged.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{write}")
 
         written = [write]
         for _ in self.partition_by:
@@ -137,7 +136,6 @@ class StoredTable:
             ]
         version = {
             "number": base["number"] + 1,
-            "format": self.file_format,
             "schema": rows.schema.jsonValue(),
             "folders": kept + written,
             "progress": {**base["progress"], **progress},
@@ -148,21 +146,6 @@ class StoredTable:
         return self
 
 
-def hash_bucket(key: str) -> Column:
-    """A partition column for a table whose key has no time in it."""
-    return F.pmod(F.hash(key), F.lit(BUCKETS))
-
-
-def store_all(folder: str, **tables: DataFrame) -> list[DataFrame]:
-    """Replace the named tables below ``folder``, side by side, and return them as stored."""
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return StoredTable(rows.sparkSession, f"{folder}/{name}").replace(rows).read()
-
-    spark = next(iter(tables.values())).sparkSession
-    return run_together(spark, [partial(store, name, rows) for name, rows in tables.items()])
-
-
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
 

@@ -52,6 +52,10 @@ class Tables:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open(table)
 
+    def reopened(self) -> "Tables":
+        """The same tables with the files that have been added since they were first asked for."""
+        return Tables(self._open.__wrapped__)
+
     def changed(self, changes: Mapping[str, Change]) -> "Tables":
         """The same tables with some of them filtered or otherwise transformed."""
         return Tables(lambda table: changes[table](self[table]) if table in changes else self[table])

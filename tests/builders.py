@@ -18,6 +18,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "decimal(18,4)": pa.decimal128(18, 4),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<array<string>>": pa.list_(pa.list_(pa.string())),
     "array<struct<metric:string,raw_text:string>>": pa.list_(pa.struct({"metric": "string", "raw_text": "string"})),
 }
 _CONVERTERS = {"decimal(18,4)": Decimal, "timestamp_ntz": datetime.fromisoformat}
@@ -47,6 +48,10 @@ def account(userid, **others) -> dict:
     return {"userid": userid, "locale": "en", "language": "en", "terminated": 0, "globalspenderrank": 0} | others
 
 
+def change(change_id, userid, changed_at="2025-06-16", **others) -> dict:
+    return account(userid) | {"change_id": change_id, "changed_at": changed_at, "dateloaded": "2025-06-16"} | others
+
+
 def result(result_id, sql_key, dt, region="en", **metrics) -> dict:
     entries = [{"metric": name, "raw_text": text} for name, text in metrics.items()]
     return {"result_id": result_id, "sql_key": sql_key, "dt": dt, "region": region, "metrics": entries}
@@ -72,6 +77,13 @@ def write_rows(path: Path, table: str, rows: Sequence[dict]) -> None:
     pq.write_table(arrow_rows(table, rows), path)
 
 
+def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
+    """A data folder with the named tables; the ledgers and accounts that are not named are empty."""
+    for table, own in (dict.fromkeys(schemas.WAREHOUSE_TABLES, ()) | rows).items():
+        write_rows(folder / f"{table}.parquet" / "first.parquet", table, own)
+    return str(folder)
+
+
 def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_rows(table, rows), schemas.ddl(table))
 

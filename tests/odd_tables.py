@@ -57,6 +57,8 @@ def write_odd_tables(folder: Path, seed: int) -> str:
         schemas.SHEET_CELLS: [cell for number, sheet in enumerate(sheets) for cell in _sheet(draw, number, *sheet)],
         schemas.REQUESTS: _requests(draw, sheets),
         schemas.REPORT_FILES: _report_files(),
+        schemas.ACCOUNT_CHANGES: _account_changes(draw),
+        schemas.SHEET_RANGES: _fetched_ranges(draw),
     }
     for table, rows in tables.items():
         draw.shuffle(rows)
@@ -165,5 +167,42 @@ def _report_files() -> list[dict]:
         "two/b.sql": "SELECT datecreated AS dt, locale AS region, 1 AS x FROM missing_table",
         "two/undated.sql": "SELECT datecreated AS dt, 'en' AS region, amountbars AS x FROM goodie_transaction",
         "two/locked.sql": None,
+        "one/b.sql": "SELECT datecreated AS dt, locale AS region, 1 AS x FROM users_data WHERE false",
+        "one/timed.sql": None,
     }
     return [{"file_path": path, "file_text": text} for path, text in texts.items()]
+
+
+def _account_changes(draw: random.Random) -> list[dict]:
+    times = [datetime(2025, 6, day) for day in range(15, 20)]
+    choices = {
+        "userid": USERS,
+        "locale": [*REGIONS, "ja"],
+        "language": ["en", "ar", None],
+        "country": ["SA", "FR", None],
+        "terminated": [0, 0, 0, 1, None],
+        "globalspenderrank": [None, 0, 11],
+        "changed_at": [*times, None],
+        "dateloaded": times,
+    }
+    rows = [{"change_id": number} | {name: draw.choice(choices[name]) for name in choices} for number in range(40)]
+    return rows + draw.sample(rows, 5)
+
+
+def _fetched_ranges(draw: random.Random) -> list[dict]:
+    names = [*["report", "'report'"] * 3, "Report", "q2!draft", "'it''s'", "it''s", "'", "''", "", "' \n'"]
+    areas = "A1 b2 C15:e17 A15:A16 D300:E5000 E4095 B:B d:E ZZZ9999999 A1:A9999999".split()
+    areas += ["A0", "B2:A2", "A2:A1", "A", "A1:B", "AAAA1", "A1\n"]
+    rows = []
+    for fetch_id in draw.sample(range(-200, 200), 300):
+        lines = [draw.choices(["x", "y", " ", "", None], k=draw.randrange(5)) for _ in range(draw.randrange(5))]
+        text = f"{draw.choice(names)}!{draw.choice(areas)}"
+        rows.append(
+            {
+                "fetch_id": fetch_id,
+                "spreadsheet_id": draw.choice([*["wb-1"] * 8, "", None]),
+                "range_text": draw.choice([*[text] * 20, "A1", None]),
+                "cell_values": draw.choice([*[lines] * 6, [None, *lines], None]),
+            }
+        )
+    return rows + draw.sample(rows, 30)

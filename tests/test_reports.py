@@ -14,7 +14,6 @@ from tallygrid.reports.payments import payment_ledger
 from tallygrid.reports.queries import payers_report, revenue_report
 from tallygrid.reports.revenue import revenue_kpis
 from tallygrid.sources.schemas import SchemaError
-from tallygrid.sources.stored_table import StoredTable
 from tests.builders import account, booking, checkout, gift, ledgers, subscription, values
 
 WINDOW = report_window(REPORT_DATE)
@@ -128,6 +127,6 @@ def test_the_parts_add_up_to_the_whole(spark, odd_dir, query, whole, parts):
 def test_a_rerun_replaces_the_stored_report_in_date_order(spark, odd_dir, tmp_path):
     payers_report(spark, odd_dir, output=str(tmp_path))
     payers_report(spark, odd_dir, date(2025, 3, 1), output=str(tmp_path))
-    days = [row.dt for row in StoredTable(spark, str(tmp_path)).read().collect()]
+    days = [row.dt for row in spark.read.parquet(str(tmp_path)).collect()]
     assert days == sorted(days)
     assert (days[0], days[-1]) == (date(2025, 1, 31), date(2025, 2, 28))

@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.catalog.queries import report_catalog_run
+from tallygrid.sources import change_log
+from tallygrid.sources.change_log import ChangeLog, latest_version
+from tallygrid.sources.published import publish
 from tallygrid.sources.schemas import ACCOUNTS, GIFTS, SchemaError
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import read_table
@@ -131,3 +134,27 @@ def test_a_warehouse_must_be_named_and_complete(spark, warehouse_url, monkeypatc
         Warehouse.from_environment(spark)
     with pytest.raises(SchemaError, match="lacks locale"):
         Warehouse(spark, warehouse_url).table(ACCOUNTS)
+
+
+def test_publishing_replaces_a_result_but_not_on_failure_and_deletes_nothing(spark, tmp_path):
+    path = str(tmp_path / "result")
+    for size in (3, 2):
+        publish(spark.range(size), path)
+    with pytest.raises(Exception, match="broken"):
+        publish(spark.range(1).selectExpr("raise_error('broken') IS NULL AS id"), path)
+    [earlier] = (tmp_path / "_versions").glob("*.old")
+    assert [spark.read.parquet(folder).count() for folder in (path, str(earlier))] == [2, 3]
+
+
+def test_publishing_never_displaces_other_data(spark, tmp_path):
+    (tmp_path / "ledger.csv").touch()
+    with pytest.raises(FileExistsError, match="not an earlier result"):
+        publish(spark.range(1), str(tmp_path))
+
+
+def test_a_change_log_is_compacted_without_changing_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "WRITES_PER_COMPACTION", 2)
+    log = ChangeLog(spark, str(tmp_path), latest_version("id"), ["id"])
+    for load in range(4):
+        log.add(spark.range(load, 4).selectExpr("id", f"{load} AS load"))
+    assert values(log.current()) == [(0, 0), (1, 1), (2, 2), (3, 3)] and len(log.folders()) == 2
