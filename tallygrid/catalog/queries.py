@@ -5,13 +5,21 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.catalog.report_files import ReportFile, deploy_reports, listed_files, load_reports, report_folders
+from tallygrid.catalog.report_files import (
+    ReportFile,
+    deploy_reports,
+    load_reports,
+    report_folders,
+    runnable_files,
+    skipped_files,
+)
 from tallygrid.catalog.requests import invalid_requests, validate_requests
-from tallygrid.catalog.runner import report_engine, report_verdicts, run_facts, run_reports, spark_sql
+from tallygrid.catalog.runner import report_engine, run_reports, spark_sql
 from tallygrid.functions.periods import REPORT_DATE
+from tallygrid.operators.joins import union_all
 from tallygrid.operators.reuse import checkpointed
+from tallygrid.sources.published import publish
 from tallygrid.sources.schemas import REPORT_FILES, REQUESTS
-from tallygrid.sources.stored_table import StoredTable, store_all
 from tallygrid.sources.tables import Tables, read_table
 from tallygrid.sources.workspace import fresh_folder
 
@@ -20,9 +28,9 @@ STARTER_FOLDER = "kpi_sql"
 
 def report_catalog_check(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Try every file of the report folders against the full tables and tell which are usable reports."""
-    listed = listed_files(read_table(spark, data_dir, REPORT_FILES))
-    runs = run_reports(spark, listed, spark_sql(spark, Tables.from_parquet(spark, data_dir), report_date))
-    return report_verdicts(spark, runs).drop("error")
+    tables = Tables.from_parquet(spark, data_dir)
+    run = run_reports(spark, runnable_files(tables[REPORT_FILES]), spark_sql(spark, tables, report_date))
+    return union_all([run.verdicts.drop("min_dt", "error"), skipped_files(tables[REPORT_FILES])])
 
 
 def report_catalog_run(
@@ -35,24 +43,23 @@ def report_catalog_run(
 ) -> DataFrame:
     """Run every report of every folder; store their results as ``facts`` and what came of each as ``verdicts``."""
     root = reports_root or deploy_reports(read_table(spark, data_dir, REPORT_FILES))
-    folder = output or fresh_folder(spark, "report_catalog")
     reports = load_reports(spark, root, report_folders(spark, root))
     engine = report_engine(spark, Tables.from_parquet(spark, data_dir), report_date, in_warehouse)
-    runs = run_reports(spark, reports, engine)
-    facts, _ = store_all(folder, facts=run_facts(spark, runs), verdicts=report_verdicts(spark, runs))
-    return facts
+    return run_reports(spark, reports, engine, output).facts
 
 
 def kpi_sql_reports(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Run the revenue and payers reports from the SQL files that ship as a starter folder for analysts."""
     shipped = files(__package__).joinpath(STARTER_FOLDER).iterdir()
     reports = [ReportFile.at(f"{STARTER_FOLDER}/{file.name}", file.read_text("utf-8")) for file in shipped]
-    runs = run_reports(spark, reports, spark_sql(spark, Tables.from_parquet(spark, data_dir), report_date))
-    return run_facts(spark, runs).drop("sql_dir")
+    run = run_reports(spark, reports, spark_sql(spark, Tables.from_parquet(spark, data_dir), report_date))
+    if broken := run.verdicts.where("verdict != 'ok'").first():
+        raise RuntimeError(f"the report {broken.file_path} is not usable ({broken.verdict}): {broken.error}")
+    return run.facts.drop("sql_dir")
 
 
 def request_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse refresh requests into typed settings; store the invalid ones with their body and verdict."""
     validated = checkpointed(validate_requests(read_table(spark, data_dir, REQUESTS)))
-    StoredTable(spark, output or fresh_folder(spark, "invalid_requests")).replace(invalid_requests(validated))
+    publish(invalid_requests(validated), output or fresh_folder(spark, "invalid_requests"))
     return validated.drop("received_at", "body")
