@@ -10,6 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from tallygrid.session import build_session
+from tallygrid.sheets.settings import SheetSettings
 
 QUERY_MODULES = tuple(
     f"tallygrid.{package}.queries"
@@ -17,6 +18,9 @@ QUERY_MODULES = tuple(
 )
 JOB_MODULES = ("tallygrid.plans.scheduled", "tallygrid.streaming.launch")
 
+# The options that stand for a parameter of sheet settings.
+SHEET_OPTIONS = {"start_cell": "K2", "write_anchor": 11, "layout_range": "H:J"}
+
 
 def commands(modules: Sequence[str] = QUERY_MODULES + JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that the modules define. Each takes the session first and returns a DataFrame."""
@@ -28,11 +32,18 @@ def commands(modules: Sequence[str] = QUERY_MODULES + JOB_MODULES) -> dict[str,
     }
 
 
+def _option(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option = f"--{parameter.name.replace('_', '-')}"
+    option = _option(parameter.name)
     convert = {date: date.fromisoformat, int: int}.get(parameter.annotation, str)
     if parameter.name == "report_date":
         parser.add_argument(option, type=convert, default=datetime.now(UTC).date(), help="default: today in UTC")
+    elif parameter.annotation is SheetSettings:
+        for name, default in SHEET_OPTIONS.items():
+            parser.add_argument(_option(name), type=type(default), default=default, help="default: %(default)s")
     elif parameter.default is parameter.empty:
         parser.add_argument(parameter.name, type=convert)
     elif parameter.annotation is bool:
@@ -57,6 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     function, target = arguments.pop("function"), arguments.pop("save")
+    if SHEET_OPTIONS.keys() <= arguments.keys():
+        arguments["settings"] = SheetSettings.parse(*map(arguments.pop, SHEET_OPTIONS))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     result = function(build_session(), **arguments)
     if target:

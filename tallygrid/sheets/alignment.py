@@ -8,10 +8,12 @@ That shuffles about a thirtieth of the rows that a join cell by cell would, neve
 the sheet or only the report has, and keeps every array within 31 days or 702 columns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.a1 import column_letters
+from tallygrid.functions.a1 import LAST_COLUMN, column_letters
 from tallygrid.functions.periods import month_of
 from tallygrid.operators.joins import skew_safe_join
 from tallygrid.sheets.grid import SERIES, SHEET, SHEET_ROW, is_header, layout_rows, spread, with_dates
@@ -102,6 +104,21 @@ def start_columns(cells: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def with_empty_axis(reports: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add ``empty_axis`` to rows that name a sheet, settings of their own for it, and the ``min_dt`` of a report."""
+    header_row = [*SHEET, "start_row"]
+    candidates = cells.select(*SHEET, F.col("row_no").alias("start_row"), "col_no", "cell_text")
+    headers = (
+        with_dates(candidates.where(F.col("col_no") <= LAST_COLUMN))
+        .groupBy(*header_row)
+        .agg(F.max("col_no").alias("last_col"), F.collect_list(F.struct("col_no", "header_date")).alias("headers"))
+    )
+    has_start = F.expr("exists(headers, header -> header.col_no >= start_col AND header.header_date = min_dt)")
+    has_axis = (has_start | (F.col("last_col") >= F.col("write_anchor"))).eqNullSafe(True)
+    headed = skew_safe_join(reports, headers, header_row, "left")
+    return headed.select(*reports.columns, (~has_axis).alias("empty_axis"))
+
+
 def monthly_series(facts: DataFrame, **aggregates: str) -> DataFrame:
     """Per series and ``month``: for each named SQL aggregate, an array of its value over each day's facts.
 
@@ -137,19 +154,25 @@ def _aligned_rows(layout: DataFrame, cells: DataFrame, series: DataFrame, report
     months = F.expr("filter(months, headers -> accepted AND headers.month BETWEEN first_month AND max_dt)")
     placed = _with_axes(layout, cells, reports.withColumn("first_month", month_of("min_dt")))
     shown = F.expr("filter(figures, figure -> figure.value IS NOT NULL AND figure.col_no >= start_col)")
+    shown_days = F.expr("filter(day_nos, (day_no, at) -> cols[at] >= start_col AND value[day_no - 1] IS NOT NULL)")
     return (
         _with_figures(placed.select(*row, F.inline_outer(months)), series, "left")
         .groupBy(*row)
-        .agg(F.sort_array(F.flatten(F.collect_list(shown))).alias("figures"))
+        .agg(
+            F.sort_array(F.flatten(F.collect_list(shown))).alias("figures"),
+            F.zeroifnull(F.sum(F.array_size(F.array_distinct(shown_days)))).alias("placed_days"),
+        )
     )
 
 
-def align_facts(layout: DataFrame, cells: DataFrame, facts: DataFrame) -> DataFrame:
+def align_facts(layout: DataFrame, cells: DataFrame, facts: DataFrame, sql_keys: Sequence[str] = ()) -> DataFrame:
     """Every layout row with its axis and its ``figures``: the ``(col_no, value)`` of each header that has a fact.
 
-    Computed facts have no order, so where they repeat a day the greatest value wins.
+    ``placed_days`` counts the distinct days among them. Computed facts have no order, so where they repeat a day the
+    greatest value wins. ``sql_keys`` names reports that count as accepted even if they have no facts.
     """
-    return _aligned_rows(layout, cells, monthly_series(facts, value="max(metric_value)"), report_spans(facts))
+    aligned = _aligned_rows(layout, cells, monthly_series(facts, value="max(metric_value)"), report_spans(facts))
+    return aligned.withColumn("accepted", F.coalesce("accepted", F.when(F.col("sql_key").isin(*sql_keys), True)))
 
 
 def align_results(cells: DataFrame, results: DataFrame) -> DataFrame:

@@ -26,7 +26,11 @@ def filled_cells(cells: DataFrame, settings: SheetSettings | DataFrame = SheetSe
 
     ``settings`` apply to all sheets, and then fold into constants that reach the scan; or they are a table with
     one row for each sheet to keep. The other functions of this package take their cells in this form.
+
+    In the grid of an earlier refresh, a ``cell_number`` stays and is also shown as the cell's text.
     """
+    if "cell_number" in cells.columns:
+        cells = cells.withColumn("cell_text", F.coalesce(F.col("cell_number").cast("string"), "cell_text"))
     filled = cells.where(F.col("cell_text") != "")
     if isinstance(settings, SheetSettings):
         return filled.withColumns({name: F.lit(value) for name, value in asdict(settings).items()})
@@ -45,6 +49,10 @@ def is_header() -> Column:
     return F.expr(f"row_no = start_row AND col_no >= least(start_col, write_anchor) AND col_no <= {LAST_COLUMN}")
 
 
+def is_layout() -> Column:
+    return F.expr(f"col_no BETWEEN layout_col AND layout_col + {LAYOUT_WIDTH - 1}")
+
+
 def header_cells(cells: DataFrame) -> DataFrame:
     return with_dates(cells.where(is_header()))
 
@@ -62,7 +70,7 @@ def layout_rows(cells: DataFrame, *kept_settings: str) -> DataFrame:
     # Layout rows are small but each grows into hundreds of cells. A fixed number keeps Spark from merging their tasks.
     tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        cells.where(col_no.between(first_col, first_col + LAYOUT_WIDTH - 1))
+        cells.where(is_layout())
         .repartition(tasks, *SHEET_ROW)
         .groupBy(*SHEET_ROW, *kept_settings)
         .agg(*names)

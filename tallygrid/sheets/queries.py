@@ -10,17 +10,19 @@ from tallygrid.sheets.alignment import align_results, axis_cells, start_columns
 from tallygrid.sheets.audits import audit_headers, audit_layout
 from tallygrid.sheets.batches import apply_batches, export_batches, read_batches, summarize_batches
 from tallygrid.sheets.grid import CELL, filled_cells, layout_rows, standing_figures, with_dates
+from tallygrid.sheets.range_import import imported_cells, located_ranges, rejected_ranges
 from tallygrid.sheets.ranges import row_ranges
 from tallygrid.sheets.results import check_results, report_spans, result_entries, result_facts
+from tallygrid.sheets.settings import SheetSettings
 from tallygrid.sheets.write_plan import addressed_plan, plan_writes, preview_changes
-from tallygrid.sources.schemas import REPORT_ROWS, SHEET_CELLS
-from tallygrid.sources.stored_table import StoredTable
+from tallygrid.sources.published import publish, publish_all
+from tallygrid.sources.schemas import REPORT_ROWS, SHEET_CELLS, SHEET_RANGES
 from tallygrid.sources.tables import read_table
 from tallygrid.sources.workspace import fresh_folder
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filled_cells(read_table(spark, data_dir, SHEET_CELLS))
+def _cells(spark: SparkSession, data_dir: str, settings: SheetSettings = SheetSettings()) -> DataFrame:
+    return filled_cells(read_table(spark, data_dir, SHEET_CELLS), settings)
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,12 @@ def sheet_row_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_ranges(_cells(spark, data_dir))
 
 
+def sheet_range_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the fetched ranges of a spreadsheet service as a ``grid`` of cells, the newest fetch deciding."""
+    located, folder = located_ranges(read_table(spark, data_dir, SHEET_RANGES)), output or fresh_folder(spark, "ranges")
+    return publish_all(folder, grid=imported_cells(located), rejected_ranges=rejected_ranges(located))[0]
+
+
 def sheet_history_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures standing in the sheets as dated facts; days that left the reporting window survive only there."""
     return standing_figures(_cells(spark, data_dir))
@@ -74,15 +82,14 @@ def aligned_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_write_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store, per sheet row, the range to clear and the run of values to write."""
-    table = StoredTable(spark, output or fresh_folder(spark, "sheet_write_plan"))
-    return table.replace(_addressed_plan(spark, data_dir)).read()
+    return publish(_addressed_plan(spark, data_dir), output or fresh_folder(spark, "sheet_write_plan"))
 
 
 def sheet_batch_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the plan as JSON batches for a spreadsheet service, and summarize what was written."""
     folder = output or fresh_folder(spark, "sheet_batches")
     export_batches(_addressed_plan(spark, data_dir), folder)
-    return summarize_batches(*read_batches(spark, folder))
+    return summarize_batches(*read_batches(spark, folder)).drop("number_total")
 
 
 def sheet_batch_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -92,19 +99,21 @@ def sheet_batch_replay(spark: SparkSession, data_dir: str, output: str | None =
     return apply_batches(_cells(spark, data_dir), *read_batches(spark, folder))
 
 
-def sheet_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_refresh_diff(spark: SparkSession, data_dir: str, settings: SheetSettings = SheetSettings()) -> DataFrame:
     """The cells that a refresh would fill, overwrite or erase."""
-    cells = _cells(spark, data_dir)
+    cells = _cells(spark, data_dir, settings)
     return preview_changes(cells, checkpointed(plan_writes(align_results(cells, _results(spark, data_dir)))))
 
 
-def sheet_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_layout_audit(spark: SparkSession, data_dir: str, settings: SheetSettings = SheetSettings()) -> DataFrame:
     """Why layout rows get no figures, and how many stale cells they keep showing."""
-    cells, results = _cells(spark, data_dir), _results(spark, data_dir)
+    cells, results = _cells(spark, data_dir, settings), _results(spark, data_dir)
     return audit_layout(align_results(cells, results), cells, result_entries(results))
 
 
-def sheet_header_audit(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def sheet_header_audit(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, settings: SheetSettings = SheetSettings()
+) -> DataFrame:
     """Per sheet, the headers that would misplace or lose figures."""
     raw_cells = read_table(spark, data_dir, SHEET_CELLS)
-    return audit_headers(raw_cells, filled_cells(raw_cells), report_window(report_date))
+    return audit_headers(raw_cells, filled_cells(raw_cells, settings), report_window(report_date))
