@@ -1,21 +1,21 @@
 """Alignment and refresh on a sheet worked out by hand."""
 
 import json
-from pathlib import Path
+from datetime import date
 
 import pytest
 
-from tallygrid.plans.queries import daily_kpi_sheet_refresh
-from tallygrid.plans.refresh import StagedRefresh, log_run, refresh_result_sheets
+from tallygrid.plans.queries import consecutive_daily_runs, daily_kpi_sheet_refresh
+from tallygrid.plans.refresh import StagedRefresh, log_run, refresh_result_sheets, run_log
 from tallygrid.sheets.batches import export_batches, send_batches
 from tallygrid.sheets.grid import CELL, filled_cells
+from tallygrid.sheets.queries import sheet_header_audit, sheet_layout_audit, sheet_range_import, sheet_refresh_diff
 from tallygrid.sheets.ranges import cells_of_ranges, row_ranges
 from tallygrid.sheets.settings import SheetSettings
 from tallygrid.sheets.write_plan import addressed_plan, apply_plan
-from tallygrid.sources.schemas import ACCOUNTS, CHECKOUTS, REPORT_ROWS, SHEET_CELLS, WAREHOUSE_TABLES
-from tallygrid.sources.stored_table import StoredTable
+from tallygrid.sources.schemas import REPORT_ROWS, SHEET_CELLS
 from tallygrid.sources.tables import read_table
-from tests.builders import account, checkout, frame, result, sheet_row, values, write_rows
+from tests.builders import account, checkout, frame, result, sheet_row, values, write_tables
 
 OLD = ["old"] * 9
 CELLS = [
@@ -63,7 +63,7 @@ def inputs(spark):
 def refreshed(spark, inputs, tmp_path_factory):
     folder = tmp_path_factory.mktemp("refresh")
     refresh_result_sheets(*inputs, str(folder))
-    return {table.name: StoredTable(spark, str(table)).read() for table in folder.iterdir()}
+    return {table.name: spark.read.parquet(str(table)) for table in folder.glob("[a-z]*")}
 
 
 def test_a_refresh_keeps_blanks_zeros_and_untouched_cells_apart(refreshed):
@@ -80,12 +80,21 @@ def test_a_refresh_records_what_took_no_part(refreshed):
     assert values(refreshed["failed_sheets"]) == [("wb", "no headers", "no_headers")]
 
 
+def documents(folder):
+    return [json.loads(line) for file in folder.rglob("*.json") for line in file.read_text().splitlines()]
+
+
+def test_rows_far_apart_share_one_pair_of_batches(refreshed, tmp_path):
+    export_batches(addressed_plan(refreshed["plan"].replace("timed", "sales")), str(tmp_path))
+    clear, update = documents(tmp_path)
+    assert len(clear["ranges"]) == len(update["data"]) == 3
+
+
 def test_batches_clear_first_and_carry_numbers_and_empty_strings(spark, refreshed, tmp_path):
     export_batches(addressed_plan(refreshed["plan"]), str(tmp_path))
     export_batches(addressed_plan(refreshed["plan"].where("sql_key = 'sales'")), str(tmp_path))
-    [folder] = StoredTable(spark, str(tmp_path)).folders()
-    clear, update = [json.loads(line) for file in Path(folder).glob("part-*") for line in file.read_text().splitlines()]
-    address = {"spreadsheet_id": "wb", "sheet_name": "report", "sql_key": "sales", "part": 1}
+    clear, update = documents(tmp_path)
+    address = {"spreadsheet_id": "wb", "sheet_name": "report", "sql_key": "sales"}
     assert clear == address | {"batch": "clear", "ranges": ["report!M3:Q3", "report!L4:P4"]}
     assert update == address | {
         "batch": "update",
@@ -94,15 +103,16 @@ def test_batches_clear_first_and_carry_numbers_and_empty_strings(spark, refreshe
     }
 
 
-def test_each_clear_is_sent_before_its_update(spark, refreshed, tmp_path):
+@pytest.mark.parametrize("max_rows, pairs", [(None, 1), (1, 2)])
+def test_each_clear_is_sent_before_its_update(spark, refreshed, tmp_path, max_rows, pairs):
     def send(batch):
-        with open(tmp_path / f"{batch['sql_key']}-{batch['part']}.sent", "a") as sent:
+        with open(tmp_path / f"{batch['sql_key']}.sent", "a") as sent:
             print(batch["batch"], file=sent)
 
     export_batches(addressed_plan(refreshed["plan"]), str(tmp_path))
-    send_batches(spark, str(tmp_path), send)
+    send_batches(spark, str(tmp_path), send, max_rows)
     received = {file.stem: file.read_text().split() for file in tmp_path.glob("*.sent")}
-    assert received == {"sales-1": ["clear", "update"], "timed-2": ["clear", "update"]}
+    assert received == {"sales": ["clear", "update"] * pairs, "timed": ["clear", "update"]}
 
 
 def test_a_stopped_refresh_finishes_from_its_plan_and_then_rests(inputs, tmp_path):
@@ -121,22 +131,64 @@ def test_a_stopped_refresh_finishes_from_its_plan_and_then_rests(inputs, tmp_pat
 
 
 def test_the_daily_run_follows_its_settings(spark, tmp_path):
-    rows = dict.fromkeys(WAREHOUSE_TABLES, []) | {
-        CHECKOUTS: [checkout(1, "2025-03-01"), checkout(1, "2025-03-02", 7)],
-        ACCOUNTS: [account(1)],
-        SHEET_CELLS: [
+    data_dir = write_tables(
+        tmp_path,
+        store_transaction=[checkout(1, "2025-03-01"), checkout(1, "2025-03-02", 7)],
+        users_data=[account(1)],
+        sheet_cells=[
             *sheet_row(4, 4, "3/1/2025", "3/1/2025", "3/2/2025"),
             *sheet_row(5, 1, "revenue", "en", "total_gross"),
             *sheet_row(6, 1, "payers", "en", "new_payers_gross"),
         ],
-    }
-    for table in rows:
-        write_rows(tmp_path / f"{table}.parquet", table, rows[table])
-    grid = daily_kpi_sheet_refresh(spark, str(tmp_path), start_cell="F4", write_anchor=5, layout_range="A:C")
+    )
+    grid = daily_kpi_sheet_refresh(spark, data_dir, settings=SheetSettings.parse("F4", 5, "A:C"))
     written = values(grid.where("cell_text IS NULL"), "row_no", "col_no", "cell_number")
     assert written == [(5, 5, 5.0), (5, 6, 7.0), (6, 5, 5.0), (6, 6, 0.0)]
 
 
+def test_februarys_figures_survive_the_next_run_and_a_repeat_changes_nothing(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        store_transaction=[
+            *(checkout(1, day) for day in ("2025-02-28", "2025-03-01")),
+            *(checkout(1, day, 7, dateloaded="2025-06-10") for day in ("2025-02-28", "2025-03-01")),
+        ],
+        users_data=[account(1)],
+        sheet_cells=sheet_row(2, 11, "2025-02-28", "2025-03-01") + sheet_row(3, 8, "revenue", "en", "total_gross"),
+    )
+    root = tmp_path / "runs"
+    figures = consecutive_daily_runs(spark, data_dir, output=str(root)).where("cell_text IS NULL")
+    assert values(figures, "col_no", "cell_number", "written_on") == [(11, 5.0, "2025-05-31"), (12, 12.0, "2025-06-15")]
+
+    earlier_grid = str(root / "2025-05-31" / "grid")
+    again = daily_kpi_sheet_refresh(spark, data_dir, date(2025, 6, 15), previous_grid=earlier_grid, output=str(root))
+    assert values(again.where("cell_text IS NULL"), "col_no", "cell_number") == [(11, 5.0), (12, 12.0)]
+    assert [batch["batch"] for batch in documents(root / "2025-06-15" / "batches")] == ["clear", "update"]
+    assert values(run_log(spark, str(root)).read(), "rows_written", "cells_written") == [(1, 1), (1, 2)]
+
+
+def test_previews_and_audits_follow_a_sheets_settings(spark, tmp_path):
+    cells = sheet_row(4, 6, "2025-03-01", "2025-03-02", "Total") + sheet_row(5, 1, "sales", "en", "n", "", "", *OLD[:3])
+    data_dir = write_tables(tmp_path, sheet_cells=cells, report_rows=RESULTS)
+    settings = SheetSettings.parse("F4", 6, "A:C")
+    preview = sheet_refresh_diff(spark, data_dir, settings)
+    assert values(preview, "col_no", "effect") == [(7, "overwritten"), (8, "erased")]
+    assert values(sheet_layout_audit(spark, data_dir, settings), "row_no", "verdict") == [(5, "ok")]
+    assert values(sheet_header_audit(spark, data_dir, settings=settings), "headers", "undated") == [(3, 1)]
+
+
+def test_a_newer_fetch_blanks_what_it_covers_and_rejects_are_kept(spark, tmp_path):
+    fetches = [("'s'!A1", [["a", "b"], ["c", "d"]]), ("s!B:B", [["new"]]), ("s!B2:A1", []), ("s!B0", []), ("''!A1", [])]
+    ranges = [
+        {"fetch_id": number, "spreadsheet_id": "wb", "range_text": text, "cell_values": cells}
+        for number, (text, cells) in enumerate(fetches)
+    ]
+    grid = sheet_range_import(spark, write_tables(tmp_path / "data", sheet_ranges=ranges * 2), str(tmp_path))
+    assert values(grid, "row_no", "col_no", "cell_text") == [(1, 1, "a"), (1, 2, "new"), (2, 1, "c")]
+    rejected = values(spark.read.parquet(str(tmp_path / "rejected_ranges")), "fetch_id", "reason")
+    assert rejected == [(2, "reversed_area"), (3, "bad_area"), (4, "no_sheet_name")]
+
+
 @pytest.mark.parametrize(
     "settings",
     [*((cell, 11, "H:J") for cell in ("k2", "2K", "K0", "K2\n")), ("K2", 703, "H:J"), ("K2", 11, "H:K")],
@@ -146,11 +198,11 @@ def test_malformed_settings_are_refused(settings):
         SheetSettings.parse(*settings)
 
 
-def test_a_run_is_logged_once(spark, tmp_path):
-    log = StoredTable(spark, str(tmp_path), ["run_id"])
-    for run_id in ("monday", "monday", "tuesday"):
-        assert log_run(log, run_id, spark.range(2)).count() == 2
-    assert log.read().count() == 4
+def test_a_run_is_logged_once_and_a_different_one_of_that_day_too(spark, tmp_path):
+    log = run_log(spark, str(tmp_path))
+    for name, rows in (("monday", 2), ("monday", 2), ("tuesday", 2), ("monday", 3)):
+        assert log_run(log, name, spark.range(rows)).count() == rows
+    assert log.read().count() == 7
 
 
 def test_cells_survive_a_trip_through_ranges(spark, data_dir):
