@@ -1,36 +1,45 @@
-"""Bringing stored reports up to date with the ledger rows that arrived since the last run.
+"""Bringing stored reports up to date with new ledger rows and changed accounts.
 
 Each table remembers the latest ``dateloaded`` it has seen per ledger. Later rows only point at what to redo; the
 affected days are then recomputed from the ledgers. So reading a row twice does no harm, and a run also looks again
 at the rows loaded at the remembered instant itself, in case that load was still under way.
 
-Account rows carry no load time. A changed account shows only in the days that are recomputed anyway.
+Account rows carry no load time, so each table also remembers the accounts it was computed with, and compares them.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from datetime import UTC, date, datetime
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.labels import has_value, is_paid
-from tallygrid.functions.periods import DayRange, is_one_of, month_of
+from tallygrid.functions.labels import CONTINUING_GAP_DAYS, has_value, is_paid
+from tallygrid.functions.periods import DayRange, date_literal, is_one_of, month_of, month_start
 from tallygrid.operators.joins import null_safe_join, skew_safe_join, union_all
-from tallygrid.operators.reuse import checkpointed
-from tallygrid.reports.payers import payer_days, summarize_payers
-from tallygrid.reports.payments import paid_bookings, paid_payments
-from tallygrid.reports.revenue import revenue_kpis
+from tallygrid.operators.reuse import checkpointed, checkpointed_with, run_together
+from tallygrid.reports.payers import payer_days, payer_payments, summarize_payers
+from tallygrid.reports.payments import active_accounts, paid_bookings, paid_payments, with_bookings_for
+from tallygrid.reports.revenue import account_profiles, revenue_kpis
 from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, GIFTS, LEDGERS, MOVEMENTS
-from tallygrid.sources.stored_table import StoredTable
+from tallygrid.sources.stored_table import Partition, StoredTable
 from tallygrid.sources.tables import Change, Tables
 
 PAYMENT_LEDGERS = (CHECKOUTS, BOOKINGS, MOVEMENTS)
 PAYER_DAY = ["userid", "day", "locale"]
 
 
-def latest_loads(tables: Tables, ledgers: Sequence[str]) -> dict[str, str]:
-    """The latest ``dateloaded`` of each ledger that has rows, as text."""
-    loads = union_all(tables[name].select(F.col("dateloaded").alias(name)) for name in ledgers)
+def latest_loads(tables: Tables, ledgers: Sequence[str], cutoff: date | None = None) -> dict[str, str]:
+    """Each ledger's latest ``dateloaded`` up to the start of the day ``cutoff``, or up to now, as text.
+
+    A row that is stamped later is taken in all the same, but must not hide the rows that will arrive before its time.
+    """
+    bound = F.lit(str(cutoff or datetime.now(UTC).replace(tzinfo=None))).cast("timestamp_ntz")
+    loaded = F.col("dateloaded")
+    loads = union_all(tables[name].where(loaded <= bound).select(loaded.alias(name)) for name in ledgers)
     latest = loads.agg(*[F.max(name).cast("string").alias(name) for name in ledgers]).first()
     return {name: time for name, time in latest.asDict().items() if time}
 
@@ -44,34 +53,95 @@ def arrivals(tables: Tables, read_through: Mapping[str, str]) -> Tables:
     return tables.changed({name: since(time) for name, time in read_through.items()})
 
 
-def touched_payer_days(tables: Tables, late: Tables) -> DataFrame:
-    """``(userid, day)`` of late payments, and of the checkouts, however old, that late bookings belong to."""
+class News(NamedTuple):
+    """The ledger rows and the ids of accounts, if any, that a table may not have seen, and its progress once it has."""
+
+    late: Tables
+    accounts: DataFrame | None
+    progress: dict[str, object]
+
+
+def news_for(
+    table: StoredTable, tables: Tables, ledgers: Sequence[str], profiles: DataFrame, cutoff: date | None = None
+) -> News:
+    """``profiles`` is what the table's rows take from the accounts, in distinct rows."""
+    steps = [partial(_late_rows, table, tables, ledgers, cutoff), partial(_changed_accounts, table, profiles)]
+    (late, read_through), (accounts, snapshot) = run_together(table.spark, steps)
+    return News(late, accounts, {"read_through": read_through, "accounts": snapshot})
+
+
+def _late_rows(table: StoredTable, tables: Tables, ledgers: Sequence[str], cutoff: date | None) -> tuple[Tables, dict]:
+    remembered = table.progress.get("read_through", {})
+    late = arrivals(tables, remembered)
+    return late, remembered | latest_loads(late, ledgers, cutoff)
+
+
+def _changed_accounts(table: StoredTable, profiles: DataFrame) -> tuple[DataFrame | None, str]:
+    """The ids whose profiles differ from the remembered ones, and where in the table's folder the new ones lie."""
+    remembered, changed = table.progress.get("accounts"), None
+    if table.exists():
+        earlier = profiles.limit(0)
+        if remembered:
+            earlier = table.spark.read.schema(profiles.schema).parquet(f"{table.path}/{remembered}")
+        changed, count = checkpointed_with(_differences(profiles, earlier).select("userid").distinct(), F.count("*"))
+        if remembered and not count:
+            return None, remembered
+    snapshot = f"accounts/{uuid.uuid4().hex}"
+    profiles.write.parquet(f"{table.path}/{snapshot}")
+    return changed, snapshot
+
+
+def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that are only fresh, with ``sign`` 1, and those that are only stored, with -1."""
+    signed = union_all([fresh.withColumn("sign", F.lit(1)), stored.withColumn("sign", F.lit(-1))])
+    return signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def touched_payer_days(tables: Tables, news: News) -> DataFrame:
+    """``(userid, day)`` of late payments, of checkouts with a late booking, and of all payments of changed accounts.
+
+    The older checkouts are searched only if there is such a booking or account.
+    """
+    touched = [paid_payments(news.late)]
     # Once the receipts are written Spark knows how few they are, and need not shuffle the ledger to find them.
-    receipts = checkpointed(paid_bookings(late[BOOKINGS]).select("exttransactionid").distinct())
-    paid = tables[CHECKOUTS].where(is_paid() & has_value())
-    rebooked = paid.join(receipts, "exttransactionid", "left_semi")
-    return paid_payments(late).select("userid", "day").union(rebooked.select("userid", F.to_date("datecreated")))
+    receipts = paid_bookings(news.late[BOOKINGS]).select("exttransactionid").distinct()
+    receipts, receipt_count = checkpointed_with(receipts, F.count("*"))
+    if receipt_count:
+        paid = tables[CHECKOUTS].where(is_paid() & has_value()).withColumn("day", F.to_date("datecreated"))
+        touched.append(paid.join(receipts, "exttransactionid", "left_semi"))
+    if news.accounts is not None:
+        touched.append(paid_payments(tables).select("userid", "day").join(news.accounts, "userid", "left_semi"))
+    return union_all(rows.select("userid", "day") for rows in touched)
+
+
+def touched_days(tables: Tables, news: News, within: Column) -> set[date]:
+    """The days for which ``within`` holds and whose revenue may have changed. The calendar bounds their number."""
+    days = touched_payer_days(tables, news).select("day").union(news.late[GIFTS].select(F.to_date("datecreated")))
+    return {row.day for row in days.where(within).distinct().collect()}
+
 
+def revenue_of_days(tables: Tables, days: Collection[date]) -> DataFrame:
+    """The revenue report of some days. Their span bounds the scans, and their receipts the bookings."""
+    chosen = is_one_of("day", days)
+    if days:
+        chosen &= F.col("day").between(date_literal(min(days)), date_literal(max(days)))
+    return revenue_kpis(with_bookings_for(tables, chosen), chosen)
 
-def _restate(report: StoredTable, rows: DataFrame, restated: Column, **progress: object) -> None:
+
+def restate(report: StoredTable, rows: DataFrame, restated: Column, **progress: object) -> None:
     """Put ``rows`` in place of the stored days for which ``restated`` holds, region by region."""
     report.replace(report.read(like=rows).where(~restated).unionByName(rows), **progress)
 
 
 def update_revenue_report(tables: Tables, report: StoredTable, window: DayRange) -> None:
-    """Upsert the days of ``window`` that are new or that late rows touch. Days outside it stay as stored."""
-    progress, read_through = report.progress, latest_loads(tables, LEDGERS)
+    """Upsert the days of ``window`` that are new or may have changed. Days outside it stay as stored."""
+    news = news_for(report, tables, LEDGERS, account_profiles(tables[ACCOUNTS]), window.end)
     stale = set(window.days())
-    if progress:
-        late = arrivals(tables, progress["read_through"])
-        touched = touched_payer_days(tables, late).select("day").union(late[GIFTS].select(F.to_date("datecreated")))
-        stale -= set(DayRange(*map(date.fromisoformat, progress["window"])).days())
-        # At most one row per day of the window is collected.
-        stale |= {row.day for row in touched.where(window.holds("day")).distinct().collect()}
-    scanned = DayRange(min(stale, default=window.end), window.end)
-    rows = revenue_kpis(tables, scanned.holds("day") & is_one_of("day", stale))
+    if report.exists():
+        stale -= set(DayRange(*map(date.fromisoformat, report.progress["window"])).days())
+        stale |= touched_days(tables, news, window.holds("day"))
     bounds = [window.start.isoformat(), window.end.isoformat()]
-    _restate(report, rows, is_one_of("dt", stale), read_through=read_through, window=bounds)
+    restate(report, revenue_of_days(tables, stale), is_one_of("dt", stale), window=bounds, **news.progress)
 
 
 def payer_history(spark: SparkSession, path: str) -> StoredTable:
@@ -87,48 +157,71 @@ def _of_days(rows: DataFrame, touched: DataFrame) -> DataFrame:
     return null_safe_join(rows, touched, ["userid", "day"], "left_semi")
 
 
-def _narrowed(tables: Tables, touched: DataFrame) -> Tables:
-    """Only the rows that bear on the ``touched`` payer days. After a small load, the rest is never shuffled."""
+def rows_of_payer_days(ledger: DataFrame, touched: DataFrame, months: Collection[Partition]) -> DataFrame:
+    """A ledger's rows on the ``touched`` payer days. Those lie in ``months``, which bound the scan."""
+
+    def created_in(month: str | None) -> Column:
+        if month is None:
+            return F.isnull("datecreated")
+        return F.to_date("datecreated").between(F.lit(month).cast("date"), F.last_day(F.lit(month)))
 
-    def on_touched_days(ledger: DataFrame) -> DataFrame:
-        return _of_days(ledger.withColumn("day", F.to_date("datecreated")), touched).drop("day")
+    in_months = reduce(or_, (created_in(month) for (month,) in months), F.lit(False))
+    return _of_days(ledger.where(in_months).withColumn("day", F.to_date("datecreated")), touched).drop("day")
 
-    checkouts = checkpointed(on_touched_days(tables[CHECKOUTS].where(is_paid())))
+
+def _narrowed(tables: Tables, touched: DataFrame, months: Collection[Partition]) -> Tables:
+    """Only the rows that bear on the ``touched`` payer days. After a small load, the rest is never shuffled."""
+    checkouts = checkpointed(rows_of_payer_days(tables[CHECKOUTS].where(is_paid()), touched, months))
     receipts = checkouts.select("exttransactionid").distinct()
     return tables.changed(
         {
             CHECKOUTS: lambda _: checkouts,
-            MOVEMENTS: on_touched_days,
+            MOVEMENTS: lambda movements: rows_of_payer_days(movements, touched, months),
             BOOKINGS: lambda bookings: skew_safe_join(bookings, receipts, ["exttransactionid"], "left_semi"),
             ACCOUNTS: lambda accounts: accounts.join(touched, "userid", "left_semi"),
         }
     )
 
 
-def merge_payer_days(tables: Tables, history: StoredTable) -> None:
-    """Recompute the payer days that late rows touch, and rewrite only the months in which one really changed."""
-    read_through = latest_loads(tables, PAYMENT_LEDGERS)
+def merge_payer_days(tables: Tables, history: StoredTable, cutoff: date | None = None) -> None:
+    """Recompute the payer days that may have changed, and rewrite only the months in which one really did.
+
+    ``cutoff`` is the date of the run, if that is not today.
+    """
+    news = news_for(history, tables, PAYMENT_LEDGERS, active_accounts(tables[ACCOUNTS], "locale"), cutoff)
     if not history.exists():
-        history.replace(_by_month(payer_days(tables)), read_through=read_through)
+        history.replace(_by_month(payer_days(tables)), **news.progress)
         return
 
-    late = arrivals(tables, history.progress["read_through"])
-    touched = checkpointed(touched_payer_days(tables, late).distinct())
-    stored = _of_days(history.read(history.partitions_of(_by_month(touched))), touched)
-    fresh = _by_month(payer_days(_narrowed(tables, touched)))
-    # A row that is both stored and fresh cancels out.
-    signed = union_all([fresh.withColumn("sign", F.lit(1)), stored.withColumn("sign", F.lit(-1))])
-    changes = checkpointed(signed.groupBy(*fresh.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
-    added, retired = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
-    history.upsert(added, PAYER_DAY, retired, read_through=read_through)
+    touched = checkpointed(touched_payer_days(tables, news).distinct())
+    months = history.partitions_of(_by_month(touched))
+    fresh = _by_month(payer_days(_narrowed(tables, touched, months)))
+    changes = checkpointed(_differences(fresh, _of_days(history.read(months), touched)))
+    history.upsert(changes.where("sign > 0").drop("sign"), PAYER_DAY, changes.where("sign < 0"), **news.progress)
+
+
+def _note_first_days(tables: Tables, first_days: StoredTable, cutoff: date) -> None:
+    """Append ``(userid, day)`` for every payer whose earliest pay day is new or has moved back."""
+    late, read_through = _late_rows(first_days, tables, (CHECKOUTS, MOVEMENTS), cutoff)
+    arrived = payer_payments(late).groupBy("userid").agg(F.min("day").alias("day")).dropna()
+    known = first_days.read(like=arrived).toDF("known_userid", "known_day")
+    is_known = F.expr("userid = known_userid AND day >= known_day")
+    first_days.append(arrived.join(known, is_known, "left_anti"), read_through=read_through)
 
 
 def update_payers_report(tables: Tables, history: StoredTable, report: StoredTable, window: DayRange) -> None:
-    """Merge late rows into the payer history, then upsert the days of ``window`` from that history alone.
+    """Merge what is new into the payer history, then upsert the days of ``window`` from that history.
 
     A late payment of any age can change the class of its payer's next pay day, so the whole window is classed anew.
+    That takes the history from the month before the window on. Of the rest it matters only who has paid at all, which
+    a table of first pay days tells.
     """
-    merge_payer_days(tables, history)
-    days = history.read()
-    rows = summarize_payers(days, days, window)
-    _restate(report, rows, window.holds("dt"), read_through=history.progress["read_through"])
+    first_days = StoredTable(history.spark, f"{history.path}/first_days")
+    merges = [
+        partial(merge_payer_days, tables, history, window.end),
+        partial(_note_first_days, tables, first_days, window.end),
+    ]
+    run_together(history.spark, merges)
+    days = history.read({(str(month_start(day)),) for day in window.reaching_back(CONTINUING_GAP_DAYS).days()})
+    rows = summarize_payers(days, union_all([days, first_days.read()]), window)
+    restate(report, rows, window.holds("dt"), read_through=history.progress["read_through"])

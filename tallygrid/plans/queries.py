@@ -15,6 +15,7 @@ from tallygrid.functions.labels import first_label
 from tallygrid.functions.money import with_doubles
 from tallygrid.functions.periods import REPORT_DATE, date_literal, report_window
 from tallygrid.operators.joins import null_safe_join
+from tallygrid.plans.account_changes import RestatedReports
 from tallygrid.plans.backfill import backfill, kpi_history, pending_months, rebuild_months
 from tallygrid.plans.checkout_status import checkout_table, merge_checkouts
 from tallygrid.plans.incremental import (
@@ -24,37 +25,62 @@ from tallygrid.plans.incremental import (
     update_payers_report,
     update_revenue_report,
 )
-from tallygrid.plans.refresh import StagedRefresh, log_run, refresh_kpi_sheets, refresh_result_sheets
-from tallygrid.plans.request_refresh import serve_requests
+from tallygrid.plans.refresh import StagedRefresh, log_run, refresh_kpi_sheets, refresh_result_sheets, run_log
+from tallygrid.plans.request_refresh import RequestRun
 from tallygrid.plans.tier_history import TierHistory
 from tallygrid.reports.facts import REPORT_KEY
 from tallygrid.sheets.alignment import align_results
 from tallygrid.sheets.audits import compare_grids, run_outcomes
-from tallygrid.sheets.grid import filled_cells
+from tallygrid.sheets.grid import CELL, filled_cells
 from tallygrid.sheets.settings import SheetSettings
-from tallygrid.sources.schemas import CHECKOUTS, GIFTS, REPORT_FILES, REPORT_ROWS, REQUESTS, SHEET_CELLS
+from tallygrid.sources.schemas import (
+    ACCOUNT_CHANGES,
+    CHECKOUTS,
+    GIFTS,
+    REPORT_FILES,
+    REPORT_ROWS,
+    REQUESTS,
+    SHEET_CELLS,
+)
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Tables, read_table
 from tallygrid.sources.workspace import fresh_folder
 
-# When the earlier run of a report took place, and the day from which ledger rows form the second load of a merge.
+# When the earlier run took place, and the days from which ledger rows and account changes form a second load.
 EARLIER_REPORT_DATE = date(2025, 5, 31)
 SECOND_LOAD_FROM = date(2025, 6, 1)
+SECOND_CHANGES_FROM = date(2025, 6, 18)
 
 
 def daily_kpi_sheet_refresh(
     spark: SparkSession,
     data_dir: str,
     report_date: date = REPORT_DATE,
-    start_cell: str = "K2",
-    write_anchor: int = 11,
-    layout_range: str = "H:J",
+    settings: SheetSettings = SheetSettings(),
+    previous_grid: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """The daily run: compute the revenue and payers reports and write them into every date-headed sheet.
+
+    It starts from ``sheet_cells``, or from the ``grid`` that an earlier run or an import left at ``previous_grid``.
+    """
+    tables, root = Tables.from_parquet(spark, data_dir), output or fresh_folder(spark, "daily_kpi_refresh")
+    cells = spark.read.parquet(previous_grid) if previous_grid else tables[SHEET_CELLS]
+    return refresh_kpi_sheets(tables, cells, report_date, settings, root).drop("written_on")
+
+
+def consecutive_daily_runs(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    earlier_date: date = EARLIER_REPORT_DATE,
+    settings: SheetSettings = SheetSettings(),
     output: str | None = None,
 ) -> DataFrame:
-    """The daily run: compute the revenue and payers reports and write them into every date-headed sheet."""
-    settings = SheetSettings.parse(start_cell, write_anchor, layout_range)
-    folder = output or fresh_folder(spark, "daily_kpi_refresh")
-    return refresh_kpi_sheets(Tables.from_parquet(spark, data_dir), report_window(report_date), settings, folder)
+    """Two daily runs, the second on the first one's grid, so that days which left the window stay visible."""
+    tables, root = Tables.from_parquet(spark, data_dir), output or fresh_folder(spark, "daily_runs")
+    earlier = refresh_kpi_sheets(tables.loaded_before(earlier_date), tables[SHEET_CELLS], earlier_date, settings, root)
+    return refresh_kpi_sheets(tables, earlier, report_date, settings, root)
 
 
 def result_sheet_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,6 +89,19 @@ def result_sheet_refresh(spark: SparkSession, data_dir: str, output: str | None
     return refresh_result_sheets(cells, results, SheetSettings(), output or fresh_folder(spark, "result_refresh"))
 
 
+def _request_run(
+    spark: SparkSession, data_dir: str, report_date: date, root: str | None, in_warehouse: bool, output: str | None
+) -> RequestRun:
+    tables = Tables.from_parquet(spark, data_dir)
+    return RequestRun(
+        tables[REQUESTS],
+        tables[SHEET_CELLS],
+        root or deploy_reports(tables[REPORT_FILES]),
+        report_engine(spark, tables, report_date, in_warehouse),
+        output or fresh_folder(spark, "request_refresh"),
+    )
+
+
 def request_sheet_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -72,14 +111,45 @@ def request_sheet_refresh(
     output: str | None = None,
 ) -> DataFrame:
     """Answer JSON requests: run the SQL reports of the folder each names and refresh its sheet with its settings."""
-    tables = Tables.from_parquet(spark, data_dir)
-    return serve_requests(
-        tables[REQUESTS],
-        tables[SHEET_CELLS],
-        reports_root or deploy_reports(tables[REPORT_FILES]),
-        report_engine(spark, tables, report_date, in_warehouse),
-        output or fresh_folder(spark, "request_refresh"),
-    )
+    run = _request_run(spark, data_dir, report_date, reports_root, in_warehouse, output)
+    return run.refresh(f"requests-{report_date}").grid.select(*CELL, "request_id", "cell_text", "cell_number")
+
+
+def request_run_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    reports_root: str | None = None,
+    in_warehouse: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Take requests all the way to JSON batches, and return the log of what became of every report that each ran."""
+    run = _request_run(spark, data_dir, report_date, reports_root, in_warehouse, output)
+    return run.refresh(f"requests-{report_date}").log
+
+
+def request_responses(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    reports_root: str | None = None,
+    in_warehouse: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the success flag and message for every request, also for those that a later one superseded."""
+    return _request_run(spark, data_dir, report_date, reports_root, in_warehouse, output).respond()
+
+
+def request_dry_run(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    reports_root: str | None = None,
+    in_warehouse: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """What each row of the requested sheets would gain or lose under its own settings, or why it gets no figures."""
+    return _request_run(spark, data_dir, report_date, reports_root, in_warehouse, output).preview()
 
 
 def sheet_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +163,10 @@ def sheet_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_run_log(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, output: str | None = None
 ) -> DataFrame:
-    """Log, once per report date, what the refresh did for every sheet and report, or why it wrote nothing."""
+    """Log what the refresh did for every sheet and report, or why it wrote nothing."""
     cells, results = read_table(spark, data_dir, SHEET_CELLS), read_table(spark, data_dir, REPORT_ROWS)
     aligned = align_results(filled_cells(cells), results)
-    log = StoredTable(spark, output or fresh_folder(spark, "refresh_log"), ["run_id"])
+    log = run_log(spark, output or fresh_folder(spark, "refresh_log"))
     return log_run(log, f"refresh-{report_date}", run_outcomes(aligned))
 
 
@@ -169,3 +239,18 @@ def crown_tier_history(spark: SparkSession, data_dir: str, second_load_from: dat
     for load in _two_loads(read_table(spark, data_dir, GIFTS), second_load_from).values():
         history.merge(load)
     return history.read()
+
+
+def account_change_restatement(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, second_load_from: date = SECOND_CHANGES_FROM
+) -> DataFrame:
+    """Store both reports, restate them after each of two loads of account changes, and show each figure's old value."""
+    tables, window = Tables.from_parquet(spark, data_dir), report_window(report_date)
+    reports = RestatedReports(spark, fresh_folder(spark, "restated_reports"))
+    reports.update(tables, window)
+    key = ["sql_key", *REPORT_KEY, "column_name"]
+    stored = reports.facts().select(*key, F.lit(True).alias("was_stored"), F.col("metric_value").alias("stored_value"))
+    for load in _two_loads(tables[ACCOUNT_CHANGES], second_load_from).values():
+        reports.take_in(load)
+        reports.update(tables, window)
+    return null_safe_join(reports.facts(), stored, key, "left").fillna({"was_stored": False})

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.functions.periods import report_window
+from tallygrid.plans.account_changes import RestatedReports
 from tallygrid.plans.backfill import backfill, kpi_history
 from tallygrid.plans.checkout_status import checkout_table, merge_checkouts
 from tallygrid.plans.incremental import payer_history, update_payers_report, update_revenue_report
 from tallygrid.plans.tier_history import TierHistory
-from tallygrid.sources.schemas import CHECKOUTS, GIFTS
+from tallygrid.sources.schemas import ACCOUNT_CHANGES, CHECKOUTS, GIFTS
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Tables, read_table
 
@@ -47,3 +48,11 @@ def merge_gift_load(spark: SparkSession, load_dir: str, output: str) -> DataFram
     history = TierHistory(spark, output)
     history.merge(read_table(spark, load_dir, GIFTS))
     return history.read()
+
+
+def merge_account_load(spark: SparkSession, data_dir: str, load_dir: str, output: str, report_date: date) -> DataFrame:
+    """Take in one load of account changes and restate both stored reports, or create them."""
+    reports = RestatedReports(spark, output)
+    reports.take_in(read_table(spark, load_dir, ACCOUNT_CHANGES))
+    reports.update(Tables.from_parquet(spark, data_dir), report_window(report_date))
+    return reports.facts()

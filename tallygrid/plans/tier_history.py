@@ -4,29 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.analytics.crowns import known_daily_levels, tier_periods
-from tallygrid.operators.reuse import checkpointed
-from tallygrid.sources.stored_table import StoredTable, hash_bucket
+from tallygrid.operators.joins import rows_with_keys, union_all
+from tallygrid.operators.reuse import checkpointed, checkpointed_with
+from tallygrid.sources.change_log import ChangeLog, latest_version
 
 
 class TierHistory:
     """Two tables below one folder: the ``periods``, and the daily ``levels`` from which they are cut.
 
     A late gift can split a period, and the parts' figures cannot be told from the period alone. Keeping the
-    levels lets a merge recut the senders of a load without reading the gift ledger again.
+    levels lets a merge recut the senders of a load without reading the gift ledger again. A merge looks up those
+    senders' levels and appends what has changed; it rewrites nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.levels = StoredTable(spark, f"{folder}/levels")
-        self.periods = StoredTable(spark, f"{folder}/periods", ["bucket"])
+        self.levels = ChangeLog(spark, f"{folder}/levels", _highest_levels, ["fromuserid"])
+        self.periods = ChangeLog(spark, f"{folder}/periods", latest_version("fromuserid"), ["fromuserid"])
 
     def merge(self, gifts: DataFrame) -> None:
         """Take in a load of gifts. Only a day's highest level counts, so merging a load again changes nothing."""
-        arrived = checkpointed(known_daily_levels(gifts))
-        stored = self.levels.read(like=arrived).join(arrived.select("fromuserid").distinct(), "fromuserid", "left_semi")
-        both = stored.unionByName(arrived)
-        periods = tier_periods(both.groupBy("fromuserid", "day").agg(F.max("crown_levels").alias("crown_levels")))
-        self.levels.append(arrived.join(stored, arrived.columns, "left_anti"))
-        self.periods.upsert(periods.withColumn("bucket", hash_bucket("fromuserid")), ["fromuserid"])
+        raised = levels = checkpointed(known_daily_levels(gifts))
+        if self.levels.exists():
+            stored = checkpointed(_highest_levels(rows_with_keys(self.levels.read(), raised, "fromuserid")))
+            is_known = F.expr("fromuserid = known_sender AND day = known_day AND crown_levels <= known_level")
+            known = stored.toDF("known_sender", "known_day", "known_level")
+            raised, count = checkpointed_with(raised.join(known, is_known, "left_anti"), F.count("*"))
+            if not count:
+                return
+            levels = _highest_levels(union_all([stored.join(raised, "fromuserid", "left_semi"), raised]))
+        # The levels come last: after a stop before them, the same load is found to be new again.
+        self.periods.add(tier_periods(levels))
+        self.levels.add(raised)
 
     def read(self) -> DataFrame:
-        return self.periods.read().drop("bucket")
+        return self.periods.current()
+
+
+def _highest_levels(levels: DataFrame) -> DataFrame:
+    return levels.groupBy("fromuserid", "day").agg(F.max("crown_levels").alias("crown_levels"))

@@ -3,17 +3,21 @@ from datetime import UTC, datetime
 import pytest
 
 from tallygrid import cli
-from tallygrid.sources.schemas import ACCOUNTS, CHECKOUTS, GIFTS, WAREHOUSE_TABLES
-from tests.builders import account, checkout, gift, values, write_rows
+from tests.builders import account, change, checkout, gift, sheet_row, values, write_tables
 
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line on one purchase and one gift, and return the saved result."""
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    rows = {CHECKOUTS: [checkout(1, "2023-04-01")], GIFTS: [gift(1, "2023-04-01", 7)], ACCOUNTS: [account(1)]}
-    for table in WAREHOUSE_TABLES:
-        write_rows(tmp_path / "data" / f"{table}.parquet" / "first.parquet", table, rows.get(table, []))
+    write_tables(
+        tmp_path / "data",
+        store_transaction=[checkout(1, "2023-04-01")],
+        goodie_transaction=[gift(1, "2023-04-01", 7)],
+        users_data=[account(1)],
+        account_changes=[change(1, 1, locale="ja")],
+        sheet_cells=sheet_row(4, 6, "2023-04-01"),
+    )
 
     def run_command(line):
         words = [word.format(data=tmp_path / "data", output=tmp_path / "output") for word in line.split()]
@@ -32,6 +36,8 @@ def run(spark, tmp_path, monkeypatch):
         ("backfill_history {data} {output}", "month", "2023-04-01"),
         ("merge_checkout_load {data} monday {output}", "deliveries", 1),
         ("merge_gift_load {data} {output}", "tier", "pla"),
+        ("merge_account_load {data} {data} {output} --report-date 2023-04-02", "region", "ja"),
+        ("sheet_header_audit {data} --start-cell F4 --write-anchor 6 --layout-range A:C", "headers", 1),
         ("follow gift_sessions {data} {output}", "bars", 10),
     ],
 )

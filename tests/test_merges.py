@@ -5,13 +5,15 @@ from datetime import date
 import pytest
 
 from tallygrid.functions.periods import REPORT_DATE, report_window
+from tallygrid.plans.account_changes import RestatedReports
 from tallygrid.plans.backfill import backfill, kpi_history, pending_months, rebuild_months
 from tallygrid.plans.checkout_status import checkout_table, merge_checkouts
 from tallygrid.plans.incremental import merge_payer_days, payer_history, update_payers_report, update_revenue_report
 from tallygrid.plans.tier_history import TierHistory
-from tallygrid.sources.schemas import CHECKOUTS, GIFTS
+from tallygrid.reports.facts import kpi_reports, long_facts
+from tallygrid.sources.schemas import ACCOUNT_CHANGES, CHECKOUTS, GIFTS
 from tallygrid.sources.stored_table import StoredTable
-from tests.builders import account, booking, checkout, frame, gift, ledgers, values
+from tests.builders import account, booking, change, checkout, frame, gift, ledgers, values
 from tests.stopping import stopped_before_commit
 
 EARLIER = date(2025, 5, 31)
@@ -82,6 +84,33 @@ def test_a_recomputed_day_drops_the_locale_that_its_account_has_left(spark, tmp_
     assert values(report.read(), "region", "payers_gross") == [("de", 10.0)]
 
 
+def test_a_future_load_time_and_changed_accounts_leave_the_full_reports(spark, tmp_path):
+    checkouts = [checkout(userid, f"2025-04-0{userid}") for userid in range(1, 5)]
+    checkouts += [checkout(1, "2025-05-01", dateloaded=time) for time in ("2025-05-01", "2099-01-01")]
+    reports, window = RestatedReports(spark, str(tmp_path)), report_window(REPORT_DATE)
+    reports.update(ledgers(spark, checkouts, accounts=[account(userid) for userid in range(1, 4)]), window)
+    accounts = [account(1), account(2, terminated=1), account(3, locale="de"), account(4)]
+    later = ledgers(spark, [*checkouts, checkout(1, "2025-04-01", **LATE)], accounts=accounts)
+    reports.update(later, window)
+    assert values(reports.facts()) == values(long_facts(kpi_reports(later, window), keep_nulls=True))
+
+
+def test_a_stopped_load_of_account_changes_is_taken_in_again(spark, tmp_path):
+    tables = ledgers(spark, [checkout(1, "2025-04-01")], accounts=[account(1)] * 2)
+    reports, window = RestatedReports(spark, str(tmp_path)), report_window(REPORT_DATE)
+    reports.update(tables, window)
+    saves = [change(1, 1, "2025-06-17", locale="ja"), change(2, 1, locale="de"), change(3, None), change(4, 1, None)]
+    load = frame(spark, ACCOUNT_CHANGES, saves)
+    reports.take_in(load)
+    with stopped_before_commit(reports.revenue):
+        reports.update(tables, window)
+    reports.take_in(load)
+    reports.update(tables, window)
+    assert values(reports.revenue.read(), "region", "total_gross") == [("ja", 5.0)]
+    assert values(reports.payers.read(), "region", "payers_gross") == [("ja", 5.0)]
+    assert values(reports.quarantine.current(), "change_id", "reason") == [(3, "no_userid"), (4, "no_changed_at")]
+
+
 def test_checkout_loads_merge_once_and_in_any_order(spark, tmp_path):
     loads = {
         "june": [checkout(1, None, status="COMPLETED", **LATE), checkout(None, None, None, status="REFUNDED", **LATE)],

@@ -2,14 +2,18 @@
 
 import re
 from collections import Counter
+from datetime import date
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.analytics import queries as analytics
 from tallygrid.audits import queries as audits
+from tallygrid.catalog.runner import spark_sql
 from tallygrid.functions.periods import REPORT_DATE, report_window
 from tallygrid.models import queries as models
+from tallygrid.plans.incremental import revenue_of_days, rows_of_payer_days
 from tallygrid.reports import queries as reports
 from tallygrid.reports.payers import payer_days, payer_kpis
 from tallygrid.reports.payments import booking_totals, with_booking_totals
@@ -92,7 +96,24 @@ def test_the_top_ten_are_picked_before_the_shuffle(session, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan(analytics.top_spenders(session, sample_dir)))
 
 
-def test_a_hot_receipt_is_split_over_several_tasks(session, sample_dir):
+def test_restating_a_day_scans_that_day_and_narrows_the_bookings_before_they_are_summed(session, sample_dir):
+    restated = revenue_of_days(Tables.from_parquet(session, sample_dir), {date(2025, 4, 2), date(2025, 4, 9)})
+    for table in ("store_transaction", "diamond_transactions_est", "goodie_transaction"):
+        for filters, _ in scans(restated, table):
+            assert "GreaterThanOrEqual(datecreated,2025-04-02" in filters
+            assert "LessThan(datecreated,2025-04-10" in filters
+    assert re.search(r"partial_sum\(totaldiamonds.*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan(restated))
+
+
+def test_the_touched_months_reach_the_scan_of_a_merge(session, sample_dir):
+    touched = session.range(1).selectExpr("id AS userid", "DATE '2024-02-10' AS day")
+    rows = rows_of_payer_days(Tables.from_parquet(session, sample_dir)[CHECKOUTS], touched, [("2024-02-01",), (None,)])
+    [(filters, _)] = scans(rows, "store_transaction")
+    assert "GreaterThanOrEqual(datecreated,2024-02-01" in filters and "LessThan(datecreated,2024-03-01" in filters
+
+
+@pytest.mark.parametrize("starter_file", [None, "revenue.sql", "payers.sql"])
+def test_a_hot_receipt_is_split_over_several_tasks(session, sample_dir, starter_file):
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
@@ -104,9 +125,13 @@ def test_a_hot_receipt_is_split_over_several_tasks(session, sample_dir):
         "'WEB' AS storename",
         "CAST(5 AS decimal(18,4)) AS amountdollars",
     )
-    days = payer_days(Tables.from_parquet(session, sample_dir).changed({CHECKOUTS: lambda _: checkouts}))
-    days.collect()
-    assert "skew=true" in plan(days)
+    tables = Tables.from_parquet(session, sample_dir).changed({CHECKOUTS: lambda _: checkouts})
+    report = payer_days(tables)
+    if starter_file:
+        text = files("tallygrid.catalog").joinpath("kpi_sql", starter_file).read_text("utf-8")
+        report = spark_sql(session, tables, REPORT_DATE)(text)
+    report.collect()
+    assert "skew=true" in plan(report)
 
 
 def rows_per_task(rows):
