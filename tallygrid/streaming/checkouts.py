@@ -1,6 +1,6 @@
 """Streaming jobs on the checkout ledger."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import payer_class
@@ -10,7 +10,7 @@ from tallygrid.operators.joins import skew_safe_join, union_all
 from tallygrid.operators.reuse import checkpointed
 from tallygrid.reports.payments import purchases
 from tallygrid.sources.stored_table import StoredTable
-from tallygrid.streaming.job import StreamJob, has_batch
+from tallygrid.streaming.job import ChangeLogJob, StreamJob, has_batch
 
 ALERT_FAILURES = 3
 ALERT_PERIOD = "10 minutes"
@@ -32,35 +32,39 @@ class CheckoutDedup(StreamJob):
         self.result.append(new, batch=batch_id)
 
 
-class PayerLifecycle(StreamJob):
-    """Labels each buyer's purchase days new, continuing or reactivated, and revises labels when earlier days arrive."""
+class PayerLifecycle(ChangeLogJob):
+    """Labels each buyer's purchase days new, continuing or reactivated, and revises labels when earlier days arrive.
+
+    Spark's state store keeps each buyer's purchase days, which the calendar bounds. A batch logs its dollars, and the
+    previous day of each of its days and of the days that follow those. It reads nothing of the result.
+    """
+
+    order = ("day",)
+    output_mode = "update"
 
     def prepare(self, checkouts: DataFrame) -> DataFrame:
-        return purchases(checkouts).select("userid", "day", "amountdollars")
+        bought = purchases(checkouts).select("userid", "day", "amountdollars")
+        return union_all([bought, bought.groupBy("userid").agg(F.sort_array(F.collect_set("day")).alias("days"))])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy("userid", "day").agg(total("amountdollars").alias("dollars"))
-        shape = arrived.withColumn("previous_day", F.col("day"))
-        known = self.result.read(like=shape).join(batch.select("userid").distinct(), "userid", "left_semi")
-        previous_day = F.col("previous_day")
-        revised = (
-            union_all([known, arrived.withColumn("is_new", F.lit(True))])
-            .repartition("userid")
-            .groupBy("userid", "day")
-            .agg(
-                total("dollars").alias("dollars"),
-                F.max("is_new").alias("grew"),
-                F.max(previous_day).alias("stored_day"),
-            )
-            .withColumn("previous_day", F.lag("day").over(Window.partitionBy("userid").orderBy("day")))
-            .where(F.col("grew") | ~previous_day.eqNullSafe(F.col("stored_day")))
-            .drop("grew", "stored_day")
-            .withColumns({"payer_class": payer_class(F.col("day"), previous_day), "month": month_of("day")})
+        batch = checkpointed(batch)
+        arrived = batch.where("days IS NULL").groupBy("userid", "day").agg(total("amountdollars").alias("dollars"))
+        own = "struct(day, dollars, get(days, place - 2) AS previous_day)"
+        following = "struct(get(days, place) AS day, NULL AS dollars, day AS previous_day)"
+        changes = (
+            arrived.join(batch.where("days IS NOT NULL").select("userid", "days"), "userid")
+            .withColumn("place", F.array_position("days", F.col("day")).cast("int"))
+            .selectExpr("userid", f"inline(array({own}, {following}))")
         )
-        self.result.upsert(revised, ["userid", "day"], batch=batch_id)
+        self.result.add(changes.where("day IS NOT NULL"), batch=batch_id)
+
+    def fold(self, logged: DataFrame) -> DataFrame:
+        """Dollars add up, and a day's previous day can only move later."""
+        figures = total("dollars").alias("dollars"), F.max("previous_day").alias("previous_day")
+        return logged.groupBy("userid", "day").agg(*figures)
 
     def read(self) -> DataFrame:
-        return with_doubles(super().read())
+        return with_doubles(super().read()).withColumn("payer_class", payer_class(F.col("day"), F.col("previous_day")))
 
 
 class FailedPaymentAlerts(StreamJob):

@@ -2,27 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.analytics.crowns import ranked_gifts
 from tallygrid.functions.labels import gift_level
-from tallygrid.functions.periods import month_of, since_year_one, time_slot
-from tallygrid.operators.reuse import checkpointed
-from tallygrid.sources.stored_table import hash_bucket
-from tallygrid.streaming.job import StreamJob
+from tallygrid.functions.periods import since_year_one, time_slot
+from tallygrid.operators.reuse import checkpointed, checkpointed_with
+from tallygrid.sources.change_log import latest_version
+from tallygrid.streaming.job import ChangeLogJob
 
 SESSION_GAP = timedelta(minutes=30)
 
 
-class CurrentCrowns(StreamJob):
+class CurrentCrowns(ChangeLogJob):
     """Keeps every sender's current and highest crown level.
 
     One small row per sender is all there is to remember, so this job uses Spark's state store, which passes on
     only the senders that a batch has touched.
     """
 
-    partition_by = ("bucket",)
+    order = ("fromuserid",)
     output_mode = "update"
 
     def prepare(self, gifts: DataFrame) -> DataFrame:
@@ -39,11 +39,20 @@ class CurrentCrowns(StreamJob):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.result.upsert(batch.withColumn("bucket", hash_bucket("fromuserid")), ["fromuserid"], batch=batch_id)
+        self.result.add(batch, batch=batch_id)
 
+    def fold(self, logged: DataFrame) -> DataFrame:
+        return latest_version("fromuserid")(logged)
 
-class GiftSessions(StreamJob):
-    """Groups each sender's gifts into sessions without a pause of over 30 minutes. A late gift can unite two."""
+
+class GiftSessions(ChangeLogJob):
+    """Groups each sender's gifts into sessions without a pause of over 30 minutes. A late gift can unite two.
+
+    A batch reads only the sessions between its earliest and its latest gift. It logs the sessions that it makes, and
+    takes back those that went into them by logging their figures negated.
+    """
+
+    order = ("ended_at",)
 
     def prepare(self, gifts: DataFrame) -> DataFrame:
         return gifts.dropna(subset=["fromuserid", "datecreated"]).select(
@@ -56,15 +65,31 @@ class GiftSessions(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         # Gifts within one slot of the gap's length share a session, so the calendar bounds a sender's spans.
-        spans = _combine(batch.withColumn("run", time_slot(F.col("started_at"), SESSION_GAP)))
-        reach = batch.groupBy("fromuserid").agg(
-            (F.min("started_at") - SESSION_GAP).alias("earliest"), (F.max("ended_at") + SESSION_GAP).alias("latest")
+        spans, earliest, latest = checkpointed_with(
+            _combine(batch.withColumn("run", time_slot(F.col("started_at"), SESSION_GAP))),
+            *[bound.cast("string") for bound in _reach()],
         )
-        in_reach = (F.col("ended_at") >= F.col("earliest")) & (F.col("started_at") <= F.col("latest"))
-        reopened = self.result.read(like=spans).join(reach, "fromuserid").where(in_reach).select(*spans.columns)
-        reopened = checkpointed(reopened)
-        sessions = _unite(spans.unionByName(reopened))
-        self.result.upsert(sessions, ["fromuserid", "started_at"], retired=reopened, batch=batch_id)
+        reopened = spans.limit(0)
+        if self.result.exists():
+            bounds = [F.lit(time).cast("timestamp_ntz") for time in (earliest, latest)]
+            nearby = self.result.read().where(_meets(*bounds))
+            reach = spans.groupBy("fromuserid").agg(*_reach())
+            in_reach = nearby.join(reach, "fromuserid").where(_meets(F.col("earliest"), F.col("latest")))
+            reopened = checkpointed(self.fold(in_reach))
+        taken_back = reopened.withColumns({name: -F.col(name) for name in ("gifts", "bars")})
+        self.result.add(self.fold(_unite(spans.unionByName(reopened)).unionByName(taken_back)), batch=batch_id)
+
+    def fold(self, logged: DataFrame) -> DataFrame:
+        sums = F.sum("gifts").alias("gifts"), F.sum("bars").alias("bars")
+        return logged.groupBy("fromuserid", "started_at", "ended_at").agg(*sums).where("gifts != 0")
+
+
+def _reach() -> tuple[Column, Column]:
+    return (F.min("started_at") - SESSION_GAP).alias("earliest"), (F.max("ended_at") + SESSION_GAP).alias("latest")
+
+
+def _meets(earliest: Column, latest: Column) -> Column:
+    return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
 
 
 def _combine(spans: DataFrame) -> DataFrame:
@@ -75,7 +100,7 @@ def _combine(spans: DataFrame) -> DataFrame:
         F.sum("gifts").alias("gifts"),
         F.sum("bars").alias("bars"),
     )
-    return combined.drop("run").withColumn("month", month_of("started_at"))
+    return combined.drop("run")
 
 
 def _unite(spans: DataFrame) -> DataFrame:

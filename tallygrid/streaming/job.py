@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygrid.sources.change_log import ChangeLog
 from tallygrid.sources.stored_table import StoredTable
 
 
@@ -25,7 +26,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.result = StoredTable(spark, f"{folder}/result", self.partition_by)
+        self.result = self.open_result(f"{folder}/result")
+
+    def open_result(self, path: str) -> StoredTable:
+        return StoredTable(self.spark, path, self.partition_by)
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -60,3 +64,20 @@ class StreamJob(ABC):
         elif self.output_mode == "update":
             # A stateful operator saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
+
+
+class ChangeLogJob(StreamJob):
+    """A job whose batches append their changes to the result instead of rewriting any part of it."""
+
+    result: ChangeLog
+    order: tuple[str, ...]
+
+    @abstractmethod
+    def fold(self, logged: DataFrame) -> DataFrame:
+        """The current rows, from all that the batches have logged."""
+
+    def open_result(self, path: str) -> ChangeLog:
+        return ChangeLog(self.spark, path, self.fold, self.order)
+
+    def read(self) -> DataFrame:
+        return self.result.current()

@@ -1,65 +1,68 @@
 """The revenue report, kept current while checkouts and gift subscriptions stream in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallygrid.functions.labels import GIFT_SUBSCRIPTION, has_value, is_paid
 from tallygrid.functions.money import with_doubles
-from tallygrid.functions.periods import DayRange, date_literal
-from tallygrid.operators.reuse import checkpointed, run_together
-from tallygrid.reports.facts import REPORT_KEY
-from tallygrid.reports.payments import booking_totals, paid_payments
-from tallygrid.reports.revenue import account_profiles, daily_crown_levels, daily_spend, label_spend, summarize_revenue
-from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, GIFTS, MOVEMENTS
+from tallygrid.functions.periods import DayRange, date_literal, is_one_of, month_of
+from tallygrid.operators.joins import union_all
+from tallygrid.plans.incremental import news_for, restate, revenue_of_days, touched_days
+from tallygrid.reports.revenue import account_profiles
+from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, COLUMNS, GIFTS, MOVEMENTS
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Tables
 from tallygrid.streaming.job import StreamJob, has_batch
 
-_PAYER = ["userid", "day", "txn_type"]
-
 
 class LiveRevenueReport(StreamJob):
-    """Adds each batch's own report to the stored one.
+    """Lands each batch's ``payments`` in order of time, and restates the days that they fall on.
 
-    Dollars simply add up. Payers do not, so ``payers`` remembers who has been counted on which day and in which
-    payment type, and a batch counts only the others.
-
-    Bookings, gifts and accounts are summed up once, when the job starts, and a payment keeps the worth and tier it
-    got on arrival. Days after ``window`` are counted too, so that they are whole when a later window shows them.
+    Bookings, gifts and accounts are opened anew for every batch and at every start, and the days that their news touch
+    are restated too. So a payment counts once its account is known, and is worth what is booked for it by then. Days
+    after ``window`` are kept as well, so that they are whole when a later window shows them.
     """
 
     partition_by = ()
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, window: DayRange):
         super().__init__(spark, folder)
-        self.payers = StoredTable(spark, f"{folder}/payers")
-        self._window = window
-        self._days = F.col("day") >= date_literal(window.start)
-        lookups = (
-            booking_totals(tables[BOOKINGS]),
-            daily_crown_levels(tables[GIFTS]).where(self._days),
-            account_profiles(tables[ACCOUNTS]),
-        )
-        saved = run_together(spark, [partial(checkpointed, rows) for rows in lookups])
-        self._booked, self._levels, self._profiles = saved
+        self.payments = StoredTable(spark, f"{folder}/payments", ["month"], order=["datecreated"])
+        self._tables, self._window = tables, window
 
     def prepare(self, checkouts: DataFrame, movements: DataFrame) -> DataFrame:
-        live = Tables.from_frames({CHECKOUTS: checkouts, MOVEMENTS: movements})
-        return paid_payments(live, booked=self._booked).where(self._days).select(*_PAYER, "gross")
+        subscriptions = movements.where(F.col("type") == GIFT_SUBSCRIPTION)
+        ledgers = {CHECKOUTS: checkouts.where(has_value()), MOVEMENTS: subscriptions}
+        payments = union_all(rows.withColumn("ledger", F.lit(name)) for name, rows in ledgers.items())
+        recent = F.col("datecreated") >= date_literal(self._window.start)
+        return payments.where(is_paid() & recent).withColumn("month", month_of("datecreated"))
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        spend = checkpointed(daily_spend(batch))
-        arrived = spend.select(*_PAYER, F.lit(batch_id).cast("long").alias("first_batch"))
-        if not has_batch(self.payers, batch_id):
-            self.payers.append(arrived.join(self.payers.read(like=arrived), _PAYER, "left_anti"), batch=batch_id)
-        newcomers = self.payers.read().where(F.col("first_batch") == batch_id)
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.result.exists():
+            self._restate(self.result.progress["batch"])
+        return super().start(*streams, every=every)
 
-        detail = label_spend(spend, self._levels, self._profiles).join(newcomers, _PAYER, "left")
-        added = summarize_revenue(detail.withColumn("payers_ct", F.col("first_batch").isNotNull().cast("long")))
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in added.dtypes if name not in REPORT_KEY]
-        report = self.result.read(like=added).unionByName(added).groupBy(*REPORT_KEY).agg(*sums)
-        self.result.replace(report, batch=batch_id)
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if not has_batch(self.payments, batch_id):
+            self.payments.append(batch.withColumn("batch", F.lit(batch_id).cast("long")), batch=batch_id)
+        self._restate(batch_id)
 
     def read(self) -> DataFrame:
         return with_doubles(super().read().where(self._window.holds("dt")))
+
+    def _restate(self, batch_id: int) -> None:
+        lookups, landed = self._tables.reopened(), self.payments.read()
+        news = news_for(self.result, lookups, (BOOKINGS, GIFTS), account_profiles(lookups[ACCOUNTS]))
+        progress = {"batch": batch_id, **news.progress}
+        if progress == self.result.progress:
+            return
+        unreported = landed.where(F.col("batch") > self.result.progress.get("batch", -1))
+        tables, news = _with_payments(lookups, landed), news._replace(late=_with_payments(news.late, unreported))
+        days = touched_days(tables, news, F.col("day") >= date_literal(self._window.start))
+        restate(self.result, revenue_of_days(tables, days), is_one_of("dt", days), **progress)
+
+
+def _with_payments(lookups: Tables, landed: DataFrame) -> Tables:
+    streamed = {name: landed.where(F.col("ledger") == name).select(*COLUMNS[name]) for name in (CHECKOUTS, MOVEMENTS)}
+    return Tables(lambda name: streamed[name] if name in streamed else lookups[name])

@@ -9,13 +9,13 @@ from pyspark.errors import StreamingQueryException
 from tallygrid.functions.periods import REPORT_DATE, report_window
 from tallygrid.sheets.grid import filled_cells
 from tallygrid.sources.csv_exports import write_export
-from tallygrid.sources.schemas import BOOKINGS, CHECKOUTS, COLUMNS, GIFTS, MOVEMENTS, REPORT_ROWS, SHEET_CELLS
+from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, COLUMNS, GIFTS, MOVEMENTS, REPORT_ROWS, SHEET_CELLS
 from tallygrid.sources.tables import read_stream, read_table
 from tallygrid.streaming.checkouts import CheckoutDedup, FailedPaymentAlerts, PayerLifecycle
 from tallygrid.streaming.diamond_matching import DiamondMatching
 from tallygrid.streaming.export_ingest import ExportIngest
 from tallygrid.streaming.gifts import CurrentCrowns, GiftSessions
-from tallygrid.streaming.launch import ingest_exports
+from tallygrid.streaming.launch import follow, ingest_exports
 from tallygrid.streaming.revenue import LiveRevenueReport
 from tallygrid.streaming.sheet_updates import SheetUpdates
 from tests import builders
@@ -124,6 +124,16 @@ def test_a_payer_in_two_batches_is_counted_once_and_today_is_kept_for_tomorrow(s
     assert values(a_day_later.read(), "dt") == [("2025-04-01",), ("2025-06-15",)]
 
 
+def test_accounts_and_bookings_that_come_after_their_payments_count(spark, tmp_path):
+    checkouts = [checkout(1, "2025-04-01", 10), checkout(2, "2025-04-01", 4, exttransactionid="r")]
+    data_dir = builders.write_tables(tmp_path, store_transaction=checkouts, users_data=[account(1)])
+    catch_up = partial(follow, spark, "revenue_report", data_dir, str(tmp_path / "job"), REPORT_DATE)
+    assert values(catch_up(), "total_gross", "external_payers") == [(10.0, 1)]
+    builders.write_rows(tmp_path / f"{ACCOUNTS}.parquet" / "late.parquet", ACCOUNTS, [account(2)])
+    builders.write_rows(tmp_path / f"{BOOKINGS}.parquet" / "late.parquet", BOOKINGS, [booking("r", -10000)])
+    assert values(catch_up(), "total_gross", "external_payers") == [(15.0, 2)]
+
+
 def test_the_highest_result_wins_a_cell_whenever_it_arrives(spark, run):
     cells = sheet_row(2, 11, "3/31/2025", "4/1/2025", "2025-04-01") + sheet_row(3, 8, "r", "en", "n")
     first = [result(5, "r", "2025-03-31", n="5"), result(1, "r", "2025-04-01", n="1")]
