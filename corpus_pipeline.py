@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: language, exact copies, near copies, pseudonyms, packing.
 
 Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns of ``docs``, whatever those are.
-Columns other than ``doc_id``, ``text`` and ``lang`` decide nothing. Texts may have any length, and no rows give no rows.
+Only ``doc_id``, ``text`` and ``lang`` decide anything. Texts may have any length, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -94,14 +94,15 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, chunk_chars: int = 32_768, overl
 
 
 def decode_ids(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """``(doc_id, ids, decoded)`` for every row: the raw bytes of its tokens. Null ids give no bytes; unknown ones fail."""
+    """``(doc_id, ids, decoded)`` for every row: its tokens' raw bytes. Null ids give none; unknown ones fail."""
     shared = encoded.sparkSession.sparkContext.broadcast(bpe)
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.append_column("decoded", shared.value.decode(batch["ids"]))
 
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
-    return map_batches(rows, lambda batches: map(decode, slices(batches, "ids")), "doc_id long, ids binary, decoded binary")
+    schema = "doc_id long, ids binary, decoded binary"
+    return map_batches(rows, lambda batches: map(decode, slices(batches, "ids")), schema)
 
 
 def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
@@ -140,7 +141,8 @@ def _overlap_boundaries(chunks: DataFrame, shared: Broadcast, chunk_chars: int,
 
 def _can_end_piece(chunk: str, boundary: int) -> bool:
     """White space splits differently at the end of a text, and matchers may disagree on the newest characters."""
-    return not chunk[boundary - 1].isspace() and "Cn" not in map(unicodedata.category, chunk[boundary - 1 : boundary + 1])
+    before, after = chunk[boundary - 1 : boundary + 1]
+    return not before.isspace() and "Cn" not in map(unicodedata.category, (before, after))
 
 
 def _stitched(chunks: DataFrame, boundaries: DataFrame, chunk_chars: int) -> DataFrame:

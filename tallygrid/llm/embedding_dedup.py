@@ -86,7 +86,8 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, block_row
 
     components = connected_components(found.select(F.col("node").alias("src"), F.col("root").alias("dst")))
     own_copies = distinct.select(*_FINGERPRINT, "node", (F.col("copies") - 1).alias("links"))
-    degrees = own_copies.unionByName(found.drop("root")).groupBy(*_FINGERPRINT, "node").agg(F.sum("links").alias("links"))
+    partial_counts = own_copies.unionByName(found.drop("root"))
+    degrees = partial_counts.groupBy(*_FINGERPRINT, "node").agg(F.sum("links").alias("links"))
     classes = degrees.join(components, "node", "left")
     component = F.coalesce("component", "node", "vec_id")
     return skew_safe_join(rows, classes, _FINGERPRINT, "left", spread_nulls_by="vec_id").select(

@@ -101,7 +101,7 @@ def text_features(text: str) -> Features:
 def train_language_model(
     labelled: DataFrame, sample_size: int = 1000, families: Mapping[str, Sequence[str]] = FAMILIES, cost: float = 4.0
 ) -> LanguageModel:
-    """Learn from ``(doc_id, text, lang)``. The id only picks the sample; rows without a label or a letter teach nothing.
+    """Learn from ``(doc_id, text, lang)``. The id only picks the sample; a row needs a label and a letter.
 
     At most ``sample_size`` texts per language are used, and about as many per side of a machine. Each machine is fitted
     by a task and weighs 64 KB, so the model grows with the languages and not with the corpus.
@@ -217,7 +217,7 @@ def _examples(labelled: DataFrame, sample_size: int) -> DataFrame:
     return checkpointed(map_text_slices(sample, describe, schema).where(F.size("buckets") > 0))
 
 
-def _fitted(examples: DataFrame, contests: Sequence[tuple[list[str], ...]], sample_size: int, cost: float) -> np.ndarray:
+def _fitted(examples: DataFrame, contests: list[tuple[list[str], ...]], sample_size: int, cost: float) -> np.ndarray:
     """One row of weights for every contest between two lists of languages."""
     entrants = [
         (number, language, sign, math.ceil(sample_size / len(side)))

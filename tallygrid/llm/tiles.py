@@ -68,9 +68,10 @@ def spanning_links(members: DataFrame, payload: DataFrame, comparer: Comparer) -
     reach the pivot need not meet again, so a huge group of near copies costs linear work. Only the other rows are then
     compared with the whole group, tile by tile.
     """
+    random_node = F.min_by("node", F.xxhash64("node"))
     groups = (
         members.groupBy("group")
-        .agg(F.count("*").alias("size"), _blocks_for(True, "blocks"), F.min_by("node", F.xxhash64("node")).alias("pivot"))
+        .agg(F.count("*").alias("size"), _blocks_for(True, "blocks"), random_node.alias("pivot"))
         .where(F.col("size") > 1)
         .drop("size")
     )
@@ -102,9 +103,9 @@ def spanning_links(members: DataFrame, payload: DataFrame, comparer: Comparer) -
     split = spanned.where(is_split)
     layouts = split.groupBy("group").agg(_blocks_for(is_loose, "open_blocks"), _blocks_for(~is_loose, "closed_blocks"))
     opened, closed = F.col("open_blocks"), F.col("closed_blocks")
-    redealt = skew_safe_join(split, layouts.where(opened > 0), ["group"]).withColumns(
-        {"block": F.when(is_loose, block_among(opened)).otherwise(opened + block_among(closed)), "blocks": opened + closed}
-    )
+    block = F.when(is_loose, block_among(opened)).otherwise(opened + block_among(closed))
+    unsettled = skew_safe_join(split, layouts.where(opened > 0), ["group"])
+    redealt = unsettled.withColumns({"block": block, "blocks": opened + closed})
     return links.union(map_tiles(redealt.join(payload, "node"), span_tile, "src long, dst long"))
 
 

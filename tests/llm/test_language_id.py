@@ -21,7 +21,8 @@ def test_languages_are_told_apart_within_their_families(spark, model):
     assert families == {"germanic": ["de", "en", "nl"], "romance": ["es", "fr"]}
     assert model.languages["germanic"].weights.shape[1] == 3
     unseen = labelled(spark, 1000, 40, 8)
-    assert [row["lang_pred"] for row in by_id(identify_languages(unseen, model))] == [row["lang"] for row in by_id(unseen)]
+    predictions = by_id(identify_languages(unseen, model))
+    assert [row["lang_pred"] for row in predictions] == [row["lang"] for row in by_id(unseen)]
 
 
 def test_held_out_documents_are_recognised(spark, sample_dir):
@@ -41,8 +42,8 @@ def test_odd_texts_and_a_long_one_that_begins_in_another_language(spark, model):
 
 
 def test_the_filter_drops_unknown_scripts_and_keeps_all_columns(spark, model):
-    docs = documents(spark, [prose(1, 30)] * 3 + ["Совсем другой язык и алфавит", "42", None], ids=[1, 1, None, 2, 3, 4])
-    docs = with_clashing_columns(docs)
+    texts = [prose(1, 30)] * 3 + ["Совсем другой язык и алфавит", "42", None]
+    docs = with_clashing_columns(documents(spark, texts, ids=[1, 1, None, 2, 3, 4]))
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns
     assert [row["doc_id"] for row in by_id(kept)] == [1, 1, None]

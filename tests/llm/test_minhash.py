@@ -37,7 +37,8 @@ def test_components_equal_brute_force_when_groups_span_many_blocks(spark):
         *[long_text, edited(long_text, 500, 1), long_text[: len(long_text) // 2]],
     ]
     sets = [shingles(text, 4) for text in texts]
-    links = [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x and 9 * len(x & y) >= 4 * (len(x) + len(y))]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(a, b) for (a, x), (b, y) in pairs if x and 9 * len(x & y) >= 4 * (len(x) + len(y))]
     expected = components(list(range(len(texts))), links)
 
     found = near_duplicates(documents(spark, texts), MinHash(shingle_words=4, block_rows=16))
@@ -51,7 +52,8 @@ def test_components_equal_brute_force_when_groups_span_many_blocks(spark):
 def test_the_estimate_is_corrected_for_chance_agreement(bits, shared):
     minhash = MinHash(shingle_words=1, bits=bits)
     cut = (100 - shared) // 2
-    texts = [numbered(base + start, base + stop) for base in range(0, 20_000, 100) for start, stop in ((0, 100 - cut), (cut, 100))]
+    spans = (0, 100 - cut), (cut, 100)
+    texts = [numbered(base + start, base + stop) for base in range(0, 20_000, 100) for start, stop in spans]
     signatures = minhash.signatures(minhash.sketch(pa.record_batch({"doc_id": range(len(texts)), "text": texts})))
     estimates = minhash.estimate(signatures[0::2], signatures[1::2])
     assert np.mean(estimates) == pytest.approx(shared / 100, abs=0.015)

@@ -85,7 +85,8 @@ def test_another_key_gives_other_pseudonyms(spark, pseudonyms):
 
 
 def test_the_network_is_a_permutation(spark):
-    symbols = F.expr("array((id % 7, 7), (id div 7 % 10, 10), (id div 70, 3))").cast("array<struct<value:int,radix:int>>")
+    places = F.expr("array((id % 7, 7), (id div 7 % 10, 10), (id div 70, 3))")
+    symbols = places.cast("array<struct<value:int,radix:int>>")
     images = [tuple(row[0]) for row in spark.range(210).select(feistel(symbols, KEY, F.lit("tweak"))).collect()]
     assert sorted(images) == [(a, b, c) for a in range(7) for b in range(10) for c in range(3)]
 
