@@ -17,6 +17,7 @@ from tallygrid.llm.text import text_or_empty, without_white_space
 from tallygrid.operators.joins import broadcast_if_small, skew_safe_join, union_all
 from tallygrid.operators.reuse import checkpointed, checkpointed_with
 from tallygrid.sources.files import Folder
+from tallygrid.sources.published import publish
 from tallygrid.sources.workspace import fresh_folder
 
 STATE_SETTINGS = {
@@ -114,7 +115,7 @@ class DedupStream:
         if hit_count:
             checked = checked.unionByName(_compared(seen.where(is_hit), hit_count))
         log = checked.withColumn("first_id", F.col("first.doc_id")).drop("key", "first")
-        log.write.mode("overwrite").parquet(f"{self.folder}/log/batch={number}")
+        publish(log, f"{self.folder}/log/batch={number}")
 
 
 def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:
