@@ -11,7 +11,7 @@ from tallygrid.operators.joins import union_all
 from tallygrid.operators.reuse import checkpointed, run_together
 from tallygrid.plans.incremental import payer_history, update_payers_report, update_revenue_report
 from tallygrid.reports.facts import long_facts
-from tallygrid.sources.change_log import ChangeLog
+from tallygrid.sources.change_log import ChangeLog, each_once
 from tallygrid.sources.schemas import ACCOUNTS
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Tables
@@ -39,7 +39,7 @@ class RestatedReports:
     def __init__(self, spark: SparkSession, folder: str):
         self.revenue, self.payers = StoredTable(spark, f"{folder}/revenue"), StoredTable(spark, f"{folder}/payers")
         self.changes = ChangeLog(spark, f"{folder}/changes", latest_changes, ["userid"])
-        self.quarantine = ChangeLog(spark, f"{folder}/quarantine", _each_once, ["change_id"])
+        self.quarantine = ChangeLog(spark, f"{folder}/quarantine", each_once, ["change_id"])
         self._history = payer_history(spark, f"{folder}/payer_history")
         self._spark = spark
 
@@ -62,7 +62,3 @@ class RestatedReports:
     def facts(self) -> DataFrame:
         """Both reports as they are stored now, one row per metric."""
         return long_facts({"revenue": self.revenue.read(), "payers": self.payers.read()}, keep_nulls=True)
-
-
-def _each_once(logged: DataFrame) -> DataFrame:
-    return logged.drop("version").distinct()

@@ -5,6 +5,7 @@ affected days are then recomputed from the ledgers. So reading a row twice does
 at the rows loaded at the remembered instant itself, in case that load was still under way.
 
 Account rows carry no load time, so each table also remembers the accounts it was computed with, and compares them.
+A booking can be of any age, so it keeps an index from receipts to the days on which they were handed in, too.
 """
 
 import uuid
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import CONTINUING_GAP_DAYS, has_value, is_paid
 from tallygrid.functions.periods import DayRange, date_literal, is_one_of, month_of, month_start
-from tallygrid.operators.joins import null_safe_join, skew_safe_join, union_all
+from tallygrid.operators.joins import null_safe_join, rows_with_keys, skew_safe_join, union_all
 from tallygrid.operators.reuse import checkpointed, checkpointed_with, run_together
 from tallygrid.reports.payers import payer_days, payer_payments, summarize_payers
 from tallygrid.reports.payments import active_accounts, paid_bookings, paid_payments, with_bookings_for
 from tallygrid.reports.revenue import account_profiles, revenue_kpis
+from tallygrid.sources.change_log import ChangeLog, each_once
 from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, GIFTS, LEDGERS, MOVEMENTS
 from tallygrid.sources.stored_table import Partition, StoredTable
 from tallygrid.sources.tables import Change, Tables
@@ -54,9 +56,14 @@ def arrivals(tables: Tables, read_through: Mapping[str, str]) -> Tables:
 
 
 class News(NamedTuple):
-    """The ledger rows and the ids of accounts, if any, that a table may not have seen, and its progress once it has."""
+    """What a table may not have seen, and the ``progress`` to store once it has.
+
+    That is ``late`` ledger rows, the ``(userid, day)`` of checkouts that late bookings have ``rebooked``, and the ids
+    of changed ``accounts`` if there are any.
+    """
 
     late: Tables
+    rebooked: DataFrame
     accounts: DataFrame | None
     progress: dict[str, object]
 
@@ -65,15 +72,31 @@ def news_for(
     table: StoredTable, tables: Tables, ledgers: Sequence[str], profiles: DataFrame, cutoff: date | None = None
 ) -> News:
     """``profiles`` is what the table's rows take from the accounts, in distinct rows."""
-    steps = [partial(_late_rows, table, tables, ledgers, cutoff), partial(_changed_accounts, table, profiles)]
-    (late, read_through), (accounts, snapshot) = run_together(table.spark, steps)
-    return News(late, accounts, {"read_through": read_through, "accounts": snapshot})
+    late = arrivals(tables, table.progress.get("read_through", {}))
+    steps = [
+        partial(_read_through, table, late, ledgers, cutoff),
+        partial(_rebooked_days, table, tables, late),
+        partial(_changed_accounts, table, profiles),
+    ]
+    read_through, rebooked, (accounts, snapshot) = run_together(table.spark, steps)
+    return News(late, rebooked, accounts, {"read_through": read_through, "accounts": snapshot})
 
 
-def _late_rows(table: StoredTable, tables: Tables, ledgers: Sequence[str], cutoff: date | None) -> tuple[Tables, dict]:
-    remembered = table.progress.get("read_through", {})
-    late = arrivals(tables, remembered)
-    return late, remembered | latest_loads(late, ledgers, cutoff)
+def _read_through(table: StoredTable, late: Tables, ledgers: Sequence[str], cutoff: date | None) -> dict[str, str]:
+    return table.progress.get("read_through", {}) | latest_loads(late, ledgers, cutoff)
+
+
+def _rebooked_days(table: StoredTable, tables: Tables, late: Tables) -> DataFrame:
+    """Add the late checkouts to the table's index, and look the late bookings up in it.
+
+    Receipts are indexed by their hash. One that shares it with another only has a day recomputed needlessly.
+    """
+    index = ChangeLog(table.spark, f"{table.path}/receipts", each_once, ["receipt", "userid"])
+    receipt = F.xxhash64("exttransactionid").alias("receipt")
+    checkouts = (late if index.exists() else tables)[CHECKOUTS].dropna(subset=["exttransactionid"])
+    entries = checkouts.where(is_paid() & has_value()).select(receipt, "userid", F.to_date("datecreated").alias("day"))
+    index.add(entries.distinct().repartitionByRange(*index.order))
+    return rows_with_keys(index.read(), paid_bookings(late[BOOKINGS]).select(receipt), "receipt")
 
 
 def _changed_accounts(table: StoredTable, profiles: DataFrame) -> tuple[DataFrame | None, str]:
@@ -98,17 +121,8 @@ def _differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def touched_payer_days(tables: Tables, news: News) -> DataFrame:
-    """``(userid, day)`` of late payments, of checkouts with a late booking, and of all payments of changed accounts.
-
-    The older checkouts are searched only if there is such a booking or account.
-    """
-    touched = [paid_payments(news.late)]
-    # Once the receipts are written Spark knows how few they are, and need not shuffle the ledger to find them.
-    receipts = paid_bookings(news.late[BOOKINGS]).select("exttransactionid").distinct()
-    receipts, receipt_count = checkpointed_with(receipts, F.count("*"))
-    if receipt_count:
-        paid = tables[CHECKOUTS].where(is_paid() & has_value()).withColumn("day", F.to_date("datecreated"))
-        touched.append(paid.join(receipts, "exttransactionid", "left_semi"))
+    """``(userid, day)`` of late payments, of rebooked checkouts, and of all payments of changed accounts."""
+    touched = [paid_payments(news.late), news.rebooked]
     if news.accounts is not None:
         touched.append(paid_payments(tables).select("userid", "day").join(news.accounts, "userid", "left_semi"))
     return union_all(rows.select("userid", "day") for rows in touched)
@@ -202,7 +216,8 @@ def merge_payer_days(tables: Tables, history: StoredTable, cutoff: date | None =
 
 def _note_first_days(tables: Tables, first_days: StoredTable, cutoff: date) -> None:
     """Append ``(userid, day)`` for every payer whose earliest pay day is new or has moved back."""
-    late, read_through = _late_rows(first_days, tables, (CHECKOUTS, MOVEMENTS), cutoff)
+    late = arrivals(tables, first_days.progress.get("read_through", {}))
+    read_through = _read_through(first_days, late, (CHECKOUTS, MOVEMENTS), cutoff)
     arrived = payer_payments(late).groupBy("userid").agg(F.min("day").alias("day")).dropna()
     known = first_days.read(like=arrived).toDF("known_userid", "known_day")
     is_known = F.expr("userid = known_userid AND day >= known_day")

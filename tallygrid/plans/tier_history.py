@@ -34,7 +34,7 @@ class TierHistory:
             levels = _highest_levels(union_all([stored.join(raised, "fromuserid", "left_semi"), raised]))
         # The levels come last: after a stop before them, the same load is found to be new again.
         self.periods.add(tier_periods(levels))
-        self.levels.add(raised)
+        self.levels.add(raised.repartitionByRange("fromuserid"))
 
     def read(self) -> DataFrame:
         return self.periods.current()

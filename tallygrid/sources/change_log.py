@@ -42,3 +42,8 @@ def latest_version(*key: str) -> Fold:
         return logged.withColumn("latest", latest).where("version = latest").drop("version", "latest")
 
     return fold
+
+
+def each_once(logged: DataFrame) -> DataFrame:
+    """The fold in which logging a row again changes nothing."""
+    return logged.drop("version").distinct()

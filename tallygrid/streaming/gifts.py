@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.analytics.crowns import ranked_gifts
@@ -48,11 +48,12 @@ class CurrentCrowns(ChangeLogJob):
 class GiftSessions(ChangeLogJob):
     """Groups each sender's gifts into sessions without a pause of over 30 minutes. A late gift can unite two.
 
-    A batch reads only the sessions between its earliest and its latest gift. It logs the sessions that it makes, and
+    A batch reads only the sessions that end no earlier than its gifts begin. It logs the sessions that it makes, and
     takes back those that went into them by logging their figures negated.
     """
 
-    order = ("ended_at",)
+    # Parquet files are skipped by filters on dates, but not by those on times without a zone.
+    order = ("ended_on",)
 
     def prepare(self, gifts: DataFrame) -> DataFrame:
         return gifts.dropna(subset=["fromuserid", "datecreated"]).select(
@@ -65,31 +66,28 @@ class GiftSessions(ChangeLogJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         # Gifts within one slot of the gap's length share a session, so the calendar bounds a sender's spans.
-        spans, earliest, latest = checkpointed_with(
+        spans, first_day = checkpointed_with(
             _combine(batch.withColumn("run", time_slot(F.col("started_at"), SESSION_GAP))),
-            *[bound.cast("string") for bound in _reach()],
+            F.to_date(F.min("started_at") - SESSION_GAP).cast("string"),
         )
         reopened = spans.limit(0)
         if self.result.exists():
-            bounds = [F.lit(time).cast("timestamp_ntz") for time in (earliest, latest)]
-            nearby = self.result.read().where(_meets(*bounds))
-            reach = spans.groupBy("fromuserid").agg(*_reach())
-            in_reach = nearby.join(reach, "fromuserid").where(_meets(F.col("earliest"), F.col("latest")))
-            reopened = checkpointed(self.fold(in_reach))
+            nearby = self.result.read().where(F.col("ended_on") >= F.lit(first_day).cast("date"))
+            reach = spans.groupBy("fromuserid").agg(
+                (F.min("started_at") - SESSION_GAP).alias("earliest"), (F.max("ended_at") + SESSION_GAP).alias("latest")
+            )
+            in_reach = nearby.join(reach, "fromuserid").where("ended_at >= earliest AND started_at <= latest")
+            reopened = checkpointed(self.fold(in_reach).select(*spans.columns))
         taken_back = reopened.withColumns({name: -F.col(name) for name in ("gifts", "bars")})
         self.result.add(self.fold(_unite(spans.unionByName(reopened)).unionByName(taken_back)), batch=batch_id)
 
     def fold(self, logged: DataFrame) -> DataFrame:
         sums = F.sum("gifts").alias("gifts"), F.sum("bars").alias("bars")
-        return logged.groupBy("fromuserid", "started_at", "ended_at").agg(*sums).where("gifts != 0")
-
-
-def _reach() -> tuple[Column, Column]:
-    return (F.min("started_at") - SESSION_GAP).alias("earliest"), (F.max("ended_at") + SESSION_GAP).alias("latest")
-
+        sessions = logged.groupBy("fromuserid", "started_at", "ended_at").agg(*sums).where("gifts != 0")
+        return sessions.withColumn("ended_on", F.to_date("ended_at"))
 
-def _meets(earliest: Column, latest: Column) -> Column:
-    return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+    def read(self) -> DataFrame:
+        return super().read().drop("ended_on")
 
 
 def _combine(spans: DataFrame) -> DataFrame:

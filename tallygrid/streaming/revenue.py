@@ -28,7 +28,7 @@ class LiveRevenueReport(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, tables: Tables, window: DayRange):
         super().__init__(spark, folder)
-        self.payments = StoredTable(spark, f"{folder}/payments", ["month"], order=["datecreated"])
+        self.payments = StoredTable(spark, f"{folder}/payments", ["month"], order=["day"])
         self._tables, self._window = tables, window
 
     def prepare(self, checkouts: DataFrame, movements: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ class LiveRevenueReport(StreamJob):
         ledgers = {CHECKOUTS: checkouts.where(has_value()), MOVEMENTS: subscriptions}
         payments = union_all(rows.withColumn("ledger", F.lit(name)) for name, rows in ledgers.items())
         recent = F.col("datecreated") >= date_literal(self._window.start)
-        return payments.where(is_paid() & recent).withColumn("month", month_of("datecreated"))
+        periods = {"day": F.to_date("datecreated"), "month": month_of("datecreated")}
+        return payments.where(is_paid() & recent).withColumns(periods)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         if self.result.exists():
@@ -53,14 +54,14 @@ class LiveRevenueReport(StreamJob):
 
     def _restate(self, batch_id: int) -> None:
         lookups, landed = self._tables.reopened(), self.payments.read()
-        news = news_for(self.result, lookups, (BOOKINGS, GIFTS), account_profiles(lookups[ACCOUNTS]))
+        unreported = _with_payments(lookups, landed.where(F.col("batch") > self.result.progress.get("batch", -1)))
+        news = news_for(self.result, unreported, (BOOKINGS, GIFTS), account_profiles(lookups[ACCOUNTS]))
         progress = {"batch": batch_id, **news.progress}
         if progress == self.result.progress:
             return
-        unreported = landed.where(F.col("batch") > self.result.progress.get("batch", -1))
-        tables, news = _with_payments(lookups, landed), news._replace(late=_with_payments(news.late, unreported))
-        days = touched_days(tables, news, F.col("day") >= date_literal(self._window.start))
-        restate(self.result, revenue_of_days(tables, days), is_one_of("dt", days), **progress)
+        days = touched_days(_with_payments(lookups, landed), news, F.col("day") >= date_literal(self._window.start))
+        of_days = _with_payments(lookups, landed.where(is_one_of("day", days)))
+        restate(self.result, revenue_of_days(of_days, days), is_one_of("dt", days), **progress)
 
 
 def _with_payments(lookups: Tables, landed: DataFrame) -> Tables:

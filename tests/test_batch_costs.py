@@ -10,7 +10,7 @@ from tallygrid.sources.tables import read_stream
 from tallygrid.streaming.checkouts import PayerLifecycle
 from tallygrid.streaming.gifts import CurrentCrowns, GiftSessions
 from tallygrid.streaming.revenue import LiveRevenueReport
-from tests.builders import account, checkout, frame, gift, ledgers, write_rows
+from tests.builders import account, booking, checkout, frame, gift, ledgers, write_rows
 
 ROWS_PER_MONTH = 20_000
 NEW_ROWS = {CHECKOUTS: [checkout(7, "2025-06-10")], GIFTS: [gift(7, "2025-06-10", 12)], MOVEMENTS: []}
@@ -34,7 +34,7 @@ def rows_read_and_written(spark, action):
 
 
 def live_revenue(spark, folder):
-    tables = ledgers(spark, accounts=[account(7)])
+    tables = ledgers(spark, bookings=[booking("other", -1)], accounts=[account(7)])
     return LiveRevenueReport(spark, folder, tables, DayRange(month_start(REPORT_DATE, -12), REPORT_DATE))
 
 
