@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygrid.llm.tasks import list_array, map_groups, map_text_slices, offsets_of, ship_library
+from tallygrid.llm.tasks import list_array, map_groups, map_text_slices, offsets_of, prepare_tasks
 from tallygrid.llm.text import text_or_empty
 from tallygrid.operators.joins import broadcast_if_small
 from tallygrid.operators.reuse import checkpointed, checkpointed_with
@@ -173,7 +173,7 @@ def _has_letter() -> Column:
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_library(spark)
+    prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -21,9 +21,19 @@ BatchWork = Callable[[pa.RecordBatch], pa.RecordBatch]
 SLICE_BYTES = 1 << 20
 GROUPS_PER_BATCH = 128
 
+# Spark's default of 64 MB is held several times over for every Python step of a task, all of it outside the heap.
+BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make this library available to the session's tasks, and bound their batches unless the session does."""
+    _ship_library(spark)
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_SIZE)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even where it is not installed, through the shared folder."""
     package = Path(tallygrid.__file__).parent
     name = f"{package.name}.zip"
@@ -40,7 +50,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """Hand each task's batches to ``work``, which may use this library."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
