@@ -17,12 +17,13 @@ QUERY_MODULES = tuple(
     for package in ("reports", "sheets", "catalog", "plans", "audits", "analytics", "models")
 )
 JOB_MODULES = ("tallygrid.plans.scheduled", "tallygrid.streaming.launch")
+ALL_MODULES = QUERY_MODULES + JOB_MODULES
 
 # The options that stand for a parameter of sheet settings.
 SHEET_OPTIONS = {"start_cell": "K2", "write_anchor": 11, "layout_range": "H:J"}
 
 
-def commands(modules: Sequence[str] = QUERY_MODULES + JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[str] = ALL_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that the modules define. Each takes the session first and returns a DataFrame."""
     return {
         name: function
@@ -52,12 +53,12 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallygrid", description="Payment KPI reports and sheet refreshes on Spark.")
+def build_parser(modules: Sequence[str] = ALL_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallygrid", description="Spark jobs over a folder of Parquet tables.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         summary = inspect.getdoc(function).splitlines()[0]
-        subparser = subparsers.add_parser(name, help=summary, description=summary)
+        subparser = subparsers.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(subparser, parameter)
         subparser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its top")
@@ -65,8 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[str] = ALL_MODULES) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
     function, target = arguments.pop("function"), arguments.pop("save")
     if SHEET_OPTIONS.keys() <= arguments.keys():
         arguments["settings"] = SheetSettings.parse(*map(arguments.pop, SHEET_OPTIONS))
