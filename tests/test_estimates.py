@@ -225,3 +225,9 @@ def test_the_forecast_keeps_the_weekly_pattern_and_forgets_a_promotion(spark):
     rows = forecast_revenue(frame(spark, CHECKOUTS, checkouts), FORECAST_FROM).collect()
     assert len(rows) == 3 * 14
     assert all(row.forecast_dollars == {"WEB": 10 + row.dt.weekday(), None: 0, "new": 3}[row.storename] for row in rows)
+
+
+def test_snapshots_reach_back_over_the_whole_history(spark):
+    bought = frame(spark, CHECKOUTS, [checkout(1, CUTOFF - timedelta(days=days)) for days in (600, 601)])
+    snapshots = values(buyer_snapshots(purchase_days(bought), CUTOFF), "recency_days", "actual_dollars")
+    assert snapshots == [(1, 5.0), (30, 0.0), (60, 0.0), (90, 0.0)]

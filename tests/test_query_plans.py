@@ -119,8 +119,8 @@ def test_a_hot_receipt_is_split_over_several_tasks(session, sample_dir, starter_
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     checkouts = session.range(0, 90_000, 1, 6).selectExpr(
         "id AS userid",
-        "if(id % 3 = 0, 'voucher', string(id)) AS exttransactionid",
-        "TIMESTAMP_NTZ '2025-04-01' AS datecreated",
+        "if(id % 3 = 0, 'voucher', string(nullif(id, 1))) AS exttransactionid",
+        "TIMESTAMP_NTZ '2025-04-01' + make_dt_interval(0, 0, 0, id % 2) AS datecreated",
         "'COMPLETED' AS status",
         "'WEB' AS storename",
         "CAST(5 AS decimal(18,4)) AS amountdollars",
@@ -132,6 +132,7 @@ def test_a_hot_receipt_is_split_over_several_tasks(session, sample_dir, starter_
         report = spark_sql(session, tables, REPORT_DATE)(text)
     report.collect()
     assert "skew=true" in plan(report)
+    assert re.search(r"isnull\(exttransactionid.*hash\(datecreated", plan(report))
 
 
 def rows_per_task(rows):
