@@ -7,12 +7,13 @@ Only ``doc_id``, ``text`` and ``lang`` decide anything. Texts may have any lengt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.llm.defaults import packed_layout, pseudonym_key, read_table
 from tallygrid.llm.exact_dedup import drop_exact_duplicates
 from tallygrid.llm.language_id import keep_identified, train_language_model
 from tallygrid.llm.minhash import MinHash, drop_near_duplicates
 from tallygrid.llm.pii import pseudonymised_text
-from tallygrid.llm.queries import packed_layout, pseudonym_key, read_table
-from tallygrid.operators.reuse import checkpointed
+from tallygrid.sources.published import publish
+from tallygrid.sources.workspace import fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +63,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each is stored under its name below ``output``, and read by the next."""
+    docs, folder = read_table(spark, sf_dir, "documents"), output or fresh_folder(spark, "corpus")
+    for name, stage in STAGES:
+        docs = publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

@@ -32,6 +32,8 @@ STATE_SETTINGS = {
 
 _DOCUMENT = "doc_id long, text string"
 _LOCATOR = ["file", "row"]
+# With its file name, a locator weighs about as much in a broadcast as this many rows of a few numbers.
+_LOCATOR_WEIGHT = 5
 _SIGHTING = "doc_id long, file string, row long, chars long, digest binary, first_id long, colliding_text string"
 
 
@@ -138,7 +140,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     )
     landed = spark.read.schema(docs.schema).parquet(path)
     is_copy = [own == copies[name] for name, own in zip(_LOCATOR, _locator(landed))]
-    return landed.join(broadcast_if_small(copies, copy_count), is_copy, "left_anti")
+    return landed.join(broadcast_if_small(copies, _LOCATOR_WEIGHT * copy_count), is_copy, "left_anti")
 
 
 def _compared(hits: DataFrame, hit_count: int) -> DataFrame:
@@ -149,7 +151,7 @@ def _compared(hits: DataFrame, hit_count: int) -> DataFrame:
     stored = hits.sparkSession.read.schema(_DOCUMENT).parquet(*files)
     texts = checkpointed(
         stored.select(*_locator(stored), "text")
-        .join(broadcast_if_small(wanted, 2 * hit_count), _LOCATOR, "left_semi")
+        .join(broadcast_if_small(wanted, _LOCATOR_WEIGHT * 2 * hit_count), _LOCATOR, "left_semi")
         .select(*_LOCATOR, _normalised().alias("text"))
     )
     originals = texts.toDF("first_file", "first_row", "first_text")

@@ -8,7 +8,7 @@ import pytest
 import tiktoken
 
 from tallygrid.llm.bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
-from tallygrid.llm.queries import tokenizer_file
+from tallygrid.llm.defaults import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 # Under this pattern two chunks can agree with each other inside a long number, and both be wrong.

@@ -1,7 +1,8 @@
 import pytest
 
+from tallygrid.llm.defaults import read_table
 from tallygrid.llm.language_id import identify_languages, keep_identified, train_language_model
-from tallygrid.llm.queries import hierarchical_language_id, read_table
+from tallygrid.llm.queries import hierarchical_language_id
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashing_columns
 
 

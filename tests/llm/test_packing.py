@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tallygrid.llm.defaults import packed_layout, tokenizer_file
 from tallygrid.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tallygrid.llm.packing_plan import least_squares_packs, non_negative_least_squares, plan_packs
-from tallygrid.llm.queries import packed_layout, tokenizer_file
 from tallygrid.llm.tokens import TextEncoder, WordEncoder
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 

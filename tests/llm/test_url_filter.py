@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrid.llm.queries import URL_RULES
+from tallygrid.llm.defaults import URL_RULES
 from tallygrid.llm.url_filter import judge_urls
 from tests.llm.corpus import by_id, documents, runs_python, with_clashing_columns
 
