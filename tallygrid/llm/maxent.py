@@ -2,7 +2,8 @@
 
 Words are sorted by frequency into the leaves of a tree of classes. A word's probability is the product of one small
 softmax per level, times its share of its leaf. A logit is the class's log frequency plus one weight per feature of the
-history: the last word, the last two, and the one before the last. Weights lie in one hash table of fixed size.
+history: the last word, the last two, and the one before the last, each known by its leaf. Weights lie in one hash
+table of fixed size.
 
 This module is the arithmetic on one batch of tokens. ``lm_scoring`` runs it over a corpus.
 """

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import islice, pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,15 @@ GROUPS_PER_BATCH = 128
 # Spark's default of 64 MB is held several times over for every Python step of a task, all of it outside the heap.
 BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
+# Spark refuses a second file of the same name, so jobs that start side by side take turns.
+_SHIPPING = Lock()
+
 
 @cache
 def prepare_tasks(spark: SparkSession) -> None:
     """Make this library available to the session's tasks, and bound their batches unless the session does."""
-    _ship_library(spark)
+    with _SHIPPING:
+        _ship_library(spark)
     if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
         spark.conf.set(BATCH_SIZE_SETTING, BATCH_SIZE)
 
