@@ -41,12 +41,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into every row's text; a null text stays null. A non-null ``n_chars`` follows the new length."""
-    changed = docs.withColumn("text", pseudonymised_text(F.col("text"), pseudonym_key(spark)))
+    """Put pseudonyms into every row's text; a null text stays null. ``n_chars`` changes by as much as the length."""
+    pseudonymised = pseudonymised_text(F.col("text"), pseudonym_key(spark))
     if "n_chars" not in docs.columns:
-        return changed
-    length = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
-    return changed.withColumn("n_chars", F.when(F.isnotnull("n_chars"), length))
+        return docs.withColumn("text", pseudonymised)
+    length = F.zeroifnull(F.length("text"))
+    changed = docs.withColumns({"text": pseudonymised, "n_chars": F.col("n_chars") - length})
+    return changed.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
