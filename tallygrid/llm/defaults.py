@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.llm.packing import cut_pieces, pack_pieces
+from tallygrid.llm.packing import pack_documents
 from tallygrid.llm.tokens import WordEncoder
 from tallygrid.llm.url_filter import ALLOW, BLOCK, Rule
 
@@ -44,9 +44,8 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def packed_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where in which sequence each piece of the documents lies, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, WordEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir)), WINDOW, END_ID)
-    summaries = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(summaries, WINDOW)
+    encoder = WordEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    return pack_documents(docs, encoder, WINDOW, END_ID, content=F.crc32("ids").alias("ids_crc32"))
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -1,12 +1,14 @@
-"""Packing documents into training sequences of a fixed window, cutting only those that are longer than it."""
+"""Packing documents into training sequences of a fixed window, with few cuts and little padding."""
+
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygrid.llm.packing_plan import Pack, plan_packs
-from tallygrid.llm.tasks import binary_array, map_text_slices, offsets_of, stretches
+from tallygrid.llm.packing_plan import Pack, further_cuts, plan_packs
+from tallygrid.llm.tasks import binary_array, map_text_slices, offsets_of
 from tallygrid.llm.text import id_and_text
 from tallygrid.llm.tokens import ID_TYPE, TextEncoder
 from tallygrid.operators.joins import broadcast_if_small
@@ -15,53 +17,42 @@ from tallygrid.operators.reuse import checkpointed
 _SLOT = ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
-def cut_pieces(docs: DataFrame, encoder: TextEncoder, window: int, end_id: int) -> DataFrame:
-    """``(doc_id, start, length, ids, doc_tokens)``: each row's ids and ``end_id``, cut after every full window.
-
-    A null or empty text is the end id alone, and a text may have any length. Every row gives its own pieces, also with
-    a null or repeated id. No rows give no rows.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
-
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = shared.value.encode(batch["text"])
-        totals = np.diff(offsets) + 1
-        piece_counts = -(-totals // window)
-        owners = np.repeat(np.arange(len(batch)), piece_counts)
-        starts = window * stretches(np.zeros_like(totals), piece_counts)
-        lengths = np.minimum(totals[owners] - starts, window)
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(owners),
-                "start": starts,
-                "length": lengths,
-                "ids": binary_array(np.insert(ids, offsets[1:], end_id), offsets_of(lengths)),
-                "doc_tokens": totals[owners],
-            }
-        )
-
-    schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
-    return map_text_slices(docs.select(*id_and_text()), cut, schema)
-
+def pack_documents(
+    docs: DataFrame,
+    encoder: TextEncoder,
+    window: int,
+    end_id: int,
+    content: Column | str = "ids",
+    max_padding: float = 0.02,
+) -> DataFrame:
+    """``(doc_id, start, length, content, doc_tokens, sequence_id, offset)`` for every piece of every row.
 
-def pack_pieces(pieces: DataFrame, window: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces ``(doc_id, start, length)``, replacing any columns of those names.
+    A row's ids are followed by ``end_id`` and cut after every full window. Only if the lengths left would force more
+    than ``max_padding`` are the awkward ones cut further, which takes a second pass over the texts. Sequences are
+    numbered from 0, and each is filled without gaps from offset 0. ``content`` is what a piece keeps of its ``ids``;
+    a digest saves shuffling them where only the layout is wanted.
 
-    Sequences are numbered from 0, and each is filled without gaps from offset 0. All other columns are handed on, so
-    drop the ids first if only the layout is wanted. Pieces of one length are dealt to their places by a hash of id and
-    start, so the result does not depend on partitioning; repeated rows each get a place. No rows give no rows.
+    A null or empty text is the end id alone, and a text may have any length. Every row gives its own pieces, also with
+    a null or repeated id. Pieces of one length are dealt to their places by a hash of id and start, so the result does
+    not depend on partitioning. No rows give no rows.
 
     Only the histogram of lengths is collected, and only the plan is broadcast. The window bounds both.
     """
-    handed_on = F.struct("*").dropFields("sequence_id", "offset").alias("piece")
-    rows = checkpointed(pieces.select(handed_on, "length", F.xxhash64("doc_id", "start").alias("draw")))
-    histogram = dict(rows.groupBy("length").count().collect())
-    slots = _slots(pieces.sparkSession, plan_packs(histogram, window))
+
+    def pieces(cuts: Mapping[int, Sequence[int]]) -> tuple[DataFrame, dict[int, int]]:
+        cut = _cut_pieces(docs, encoder, window, end_id, cuts)
+        stored = checkpointed(cut.select("doc_id", "start", "length", content, "doc_tokens"))
+        return stored, dict(stored.groupBy("length").count().collect())
+
+    rows, histogram = pieces({})
+    if cuts := further_cuts(histogram, window, max_padding):
+        rows, histogram = pieces(cuts)
+    slots = _slots(docs.sparkSession, plan_packs(histogram, window))
 
     rank, place = F.col("rank"), F.col("rank") - F.col("first_rank")
     fits = (F.col("length") == F.col("slot_length")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     return _ranked_within_length(rows, histogram, window).join(slots, fits).select(
-        "piece.*",
+        *rows.columns,
         (F.col("first_sequence") + F.call_function("div", place, F.col("copies"))).alias("sequence_id"),
         (F.col("first_offset") + place % F.col("copies") * F.col("length")).alias("offset"),
     )
@@ -82,12 +73,42 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataF
     return sequences.withColumn("ids", F.concat("ids", padding))
 
 
+def _cut_pieces(
+    docs: DataFrame, encoder: TextEncoder, window: int, end_id: int, cuts: Mapping[int, Sequence[int]]
+) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def piece_lengths(total: int) -> list[int]:
+        windows, rest = divmod(total, window)
+        return [*[window] * windows, *cuts.get(rest, [rest] if rest else [])]
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = shared.value.encode(batch["text"])
+        totals = np.diff(offsets) + 1
+        lengths = [piece_lengths(total) for total in totals.tolist()]
+        owners = np.repeat(np.arange(len(batch)), [len(own) for own in lengths])
+        bounds = offsets_of(np.concatenate(lengths))
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owners),
+                "start": bounds[:-1] - offsets_of(totals)[owners],
+                "length": np.diff(bounds),
+                "ids": binary_array(np.insert(ids, offsets[1:], end_id), bounds),
+                "doc_tokens": totals[owners],
+            }
+        )
+
+    schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
+    return map_text_slices(docs.select(*id_and_text()), cut, schema)
+
+
 def _ranked_within_length(rows: DataFrame, histogram: dict[int, int], window: int) -> DataFrame:
     """Number the pieces of each length from 0. The n pieces of a length are sorted in about √n shards."""
-    sharded = rows.withColumn("shard", F.pmod("draw", F.ceil(F.sqrt(_count_of_length(histogram, window)))))
+    draw = F.xxhash64("doc_id", "start")
+    sharded = rows.withColumn("shard", F.pmod(draw, F.ceil(F.sqrt(_count_of_length(histogram, window)))))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     shards = sharded.groupBy("length", "shard").count().select("length", "shard", earlier.alias("earlier"))
-    number = F.row_number().over(Window.partitionBy("length", "shard").orderBy("draw"))
+    number = F.row_number().over(Window.partitionBy("length", "shard").orderBy(draw))
     return sharded.join(shards, ["length", "shard"]).withColumn("rank", F.col("earlier") + number - 1)
 
 

@@ -4,6 +4,7 @@ This is non-negative least squares histogram packing (Krell et al., 2021). The s
 window and not on the corpus.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -34,6 +35,29 @@ def plan_packs(histogram: Mapping[int, int], window: int, depth: int = 3, classe
     return _with_best_fit(packs, left, window)
 
 
+def further_cuts(histogram: Mapping[int, int], window: int, max_padding: float) -> dict[int, list[int]]:
+    """The parts into which to cut the lengths, if any, that would force more than ``max_padding`` on the corpus.
+
+    Many pieces of just over half a window, say, leave gaps that nothing is left to fill. Such a length is cut after
+    the largest whole fraction of the window that it holds.
+    """
+    parts = {length: [length] for length in histogram}
+    allowed = math.ceil(sum(length * count for length, count in histogram.items()) / window / (1 - max_padding))
+    while True:
+        counts, gaps = Counter(), Counter()
+        for length, own in parts.items():
+            for part in own:
+                counts[part] += histogram[length]
+        packs = _with_best_fit([], counts, window)
+        for pack in packs:
+            gaps[pack.parts[0][0]] += pack.space * pack.repeats
+        awkward = [part for part in gaps if gaps[part] > max_padding * part * counts[part] and window % part]
+        if not awkward or sum(pack.repeats for pack in packs) <= allowed:
+            return {length: own for length, own in parts.items() if len(own) > 1}
+        halves = {part: [head := window // math.ceil(window / part), part - head] for part in awkward}
+        parts = {length: [half for part in own for half in halves.get(part, [part])] for length, own in parts.items()}
+
+
 def least_squares_packs(left: Counter, window: int, depth: int, classes: int) -> list[Pack]:
     """The packs that the solved repeat counts call for, as far as there are pieces. Takes those out of ``left``."""
     step = -(-window // classes)

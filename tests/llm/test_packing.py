@@ -8,8 +8,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallygrid.llm.defaults import packed_layout, tokenizer_file
-from tallygrid.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from tallygrid.llm.packing_plan import least_squares_packs, non_negative_least_squares, plan_packs
+from tallygrid.llm.packing import assemble_sequences, pack_documents
+from tallygrid.llm.packing_plan import further_cuts, least_squares_packs, non_negative_least_squares, plan_packs
 from tallygrid.llm.tokens import TextEncoder, WordEncoder
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -53,6 +53,7 @@ def test_a_plan_holds_every_piece_with_little_padding(typical, least_solved):
             placed[length] += copies * pack.repeats
     sequences = sum(pack.repeats for pack in packs)
     assert placed == histogram and lengths.sum() > 0.99 * 2048 * sequences
+    assert not further_cuts(histogram, 2048, max_padding=0.02)
     assert sum(pack.repeats for pack in least_squares_packs(histogram, 2048, 3, 256)) >= least_solved * sequences
 
 
@@ -85,12 +86,24 @@ def test_every_id_lies_in_exactly_one_piece(spark, vocabulary):
 
 def test_repeated_and_nameless_rows_each_get_a_place_and_sequences_are_padded(spark, vocabulary):
     docs = documents(spark, ["a a a a"] * 3 + ["a a a"], ids=[1, 1, None, 2])
-    packed = pack_pieces(cut_pieces(docs, TextEncoder(vocabulary), window=8, end_id=1), window=8)
+    packed = pack_documents(docs, TextEncoder(vocabulary), window=8, end_id=1, max_padding=0.5)
     assert_gapless(by_id(packed), 8)
     a = Tokenizer.from_file(vocabulary).token_to_id("a</w>")
     sequences = [np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed, 8, pad_id=7).collect()]
     assert sorted(sequences) == [[a, a, a, 1]] + [[a, a, a, a, 1, 7, 7, 7]] * 3
 
 
+@pytest.mark.parametrize("length", [700, 1100, 1900])
+def test_copies_of_an_awkward_length_are_cut_rather_than_padded(spark, vocabulary, length):
+    docs = documents(spark, [" ".join(str(number % 7) for number in range(length - 1))] * 300)
+    pieces = by_id(pack_documents(docs, WordEncoder(vocabulary), window=2048, end_id=1))
+    assert_gapless(pieces, 2048)
+    assert 300 * length > 0.97 * 2048 * len({piece["sequence_id"] for piece in pieces})
+    ids, _ = TextEncoder(vocabulary).encode(pa.array([docs.first().text]))
+    for piece in pieces:
+        assert piece["ids"] == np.append(ids, np.uint32(1))[piece["start"] :][: piece["length"]].tobytes()
+    assert sum(piece["length"] for piece in pieces) == 300 * length
+
+
 def test_no_rows(spark):
     assert packed_layout(documents(spark, [])).count() == 0
