@@ -22,6 +22,7 @@ from tallygrid.llm.text import split_words
 # Stands in for the hash of the token that ends every text.
 END = np.uint64(0)
 
+_FEATURES = 3
 _TOKENS_AT_ONCE = 2048
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -108,7 +109,7 @@ class MaxEnt:
         gains = np.zeros(len(tokens.leaves))
         for batch, rows, shares, choices in self._decisions(tokens):
             factors = self._factors(rows)
-            gains[batch] += np.log10(factors[choices] / np.einsum("ij,ij->i", factors, shares))
+            gains[batch] += np.log10(factors.take(choices) / np.einsum("ij,ij->i", factors, shares))
         return gains
 
     def update_from(self, batches: Iterator[pa.Array]) -> np.ndarray:
@@ -117,47 +118,59 @@ class MaxEnt:
         Each row of the update holds the change in weights times the confidence in it, and then the row's new uses.
         The updates of several tasks add up.
         """
-        local = MaxEnt(self.settings, self.vocabulary, self.weights.copy(), self.uses.copy())
+        # Unlike ``copy``, ``astype`` drops the unpickled dtype that would send ``np.add.at`` down its slow path.
+        local = MaxEnt(self.settings, self.vocabulary, self.weights.astype(np.float32), self.uses.astype(np.int64))
         for texts in batches:
             local._learn(self.vocabulary.tokens(texts))
         local.weights -= self.weights
-        local.weights *= self._precision(local.uses)
+        local.weights *= self._precision(local.uses)[:, None]
         return np.column_stack([local.weights, (local.uses - self.uses).astype(np.float32)])
 
     def updated(self, update: np.ndarray) -> "MaxEnt":
         """The model after a sum of updates: changes to a rare row add up, and those to a busy one are averaged."""
         uses = self.uses + update[:, -1].astype(np.int64)
-        return MaxEnt(self.settings, self.vocabulary, self.weights + update[:, :-1] / self._precision(uses), uses)
+        weights = self.weights + update[:, :-1] / self._precision(uses)[:, None]
+        return MaxEnt(self.settings, self.vocabulary, weights, uses)
 
     def _learn(self, tokens: Tokens) -> None:
         # Scattered additions cost by the element, so two weights at a time are added as one complex number.
         pairs, width = self.weights.reshape(-1).view(np.complex64), self.settings.branching // 2
-        columns = np.tile(np.arange(width), _TOKENS_AT_ONCE)
+        columns = np.tile(np.arange(width), _FEATURES * _TOKENS_AT_ONCE)
         for _, rows, shares, choices in self._decisions(tokens):
-            gradient = self._factors(rows) * shares
-            gradient /= -np.einsum("ij->i", gradient)[:, None]
-            gradient[choices] += 1
+            # The gradient is ``errors / -totals``; that division is folded into the step sizes.
+            errors = self._factors(rows)
+            errors *= shares
+            totals = np.einsum("ij->i", errors)
+            errors.reshape(-1)[choices] -= totals
             np.add.at(self.uses, rows.reshape(-1), 1)
-            for own in rows:
-                step = (gradient / self._precision(self.uses.take(own))).reshape(-1).view(np.complex64)
-                np.add.at(pairs, np.repeat(own * width, width) + columns[: len(step)], step)
+            sizes = -1 / (totals * self._precision(self.uses.take(rows)))
+            steps = np.einsum("ij,ki->kij", errors, sizes, order="C").reshape(-1).view(np.complex64)
+            places = np.repeat(rows * width, width)
+            places += columns[: len(steps)]
+            np.add.at(pairs, places, steps)
 
     def _precision(self, uses: np.ndarray) -> np.ndarray:
-        return (self.settings.prior_precision + self.settings.curvature * uses).astype(np.float32)[:, None]
+        return (self.settings.prior_precision + self.settings.curvature * uses).astype(np.float32)
 
     def _factors(self, rows: np.ndarray) -> np.ndarray:
-        return np.exp(self.weights.take(rows, axis=0).sum(axis=0).clip(-40, 40))
+        logits = self.weights.take(rows[0], axis=0)
+        for own in rows[1:]:
+            logits += self.weights.take(own, axis=0)
+        return np.exp(logits.clip(-40, 40, out=logits), out=logits)
 
-    def _decisions(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, tuple]]:
-        """Per mini-batch and level: the table rows by feature, the classes' plain shares, and the classes chosen."""
+    def _decisions(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per mini-batch and level: the table rows by feature, the classes' plain shares, and which are chosen."""
         branching, levels, features = self.settings.branching, self.settings.levels, self._features(tokens)
+        leaves = np.arange(self.vocabulary.leaf_count)
+        paths = [np.divmod(leaves // branching ** (levels - 1 - level), branching) for level in range(levels)]
+        firsts = branching * np.arange(_TOKENS_AT_ONCE)
         for start in range(0, len(tokens.leaves), _TOKENS_AT_ONCE):
             batch = slice(start, start + _TOKENS_AT_ONCE)
             for level, shares in enumerate(self.vocabulary.class_shares):
-                parents, chosen = np.divmod(tokens.leaves[batch] // branching ** (levels - 1 - level), branching)
-                keys = (features[:, batch] + parents + branching**level).view(np.uint64)
+                parents, chosen = (part.take(tokens.leaves[batch]) for part in paths[level])
+                keys = (features[:, batch] + (parents + branching**level)).view(np.uint64)
                 rows = (keys * _GOLDEN_RATIO >> (64 - self.settings.hash_bits)).view(np.int64)
-                yield batch, rows, shares.take(parents, axis=0), (np.arange(len(chosen)), chosen)
+                yield batch, rows, shares.take(parents, axis=0), firsts[: len(chosen)] + chosen
 
     def _features(self, tokens: Tokens) -> np.ndarray:
         """A number for the bigram, the skip and the trigram history of each token, with room below it for a class."""
