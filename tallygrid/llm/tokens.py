@@ -1,5 +1,6 @@
 """Token ids from a ``tokenizers`` file. A run of ids is kept as bytes: little-endian unsigned 32-bit integers."""
 
+import os
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -24,6 +25,8 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so a pool of threads would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
