@@ -20,7 +20,9 @@ from tallygrid.operators.reuse import checkpointed
 
 # Covers the rounding of the few single-precision steps that follow the exact product of codes.
 _ROUNDING_SLACK = 1e-5
-_ROWS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 1 << 21
+# Every vector is sent once per block of its label. So beyond this many blocks they grow, as far as memory allows.
+_FEW_BLOCKS, _BLOCK_NUMBERS = 8, 1 << 21
 _FINGERPRINT = ["hash_a", "hash_b"]
 
 
@@ -59,7 +61,7 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, block_row
     is kept. A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or holds a null
     or non-finite number. Repeated rows count as one vector and each get its result. No rows give no rows.
 
-    Equal vectors are compared once, and a label of any size is spread over tasks in tiles of ``block_rows`` squared.
+    Equal vectors are compared once, and a label of any size is spread over tasks, in blocks from ``block_rows`` up.
     No link is missed, so the work is quadratic in the distinct vectors of a label: let labels be clusters.
     """
     embedding = F.col("embedding")
@@ -77,7 +79,8 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, block_row
         .agg(F.min("vec_id").cast("long").alias("node"), F.count_distinct("vec_id").alias("copies"))
     )
 
-    sizes = distinct.groupBy("group").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    blocks = F.greatest(F.least(F.count("*") / block_rows, F.lit(_FEW_BLOCKS)), F.sum("numbers") / _BLOCK_NUMBERS)
+    sizes = distinct.withColumn("numbers", F.size(embedding)).groupBy("group").agg(F.ceil(blocks).alias("blocks"))
     dealt = skew_safe_join(distinct, sizes, ["group"]).withColumns(
         {"block": block_among(F.col("blocks")), "open_blocks": F.col("blocks")}
     )
@@ -108,8 +111,9 @@ def _link_tile(tile: Tile, min_cosine: float) -> pa.RecordBatch:
     quantised, copies = quantise(vectors / norms[:, None]), rows["copies"].to_numpy()
 
     labels, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for start in range(0, tile.left_end, _ROWS_AT_ONCE):
-        stop, first = min(start + _ROWS_AT_ONCE, tile.left_end), max(start, tile.right_start)
+    step = max(1, _PAIRS_AT_ONCE // len(rows))
+    for start in range(0, tile.left_end, step):
+        stop, first = min(start + step, tile.left_end), max(start, tile.right_start)
         possible = highest_cosines(quantised.part(start, stop), quantised.part(first)) >= min_cosine
         if first < stop:
             possible = np.triu(possible, 1)

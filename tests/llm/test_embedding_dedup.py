@@ -25,17 +25,18 @@ def test_the_bound_is_never_below_the_cosine_and_seldom_far_above(dimensions):
     assert excess.min() >= 0 and np.median(excess) < 0.08
 
 
-@pytest.mark.parametrize("block_rows", [40, 2048])
+@pytest.mark.parametrize("block_rows", [40, 4000])
 def test_links_equal_brute_force(spark, block_rows):
-    chooser = np.random.default_rng(2)
-    vectors = chooser.normal(size=(20, 16))[chooser.integers(20, size=800)] + 0.17 * chooser.normal(size=(800, 16))
-    vectors[700:] = vectors[chooser.integers(10, size=100)]
-    labels = chooser.integers(2, size=800)
-    linked = (units(vectors) @ units(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(800, dtype=bool)
-    expected = components(list(range(800)), np.argwhere(linked).tolist())
-
-    found = outcomes(spark, list(zip(range(800), vectors.tolist(), labels.tolist())), block_rows=block_rows)
-    assert found == [(linked[number].sum(), expected[number], expected[number] == number) for number in range(800)]
+    chooser, count = np.random.default_rng(2), 4000
+    centres = chooser.normal(size=(100, 16))
+    vectors = centres[chooser.integers(100, size=count)] + 0.17 * chooser.normal(size=(count, 16))
+    vectors[-100:] = vectors[chooser.integers(10, size=100)]
+    labels = chooser.integers(2, size=count)
+    linked = (units(vectors) @ units(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(count, dtype=bool)
+    expected = components(list(range(count)), np.argwhere(linked).tolist())
+
+    found = outcomes(spark, list(zip(range(count), vectors.tolist(), labels.tolist())), block_rows=block_rows)
+    assert found == [(linked[number].sum(), expected[number], expected[number] == number) for number in range(count)]
 
 
 def test_unusable_rows_link_with_nothing(spark):
