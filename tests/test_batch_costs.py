@@ -29,7 +29,10 @@ def rows_read_and_written(spark, action):
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    stages = map(context.statusStore().lastStageAttempt, range(first_stage, context.dagScheduler().nextStageId()))
+    # Spark forgets skipped stages first, and those have read and written nothing.
+    numbers = range(first_stage, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    stages = map(context.statusStore().lastStageAttempt, known)
     return sum(stage.inputRecords() + stage.outputRecords() for stage in stages)
 
 
