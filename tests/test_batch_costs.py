@@ -1,6 +1,9 @@
 """A small batch must read and write about as many rows whether the stored history is one month long or ten."""
 
+from contextlib import suppress
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallygrid.functions.periods import REPORT_DATE, DayRange, month_start
@@ -29,11 +32,13 @@ def rows_read_and_written(spark, action):
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
-    # Spark forgets skipped stages first, and those have read and written nothing.
-    numbers = range(first_stage, context.dagScheduler().nextStageId())
-    known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
-    stages = map(context.statusStore().lastStageAttempt, known)
-    return sum(stage.inputRecords() + stage.outputRecords() for stage in stages)
+    rows = 0
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        # Spark forgets skipped stages first, and those have read and written nothing.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            rows += stage.inputRecords() + stage.outputRecords()
+    return rows
 
 
 def live_revenue(spark, folder):
