@@ -35,6 +35,26 @@ DATE_LAYOUTS = {
     "d MMMM yyyy": rf"\d\d? {_MONTH} {_YEAR}",
 }
 
+# The countries whose international bank account numbers have so many characters (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
+
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 
 
@@ -57,6 +77,7 @@ def pseudonymise(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
     These are replaced, and keep their punctuation:
 
     - ``card``: 13 to 19 digits that pass the Luhn check. The first digit stays and the check digit is valid again.
+    - ``iban``: account numbers of the ``IBAN_COUNTRIES`` with right check digits, which are right again afterwards.
     - ``phone``: North American numbers, and others of 8 to 15 digits after a plus. The last ten digits change.
     - ``ssn``: social security numbers with an area, group and serial that can be issued.
     - ``ipv4``: four numbers up to 255, each of which keeps its width.
@@ -64,7 +85,8 @@ def pseudonymise(docs: DataFrame, key: str, restore: bool = False) -> DataFrame:
     - ``email``: the ASCII letters and digits before the at sign.
 
     Look-alikes that fail validation stay, and so does everything else. With ``restore`` the same key turns pseudonyms
-    back; only a date with slashes can come back differently, if its pseudonym also reads in an earlier layout.
+    back. Only a value with two readings can come back differently, if its pseudonym is valid in the earlier one: a
+    date with slashes, or a card that is the last four of five groups of digits.
 
     Every row is treated on its own, in time linear in its length and without a shuffle, so ids may be null or repeat.
     A null text stays null and an empty one empty, with nothing replaced. No rows give no rows.
@@ -160,11 +182,29 @@ def _numbers(text: Column, pattern: str = r"\d") -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0).cast("array<int>")
 
 
-def _with_digits(text: Column, new_digits: Column) -> Column:
-    parts = F.zip_with(F.split(text, r"\d"), new_digits, lambda gap, digit: F.concat_ws("", gap, digit.cast("string")))
+def _with_digits(text: Column, new_digits: Column, digit: str = r"\d") -> Column:
+    parts = F.zip_with(F.split(text, digit), new_digits, lambda gap, new: F.concat_ws("", gap, new.cast("string")))
     return F.array_join(parts, "")
 
 
+def _characters(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("."), 0)
+
+
+def _alphabet(character: Column) -> Column:
+    alphabets = (ascii_lowercase, ascii_uppercase, digits)
+    return F.coalesce(*[F.when(F.lit(letters).contains(character), letters) for letters in alphabets], character)
+
+
+def _spelling(text: Column) -> Column:
+    """Every character as a symbol of its alphabet. All but ASCII letters and digits are alone in theirs."""
+    return F.transform(_characters(text), lambda c: _symbol(F.position(c, _alphabet(c)) - 1, F.length(_alphabet(c))))
+
+
+def _respelled(text: Column, values: Column) -> Column:
+    return F.zip_with(_characters(text), values, lambda c, value: F.substring(_alphabet(c), value + 1, F.lit(1)))
+
+
 def _card_format() -> Format:
     def luhn_remainder(number: Column) -> Column:
         doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
@@ -182,6 +222,53 @@ def _card_format() -> Format:
     return Format("card", pattern, read, write, lambda text: luhn_remainder(_numbers(text)) == 0)
 
 
+def _card_among_five_groups(pattern: str, start: int) -> Format:
+    """A card in four groups beside a fifth, such as a year. Only the check digit tells which four are the card."""
+    card = _card_format()
+
+    def number(text: Column) -> Column:
+        return F.substring(text, start, 19)
+
+    return Format(
+        card.kind,
+        pattern,
+        lambda text: card.read(number(text)),
+        lambda text, values: F.overlay(text, card.write(number(text), values), start),
+        lambda text: card.is_valid(number(text)),
+        after=r"(?![0-9A-Za-z@]|[./-]\d| \d{4})",
+    )
+
+
+def _iban_format() -> Format:
+    def account(text: Column) -> Column:
+        return F.regexp_replace(text, "^....| ", "")
+
+    def heading(text: Column, characters: Column) -> Column:
+        """The text's country, and the check digits that an account of these characters has there."""
+
+        def carried(remainder: Column, character: Column) -> Column:
+            value = F.conv(character, 36, 10).cast("int")
+            return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+        country = F.substring(text, 1, 2)
+        remainder = F.aggregate(F.concat(characters, _characters(country)), F.lit(0), carried)
+        return F.format_string("%s%02d", country, 98 - remainder * 100 % 97)
+
+    def is_valid(text: Column) -> Column:
+        return text.startswith(heading(text, _characters(account(text))))
+
+    def write(text: Column, values: Column) -> Column:
+        changed = _respelled(account(text), values)
+        return _with_digits(text, F.concat(_characters(heading(text, changed)), changed), digit="[0-9A-Z]")
+
+    by_length = [
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ]
+    pattern = rf"(?=[A-Z][A-Z]\d)(?:{'|'.join(by_length)})"
+    return Format("iban", pattern, lambda text: _spelling(account(text)), write, is_valid)
+
+
 def _phone_format() -> Format:
     def kept_digits(text: Column) -> Column:
         return F.greatest(F.size(_numbers(text)) - 10, text.startswith("+").cast("int"))
@@ -204,7 +291,7 @@ def _phone_format() -> Format:
         changed = F.zip_with(ranges(text), values, lambda place, value: place["lowest"] + value)
         return _with_digits(text, F.concat(F.slice(_numbers(text), 1, kept_digits(text)), changed))
 
-    north_american = r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1(?: \d{3}){2} \d{4}"
+    north_american = r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+1(?: \d{3}){2} \d{4}"
     international = r"\+[1-9](?:[ -]?\(?\d\)?){6,13}[ -]?\d"
     return Format("phone", f"{north_american}|{international}", read, write, after=r"(?![0-9A-Za-z]|[.-]\d)")
 
@@ -260,18 +347,11 @@ def _date_format(layout: str, pattern: str) -> Format:
 
 
 def _email_format() -> Format:
-    def characters(text: Column) -> Column:
-        return F.regexp_extract_all(F.substring_index(text, "@", 1), F.lit("."), 0)
-
-    def alphabet(character: Column) -> Column:
-        alphabets = (ascii_lowercase, ascii_uppercase, digits)
-        return F.coalesce(*[F.when(F.lit(letters).contains(character), letters) for letters in alphabets], character)
-
     def read(text: Column) -> Column:
-        return F.transform(characters(text), lambda c: _symbol(F.position(c, alphabet(c)) - 1, F.length(alphabet(c))))
+        return _spelling(F.substring_index(text, "@", 1))
 
     def write(text: Column, values: Column) -> Column:
-        changed = F.zip_with(characters(text), values, lambda c, value: F.substring(alphabet(c), value + 1, F.lit(1)))
+        changed = _respelled(F.substring_index(text, "@", 1), values)
         return F.concat_ws("@", F.array_join(changed, ""), F.substring_index(text, "@", -1))
 
     pattern = _MAILBOX + r"{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,63}"
@@ -280,6 +360,9 @@ def _email_format() -> Format:
 
 FORMATS: Sequence[Format] = (
     _email_format(),
+    _iban_format(),
+    _card_among_five_groups(r"[2-6]\d{3}(?: \d{4}){4}", start=1),
+    _card_among_five_groups(r"[2-6]\d{3} [2-6]\d{3}(?:[ -]\d{4}){3}", start=6),
     _card_format(),
     _phone_format(),
     _ssn_format(),

@@ -14,6 +14,11 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "DE89370400440532013000": "iban",
+    "DE89 3704 0044 0532 0130 00": "iban",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "(212) 555 0142": "phone",
     "+1 (212) 555-0142": "phone",
     "212-555-0142": "phone",
     "+1 (112) 555-0142": "phone",
@@ -31,7 +36,8 @@ VALUES = {
 }
 LOOK_ALIKES = (
     "4111111111111112 0.4111111111111111 x4111111111111111 666-12-3456 123-00-4567 256.1.1.1 1.2.3.4.5 01.2.3.4 "
-    "2021-02-29 1899-12-31 31/31/2020 version 2.0. 1234567 @handle a@b 3.14159"
+    "2021-02-29 1899-12-31 31/31/2020 version 2.0. 1234567 @handle a@b 3.14159 DE88370400440532013000 "
+    "XX89370400440532013000 in 2019 2020 2021 2022 2023"
 )
 
 
@@ -43,6 +49,14 @@ def digits_of(text):
     return re.sub(r"\D", "", text)
 
 
+def shape_of(text):
+    return re.sub("[A-Z]", "A", re.sub(r"\d", "0", text))
+
+
+def passes_mod_97(iban):
+    return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
+
+
 def passes_luhn(number):
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(number))) % 10 == 0
 
@@ -58,7 +72,9 @@ def test_every_value_becomes_another_valid_value_of_its_kind(spark, pseudonyms):
     assert [(row["text"], row["kinds"]) for row in again] == [(value, [kind]) for value, kind in VALUES.items()]
     for value, pseudonym in pseudonyms.items():
         if not re.search("[a-z]", value):
-            assert re.sub(r"\d", "0", value) == re.sub(r"\d", "0", pseudonym)
+            assert shape_of(value) == shape_of(pseudonym)
+        if VALUES[value] == "iban":
+            assert pseudonym[:2] == value[:2] and passes_mod_97(pseudonym.replace(" ", ""))
         if VALUES[value] == "card":
             assert pseudonym[0] == value[0] and passes_luhn(digits_of(pseudonym))
     assert IPv4Address(pseudonyms["203.0.113.47"])
@@ -68,6 +84,7 @@ def test_every_value_becomes_another_valid_value_of_its_kind(spark, pseudonyms):
 def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert pseudonyms["4111111111111111"] == digits_of(pseudonyms["4111 1111 1111 1111"])
     assert digits_of(pseudonyms["+1 (212) 555-0142"]) == "1" + digits_of(pseudonyms["212-555-0142"])
+    assert pseudonyms["DE89370400440532013000"] == pseudonyms["DE89 3704 0044 0532 0130 00"].replace(" ", "")
     layouts = {"2020-02-29": "%Y-%m-%d", "29.02.2020": "%d.%m.%Y", "February 29, 2020": "%B %d, %Y"}
     assert len({datetime.strptime(pseudonyms[value], layout) for value, layout in layouts.items()}) == 1
 
@@ -78,6 +95,13 @@ def test_neighbouring_values_are_each_replaced_in_place(spark, pseudonyms):
     assert texts == [f"See {pseudonyms[left]} {pseudonyms[right]}." for left, right in pairs]
 
 
+def test_a_year_beside_a_card_does_not_hide_it(spark, pseudonyms):
+    def sentences(card):
+        return [f"until 2031 {card}.", f"{card} 2031", f"2031 {card} 123", f"2031 {card.replace(' ', '-')}"]
+
+    assert changed(spark, sentences("4111 1111 1111 1111")) == sentences(pseudonyms["4111 1111 1111 1111"])
+
+
 def test_another_key_gives_other_pseudonyms(spark, pseudonyms):
     assert not set(changed(spark, list(VALUES), key="other key")) & set(pseudonyms.values())
     with pytest.raises(ValueError, match="key"):
