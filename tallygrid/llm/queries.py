@@ -13,7 +13,7 @@ from tallygrid.llm.lm_scoring import score_texts, train_maxent
 from tallygrid.llm.minhash import MinHash, near_duplicates
 from tallygrid.llm.pii import pseudonymise
 from tallygrid.llm.tokens import ID_TYPE
-from tallygrid.llm.url_filter import judge_urls
+from tallygrid.llm.url_filter import judge_urls, lacks_prose
 
 
 def feistel_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ def hierarchical_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_template_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page allowed or blocked by the rules, or else by the templates learned from the pages that they cover."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Every page allowed or blocked by the rules, or else by whether the pages of its path template hold prose."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, label=lacks_prose(F.col("html")))
 
 
 def maxent_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,10 @@ VARIABLE_PARTS = {
 }
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# What a page does not show as its own text. Whatever is left open runs to the end, so nothing is scanned twice.
+_MARKUP = (
+    r"(?is)<(?:(script|style|nav|footer)\b.*?(?:</\1>|\z)|!--.*?(?:-->|\z)|[a-z/!][^>]*+>?)|&#?\w{1,32};|\s++"
+)
 _COUNTS = ("urls", "labelled", "bad")
 
 
@@ -91,6 +95,16 @@ def judge_urls(
     )
 
 
+def lacks_prose(html: Column, min_letters: int = 100) -> Column:
+    """A label for fetched pages, where none are given: bad if the page's own text has few letters, or mostly signs.
+
+    One such label is often wrong, which is why only templates are judged by them. A null page has no label.
+    """
+    shown = F.regexp_replace(html.cast("string"), _MARKUP, "")
+    letters = F.length(F.regexp_replace(shown, r"[^\p{L}\p{M}]++", ""))
+    return letters < F.greatest(F.lit(min_letters), F.length(shown) / 2)
+
+
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     host, path = F.col("host"), F.col("path")
     fitting = [

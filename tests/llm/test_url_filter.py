@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.llm.defaults import URL_RULES
-from tallygrid.llm.url_filter import judge_urls
-from tests.llm.corpus import by_id, documents, runs_python, with_clashing_columns
+from tallygrid.llm.queries import url_template_filter
+from tallygrid.llm.url_filter import judge_urls, lacks_prose
+from tests.llm.corpus import by_id, documents, prose, runs_python, with_clashing_columns
 
 
 def pages(spark, urls, ids=None, **columns):
@@ -70,3 +71,30 @@ def test_long_urls_odd_ids_and_no_rows(spark):
     judged = by_id(judge_urls(pages(spark, ["http://a.net" + "/x" * 100_000] * 3, ids=[1, 1, None])), "page_id")
     assert [(row["template"], row["verdict"]) for row in judged] == [("/x/x/x/x/x/x/**", "allow")] * 3
     assert judge_urls(pages(spark, []), URL_RULES).count() == 0
+
+
+def test_only_a_pages_own_letters_count_as_prose(spark):
+    text = prose(1, 60)
+    expected = {
+        f"<p>{text}</p>": False,
+        f"<p>1 < 2 {text}": False,
+        f"<NAV>{text}</NAV><script>'<p>{text}'</script><!-- > {text} --><a title='{text}'>Sign in</a>": True,
+        f"<p>{text} {'$!' * 500}</p>": True,
+        "&nbsp;" * 100: True,
+        "<script " * 100_000: True,
+        "": True,
+        None: None,
+    }
+    labelled = documents(spark, list(expected)).withColumn("label", lacks_prose(F.col("text")))
+    assert [row["label"] for row in by_id(labelled)] == list(expected.values())
+
+
+def test_templates_of_empty_pages_are_blocked_unless_a_rule_allows_them(spark, tmp_path):
+    story, form = f"<p>{prose(1, 60)}</p>", "<form>Sign in</form>"
+    sections = {"a.net/story": (story, "allow"), "a.net/login": (form, "block"), "a.org/login": (form, "allow")}
+    rows = [(f"http://{section}/{number}", *page) for section, page in sections.items() for number in range(30)]
+    rows += [("http://a.net/story/31", form, "allow"), ("http://a.net/login/31", None, "block")]
+    urls, html, verdicts = map(list, zip(*rows))
+    pages(spark, urls, html=html).write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_template_filter(spark, str(tmp_path))
+    assert [row["verdict"] for row in by_id(judged, "page_id")] == verdicts
