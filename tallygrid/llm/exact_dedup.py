@@ -34,7 +34,11 @@ _DOCUMENT = "doc_id long, text string"
 _LOCATOR = ["file", "row"]
 # With its file name, a locator weighs about as much in a broadcast as this many rows of a few numbers.
 _LOCATOR_WEIGHT = 5
-_SIGHTING = "doc_id long, file string, row long, chars long, digest binary, first_id long, colliding_text string"
+_FIRST_LOCATOR = ["first_file", "first_row"]
+_SIGHTING = (
+    "doc_id long, file string, row long, chars long, digest binary, "
+    "first_id long, first_file string, first_row long, colliding_text string"
+)
 
 
 @dataclass(frozen=True)
@@ -85,7 +89,7 @@ class DedupStream:
         whole. No rows give no rows.
         """
         sightings = self.sightings()
-        text_key = ["digest", "colliding_text"]
+        text_key = [*_FIRST_LOCATOR, "colliding_text"]
         preference = F.struct(-F.col("chars"), F.isnull("doc_id"), "doc_id", *_LOCATOR)
         groups = sightings.groupBy(*text_key).agg(F.min(preference).alias("best"), F.count("*").alias("group_size"))
         return skew_safe_join(sightings, groups, text_key).select(
@@ -98,7 +102,7 @@ class DedupStream:
         )
 
     def sightings(self) -> DataFrame:
-        """The log: every row with its locator, its digest, and the id under which the state knows that digest.
+        """The log: every row with its locator, its digest, and the id and locator that the state holds for it.
 
         ``colliding_text`` is empty unless the row's bytes differ from those of that first document.
         """
@@ -113,11 +117,12 @@ class DedupStream:
         entries = batch.where(F.isnotnull("first")).select("key", "first")
         is_hit = ~_is_at("first")
         seen, hit_count = checkpointed_with(skew_safe_join(arrivals, entries, ["key"]), F.count_if(is_hit))
+        entry = {"first_id": "first.doc_id", "first_file": "first.file", "first_row": "first.row"}
+        seen = seen.withColumns({name: F.col(field) for name, field in entry.items()})
         checked = seen.where(~is_hit).withColumn("colliding_text", F.lit(""))
         if hit_count:
             checked = checked.unionByName(_compared(seen.where(is_hit), hit_count))
-        log = checked.withColumn("first_id", F.col("first.doc_id")).drop("key", "first")
-        publish(log, f"{self.folder}/log/batch={number}")
+        publish(checked.drop("key", "first"), f"{self.folder}/log/batch={number}")
 
 
 def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:
@@ -145,7 +150,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def _compared(hits: DataFrame, hit_count: int) -> DataFrame:
     """Add ``colliding_text`` to hits: empty if the bytes are those of the first document, else a mark and the bytes."""
-    wanted = hits.select(*_LOCATOR).union(hits.select("first.file", "first.row")).distinct()
+    wanted = hits.select(*_LOCATOR).union(hits.select(*_FIRST_LOCATOR)).distinct()
     # One name per file, of which the stream's own listing holds more.
     files = [_escaped(unquote(row.file)) for row in wanted.select("file").distinct().collect()]
     stored = hits.sparkSession.read.schema(_DOCUMENT).parquet(*files)
@@ -154,10 +159,9 @@ def _compared(hits: DataFrame, hit_count: int) -> DataFrame:
         .join(broadcast_if_small(wanted, _LOCATOR_WEIGHT * 2 * hit_count), _LOCATOR, "left_semi")
         .select(*_LOCATOR, _normalised().alias("text"))
     )
-    originals = texts.toDF("first_file", "first_row", "first_text")
-    pairs = hits.join(texts, _LOCATOR).withColumns({"first_file": F.col("first.file"), "first_row": F.col("first.row")})
+    pairs = hits.join(texts, _LOCATOR).join(texts.toDF(*_FIRST_LOCATOR, "first_text"), _FIRST_LOCATOR)
     collision = F.when(F.col("text") == F.col("first_text"), "").otherwise(F.concat(F.lit("!"), "text"))
-    return pairs.join(originals, ["first_file", "first_row"]).select(*hits.columns, collision.alias("colliding_text"))
+    return pairs.select(*hits.columns, collision.alias("colliding_text"))
 
 
 def _normalised() -> Column:
