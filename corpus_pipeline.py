@@ -35,7 +35,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id.
 
-    Rows without words or without an id stay, and rows that share an id stay or go together.
+    Rows without words or without an id stay, and rows that share an id are each judged by their own text.
     """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, min_percent=80))
 

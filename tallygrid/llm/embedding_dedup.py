@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.tiles import Tile, block_among, connect, map_tiles
+from tallygrid.llm.tiles import Tile, connect, map_tiles
 from tallygrid.operators.graph import connected_components
 from tallygrid.operators.joins import skew_safe_join
 from tallygrid.operators.reuse import checkpointed
@@ -59,7 +59,8 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, block_row
     Vectors are linked if their labels and lengths are equal and their cosine is at least ``min_cosine``; equal vectors
     always are. ``n_links`` counts the other vectors that are linked directly, and the smallest id that links can reach
     is kept. A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or holds a null
-    or non-finite number. Repeated rows count as one vector and each get its result. No rows give no rows.
+    or non-finite number. Repeated rows count as one vector and each get its result. Different vectors under one id
+    count their links apart, and may join their components. No rows give no rows.
 
     Equal vectors are compared once, and a label of any size is spread over tasks, in blocks from ``block_rows`` up.
     No link is missed, so the work is quadratic in the distinct vectors of a label: let labels be clusters.
@@ -82,7 +83,7 @@ def embedding_duplicates(vectors: DataFrame, min_cosine: float = 0.98, block_row
     blocks = F.greatest(F.least(F.count("*") / block_rows, F.lit(_FEW_BLOCKS)), F.sum("numbers") / _BLOCK_NUMBERS)
     sizes = distinct.withColumn("numbers", F.size(embedding)).groupBy("group").agg(F.ceil(blocks).alias("blocks"))
     dealt = skew_safe_join(distinct, sizes, ["group"]).withColumns(
-        {"block": block_among(F.col("blocks")), "open_blocks": F.col("blocks")}
+        {"block": F.pmod("hash_a", "blocks"), "open_blocks": F.col("blocks")}
     )
     schema = "hash_a long, hash_b long, node long, root long, links long"
     found = checkpointed(map_tiles(dealt, partial(_link_tile, min_cosine=min_cosine), schema))

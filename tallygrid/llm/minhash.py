@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm.tasks import factorised, list_array, map_text_slices, offsets_of
-from tallygrid.llm.text import id_and_text, scrambled, split_words
-from tallygrid.llm.tiles import spanning_links
+from tallygrid.llm.text import id_and_text, scrambled, split_words, text_or_empty
+from tallygrid.llm.tiles import Buckets, spanning_links
 from tallygrid.operators.graph import connected_components
 from tallygrid.operators.joins import broadcast_if_small, skew_safe_join
 from tallygrid.operators.reuse import checkpointed, checkpointed_with
@@ -34,7 +34,10 @@ MISSED_BY_BANDS = 1e-5
 ESTIMATE_MARGIN = 5
 
 _SHINGLES_AT_ONCE = 512
-_SKETCH = "doc_id long, n_shingles long, set_digest binary, signature binary, bands array<long>"
+_TEXT_KEY = ["doc_id", "text_hash"]
+# With its signature, a row weighs about as much in a broadcast as this many rows of a few numbers.
+_SIGNATURE_WEIGHT = 4
+_SKETCH = "doc_id long, text_hash long, n_shingles long, set_digest binary, signature binary, bands array<long>"
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,10 @@ class MinHash:
 
         return max((rows for rows in range(1, self.permutations + 1) if missed(rows) <= MISSED_BY_BANDS), default=1)
 
+    @property
+    def bands(self) -> int:
+        return self.permutations // self.band_rows
+
     @cached_property
     def lowest_estimate(self) -> float:
         chance, threshold = 2.0**-self.bits, self.min_percent / 100
@@ -86,7 +93,7 @@ class MinHash:
         return sets
 
     def sketch(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        """Per document: the size and a digest of its set, its packed signature, and a bucket for each band."""
+        """In place of each text: the size and a digest of its set, its packed signature, and a bucket per band."""
         sets = self.shingle_sets(docs["text"])
         seeds = scrambled(np.arange(1, self.permutations + 1, dtype=np.uint64))
         factors, terms = (seeds.astype(np.uint32) | 1)[:, None], (seeds >> 32).astype(np.uint32)[:, None]
@@ -99,15 +106,14 @@ class MinHash:
         # The low bits of an affine permutation repeat those of the shingle, so the minima are scrambled first.
         values = scrambled(minima + seeds)
         planes = np.hstack([np.packbits(values.astype(np.uint8) >> bit & 1, axis=1) for bit in range(self.bits)])
-        bands = self.permutations // self.band_rows
-        buckets = values[:, : bands * self.band_rows].reshape(-1, self.band_rows).sum(axis=1).view(np.int64)
+        buckets = values[:, : self.bands * self.band_rows].reshape(-1, self.band_rows).sum(axis=1).view(np.int64)
         return pa.record_batch(
             {
-                "doc_id": docs["doc_id"],
+                **{name: docs[name] for name in docs.column_names if name != "text"},
                 "n_shingles": [len(shingles) for shingles in sets],
                 "set_digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                 "signature": [plane.tobytes() for plane in planes],
-                "bands": list_array(buckets, bands * np.arange(len(sets) + 1)),
+                "bands": list_array(buckets, self.bands * np.arange(len(sets) + 1)),
             }
         )
 
@@ -150,44 +156,58 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     null text or one without words has no shingles and no links. Texts are read whole, at any length. No link below the
     threshold is made; one right at it is missed about once in 100,000 times, and one above it far less often.
 
-    Rows that share an id are one document, with the links of all its texts. A row without an id has no links and no
-    component, and is kept. No rows give no rows.
+    Rows that share an id are each judged by their own text, so repeated rows get the same result. A row without an id
+    has no links and no component, and is kept. No rows give no rows.
     """
-    texts = docs.select(*id_and_text())
+    return _verdicts(docs, minhash).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, with all their columns."""
+    copies, copy_count = checkpointed_with(
+        _verdicts(docs, minhash).where(~F.col("kept")).select(*_TEXT_KEY), F.count("*")
+    )
+    is_copy = [docs["doc_id"] == copies["doc_id"], F.xxhash64(text_or_empty()) == copies["text_hash"]]
+    return docs.join(broadcast_if_small(copies, copy_count), is_copy, "left_anti")
+
+
+def _verdicts(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    texts = docs.select(*id_and_text()).withColumn("text_hash", F.xxhash64("text"))
     sketches = checkpointed(map_text_slices(texts, minhash.sketch, _SKETCH))
     can_link = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")]
-    sets = checkpointed(sketches.where(can_link).groupBy("set_digest").agg(F.min("doc_id").alias("node"), *alike))
+    sets = _distinct_sets(sketches.where(can_link))
 
     components = connected_components(_confirmed_links(texts, sets, minhash))
-    classes = sets.join(components, "node", "left").select("set_digest", F.coalesce("component", "node").alias("class"))
+    lowest = components.join(sets, "node").groupBy("component").agg(F.min("doc_id").alias("lowest"))
+    named = sets.join(skew_safe_join(components, lowest, ["component"]), "node", "left")
+    classes = named.select("set_digest", F.coalesce("lowest", "doc_id").alias("class"))
     rows = sketches.withColumn("set_digest", F.when(can_link, F.col("set_digest")))
     component = F.coalesce("class", "doc_id")
     return skew_safe_join(rows, classes, ["set_digest"], "left", spread_nulls_by="doc_id").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        *_TEXT_KEY, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows of the documents that ``near_duplicates`` keeps, with all their columns."""
-    copies, copy_count = checkpointed_with(
-        near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id"), F.count("*")
-    )
-    return docs.join(broadcast_if_small(copies, copy_count), docs["doc_id"] == copies["doc_id"], "left_anti")
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One sketch per set, with the smallest id that has it. Ids may repeat, so each set gets a ``node`` of its own."""
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "signature", "bands")]
+    sets = sketches.groupBy("set_digest").agg(F.min(F.struct(*_TEXT_KEY)).alias("first"), *alike)
+    return checkpointed(sets.select("*", "first.*", F.monotonically_increasing_id().alias("node")).drop("first"))
 
 
 def _confirmed_links(texts: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     row_weight = F.lit(1 / minhash.block_rows)
-    buckets = sets.select(F.explode("bands").alias("group"), "node", row_weight.alias("weight"))
-    neighbourhoods = connected_components(spanning_links(buckets, sets.select("node", "signature"), minhash.plausible))
+    buckets = sets.select(F.explode("bands").alias("group"), "node")
+    signatures = sets.select("node", "signature")
+    plausible = spanning_links(buckets.withColumn("weight", row_weight), signatures, minhash.plausible)
 
-    wanted = broadcast_if_small(neighbourhoods, neighbourhoods.count())
+    neighbours = connected_components(plausible).withColumnRenamed("component", "group").join(sets, "node")
     weight = F.greatest(row_weight, F.least(F.col("n_shingles") / minhash.block_shingles, F.lit(1.0)))
-    suspects = checkpointed(
-        texts.withColumnRenamed("doc_id", "node")
-        .join(wanted, "node")
-        .join(sets, "node")
-        .select(F.col("component").alias("group"), "node", weight.alias("weight"), "signature", "text")
+    members, member_count = checkpointed_with(
+        neighbours.select("group", "node", weight.alias("weight"), "signature", *_TEXT_KEY), F.count("*")
+    )
+    wanted = broadcast_if_small(members.drop("group", "weight"), _SIGNATURE_WEIGHT * member_count)
+    payload = checkpointed(texts.join(wanted, _TEXT_KEY).drop(*_TEXT_KEY).dropDuplicates(["node"]))
+    return spanning_links(
+        members.select("group", "node", "weight"), payload, minhash.confirmed, Buckets(buckets, minhash.bands)
     )
-    members, payload = suspects.select("group", "node", "weight"), suspects.select("node", "signature", "text")
-    return spanning_links(members, payload, minhash.confirmed)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.tasks import map_groups
 from tallygrid.operators.joins import skew_safe_join
-from tallygrid.operators.reuse import checkpointed_with
+from tallygrid.operators.reuse import checkpointed, checkpointed_with
 
 # Given the rows of a tile, a comparer tells for a row's position which of some other positions are linked with it.
 Comparer = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
@@ -28,7 +28,14 @@ class Tile(NamedTuple):
     right_start: int
 
 
-def block_among(blocks: Column) -> Column:
+class Buckets(NamedTuple):
+    """``(group, node)`` for finer groups that overlap, ``per_node`` for each node. Linked nodes share one."""
+
+    members: DataFrame
+    per_node: int
+
+
+def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
@@ -58,7 +65,9 @@ def connect(labels: np.ndarray, row: int, others: np.ndarray) -> None:
     labels[joining[labels]] = labels[row]
 
 
-def spanning_links(members: DataFrame, payload: DataFrame, comparer: Comparer) -> DataFrame:
+def spanning_links(
+    members: DataFrame, payload: DataFrame, comparer: Comparer, buckets: Buckets | None = None
+) -> DataFrame:
     """Few links ``(src, dst)`` that connect the same nodes as all links within the groups would.
 
     ``members`` is ``(group, node, weight)``, where the weights of one block add up to about 1. ``payload`` has the
@@ -66,7 +75,8 @@ def spanning_links(members: DataFrame, payload: DataFrame, comparer: Comparer) -
 
     First every block is connected on its own, together with one pivot that all blocks of its group share. Rows that
     reach the pivot need not meet again, so a huge group of near copies costs linear work. Only the other rows are then
-    compared with the whole group, tile by tile.
+    compared with the whole group, tile by tile. Where that would send a row to more tiles than it has ``buckets``, as
+    in a long chain of links, they are compared within the buckets instead.
     """
     random_node = F.min_by("node", F.xxhash64("node"))
     groups = (
@@ -75,7 +85,7 @@ def spanning_links(members: DataFrame, payload: DataFrame, comparer: Comparer) -
         .where(F.col("size") > 1)
         .drop("size")
     )
-    everywhere, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(block_among(F.col("blocks")))
+    everywhere, own = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(_block_among(F.col("blocks")))
     dealt = skew_safe_join(members, groups, ["group"]).withColumn(
         "block", F.explode(F.when(F.col("node") == F.col("pivot"), everywhere).otherwise(own))
     )
@@ -100,17 +110,31 @@ def spanning_links(members: DataFrame, payload: DataFrame, comparer: Comparer) -
     if not loose_count:
         return links
 
-    split = spanned.where(is_split)
-    layouts = split.groupBy("group").agg(_blocks_for(is_loose, "open_blocks"), _blocks_for(~is_loose, "closed_blocks"))
     opened, closed = F.col("open_blocks"), F.col("closed_blocks")
-    block = F.when(is_loose, block_among(opened)).otherwise(opened + block_among(closed))
-    unsettled = skew_safe_join(split, layouts.where(opened > 0), ["group"])
+    unsettled, most_opened = checkpointed_with(_unsettled(spanned.where(is_split), is_loose), F.max(opened))
+    if buckets and (most_opened or 0) > buckets.per_node:
+        is_crowded = opened > buckets.per_node
+        crowded = unsettled.where(is_crowded).select("node", "weight", "pivot", "root").distinct()
+        regrouped = checkpointed(crowded.join(buckets.members, "node"))
+        unsettled = unsettled.where(~is_crowded).unionByName(_unsettled(regrouped, is_loose))
+    block = F.when(is_loose, _block_among(opened)).otherwise(opened + _block_among(closed))
     redealt = unsettled.withColumns({"block": block, "blocks": opened + closed})
     return links.union(map_tiles(redealt.join(payload, "node"), span_tile, "src long, dst long"))
 
 
+def _unsettled(rows: DataFrame, is_loose: Column) -> DataFrame:
+    """The rows of the groups that may still gain a link, with the numbers of blocks for their loose and other rows."""
+    layouts = rows.groupBy("group").agg(
+        _blocks_for(is_loose, "open_blocks"),
+        _blocks_for(~is_loose, "closed_blocks"),
+        (F.min("root") < F.max("root")).alias("divided"),
+    )
+    wanted = layouts.where(F.col("divided") & (F.col("open_blocks") > 0)).drop("divided")
+    return skew_safe_join(rows.drop("blocks"), wanted, ["group"])
+
+
 def _blocks_for(counted: Column | bool, name: str) -> Column:
-    return F.ceil(F.sum(F.when(F.lit(counted), F.col("weight")))).alias(name)
+    return F.ceil(F.sum(F.when(F.lit(counted), F.col("weight")).otherwise(0))).alias(name)
 
 
 def _spanned(tile: Tile, labels: np.ndarray, comparer: Comparer) -> np.ndarray:

@@ -31,7 +31,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "_metadata key row file first kept line lines position node score component host path template purity found "
-    "start length offset ids digest block shard"
+    "start length offset ids digest block shard text_hash group weight first_file"
 ).split()
 
 

@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallygrid.llm import tiles
 from tallygrid.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.llm.corpus import ODD_TEXTS, by_id, components, documents, lower_words, prose, with_clashing_columns
 
@@ -47,6 +49,32 @@ def test_components_equal_brute_force_when_groups_span_many_blocks(spark):
     ]
 
 
+def test_a_long_chain_is_confirmed_within_its_buckets(spark, monkeypatch):
+    sent, map_groups = [], tiles.map_groups
+
+    def counting(rows, *arguments):
+        if "text" in rows.columns:
+            sent.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(tiles, "map_groups", counting)
+    # Each text is linked with the next. Those across the one wider step look similar, but are not linked.
+    starts = [9 * step + 3 * (step >= 200) for step in range(400)]
+    minhash = MinHash(shingle_words=1, permutations=128, block_shingles=100)
+    found = near_duplicates(documents(spark, [numbered(start, start + 100) for start in starts]), minhash)
+    assert [row["component_id"] for row in by_id(found)] == [0] * 200 + [200] * 200
+    assert sum(sent) < len(starts) ** 2 / 3
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    own = [prose(seed, 100) for seed in range(300)]
+    texts, ids = [*own, *[own[1]] * 3000, f"{own[0]} end", f"{own[1]} end"], [7] * 3300 + [1, 9]
+    docs = documents(spark, texts, ids)
+    found = Counter((row["doc_id"], row["component_id"]) for row in by_id(near_duplicates(docs)))
+    assert found == {(1, 1): 1, (7, 1): 1, (7, 7): 3299, (9, 7): 1}
+    assert {row["text"] for row in by_id(drop_near_duplicates(docs))} == {*own[1:], f"{own[0]} end"}
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("shared", [0, 50, 80])
 def test_the_estimate_is_corrected_for_chance_agreement(bits, shared):
