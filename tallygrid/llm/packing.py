@@ -33,7 +33,7 @@ def pack_documents(
     a digest saves shuffling them where only the layout is wanted.
 
     A null or empty text is the end id alone, and a text may have any length. Every row gives its own pieces, also with
-    a null or repeated id. Pieces of one length are dealt to their places by a hash of id and start, so the result does
+    a null or repeated id. Pieces of one length are dealt to their places by a hash of their columns, so the result does
     not depend on partitioning. No rows give no rows.
 
     Only the histogram of lengths is collected, and only the plan is broadcast. The window bounds both.
@@ -104,7 +104,7 @@ def _cut_pieces(
 
 def _ranked_within_length(rows: DataFrame, histogram: dict[int, int], window: int) -> DataFrame:
     """Number the pieces of each length from 0. The n pieces of a length are sorted in about √n shards."""
-    draw = F.xxhash64("doc_id", "start")
+    draw = F.xxhash64(*rows.columns)
     sharded = rows.withColumn("shard", F.pmod(draw, F.ceil(F.sqrt(_count_of_length(histogram, window)))))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     shards = sharded.groupBy("length", "shard").count().select("length", "shard", earlier.alias("earlier"))

@@ -105,5 +105,11 @@ def test_copies_of_an_awkward_length_are_cut_rather_than_padded(spark, vocabular
     assert sum(piece["length"] for piece in pieces) == 300 * length
 
 
+def test_the_layout_of_nameless_rows_does_not_depend_on_their_order(spark):
+    texts = [f"{left} {right}" for left in "abcdef" for right in "abcdef"]
+    layouts = [sorted(packed_layout(documents(spark, own, ids=[None] * 36)).collect()) for own in (texts, texts[::-1])]
+    assert layouts[0] == layouts[1]
+
+
 def test_no_rows(spark):
     assert packed_layout(documents(spark, [])).count() == 0
