@@ -1,9 +1,9 @@
 """Exact deduplication as a stateful stream over Parquet files of documents.
 
-The state store is RocksDB and nothing in it expires. Per digest it holds the first document seen: its id, and its
-locator, which is a file and a row in it. A later document with that digest is a hit. Both texts are then fetched by
-their locators and compared in full, so a collision of digests never merges different texts. No other text is
-shuffled, and none is kept in the state.
+The state store is RocksDB and nothing in it expires. Per digest it holds the first document seen: its id, its length,
+and its locator, which is a file and a row in it. A later document with that digest is a hit. Both texts are then
+fetched by their locators and compared in full, so a collision of digests never merges different texts. No other text
+is shuffled, and none is kept in the state.
 """
 
 import re
@@ -12,6 +12,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallygrid.llm.text import text_or_empty, without_white_space
 from tallygrid.operators.joins import broadcast_if_small, skew_safe_join, union_all
@@ -54,31 +55,39 @@ class DedupStream:
     batch_bytes: int = 1 << 40
     key_bytes: int = 16
 
-    def catch_up(self, path: str) -> None:
-        """Read the files at ``path``, a Parquet file or folder, that are new. A stopped call can be made again."""
+    def catch_up(self, path: str) -> StreamingQuery:
+        """Read the files at ``path``, a Parquet file or folder, that are new. A stopped call can be made again.
+
+        Gives the finished query, for its progress reports.
+        """
         parent, _, name = path.rstrip("/").rpartition("/")
         # A file stream takes a single file only as a pattern, hence the braces.
         pattern = f"{_escaped(parent or '.')}/{{{_escaped(name)}}}"
         reader = _session_with(self.spark, STATE_SETTINGS).readStream.schema(_DOCUMENT)
         docs = reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(pattern)
-        arrivals = docs.select(
-            "doc_id",
+        hashed = docs.select(
+            F.col("doc_id").alias("id"),
             *_locator(docs),
             F.length(text_or_empty()).cast("long").alias("chars"),
             F.unhex(F.sha2(_normalised(), 256)).alias("digest"),
-        ).withColumn("key", F.substring("digest", 1, self.key_bytes))
+        )
+        # The state and the log read the same columns from this one shuffle, so every text is read and hashed once.
+        # Spark reuses the shuffle only if no column passes through it under the source's own name.
+        sighted = hashed.repartition(*_LOCATOR).withColumnRenamed("id", "doc_id")
+        arrivals = sighted.withColumn("key", F.substring("digest", 1, self.key_bytes))
         # In a stream the current time is that of the micro-batch, also on a replay, so an entry never changes.
         timed = arrivals.withColumn("seen_at", F.current_timestamp())
-        entries = timed.groupBy("key").agg(F.min(F.struct("seen_at", "doc_id", *_LOCATOR)).alias("first"))
-        (
+        entries = timed.groupBy("key").agg(F.min(F.struct("seen_at", *sighted.columns)).alias("first"))
+        query = (
             union_all([arrivals, entries])
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/state")
             .trigger(availableNow=True)
             .foreachBatch(self._log_batch)
             .start()
-            .awaitTermination()
         )
+        query.awaitTermination()
+        return query
 
     def verdicts(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, text_sha256, file, row)`` for every row read so far.

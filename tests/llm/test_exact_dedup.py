@@ -73,3 +73,9 @@ def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
         (None, "b", "mine"),
     ]
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_a_batch_reads_every_text_once(spark, tmp_path):
+    deliver(spark, tmp_path / "inbox" / "1.parquet", ["a", "b", "a"])
+    (progress,) = DedupStream(spark, str(tmp_path / "job")).catch_up(str(tmp_path / "inbox")).recentProgress
+    assert progress.numInputRows == 3 and progress.stateOperators[0].numRowsTotal == 2
