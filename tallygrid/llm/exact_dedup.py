@@ -8,7 +8,7 @@ is shuffled, and none is kept in the state.
 
 import re
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,17 +144,34 @@ def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``DedupStream.verdicts`` keeps, with all their columns.
 
-    The rows are first landed in the shared folder, since a stream reads files and a locator points into one.
+    A stream reads files and a locator points into one. So unless ``docs`` is a plain read of a Parquet file or folder,
+    its rows are first landed in the shared folder.
     """
-    spark = docs.sparkSession
-    path = fresh_folder(spark, "landed-documents")
-    docs.write.parquet(path)
+    spark, path = docs.sparkSession, _stored_at(docs)
+    if path is None:
+        path = fresh_folder(spark, "landed-documents")
+        docs.write.parquet(path)
     copies, copy_count = checkpointed_with(
         exact_duplicates(spark, path).where(~F.col("kept")).select(*_LOCATOR), F.count("*")
     )
-    landed = spark.read.schema(docs.schema).parquet(path)
-    is_copy = [own == copies[name] for name, own in zip(_LOCATOR, _locator(landed))]
-    return landed.join(broadcast_if_small(copies, _LOCATOR_WEIGHT * copy_count), is_copy, "left_anti")
+    stored = spark.read.schema(docs.schema).parquet(path)
+    is_copy = [own == copies[name] for name, own in zip(_LOCATOR, _locator(stored))]
+    return stored.join(broadcast_if_small(copies, _LOCATOR_WEIGHT * copy_count), is_copy, "left_anti")
+
+
+def _stored_at(docs: DataFrame) -> str | None:
+    """The Parquet file or folder of which ``docs`` is a plain read, with no row or column changed, if there is one."""
+    files = docs.inputFiles()
+    folders = {file.rpartition("/")[0] for file in files}
+    if len(folders) != 1:
+        return None
+    # Two reads count as the same only if they spell their path alike, so it is tried with and without its scheme.
+    for path in (unquote(spelling) for uri in (*folders, files[0]) for spelling in (uri, urlsplit(uri).path)):
+        if path == _escaped(path) and Folder(docs.sparkSession, path).exists():
+            plain = docs.sparkSession.read.schema(docs.schema).parquet(path)
+            if docs.sameSemantics(plain) and set(plain.inputFiles()) == set(files):
+                return path
+    return None
 
 
 def _compared(hits: DataFrame, hit_count: int) -> DataFrame:

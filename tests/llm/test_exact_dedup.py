@@ -1,10 +1,12 @@
 from hashlib import sha256
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallygrid.llm.exact_dedup import DedupStream, drop_exact_duplicates, exact_duplicates
+from tallygrid.sources.workspace import shared_folder
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
 
@@ -79,3 +81,18 @@ def test_a_batch_reads_every_text_once(spark, tmp_path):
     deliver(spark, tmp_path / "inbox" / "1.parquet", ["a", "b", "a"])
     (progress,) = DedupStream(spark, str(tmp_path / "job")).catch_up(str(tmp_path / "inbox")).recentProgress
     assert progress.numInputRows == 3 and progress.stateOperators[0].numRowsTotal == 2
+
+
+def test_only_rows_that_differ_from_their_files_are_landed(spark, tmp_path):
+    def kept_ids_and_landings(docs):
+        shared = Path(shared_folder(spark))
+        before = set(shared.glob("landed-*"))
+        return [row["doc_id"] for row in by_id(drop_exact_duplicates(docs))], len(set(shared.glob("landed-*")) - before)
+
+    folder = tmp_path / "a corpus"
+    deliver(spark, folder / "1.parquet", ["a", "b", "a"])
+    docs = spark.read.parquet(str(folder))
+    assert kept_ids_and_landings(docs) == ([0, 1], 0)
+    assert kept_ids_and_landings(docs.where("doc_id > 0")) == ([1, 2], 1)
+    deliver(spark, folder / "2.parquet", ["a "], ids=[3])
+    assert kept_ids_and_landings(docs) == ([0, 1], 1)
