@@ -9,7 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.joins import broadcast_if_small, is_small, skew_safe_join, union_all
+from tallygrid.operators.joins import broadcast_if_small, skew_safe_join, union_all
+from tallygrid.operators.partitioning import dealt_by
 from tallygrid.operators.reuse import cached, checkpointed, checkpointed_with, written_with
 from tallygrid.sources.workspace import fresh_folder
 
@@ -71,36 +72,36 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``(node, score)`` of weighted PageRank over distinct ``(src, dst, weight)`` edges; scores add up to 1.
 
     Whatever does not flow along an edge, the share of nodes without outgoing edges included, is spread evenly.
-    The edges are partitioned once and stay in place; only scores move. A node with very many outgoing edges
-    has them cut into shards, and its score is sent to each shard.
+    The edges are partitioned once and stay in place; only scores move. They are shuffled, since a broadcast would gather
+    them all in one place at every step. A node with very many outgoing edges has them cut into shards, and its score is
+    sent to each shard.
     """
     ends = union_all([edges.select(F.col("src").alias("node"), "weight"), edges.select(F.col("dst").alias("node"))])
-    nodes, node_count, shard_count = checkpointed_with(
-        ends.groupBy("node").agg(
-            F.sum("weight").alias("sent"), (F.floor(F.count("weight") / EDGES_PER_SHARD) + 1).alias("shards")
-        ),
+    nodes, node_count, edge_count = checkpointed_with(
+        ends.groupBy("node")
+        .agg(F.sum("weight").alias("sent"), F.count("weight").alias("degree"))
+        .withColumn("shards", F.floor(F.col("degree") / EDGES_PER_SHARD) + 1),
         F.count("*"),
-        F.sum("shards"),
+        F.sum("degree"),
     )
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    shares = edges.join(nodes, F.col("src") == F.col("node")).selectExpr(
+    shares = edges.join(nodes.hint("merge"), F.col("src") == F.col("node")).selectExpr(
         "node", "pmod(xxhash64(dst), shards) AS shard", "dst", "weight / sent AS share"
     )
     # An empty edge from each node to itself keeps the node, and its number of shards, in every step's result.
     loops = nodes.selectExpr("node", "0 AS shard", "node AS dst", "0 AS share", "shards")
     scores = nodes.select("node", "shards", F.lit(1 / node_count).alias("score"))
-    links = union_all([shares, loops])
-    if not is_small(shard_count):
-        links = links.repartition("node", "shard").sortWithinPartitions("node", "shard")
+    key = ["node", "shard"]
+    links = dealt_by(union_all([shares, loops]), edge_count + node_count, *key).sortWithinPartitions(*key)
     folder = fresh_folder(edges.sparkSession, "scores")
     with cached(links):
         for step in range(iterations):
             sent = scores.select("node", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
             # A step needs only the one before it, so two paths take turns.
             inflows, passed_on = written_with(
-                links.join(broadcast_if_small(sent, shard_count), ["node", "shard"])
+                links.join(sent.hint("merge"), key)
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"), F.max("shards").alias("shards")),
                 f"{folder}/{step % 2}",

@@ -119,6 +119,20 @@ def test_page_rank_keeps_two_copies_of_its_scores(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.iterdir())) == 2
 
 
+def test_page_rank_never_broadcasts_its_scores(spark, monkeypatch):
+    plans, written_with = [], graph.written_with
+
+    def recorded(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return written_with(rows, *arguments)
+
+    monkeypatch.setattr(graph, "written_with", recorded)
+    edges = [(1, 2, 1), (1, 3, 4), (3, 1, 2)]
+    scores = graph.page_rank(table(spark, "src long, dst long, weight long", edges), iterations=3, damping=0.85)
+    assert dict(values(scores)) == pytest.approx(brute_force_page_rank(edges, 3, 0.85), rel=1e-12)
+    assert len(plans) == 3 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("words, most_rows", [(1, 10_000), (10_000, 1_100)])
 def test_a_prefilter_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, words, most_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", words)
