@@ -7,7 +7,8 @@ from tallygrid.functions.labels import payer_class
 from tallygrid.functions.money import total, with_doubles
 from tallygrid.functions.periods import month_of
 from tallygrid.operators.joins import skew_safe_join, union_all
-from tallygrid.operators.reuse import checkpointed
+from tallygrid.operators.partitioning import dealt_by
+from tallygrid.operators.reuse import checkpointed, checkpointed_with
 from tallygrid.reports.payments import purchases
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.streaming.job import ChangeLogJob, StreamJob, has_batch
@@ -47,12 +48,15 @@ class PayerLifecycle(ChangeLogJob):
         return union_all([bought, bought.groupBy("userid").agg(F.sort_array(F.collect_set("day")).alias("days"))])
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        batch = checkpointed(batch)
-        arrived = batch.where("days IS NULL").groupBy("userid", "day").agg(total("amountdollars").alias("dollars"))
+        batch, size = checkpointed_with(batch, F.count("*"))
+        bought = dealt_by(batch.where("days IS NULL"), size, "userid", "day")
+        arrived = bought.groupBy("userid", "day").agg(total("amountdollars").alias("dollars"))
+        buyers = dealt_by(batch.where("days IS NOT NULL").select("userid", "days"), size, "userid")
         own = "struct(day, dollars, get(days, place - 2) AS previous_day)"
         following = "struct(get(days, place) AS day, NULL AS dollars, day AS previous_day)"
         changes = (
-            arrived.join(batch.where("days IS NOT NULL").select("userid", "days"), "userid")
+            dealt_by(arrived, size, "userid")
+            .join(buyers.hint("merge"), "userid")
             .withColumn("place", F.array_position("days", F.col("day")).cast("int"))
             .selectExpr("userid", f"inline(array({own}, {following}))")
         )
@@ -61,7 +65,7 @@ class PayerLifecycle(ChangeLogJob):
     def fold(self, logged: DataFrame) -> DataFrame:
         """Dollars add up, and a day's previous day can only move later."""
         figures = total("dollars").alias("dollars"), F.max("previous_day").alias("previous_day")
-        return logged.groupBy("userid", "day").agg(*figures)
+        return dealt_by(logged, logged.count(), "userid", "day").groupBy("userid", "day").agg(*figures)
 
     def read(self) -> DataFrame:
         return with_doubles(super().read()).withColumn("payer_class", payer_class(F.col("day"), F.col("previous_day")))
