@@ -27,22 +27,37 @@ def revenue_cube(payments: DataFrame) -> DataFrame:
     """Payments, exact distinct payers and gross by month, store and payment type, with every subtotal."""
     dimensions = list(CUBE_BITS)
     sums = [F.sum("payments").alias("payments"), total("gross").alias("gross")]
-    per_payer = payments.withColumn("month", month_of("day")).groupBy("userid", *dimensions).agg(*sums)
-    # ``cube`` would shuffle eight copies of these rows. With a payer's few rows in one task, the copies stay there.
-    subtotals = (
-        per_payer.repartition("userid")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_BITS.values())))))
-        .withColumns({name: F.when(F.expr(f"rolled_up & {bit} = 0"), F.col(name)) for name, bit in CUBE_BITS.items()})
-        .groupBy("userid", "rolled_up", *dimensions)
-        .agg(*sums)
-    )
+    payments = payments.withColumn("month", month_of("day"))
+    # Only the finest cells are copied into the eight subtotals, never the rows of single payers.
+    cells = union_all([payments.groupBy(*dimensions).agg(*sums), _payers_by_first_cell(payments)])
     return (
-        subtotals.groupBy("rolled_up", *dimensions)
-        .agg(sums[0], F.count("userid").alias("payers"), sums[1])
+        cells.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_BITS.values())))))
+        .withColumns({name: F.when(F.expr(f"rolled_up & {bit} = 0"), F.col(name)) for name, bit in CUBE_BITS.items()})
+        .groupBy("rolled_up", *dimensions)
+        .agg(sums[0], F.zeroifnull(F.sum(F.get("payers", F.col("rolled_up")))).alias("payers"), sums[1])
         .withColumn("gross_per_payer", ratio(F.col("gross"), F.col("payers")))
     )
 
 
+def _payers_by_first_cell(payments: DataFrame) -> DataFrame:
+    """The finest cells of the cube, with the ``payers`` that each adds to its subtotals, listed by ``rolled_up``.
+
+    A payer counts only in the first of their cells within a subtotal, so these numbers can be summed. Every subset of
+    three dimensions begins one of their three rotations, so three sorts find all first cells.
+    """
+    dimensions, counts = list(CUBE_BITS), {}
+    visits = payments.where(F.isnotnull("userid")).select("userid", *dimensions).distinct()
+    for turn in range(len(dimensions)):
+        order, shared = dimensions[turn:] + dimensions[:turn], f"shared{turn}"
+        payer = Window.partitionBy("userid").orderBy(*order)
+        # How many leading columns, the payer first, a row shares with the row before it.
+        repeats = [F.col(name).eqNullSafe(F.lag(name).over(payer)) for name in ("userid", *order[:-1])]
+        visits = visits.withColumn(shared, F.array_position(F.array(*repeats, F.lit(False)), False) - 1)
+        for kept in range(len(order) + 1):
+            counts[sum(CUBE_BITS[name] for name in order[kept:])] = F.count_if(F.col(shared) <= kept)
+    return visits.groupBy(*dimensions).agg(F.array(*[counts[bits] for bits in sorted(counts)]).alias("payers"))
+
+
 def regional_gross(tables: Tables, days: DayRange) -> DataFrame:
     """``gross`` for every day ``dt`` of the range and every ``region`` that ever had a payer; 0 where nobody paid."""
     payers = payer_payments(tables).select("userid").distinct()

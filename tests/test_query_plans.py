@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.analytics import queries as analytics
+from tallygrid.analytics.trends import revenue_cube
 from tallygrid.audits import queries as audits
 from tallygrid.catalog.runner import spark_sql
 from tallygrid.functions.periods import REPORT_DATE, report_window
@@ -22,7 +23,7 @@ from tallygrid.sheets.alignment import shown_months
 from tallygrid.sheets.grid import filled_cells
 from tallygrid.sources.schemas import BOOKINGS, CHECKOUTS, SHEET_CELLS
 from tallygrid.sources.tables import Tables
-from tests.builders import booking, checkout, frame, sheet_row
+from tests.builders import booking, checkout, frame, sheet_row, values
 
 
 @pytest.fixture
@@ -92,6 +93,25 @@ def test_no_cross_join_forced_broadcast_single_task_or_python(session, sample_di
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python", plan(query(session, sample_dir)))
 
 
+def test_the_cube_counts_payers_exactly_without_copying_their_rows(session):
+    payments = session.range(600).selectExpr(
+        "nullif(id % 97, 0) AS userid",
+        "add_months(DATE '2025-01-01', nullif(pmod(hash(id, 1), 4), 0)) AS day",
+        "if(id = 0, 'anonymous', string(nullif(pmod(hash(id, 2), 4), 0))) AS storename",
+        "string(nullif(pmod(hash(id, 3), 3), 0)) AS txn_type",
+        "id % 2 + 1 AS payments",
+        "CAST(nullif(id % 5, 0) AS decimal(27,8)) AS gross",
+    )
+    cube = revenue_cube(payments)
+    [copied] = re.findall("Generate .*", plan(cube))
+    assert "userid" not in copied
+    expected = payments.cube("day", "storename", "txn_type").agg(
+        F.grouping_id(), F.sum("payments"), F.count_distinct("userid"), F.sum("gross")
+    )
+    columns = "month", "storename", "txn_type", "rolled_up", "payments", "payers", "gross"
+    assert values(cube, *columns) == values(expected)
+
+
 def test_the_top_ten_are_picked_before_the_shuffle(session, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan(analytics.top_spenders(session, sample_dir)))
 
