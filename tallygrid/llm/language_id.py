@@ -42,6 +42,7 @@ EXCERPT_CHARS = (30, 150)
 CONFIDENCE_SLOPE = 4.0
 
 _CHARS_AT_ONCE = 1 << 20
+_ENTRANT = pa.schema({"contest": pa.int64(), "lang": pa.string(), "sign": pa.int32(), "quota": pa.int32()})
 
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -220,12 +221,13 @@ def _examples(labelled: DataFrame, sample_size: int) -> DataFrame:
 def _fitted(examples: DataFrame, contests: list[tuple[list[str], ...]], sample_size: int, cost: float) -> np.ndarray:
     """One row of weights for every contest between two lists of languages."""
     entrants = [
-        (number, language, sign, math.ceil(sample_size / len(side)))
+        {"contest": number, "lang": language, "sign": sign, "quota": math.ceil(sample_size / len(side))}
         for number, sides in enumerate(contests)
         for sign, side in zip((1, -1), sides)
         for language in side
     ]
-    entries = examples.sparkSession.createDataFrame(entrants, "contest long, lang string, sign int, quota int")
+    # A plain list would be unpickled by a second set of Python workers, which then stay on every executor.
+    entries = examples.sparkSession.createDataFrame(pa.Table.from_pylist(entrants, _ENTRANT))
     rows = examples.join(broadcast_if_small(entries, len(entrants)), "lang").where(F.col("rank") <= F.col("quota"))
 
     def fit(contest: pa.RecordBatch) -> pa.RecordBatch:

@@ -96,3 +96,18 @@ def test_only_rows_that_differ_from_their_files_are_landed(spark, tmp_path):
     assert kept_ids_and_landings(docs.where("doc_id > 0")) == ([1, 2], 1)
     deliver(spark, folder / "2.parquet", ["a "], ids=[3])
     assert kept_ids_and_landings(docs) == ([0, 1], 1)
+
+
+def test_no_state_store_stays_open_after_its_batch(spark, tmp_path, monkeypatch):
+    state, log_batch, is_open = spark._jvm.org.apache.spark.sql.execution.streaming.state, DedupStream._log_batch, []
+
+    def log_and_look(stream, batch, number):
+        log_batch(stream, batch, number)
+        run = spark._jvm.java.util.UUID.fromString(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+        store = state.StateStoreId(f"file:{stream.folder}/state/state", 0, 0, "default")
+        is_open.append(state.StateStore.isLoaded(state.StateStoreProviderId(store, run)))
+
+    monkeypatch.setattr(DedupStream, "_log_batch", log_and_look)
+    deliver(spark, tmp_path / "inbox" / "1.parquet", ["a", "b", "a"])
+    DedupStream(spark, str(tmp_path / "job")).catch_up(str(tmp_path / "inbox"))
+    assert is_open == [False]

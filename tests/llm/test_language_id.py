@@ -57,3 +57,9 @@ def test_one_language_no_language_and_no_rows(spark, model):
     assert [row["lang_pred"] for row in by_id(identify_languages(docs, ignorant))] == ["und", "und"]
     assert [row["doc_id"] for row in by_id(keep_identified(docs, ignorant))] == [0]
     assert identify_languages(documents(spark, []), model).count() == 0
+
+
+def test_training_starts_no_workers_to_unpickle_a_list(spark, monkeypatch):
+    docs = labelled(spark, 0, 3, 20)
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", lambda *_: pytest.fail("a list was pickled"))
+    assert set(train_language_model(docs).languages) == {"germanic", "romance"}
