@@ -52,7 +52,8 @@ class RestatedReports:
     def update(self, tables: Tables, window: DayRange) -> None:
         """Store the reports, or restate the days of ``window`` on which accounts paid that have changed since."""
         if self.changes.exists():
-            tables = tables.changed({ACCOUNTS: partial(with_changes, latest=checkpointed(self.changes.current()))})
+            accounts = checkpointed(with_changes(tables[ACCOUNTS], checkpointed(self.changes.current())))
+            tables = tables.changed({ACCOUNTS: lambda _: accounts})
         updates = [
             partial(update_revenue_report, tables, self.revenue, window),
             partial(update_payers_report, tables, self._history, self.payers, window),

@@ -11,8 +11,7 @@ A booking can be of any age, so it keeps an index from receipts to the days on w
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from datetime import UTC, date, datetime
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +19,14 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.labels import CONTINUING_GAP_DAYS, has_value, is_paid
 from tallygrid.functions.periods import DayRange, date_literal, is_one_of, month_of, month_start
-from tallygrid.operators.joins import null_safe_join, rows_with_keys, skew_safe_join, union_all
+from tallygrid.operators.joins import (
+    broadcast_if_small,
+    null_safe_join,
+    prefiltered,
+    rows_with_keys,
+    skew_safe_join,
+    union_all,
+)
 from tallygrid.operators.reuse import checkpointed, checkpointed_with, run_together
 from tallygrid.reports.payers import payer_days, payer_payments, summarize_payers
 from tallygrid.reports.payments import active_accounts, paid_bookings, paid_payments, with_bookings_for
@@ -33,6 +39,9 @@ from tallygrid.sources.tables import Change, Tables
 PAYMENT_LEDGERS = (CHECKOUTS, BOOKINGS, MOVEMENTS)
 PAYER_DAY = ["userid", "day", "locale"]
 
+# What a payment takes from its checkout.
+_PAYMENT_COLUMNS = ("userid", "datecreated", "storename", "status", "amountdollars", "exttransactionid")
+
 
 def latest_loads(tables: Tables, ledgers: Sequence[str], cutoff: date | None = None) -> dict[str, str]:
     """Each ledger's latest ``dateloaded`` up to the start of the day ``cutoff``, or up to now, as text.
@@ -89,13 +98,14 @@ def _read_through(table: StoredTable, late: Tables, ledgers: Sequence[str], cuto
 def _rebooked_days(table: StoredTable, tables: Tables, late: Tables) -> DataFrame:
     """Add the late checkouts to the table's index, and look the late bookings up in it.
 
-    Receipts are indexed by their hash. One that shares it with another only has a day recomputed needlessly.
+    Receipts are indexed by their hash. One that shares it with another only has a day recomputed needlessly. Each
+    file of the index is sorted on its own, so adding to it shuffles nothing.
     """
     index = ChangeLog(table.spark, f"{table.path}/receipts", each_once, ["receipt", "userid"])
     receipt = F.xxhash64("exttransactionid").alias("receipt")
     checkouts = (late if index.exists() else tables)[CHECKOUTS].dropna(subset=["exttransactionid"])
     entries = checkouts.where(is_paid() & has_value()).select(receipt, "userid", F.to_date("datecreated").alias("day"))
-    index.add(entries.distinct().repartitionByRange(*index.order))
+    index.add(entries)
     return rows_with_keys(index.read(), paid_bookings(late[BOOKINGS]).select(receipt), "receipt")
 
 
@@ -109,6 +119,7 @@ def _changed_accounts(table: StoredTable, profiles: DataFrame) -> tuple[DataFram
         changed, count = checkpointed_with(_differences(profiles, earlier).select("userid").distinct(), F.count("*"))
         if remembered and not count:
             return None, remembered
+        changed = broadcast_if_small(changed, count)
     snapshot = f"accounts/{uuid.uuid4().hex}"
     profiles.write.parquet(f"{table.path}/{snapshot}")
     return changed, snapshot
@@ -168,31 +179,29 @@ def _by_month(days: DataFrame) -> DataFrame:
 
 
 def _of_days(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return null_safe_join(rows, touched, ["userid", "day"], "left_semi")
+    return null_safe_join(prefiltered(rows, touched, "userid"), touched, ["userid", "day"], "left_semi")
 
 
 def rows_of_payer_days(ledger: DataFrame, touched: DataFrame, months: Collection[Partition]) -> DataFrame:
-    """A ledger's rows on the ``touched`` payer days. Those lie in ``months``, which bound the scan."""
-
-    def created_in(month: str | None) -> Column:
-        if month is None:
-            return F.isnull("datecreated")
-        return F.to_date("datecreated").between(F.lit(month).cast("date"), F.last_day(F.lit(month)))
-
-    in_months = reduce(or_, (created_in(month) for (month,) in months), F.lit(False))
+    """A ledger's rows on the ``touched`` payer days. Those lie in ``months``, whose span bounds the scan."""
+    in_months = F.isnull("datecreated") if (None,) in months else F.lit(False)
+    if known := [F.lit(month).cast("date") for (month,) in months if month]:
+        first, last = F.array_min(F.array(*known)), F.last_day(F.array_max(F.array(*known)))
+        in_months |= F.to_date("datecreated").between(first, last)
     return _of_days(ledger.where(in_months).withColumn("day", F.to_date("datecreated")), touched).drop("day")
 
 
 def _narrowed(tables: Tables, touched: DataFrame, months: Collection[Partition]) -> Tables:
     """Only the rows that bear on the ``touched`` payer days. After a small load, the rest is never shuffled."""
-    checkouts = checkpointed(rows_of_payer_days(tables[CHECKOUTS].where(is_paid()), touched, months))
+    paid = tables[CHECKOUTS].where(is_paid()).select(*_PAYMENT_COLUMNS)
+    checkouts = checkpointed(rows_of_payer_days(paid, touched, months))
     receipts = checkouts.select("exttransactionid").distinct()
     return tables.changed(
         {
             CHECKOUTS: lambda _: checkouts,
             MOVEMENTS: lambda movements: rows_of_payer_days(movements, touched, months),
             BOOKINGS: lambda bookings: skew_safe_join(bookings, receipts, ["exttransactionid"], "left_semi"),
-            ACCOUNTS: lambda accounts: accounts.join(touched, "userid", "left_semi"),
+            ACCOUNTS: lambda accounts: prefiltered(accounts, touched, "userid"),
         }
     )
 
@@ -211,7 +220,8 @@ def merge_payer_days(tables: Tables, history: StoredTable, cutoff: date | None =
     months = history.partitions_of(_by_month(touched))
     fresh = _by_month(payer_days(_narrowed(tables, touched, months)))
     changes = checkpointed(_differences(fresh, _of_days(history.read(months), touched)))
-    history.upsert(changes.where("sign > 0").drop("sign"), PAYER_DAY, changes.where("sign < 0"), **news.progress)
+    arriving, retired = changes.where("sign > 0").drop("sign"), changes.where("sign < 0")
+    history.upsert(arriving, PAYER_DAY, retired, prefilter_by="userid", **news.progress)
 
 
 def _note_first_days(tables: Tables, first_days: StoredTable, cutoff: date) -> None:

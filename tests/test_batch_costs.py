@@ -7,13 +7,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tallygrid.functions.periods import REPORT_DATE, DayRange, month_start
+from tallygrid.plans.incremental import merge_payer_days, payer_history
 from tallygrid.plans.tier_history import TierHistory
+from tallygrid.reports.payers import payer_days
 from tallygrid.sources.schemas import CHECKOUTS, GIFTS, MOVEMENTS
 from tallygrid.sources.tables import read_stream
 from tallygrid.streaming.checkouts import PayerLifecycle
 from tallygrid.streaming.gifts import CurrentCrowns, GiftSessions
 from tallygrid.streaming.revenue import LiveRevenueReport
-from tests.builders import account, booking, checkout, frame, gift, ledgers, write_rows
+from tests.builders import account, booking, checkout, frame, gift, ledgers, values, write_rows
 
 ROWS_PER_MONTH = 20_000
 NEW_ROWS = {CHECKOUTS: [checkout(7, "2025-06-10")], GIFTS: [gift(7, "2025-06-10", 12)], MOVEMENTS: []}
@@ -28,6 +30,10 @@ def history(spark, table, months):
 
 
 def rows_read_and_written(spark, action):
+    return summed_over_stages(spark, action, lambda stage: stage.inputRecords() + stage.outputRecords())
+
+
+def summed_over_stages(spark, action, rows_of):
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
@@ -36,8 +42,7 @@ def rows_read_and_written(spark, action):
     for number in range(first_stage, context.dagScheduler().nextStageId()):
         # Spark forgets skipped stages first, and those have read and written nothing.
         with suppress(Py4JJavaError):
-            stage = context.statusStore().lastStageAttempt(number)
-            rows += stage.inputRecords() + stage.outputRecords()
+            rows += rows_of(context.statusStore().lastStageAttempt(number))
     return rows
 
 
@@ -78,3 +83,19 @@ def test_a_merge_of_gifts_costs_what_it_brings(spark, tmp_path):
 
     # A sender is looked up in one page of each file, and from four months on the pages are full.
     assert 0 < cost(40) < 1.5 * cost(4)
+
+
+def test_a_changed_account_shuffles_the_other_payers_days_only_to_rewrite_them(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    days = DayRange(month_start(REPORT_DATE, -3), REPORT_DATE).days()
+    checkouts = [checkout(userid, day) for userid in range(100) for day in days]
+    checkouts.append(checkout(1, "2025-06-10", dateloaded="2025-06-10"))
+    others = [account(userid) for userid in range(1, 100)]
+    stored = payer_history(session, str(tmp_path))
+    merge_payer_days(ledgers(session, checkouts, accounts=[account(0), *others]), stored)
+
+    moved = ledgers(session, checkouts, accounts=[account(0, locale="de"), *others])
+    shuffled = summed_over_stages(spark, lambda: merge_payer_days(moved, stored), lambda s: s.shuffleWriteRecords())
+    assert values(stored.read().drop("month")) == values(payer_days(moved))
+    assert shuffled < 1.5 * len(checkouts)
