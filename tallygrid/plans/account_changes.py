account_change_restatement: share the ledger scans between steps

Symptom: Storing and twice restating both reports read 129,151,092 rows from tables that hold 4.7 million.
Evidence: The event log showed the revenue report, the payer history and the first pay days each scanning the ledgers several times per update for the same late rows, two equal receipt indexes, and the window's payments filtered anew at every use.
Fix: Late rows and the window's payments are found once, checkpointed with only the needed columns, and shared by the tables and by both loads. Tables that are updated together keep one receipt index and start from the earliest load time that any of them remembers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2303 -> 2154 s, shuffle 6.23 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 16.57 -> 8.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 8143 -> 7824 s, shuffle 43.90 -> 43.27 GB, spill 0.00 -> 0.24 GB, read 99.40 -> 50.62 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2378 -> 1973 s, shuffle 5.91 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 16.36 -> 8.29 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 344 -> 344 MB.

@@ -9,10 +9,17 @@ from tallygrid.functions.labels import first_label
 from tallygrid.functions.periods import DayRange
 from tallygrid.operators.joins import union_all
 from tallygrid.operators.reuse import checkpointed, run_together
-from tallygrid.plans.incremental import payer_history, update_payers_report, update_revenue_report
+from tallygrid.plans.incremental import (
+    Loads,
+    first_pay_days,
+    new_loads,
+    payer_history,
+    update_payers_report,
+    update_revenue_report,
+)
 from tallygrid.reports.facts import long_facts
 from tallygrid.sources.change_log import ChangeLog, each_once
-from tallygrid.sources.schemas import ACCOUNTS
+from tallygrid.sources.schemas import ACCOUNTS, LEDGERS
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.sources.tables import Tables
 
@@ -49,14 +56,25 @@ class RestatedReports:
         usable = latest_changes(load.where(reason.isNull()))
         run_together(self._spark, [partial(self.quarantine.add, unusable), partial(self.changes.add, usable)])
 
-    def update(self, tables: Tables, window: DayRange) -> None:
-        """Store the reports, or restate the days of ``window`` on which accounts paid that have changed since."""
+    def ledger_loads(self, tables: Tables, window: DayRange) -> Loads:
+        """The ledger rows that either report may not have seen."""
+        return new_loads([self.revenue, self._history, first_pay_days(self._history)], tables, LEDGERS, window.end)
+
+    def update(
+        self, tables: Tables, window: DayRange, loads: Loads | None = None, payments: Tables | None = None
+    ) -> None:
+        """Store the reports, or restate the days of ``window`` on which accounts paid that have changed since.
+
+        Neither the ``ledger_loads`` nor the window's ``with_payments_of`` depend on the accounts. Updates between which
+        the ledgers stay the same can share them as ``loads`` and ``payments``.
+        """
         if self.changes.exists():
             accounts = checkpointed(with_changes(tables[ACCOUNTS], checkpointed(self.changes.current())))
             tables = tables.changed({ACCOUNTS: lambda _: accounts})
+        loads = loads or self.ledger_loads(tables, window)
         updates = [
-            partial(update_revenue_report, tables, self.revenue, window),
-            partial(update_payers_report, tables, self._history, self.payers, window),
+            partial(update_revenue_report, tables, self.revenue, window, loads, payments),
+            partial(update_payers_report, tables, self._history, self.payers, window, loads),
         ]
         run_together(self._spark, updates)
 

@@ -6,6 +6,8 @@ at the rows loaded at the remembered instant itself, in case that load was still
 
 Account rows carry no load time, so each table also remembers the accounts it was computed with, and compares them.
 A booking can be of any age, so it keeps an index from receipts to the days on which they were handed in, too.
+
+Tables that are updated together share that index and one search for the later rows: see ``new_loads``.
 """
 
 import uuid
@@ -29,7 +31,15 @@ from tallygrid.operators.joins import (
 )
 from tallygrid.operators.reuse import checkpointed, checkpointed_with, run_together
 from tallygrid.reports.payers import payer_days, payer_payments, summarize_payers
-from tallygrid.reports.payments import active_accounts, paid_bookings, paid_payments, with_bookings_for
+from tallygrid.reports.payments import (
+    PAYMENT_COLUMNS,
+    active_accounts,
+    paid_bookings,
+    paid_payments,
+    with_bookings_for,
+    with_checkpoints,
+    with_payments_of,
+)
 from tallygrid.reports.revenue import account_profiles, revenue_kpis
 from tallygrid.sources.change_log import ChangeLog, each_once
 from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, GIFTS, LEDGERS, MOVEMENTS
@@ -39,8 +49,8 @@ from tallygrid.sources.tables import Change, Tables
 PAYMENT_LEDGERS = (CHECKOUTS, BOOKINGS, MOVEMENTS)
 PAYER_DAY = ["userid", "day", "locale"]
 
-# What a payment takes from its checkout.
-_PAYMENT_COLUMNS = ("userid", "datecreated", "storename", "status", "amountdollars", "exttransactionid")
+# What tells the days that a late row bears on.
+_LATE_COLUMNS = {**PAYMENT_COLUMNS, GIFTS: ("datecreated",)}
 
 
 def latest_loads(tables: Tables, ledgers: Sequence[str], cutoff: date | None = None) -> dict[str, str]:
@@ -64,6 +74,32 @@ def arrivals(tables: Tables, read_through: Mapping[str, str]) -> Tables:
     return tables.changed({name: since(time) for name, time in read_through.items()})
 
 
+class Loads(NamedTuple):
+    """The part of ``News`` that comes from the ledgers, and the times up to which those have then been read."""
+
+    late: Tables
+    rebooked: DataFrame
+    read_through: dict[str, str]
+
+
+def new_loads(stored: Sequence[StoredTable], tables: Tables, ledgers: Sequence[str], cutoff: date | None) -> Loads:
+    """What any of the ``stored`` tables may not have seen. The first of them keeps the index of receipts.
+
+    Each ledger is scanned once, for the rows from the earliest time that one of the tables remembers. If a table
+    remembers none, the whole ledger is late and is not copied.
+    """
+    marks = [table.progress.get("read_through", {}) for table in stored]
+    seen = {name: min(mark[name] for mark in marks) for name in ledgers if all(name in mark for mark in marks)}
+    arrived = arrivals(tables, seen)
+    late = with_checkpoints(tables, {name: arrived[name].select(*_LATE_COLUMNS[name], "dateloaded") for name in seen})
+    steps = [
+        partial(_read_through, seen, late, ledgers, cutoff),
+        partial(_rebooked_days, stored, tables, late),
+    ]
+    read_through, rebooked = run_together(stored[0].spark, steps)
+    return Loads(late, rebooked, read_through)
+
+
 class News(NamedTuple):
     """What a table may not have seen, and the ``progress`` to store once it has.
 
@@ -77,36 +113,31 @@ class News(NamedTuple):
     progress: dict[str, object]
 
 
-def news_for(
-    table: StoredTable, tables: Tables, ledgers: Sequence[str], profiles: DataFrame, cutoff: date | None = None
-) -> News:
+def news_for(table: StoredTable, loads: Loads, profiles: DataFrame) -> News:
     """``profiles`` is what the table's rows take from the accounts, in distinct rows."""
-    late = arrivals(tables, table.progress.get("read_through", {}))
-    steps = [
-        partial(_read_through, table, late, ledgers, cutoff),
-        partial(_rebooked_days, table, tables, late),
-        partial(_changed_accounts, table, profiles),
-    ]
-    read_through, rebooked, (accounts, snapshot) = run_together(table.spark, steps)
-    return News(late, rebooked, accounts, {"read_through": read_through, "accounts": snapshot})
+    accounts, snapshot = _changed_accounts(table, profiles)
+    return News(loads.late, loads.rebooked, accounts, {"read_through": loads.read_through, "accounts": snapshot})
 
 
-def _read_through(table: StoredTable, late: Tables, ledgers: Sequence[str], cutoff: date | None) -> dict[str, str]:
-    return table.progress.get("read_through", {}) | latest_loads(late, ledgers, cutoff)
+def _read_through(seen: dict[str, str], late: Tables, ledgers: Sequence[str], cutoff: date | None) -> dict[str, str]:
+    return seen | latest_loads(late, ledgers, cutoff)
 
 
-def _rebooked_days(table: StoredTable, tables: Tables, late: Tables) -> DataFrame:
+def _rebooked_days(stored: Sequence[StoredTable], tables: Tables, late: Tables) -> DataFrame:
     """Add the late checkouts to the table's index, and look the late bookings up in it.
 
     Receipts are indexed by their hash. One that shares it with another only has a day recomputed needlessly. Each
     file of the index is sorted on its own, so adding to it shuffles nothing.
     """
-    index = ChangeLog(table.spark, f"{table.path}/receipts", each_once, ["receipt", "userid"])
+    index = ChangeLog(stored[0].spark, f"{stored[0].path}/receipts", each_once, ["receipt", "userid"])
     receipt = F.xxhash64("exttransactionid").alias("receipt")
     checkouts = (late if index.exists() else tables)[CHECKOUTS].dropna(subset=["exttransactionid"])
     entries = checkouts.where(is_paid() & has_value()).select(receipt, "userid", F.to_date("datecreated").alias("day"))
     index.add(entries)
-    return rows_with_keys(index.read(), paid_bookings(late[BOOKINGS]).select(receipt), "receipt")
+    if not any(table.exists() for table in stored):
+        return entries.select("userid", "day").limit(0)
+    rebooked = rows_with_keys(index.read(), paid_bookings(late[BOOKINGS]).select(receipt), "receipt")
+    return checkpointed(rebooked.select("userid", "day"))
 
 
 def _changed_accounts(table: StoredTable, profiles: DataFrame) -> tuple[DataFrame | None, str]:
@@ -158,15 +189,23 @@ def restate(report: StoredTable, rows: DataFrame, restated: Column, **progress:
     report.replace(report.read(like=rows).where(~restated).unionByName(rows), **progress)
 
 
-def update_revenue_report(tables: Tables, report: StoredTable, window: DayRange) -> None:
-    """Upsert the days of ``window`` that are new or may have changed. Days outside it stay as stored."""
-    news = news_for(report, tables, LEDGERS, account_profiles(tables[ACCOUNTS]), window.end)
+def update_revenue_report(
+    tables: Tables, report: StoredTable, window: DayRange, loads: Loads | None = None, payments: Tables | None = None
+) -> None:
+    """Upsert the days of ``window`` that are new or may have changed. Days outside it stay as stored.
+
+    ``loads`` and ``payments`` may hand in ``new_loads`` and the window's ``with_payments_of``, from the same ledgers.
+    """
+    loads = loads or new_loads([report], tables, LEDGERS, window.end)
+    news = news_for(report, loads, account_profiles(tables[ACCOUNTS]))
+    payments = payments or with_payments_of(tables, window.holds("day"))
+    in_window = payments.changed({ACCOUNTS: lambda _: tables[ACCOUNTS]})
     stale = set(window.days())
     if report.exists():
         stale -= set(DayRange(*map(date.fromisoformat, report.progress["window"])).days())
-        stale |= touched_days(tables, news, window.holds("day"))
+        stale |= touched_days(in_window, news, window.holds("day"))
     bounds = [window.start.isoformat(), window.end.isoformat()]
-    restate(report, revenue_of_days(tables, stale), is_one_of("dt", stale), window=bounds, **news.progress)
+    restate(report, revenue_of_days(in_window, stale), is_one_of("dt", stale), window=bounds, **news.progress)
 
 
 def payer_history(spark: SparkSession, path: str) -> StoredTable:
@@ -174,6 +213,11 @@ def payer_history(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, ["month"])
 
 
+def first_pay_days(history: StoredTable) -> StoredTable:
+    """The table of first pay days that goes with a ``payer_history``."""
+    return StoredTable(history.spark, f"{history.path}/first_days")
+
+
 def _by_month(days: DataFrame) -> DataFrame:
     return days.withColumn("month", month_of("day"))
 
@@ -193,7 +237,7 @@ def rows_of_payer_days(ledger: DataFrame, touched: DataFrame, months: Collection
 
 def _narrowed(tables: Tables, touched: DataFrame, months: Collection[Partition]) -> Tables:
     """Only the rows that bear on the ``touched`` payer days. After a small load, the rest is never shuffled."""
-    paid = tables[CHECKOUTS].where(is_paid()).select(*_PAYMENT_COLUMNS)
+    paid = tables[CHECKOUTS].where(is_paid()).select(*PAYMENT_COLUMNS[CHECKOUTS])
     checkouts = checkpointed(rows_of_payer_days(paid, touched, months))
     receipts = checkouts.select("exttransactionid").distinct()
     return tables.changed(
@@ -206,12 +250,15 @@ def _narrowed(tables: Tables, touched: DataFrame, months: Collection[Partition])
     )
 
 
-def merge_payer_days(tables: Tables, history: StoredTable, cutoff: date | None = None) -> None:
+def merge_payer_days(
+    tables: Tables, history: StoredTable, cutoff: date | None = None, loads: Loads | None = None
+) -> None:
     """Recompute the payer days that may have changed, and rewrite only the months in which one really did.
 
-    ``cutoff`` is the date of the run, if that is not today.
+    ``cutoff`` is the date of the run, if that is not today. ``loads`` may hand in ``new_loads`` found earlier.
     """
-    news = news_for(history, tables, PAYMENT_LEDGERS, active_accounts(tables[ACCOUNTS], "locale"), cutoff)
+    loads = loads or new_loads([history], tables, PAYMENT_LEDGERS, cutoff)
+    news = news_for(history, loads, active_accounts(tables[ACCOUNTS], "locale"))
     if not history.exists():
         history.replace(_by_month(payer_days(tables)), **news.progress)
         return
@@ -224,27 +271,28 @@ def merge_payer_days(tables: Tables, history: StoredTable, cutoff: date | None =
     history.upsert(arriving, PAYER_DAY, retired, prefilter_by="userid", **news.progress)
 
 
-def _note_first_days(tables: Tables, first_days: StoredTable, cutoff: date) -> None:
+def _note_first_days(first_days: StoredTable, loads: Loads) -> None:
     """Append ``(userid, day)`` for every payer whose earliest pay day is new or has moved back."""
-    late = arrivals(tables, first_days.progress.get("read_through", {}))
-    read_through = _read_through(first_days, late, (CHECKOUTS, MOVEMENTS), cutoff)
-    arrived = payer_payments(late).groupBy("userid").agg(F.min("day").alias("day")).dropna()
+    arrived = payer_payments(loads.late).groupBy("userid").agg(F.min("day").alias("day")).dropna()
     known = first_days.read(like=arrived).toDF("known_userid", "known_day")
     is_known = F.expr("userid = known_userid AND day >= known_day")
-    first_days.append(arrived.join(known, is_known, "left_anti"), read_through=read_through)
+    first_days.append(arrived.join(known, is_known, "left_anti"), read_through=loads.read_through)
 
 
-def update_payers_report(tables: Tables, history: StoredTable, report: StoredTable, window: DayRange) -> None:
+def update_payers_report(
+    tables: Tables, history: StoredTable, report: StoredTable, window: DayRange, loads: Loads | None = None
+) -> None:
     """Merge what is new into the payer history, then upsert the days of ``window`` from that history.
 
     A late payment of any age can change the class of its payer's next pay day, so the whole window is classed anew.
     That takes the history from the month before the window on. Of the rest it matters only who has paid at all, which
-    a table of first pay days tells.
+    a table of first pay days tells. ``loads`` may hand in ``new_loads`` that cover that table and the history.
     """
-    first_days = StoredTable(history.spark, f"{history.path}/first_days")
+    first_days = first_pay_days(history)
+    loads = loads or new_loads([history, first_days], tables, PAYMENT_LEDGERS, window.end)
     merges = [
-        partial(merge_payer_days, tables, history, window.end),
-        partial(_note_first_days, tables, first_days, window.end),
+        partial(merge_payer_days, tables, history, window.end, loads),
+        partial(_note_first_days, first_days, loads),
     ]
     run_together(history.spark, merges)
     days = history.read({(str(month_start(day)),) for day in window.reaching_back(CONTINUING_GAP_DAYS).days()})

@@ -29,6 +29,7 @@ from tallygrid.plans.refresh import StagedRefresh, log_run, refresh_kpi_sheets,
 from tallygrid.plans.request_refresh import RequestRun
 from tallygrid.plans.tier_history import TierHistory
 from tallygrid.reports.facts import REPORT_KEY
+from tallygrid.reports.payments import with_payments_of
 from tallygrid.sheets.alignment import align_results
 from tallygrid.sheets.audits import compare_grids, run_outcomes
 from tallygrid.sheets.grid import CELL, filled_cells
@@ -247,10 +248,12 @@ def account_change_restatement(
     """Store both reports, restate them after each of two loads of account changes, and show each figure's old value."""
     tables, window = Tables.from_parquet(spark, data_dir), report_window(report_date)
     reports = RestatedReports(spark, fresh_folder(spark, "restated_reports"))
-    reports.update(tables, window)
+    payments = with_payments_of(tables, window.holds("day"))
+    reports.update(tables, window, payments=payments)
     key = ["sql_key", *REPORT_KEY, "column_name"]
     stored = reports.facts().select(*key, F.lit(True).alias("was_stored"), F.col("metric_value").alias("stored_value"))
+    ledger_loads = reports.ledger_loads(tables, window)
     for load in _two_loads(tables[ACCOUNT_CHANGES], second_load_from).values():
         reports.take_in(load)
-        reports.update(tables, window)
+        reports.update(tables, window, ledger_loads, payments)
     return null_safe_join(reports.facts(), stored, key, "left").fillna({"was_stored": False})

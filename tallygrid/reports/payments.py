@@ -6,7 +6,8 @@ and once more for every further row of its account. Apart from ``payment_ledger`
 nothing here produces them. Bookings and accounts are counted first and the amounts multiplied.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,20 @@ from tallygrid.functions.labels import GIFT_SUBSCRIPTION, PAID_STATUSES, has_val
 from tallygrid.functions.money import DOLLARS, diamond_dollars, times
 from tallygrid.functions.periods import month_of
 from tallygrid.operators.joins import prefiltered, skew_safe_join
+from tallygrid.operators.reuse import checkpointed, run_together
 from tallygrid.sources.schemas import BOOKINGS, CHECKOUTS, MOVEMENTS
 from tallygrid.sources.tables import Tables
 
 # What a gift subscription shows in the columns that only checkouts have.
 SUBSCRIPTION_COLUMNS = {"touserid": 0, "storename": "WEB", "amountdollars": 0, "productid": -1, "amountbars": 0}
 
+# What a payment takes from each ledger.
+PAYMENT_COLUMNS = {
+    CHECKOUTS: ("userid", "datecreated", "storename", "status", "amountdollars", "exttransactionid"),
+    BOOKINGS: ("exttransactionid", "status", "totaldiamonds"),
+    MOVEMENTS: ("userid", "datecreated", "status", "type", "totaldiamonds"),
+}
+
 _LISTED = ("userid", "touserid", "storename", "amountdollars", "datecreated", "status", "productid", "amountbars")
 
 
@@ -43,6 +52,27 @@ def booking_totals(bookings: DataFrame) -> DataFrame:
     )
 
 
+def with_checkpoints(tables: Tables, parts: Mapping[str, DataFrame]) -> Tables:
+    """The tables with checkpointed ``parts`` in place of those of the same name."""
+    writes = [partial(checkpointed, rows) for rows in parts.values()]
+    written = dict(zip(parts, run_together(tables[CHECKOUTS].sparkSession, writes)))
+    return Tables(lambda name: written[name] if name in written else tables[name])
+
+
+def with_payments_of(tables: Tables, days: Column) -> Tables:
+    """The tables with only the paid checkouts and gift subscriptions of the days for which ``days`` holds.
+
+    Finding them takes a scan of the whole history, so they are checkpointed for all steps that need them.
+    """
+    payments = {CHECKOUTS: has_value(), MOVEMENTS: F.col("type") == GIFT_SUBSCRIPTION}
+
+    def of_days(name: str) -> DataFrame:
+        paid = tables[name].where(is_paid() & payments[name]).withColumn("day", F.to_date("datecreated"))
+        return paid.where(days).select(*PAYMENT_COLUMNS[name])
+
+    return with_checkpoints(tables, {name: of_days(name) for name in payments})
+
+
 def with_bookings_for(tables: Tables, days: Column) -> Tables:
     """The tables without most of the bookings that no paid checkout needs on the days for which ``days`` holds.
 

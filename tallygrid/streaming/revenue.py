@@ -8,7 +8,7 @@ from tallygrid.functions.labels import GIFT_SUBSCRIPTION, has_value, is_paid
 from tallygrid.functions.money import with_doubles
 from tallygrid.functions.periods import DayRange, date_literal, is_one_of, month_of
 from tallygrid.operators.joins import union_all
-from tallygrid.plans.incremental import news_for, restate, revenue_of_days, touched_days
+from tallygrid.plans.incremental import new_loads, news_for, restate, revenue_of_days, touched_days
 from tallygrid.reports.revenue import account_profiles
 from tallygrid.sources.schemas import ACCOUNTS, BOOKINGS, CHECKOUTS, COLUMNS, GIFTS, MOVEMENTS
 from tallygrid.sources.stored_table import StoredTable
@@ -55,7 +55,8 @@ class LiveRevenueReport(StreamJob):
     def _restate(self, batch_id: int) -> None:
         lookups, landed = self._tables.reopened(), self.payments.read()
         unreported = _with_payments(lookups, landed.where(F.col("batch") > self.result.progress.get("batch", -1)))
-        news = news_for(self.result, unreported, (BOOKINGS, GIFTS), account_profiles(lookups[ACCOUNTS]))
+        loads = new_loads([self.result], unreported, (BOOKINGS, GIFTS), cutoff=None)
+        news = news_for(self.result, loads, account_profiles(lookups[ACCOUNTS]))
         progress = {"batch": batch_id, **news.progress}
         if progress == self.result.progress:
             return

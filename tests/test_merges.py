@@ -13,7 +13,7 @@ from tallygrid.plans.tier_history import TierHistory
 from tallygrid.reports.facts import kpi_reports, long_facts
 from tallygrid.sources.schemas import ACCOUNT_CHANGES, CHECKOUTS, GIFTS
 from tallygrid.sources.stored_table import StoredTable
-from tests.builders import account, booking, change, checkout, frame, gift, ledgers, values
+from tests.builders import account, booking, change, checkout, frame, gift, ledgers, subscription, values
 from tests.stopping import stopped_before_commit
 
 EARLIER = date(2025, 5, 31)
@@ -111,6 +111,30 @@ def test_a_stopped_load_of_account_changes_is_taken_in_again(spark, tmp_path):
     assert values(reports.quarantine.current(), "change_id", "reason") == [(3, "no_userid"), (4, "no_changed_at")]
 
 
+@pytest.mark.parametrize("behind", ["revenue", "_history"])
+def test_a_table_that_a_stop_left_behind_still_gets_its_late_rows(spark, tmp_path, behind):
+    odd = [checkout(None, "2025-04-02"), checkout(1, None), *[checkout(2, "2025-04-02", exttransactionid=None)] * 2]
+    missed = {"dateloaded": "2025-06-05"}
+    tables = ledgers(
+        spark,
+        checkouts=[
+            checkout(1, "2025-04-01", exttransactionid="r"),
+            checkout(1, "2025-05-01", dateloaded="2025-05-01"),
+            *[row | missed for row in odd],
+            checkout(1, "2025-06-10", **LATE),
+        ],
+        bookings=[*[booking("r", -10000, **missed)] * 2, booking(None, -10000, **LATE)],
+        subscriptions=[subscription(2, "2025-04-03", None, **missed), subscription(None, None, -10000, **LATE)],
+        accounts=[account(1), *[account(2, locale=None)] * 2],
+    )
+    reports, window = RestatedReports(spark, str(tmp_path)), report_window(REPORT_DATE)
+    reports.update(tables.loaded_before(EARLIER), window)
+    with stopped_before_commit(getattr(reports, behind)):
+        reports.update(tables, window)
+    reports.update(tables, window)
+    assert values(reports.facts()) == values(long_facts(kpi_reports(tables, window), keep_nulls=True))
+
+
 def test_checkout_loads_merge_once_and_in_any_order(spark, tmp_path):
     loads = {
         "june": [checkout(1, None, status="COMPLETED", **LATE), checkout(None, None, None, status="REFUNDED", **LATE)],
