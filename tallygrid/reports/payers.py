@@ -78,5 +78,6 @@ def summarize_payers(days: DataFrame, history: DataFrame, window: DayRange) -> D
     )
 
 
-def payer_kpis(tables: Tables, window: DayRange) -> DataFrame:
-    return summarize_payers(payer_days(tables), payer_payments(tables), window)
+def payer_kpis(tables: Tables, window: DayRange, history: Tables | None = None) -> DataFrame:
+    """``history`` must hold the payments before ``window`` if ``tables`` does not."""
+    return summarize_payers(payer_days(tables), payer_payments(history or tables), window)

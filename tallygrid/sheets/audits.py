@@ -10,9 +10,15 @@ from tallygrid.operators.joins import skew_safe_join, union_all
 from tallygrid.sheets.grid import CELL, SERIES, SHEET, SHEET_ROW, header_cells, is_header, layout_rows
 
 
-def sheets_without_headers(sheets: DataFrame, cells: DataFrame) -> DataFrame:
-    """The ``sheets`` that cannot be refreshed because their header row is blank."""
-    headed = cells.where(is_header()).select(*SHEET).distinct()
+def sheets_without_headers(sheets: DataFrame, cells: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """The ``sheets`` that cannot be refreshed because their header row is blank.
+
+    ``dates`` may hand in the ``sheet_dates`` of the cells, computed earlier, which saves a scan for the headers.
+    """
+    if dates is None:
+        headed = cells.where(is_header()).select(*SHEET).distinct()
+    else:
+        headed = dates.where(F.isnotnull("last_col")).select(*SHEET)
     return sheets.select(*SHEET).distinct().join(headed, SHEET, "left_anti").withColumn("reason", F.lit("no_headers"))
 
 

@@ -1,10 +1,15 @@
 """How often a job passes over its large inputs, told by the rows it reads once rows of no concern are added."""
 
+from functools import partial
+
 from tallygrid.functions.periods import REPORT_DATE, report_window
 from tallygrid.plans.account_changes import RestatedReports
-from tallygrid.sources.schemas import ACCOUNT_CHANGES
+from tallygrid.plans.refresh import daily_folder, refresh_kpi_sheets
+from tallygrid.reports.facts import kpi_reports, long_facts
+from tallygrid.sheets.settings import SheetSettings
+from tallygrid.sources.schemas import ACCOUNT_CHANGES, SHEET_CELLS
 from tallygrid.sources.tables import Tables
-from tests.builders import account, booking, change, checkout, frame, values, write_tables
+from tests.builders import account, booking, change, checkout, frame, sheet_row, subscription, values, write_tables
 from tests.test_batch_costs import summed_over_stages
 
 IDLE_ROWS = 10_000
@@ -33,3 +38,32 @@ def test_restated_reports_share_one_search_for_late_rows(spark, tmp_path):
     assert 0 < passes(spark, lambda: reports.update(tables, window)) <= 4
     assert values(reports.revenue.read(), "region", "total_gross") == [("de", 6.0)]
     assert values(reports.payers.read(), "region", "payers_gross") == [("de", 6.0)]
+
+
+def test_a_daily_run_scans_the_checkouts_once_for_its_window_and_once_for_the_history(spark, tmp_path):
+    paid = [checkout(1, "2024-01-01"), *[checkout(1, "2025-04-01")] * 2, checkout(None, "2025-04-01")]
+    paid += [checkout(1, None), checkout(3, "2025-04-01", exttransactionid=None)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        store_transaction=paid + idle_checkouts(),
+        diamond_transactions=[booking("card", -10000), booking("card", None), booking(None, -10000)],
+        diamond_transactions_est=[subscription(3, "2025-02-28", -1), subscription(3, "2025-03-01", None)],
+        users_data=[account(1), *[account(3, locale=None)] * 2],
+        sheet_cells=[
+            *sheet_row(2, 11, "2025-04-01"),
+            *sheet_row(3, 8, "payers", "en", "reactivated_payers_gross"),
+            *sheet_row(2, 11, "Total", sheet_name="undated") * 2,
+            *sheet_row(2, 11, "", None, sheet_name="blank"),
+            *sheet_row(3, 8, "payers", "en", "payers", sheet_name="layout only"),
+        ],
+    )
+    tables, root = Tables.from_parquet(spark, data_dir), str(tmp_path / "runs")
+    run = partial(refresh_kpi_sheets, tables, tables[SHEET_CELLS], REPORT_DATE, SheetSettings(), root)
+    assert 0 < passes(spark, run) <= 2
+
+    def stored(name):
+        return spark.read.parquet(f"{daily_folder(root, REPORT_DATE)}/{name}")
+
+    assert values(stored("facts")) == values(long_facts(kpi_reports(tables, report_window(REPORT_DATE))))
+    assert values(stored("grid").where("cell_text IS NULL"), "row_no", "col_no", "cell_number") == [(3, 11, 22.0)]
+    assert values(stored("failed_sheets"), "sheet_name") == [("blank",), ("layout only",)]
