@@ -1,17 +1,31 @@
 """Pushing report rows into the cells that show them as the rows arrive, without a full refresh."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.periods import month_of
+from tallygrid.functions.periods import is_one_of, month_of
 from tallygrid.operators.reuse import checkpointed
 from tallygrid.sheets.alignment import addressed_cells, monthly_series, shown_months
-from tallygrid.sheets.grid import CELL
+from tallygrid.sheets.grid import CELL, SHEET_ROW
 from tallygrid.sheets.results import result_entries
 from tallygrid.sources.stored_table import StoredTable
 from tallygrid.streaming.job import StreamJob, has_batch
 
 
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """Each cell's row with the highest ``result_id``, spread evenly over the tasks and sorted by month in each.
+
+    The cells of a sheet row and month travel together, so that their common address compresses well. A fixed number
+    of tasks keeps Spark from merging them by that compressed size.
+    """
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    latest_first = Window.partitionBy("month", *CELL).orderBy(F.desc("result_id"))
+    ranked = cells.repartition(tasks, "month", *SHEET_ROW).withColumn("rank", F.row_number().over(latest_first))
+    return ranked.where("rank = 1").select(*CELL, "month", "result_id", "cell_number")
+
+
 class SheetUpdates(StreamJob):
     """Keeps the number of the highest ``result_id`` for every cell that a report row addresses. Nothing is cleared.
 
@@ -23,6 +37,9 @@ class SheetUpdates(StreamJob):
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self._row_months = checkpointed(shown_months(cells))
 
+    def open_result(self, path: str) -> StoredTable:
+        return StoredTable(self.spark, path, self.partition_by, rebalance=False)
+
     def prepare(self, results: DataFrame) -> DataFrame:
         return results
 
@@ -31,12 +48,8 @@ class SheetUpdates(StreamJob):
             self.quarantine.append(batch.where("dt IS NULL").withColumn("reason", F.lit("null_dt")), batch=batch_id)
         latest = {"result_id": "max(result_id)", "value": "max_by(metric_value, result_id)"}
         series = monthly_series(result_entries(batch), **latest)
-        arrived = addressed_cells(self._row_months, series).withColumnRenamed("value", "cell_number")
         months = self.result.partitions_of(batch.select(month_of("dt").alias("month")))
-        merged = (
-            self.result.read(months, like=arrived)
-            .unionByName(arrived)
-            .groupBy(*CELL, "month")
-            .agg(F.max("result_id").alias("result_id"), F.max_by("cell_number", "result_id").alias("cell_number"))
-        )
+        row_months = self._row_months.where(is_one_of("month", [date.fromisoformat(day) for (day,) in months if day]))
+        arrived = addressed_cells(row_months, series).withColumnRenamed("value", "cell_number")
+        merged = latest_cells(self.result.read(months, like=arrived).unionByName(arrived))
         self.result.replace_partitions(merged, months, batch=batch_id)

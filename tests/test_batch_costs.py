@@ -10,12 +10,14 @@ from tallygrid.functions.periods import REPORT_DATE, DayRange, month_start
 from tallygrid.plans.incremental import merge_payer_days, payer_history
 from tallygrid.plans.tier_history import TierHistory
 from tallygrid.reports.payers import payer_days
-from tallygrid.sources.schemas import CHECKOUTS, GIFTS, MOVEMENTS
+from tallygrid.sheets.grid import filled_cells
+from tallygrid.sources.schemas import CHECKOUTS, GIFTS, MOVEMENTS, REPORT_ROWS, SHEET_CELLS
 from tallygrid.sources.tables import read_stream
 from tallygrid.streaming.checkouts import PayerLifecycle
 from tallygrid.streaming.gifts import CurrentCrowns, GiftSessions
 from tallygrid.streaming.revenue import LiveRevenueReport
-from tests.builders import account, booking, checkout, frame, gift, ledgers, values, write_rows
+from tallygrid.streaming.sheet_updates import SheetUpdates
+from tests.builders import account, booking, checkout, frame, gift, ledgers, result, sheet_row, values, write_rows
 
 ROWS_PER_MONTH = 20_000
 NEW_ROWS = {CHECKOUTS: [checkout(7, "2025-06-10")], GIFTS: [gift(7, "2025-06-10", 12)], MOVEMENTS: []}
@@ -99,3 +101,17 @@ def test_a_changed_account_shuffles_the_other_payers_days_only_to_rewrite_them(s
     shuffled = summed_over_stages(spark, lambda: merge_payer_days(moved, stored), lambda s: s.shuffleWriteRecords())
     assert values(stored.read().drop("month")) == values(payer_days(moved))
     assert shuffled < 1.5 * len(checkouts)
+
+
+def test_a_batch_of_report_rows_shuffles_its_cells_once_and_no_other_months(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    days = [str(day) for day in DayRange(month_start(REPORT_DATE), REPORT_DATE).days()]
+    headers = sheet_row(2, 11, *days, *[str(month_start(REPORT_DATE, -back)) for back in range(1, 13)])
+    layout = [cell for row_no in range(3, 103) for cell in sheet_row(row_no, 8, "r", "en", "n")]
+    job = SheetUpdates(session, str(tmp_path), filled_cells(frame(session, SHEET_CELLS, headers + layout)))
+
+    batch = frame(session, REPORT_ROWS, [result(number, "r", day, n="1") for number, day in enumerate(days)])
+    shuffled = summed_over_stages(spark, lambda: job.merge(batch, 0), lambda s: s.shuffleWriteRecords())
+    assert job.read().count() == 100 * len(days)
+    assert shuffled < 1.5 * 100 * len(days)

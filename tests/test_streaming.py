@@ -144,6 +144,16 @@ def test_the_highest_result_wins_a_cell_whenever_it_arrives(spark, run):
     assert values(job.quarantine.read(), "result_id", "reason") == [(9, "null_dt")]
 
 
+def test_repeated_null_and_empty_report_rows_leave_one_row_per_cell(spark, run):
+    cells = sheet_row(2, 11, "2025-03-31", None, "2025-04-01") + sheet_row(3, 8, "r", None, "n") * 2
+    late = [result(2, "r", "2025-03-31", "", n="2"), result(3, "r", "2025-03-31", "", n=None)] * 2
+    late += [result(4, "r", "2025-04-01", "", n="4"), result(5, "r", "2025-04-01", None, n="5")]
+    late += [result(6, "r", "2025-04-01", ""), result(7, "r", "2025-04-01", "") | {"metrics": None}]
+    new_job = partial(SheetUpdates, cells=filled_cells(builders.frame(spark, SHEET_CELLS, cells)))
+    job = run(new_job, {REPORT_ROWS: [result(1, "r", None, "", n="1")]}, {REPORT_ROWS: late})
+    assert values(job.read(), "col_no", "result_id", "cell_number") == [(11, 3, 0.0), (13, 4, 4.0)]
+
+
 def test_an_export_with_other_columns_is_refused(spark, tmp_path):
     swapped = builders.frame(spark, CHECKOUTS, [checkout(1, "2025-04-01")]).withColumnRenamed("userid", "sellerid")
     write_export(swapped, str(tmp_path / "exports"))
